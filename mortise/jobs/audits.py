@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mortise.functions.text import text_key
 from mortise.jobs import joins
 from mortise.jobs.tables import load, load_all
 from mortise.operators import profile
 from mortise.operators.compare import changed_keys, left_join_diff
 from mortise.operators.counting import count_by, match_counts
+from mortise.operators.lookups import flag_matches
+from mortise.sinks.scratch import materialize_if_large
 
 # The columns that name a depot, by table.
 DEPOT_COLUMNS = {
@@ -142,6 +145,47 @@ GROUP BY area
 """
 
 
+def join_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why scans miss the roster on depot and van, so that the commonest cause is fixed first.
+
+    The reasons are tried in order: null_key, spelling (the van matches but for case or spacing),
+    other_depot (the van is on another depot's roster) and unknown_van.
+    """
+    scans, vans = load_all(spark, data_dir, "scans", "vans")
+    counts = match_counts(scans, vans, ["depot", "van"]).where(F.col("n_right") == 0)
+    missed = materialize_if_large(counts.withColumn("code", text_key(F.col("van"))))
+    roster = vans.withColumn("code", text_key(F.col("van")))
+    tested = flag_matches(missed, roster, ["depot", "code"], "is_misspelt")
+    tested = flag_matches(tested, roster, "code", "is_elsewhere", skewed_like=missed)
+    reason = (
+        F.when(F.col("depot").isNull() | F.col("van").isNull(), "null_key")
+        .when(F.col("is_misspelt"), "spelling")
+        .when(F.col("is_elsewhere"), "other_depot")
+        .otherwise("unknown_van")
+    )
+    return tested.groupBy(reason.alias("reason")).agg(
+        F.count("*").alias("n_keys"), F.sum("n_left").alias("n_scans")
+    )
+
+
+MISS_REASONS_SQL = """
+WITH coded AS (
+  SELECT *, translate(regexp_replace(nullif(trim(van, ' '), ''), ' +', ' ', 'g'),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS code
+  FROM (SELECT depot, van, true AS is_scan FROM scans UNION ALL SELECT depot, van, false FROM vans)
+), roster AS (SELECT * FROM coded WHERE NOT is_scan)
+SELECT reason, count(DISTINCT (depot, van)) AS n_keys, count(*) AS n_scans FROM (
+  SELECT *, CASE
+    WHEN depot IS NULL OR van IS NULL THEN 'null_key'
+    WHEN EXISTS (FROM roster r WHERE r.depot = s.depot AND r.code = s.code) THEN 'spelling'
+    WHEN EXISTS (FROM roster r WHERE r.code = s.code) THEN 'other_depot'
+    ELSE 'unknown_van' END AS reason
+  FROM coded s
+  WHERE is_scan AND NOT EXISTS (FROM roster r WHERE r.depot = s.depot AND r.van = s.van)
+) GROUP BY reason
+"""
+
+
 def reconcile_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels, vans and scans counted per depot, including depots that only some of them know."""
     tables = {f"n_{name}": load(spark, data_dir, name) for name in ("parcels", "vans", "scans")}

@@ -11,26 +11,27 @@ from pyspark.sql import functions as F
 from mortise.functions.columns import total
 from mortise.jobs import joins
 from mortise.jobs.audits import JOIN_SIZES_SQL
-from mortise.jobs.tables import load_all, load_checked, publish_tables
+from mortise.jobs.tables import load_all, publish_checked, publish_tables
 from mortise.operators.catalog import JoinCatalog
 from mortise.operators.counting import stands_for, tally
 from mortise.operators.identities import check_identities
 from mortise.operators.joins import join
 from mortise.operators.sql_joins import sql_join
+from mortise.plans.hot_keys import NO_SKEW
 from mortise.plans.kinds import API_SPELLINGS, SQL_SPELLINGS, JoinKind, synonyms
-from mortise.sinks.scratch import materialize
+from mortise.sinks.scratch import materialize_all
 from mortise.sources.views import publish
 
 
 def join_catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and publish parcels and vans, then preview both and all 17 forms of their joins."""
-    publish(**{name: load_checked(spark, data_dir, name) for name in ("parcels", "vans")})
+    publish_checked(spark, data_dir, "parcels", "vans")
     return JoinCatalog(spark, "parcels", "vans", on="depot").previews()
 
 
 def open_catalog(spark: SparkSession, data_dir: str) -> JoinCatalog:
     """Check and publish the tables, and offer the complete result of any form of their joins."""
-    publish(**{name: load_checked(spark, data_dir, name) for name in ("parcels", "vans", "shifts")})
+    publish_checked(spark, data_dir, "parcels", "vans", "shifts")
     return JoinCatalog(spark, "parcels", "vans", on="depot", cross_with="shifts")
 
 
@@ -131,7 +132,9 @@ FROM copies GROUP BY claim
 def join_type_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request the join under each of the API's 11 synonyms, and count its rows."""
     parcels, vans = _depot_tallies(spark, data_dir)
-    return _rows_by_spelling(synonyms(API_SPELLINGS), lambda how: join(parcels, vans, "depot", how))
+    return _rows_by_spelling(
+        synonyms(API_SPELLINGS), lambda how: join(parcels, vans, "depot", how, skew=NO_SKEW)
+    )
 
 
 API_SYNONYM_SIZES_SQL = f"""
@@ -149,7 +152,7 @@ def sql_join_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(parcel_tally=parcels, van_tally=vans)
     return _rows_by_spelling(
         synonyms(SQL_SPELLINGS),
-        lambda keywords: sql_join(spark, "parcel_tally", keywords, "van_tally", on="depot"),
+        lambda words: sql_join(spark, "parcel_tally", words, "van_tally", "depot", skew=NO_SKEW),
     )
 
 
@@ -165,7 +168,7 @@ JOIN ({JOIN_SIZES_SQL}) USING (join_type)
 def _depot_tallies(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Parcels and vans counted per depot. Joining these gives exact sizes without the pairs."""
     publish_tables(spark, data_dir, "parcels", "vans")
-    return [materialize(tally(spark.table(name), "depot")) for name in ("parcels", "vans")]
+    return materialize_all(*[tally(spark.table(name), "depot") for name in ("parcels", "vans")])
 
 
 def _rows_by_spelling(spellings: dict[str, JoinKind], run: Callable[[str], DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from mortise.jobs.tables import load, load_all
 from mortise.operators.as_of import as_of_join
 from mortise.operators.interval import interval_join
 from mortise.operators.joins import join, join_where, text_join
+from mortise.sinks.updates import DELETE, UPSERT
 
 
 def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +113,39 @@ WITH arrivals AS (
 SELECT scan_id, s.depot, stop_id, a.van AS stop_van
 FROM scans s ASOF LEFT JOIN arrivals a ON s.depot = a.depot AND scanned_at >= arrived_at
 """
+
+
+def join_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scan with its depot's name and area as they were when the scan was made.
+
+    The register holds from the beginning of time, and each change from its ``changed_at``. Joining
+    the current register instead would credit old scans to areas that came later.
+    """
+    scans, depots, changes = load_all(spark, data_dir, "scans", "depots", "depot_changes")
+    beginning = F.lit("0001-01-01").cast("timestamp")
+    versions = (
+        depots.withColumns({"op": F.lit(UPSERT), "changed_at": beginning})
+        .unionByName(changes, allowMissingColumns=True)
+        .where(F.col("op").isin(UPSERT, DELETE))
+        .drop("parent_depot")
+    )
+    scans = scans.select("scan_id", "depot", "scanned_at")
+    dated = as_of_join(scans, versions, "depot", "scanned_at", "changed_at", ["change_id"])
+    was_listed = F.col("op").eqNullSafe(UPSERT)
+    details = [F.when(was_listed, F.col(name)).alias(name) for name in ("depot_name", "area")]
+    return dated.select("scan_id", "depot", *details, was_listed.alias("was_listed"))
+
+
+DEPOT_AT_SCAN_TIME_SQL = """
+WITH changes AS (
+  SELECT * FROM depot_changes WHERE op IN ('upsert', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY depot, changed_at ORDER BY change_id DESC) = 1
+)
+SELECT scan_id, s.depot,
+       CASE WHEN op IS NULL THEN d.depot_name WHEN op = 'upsert' THEN c.depot_name END AS depot_name,
+       CASE WHEN op IS NULL THEN d.area WHEN op = 'upsert' THEN c.area END AS area,
+       coalesce(op = 'upsert', d.depot IS NOT NULL) AS was_listed
+FROM scans s
+ASOF LEFT JOIN changes c ON s.depot = c.depot AND scanned_at >= changed_at
+LEFT JOIN depots d ON s.depot = d.depot AND scanned_at IS NOT NULL
+"""

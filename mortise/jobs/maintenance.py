@@ -51,14 +51,16 @@ def join_checked_many_to_one(
 ) -> DataFrame:
     """Each parcel with its depot's only van, if it has one.
 
-    Depots with several are reported in ``ambiguous_depots``, and their parcels in ``quarantine``.
+    Depots with several are reported in ``ambiguous_depots``. Their parcels are stored apart from
+    the others, in the same write, under ``quarantined=true``.
     """
     folder = output_folder(spark, output_dir, "join_checked_many_to_one")
     parcels, vans = load_all(spark, data_dir, "parcels", "vans")
     checked = checked_join(parcels, vans, "depot")
     store(checked.ambiguous_keys, folder / "ambiguous_depots")
-    store(checked.quarantined, folder / "quarantine")
-    return checked.joined
+    rows = checked.rows.withColumnRenamed("is_ambiguous", "quarantined")
+    stored = store(rows, folder / "parcels", partition_by=["quarantined"])
+    return stored.read().where(~F.col("quarantined")).drop("quarantined")
 
 
 SINGLE_VAN_SQL = """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,13 @@ from pyspark.sql import functions as F
 from mortise.jobs.maintenance import DEPOT_CHANGES
 from mortise.jobs.tables import SCHEMAS, load, load_all, table_path
 from mortise.operators.lookups import flag_matches, lookup
+from mortise.plans.kinds import JoinKind
 from mortise.sinks.folders import Folder
 from mortise.sinks.scratch import output_folder
 from mortise.sinks.updates import MergedTable
 from mortise.streaming.backfill import backfill
 from mortise.streaming.feeds import EventFeed, read_stream
-from mortise.streaming.joins import stream_join
+from mortise.streaming.joins import Bounds, pinned_skew, stream_join
 from mortise.streaming.runner import StreamJob, await_all, merge_stream
 
 # A scan or a stop counts if it is received within this time after it happened.
@@ -85,7 +85,7 @@ def stream_join_inner(
 ) -> DataFrame:
     """Scans with the arrivals of their van that they follow within the loading time."""
     folder = output_folder(spark, output_dir, "stream_join_inner")
-    return _backfilled(folder, data_dir, scans_with_arrivals, "inner")
+    return _backfilled(folder, data_dir, "inner")
 
 
 def stream_join_left(
@@ -93,7 +93,15 @@ def stream_join_left(
 ) -> DataFrame:
     """Scans with the arrivals that they follow, keeping scans for which none turns up."""
     folder = output_folder(spark, output_dir, "stream_join_left")
-    return _backfilled(folder, data_dir, scans_with_arrivals, "left")
+    return _backfilled(folder, data_dir, "left")
+
+
+def stream_join_right(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Scans with the arrivals that they follow, keeping arrivals that no scan follows."""
+    folder = output_folder(spark, output_dir, "stream_join_right")
+    return _backfilled(folder, data_dir, "right")
 
 
 def stream_join_full(
@@ -101,7 +109,7 @@ def stream_join_full(
 ) -> DataFrame:
     """Scans with the arrivals that they follow, keeping the unmatched ones of both streams."""
     folder = output_folder(spark, output_dir, "stream_join_full")
-    return _backfilled(folder, data_dir, scans_with_arrivals, "full")
+    return _backfilled(folder, data_dir, "full")
 
 
 def stream_join_semi(
@@ -109,7 +117,7 @@ def stream_join_semi(
 ) -> DataFrame:
     """The van arrivals that a scan confirms within the loading time."""
     folder = output_folder(spark, output_dir, "stream_join_semi")
-    return _backfilled(folder, data_dir, arrivals_by_scans, "semi")
+    return _backfilled(folder, data_dir, "semi")
 
 
 def stream_join_anti(
@@ -117,39 +125,32 @@ def stream_join_anti(
 ) -> DataFrame:
     """The van arrivals that no scan follows within the loading time."""
     folder = output_folder(spark, output_dir, "stream_join_anti")
-    return _backfilled(folder, data_dir, arrivals_by_scans, "anti")
-
+    return _backfilled(folder, data_dir, "anti")
 
-def scans_with_arrivals(scans: EventFeed, stops: EventFeed, how: str) -> DataFrame:
-    """The stream of an inner or outer join of scans with van arrivals."""
-    joined = stream_join(scans, stops, _VAN_AT_DEPOT, how, within=(-LOADING_TIME, timedelta(0)))
-    place = [F.coalesce(f"left_{key}", f"right_{key}").alias(key) for key in _VAN_AT_DEPOT]
-    return joined.select("scan_id", *place, "stop_id")
 
+def _backfilled(folder: Folder, data_dir: str, how: str) -> DataFrame:
+    """Send all stored scans and stops through a join of the two streams, and return its output.
 
-def arrivals_by_scans(scans: EventFeed, stops: EventFeed, how: str) -> DataFrame:
-    """The stream of a semi or anti join of van arrivals with scans."""
-    kept = stream_join(stops, scans, _VAN_AT_DEPOT, how, within=(timedelta(0), LOADING_TIME))
-    return kept.select("stop_id", "depot", "van")
-
-
-def _backfilled(
-    folder: Folder,
-    data_dir: str,
-    joined: Callable[[EventFeed, EventFeed, str], DataFrame],
-    how: str,
-) -> DataFrame:
-    """Run a join of the two streams over all stored scans and stops, and return its output."""
-    spark, feeds = folder.spark, folder / "feeds"
+    Semi and anti joins select stops. The other joins have the scans on their left.
+    """
+    feeds = folder / "feeds"
     scans = EventFeed(feeds / "scans", SCHEMAS["scans"], "scanned_at", "received_at", MAX_DELAY)
     stops = EventFeed(feeds / "stops", SCHEMAS["van_stops"], "arrived_at", "received_at", MAX_DELAY)
-    outputs = {
-        "joined": joined(scans, stops, how),
-        "scans_set_aside": scans.set_aside(),
-        "stops_set_aside": stops.set_aside(),
-    }
-    job = StreamJob(folder, outputs, state_partitions=spark.sparkContext.defaultParallelism)
-    backfill(job, dict(zip((scans, stops), load_all(spark, data_dir, "scans", "van_stops"))))
+    history = dict(zip((scans, stops), load_all(folder.spark, data_dir, "scans", "van_stops")))
+
+    def joined(left: EventFeed, right: EventFeed, within: Bounds) -> DataFrame:
+        skew = pinned_skew(folder / "hot_keys", history[left], history[right], _VAN_AT_DEPOT)
+        return stream_join(left, right, _VAN_AT_DEPOT, how, within=within, skew=skew)
+
+    if JoinKind.from_api(how).filters_left:
+        rows = joined(stops, scans, (timedelta(0), LOADING_TIME)).select("stop_id", "depot", "van")
+    else:
+        place = [F.coalesce(f"left_{key}", f"right_{key}").alias(key) for key in _VAN_AT_DEPOT]
+        rows = joined(scans, stops, (-LOADING_TIME, timedelta(0)))
+        rows = rows.select("scan_id", *place, "stop_id")
+    set_aside = {"scans_set_aside": scans.set_aside(), "stops_set_aside": stops.set_aside()}
+    job = StreamJob(folder, {"joined": rows, **set_aside})
+    backfill(job, history)
     return job.read("joined")
 
 
@@ -178,6 +179,8 @@ FROM s FULL JOIN t ON {SCAN_FOLLOWS_ARRIVAL_SQL}
 
 ALL_SCANS_WITH_ARRIVALS_SQL = f"{SCANS_AND_ARRIVALS_SQL} WHERE scan_id IS NOT NULL"
 
+ALL_ARRIVALS_WITH_SCANS_SQL = f"{SCANS_AND_ARRIVALS_SQL} WHERE stop_id IS NOT NULL"
+
 MATCHED_SCANS_SQL = f"{ALL_SCANS_WITH_ARRIVALS_SQL} AND stop_id IS NOT NULL"
 
 CONFIRMED_ARRIVALS_SQL = f"""

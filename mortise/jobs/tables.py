@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mortise.session import concurrently
 from mortise.sources.tables import conform
 from mortise.sources.views import publish
 
@@ -53,11 +54,15 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [load(spark, data_dir, name) for name in names]
 
 
-def load_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table that is refused if a column is missing, has another type or holds a forbidden null."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name])
-
-
 def publish_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Publish tables under their own names."""
     publish(**{name: load(spark, data_dir, name) for name in names})
+
+
+def publish_checked(spark: SparkSession, data_dir: str, *names: str) -> None:
+    """Publish tables unless one lacks a column, has a wrong type or holds a forbidden null."""
+
+    def checked(name: str) -> DataFrame:
+        return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name])
+
+    publish(**dict(zip(names, concurrently(spark, checked, names))))

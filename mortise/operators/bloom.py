@@ -2,7 +2,7 @@
 
 The filter is a split-block Bloom filter held in a DataFrame: a key picks one block of eight 64-bit
 words and sets one bit in each. It is built by an aggregation and probed by a join, so it is
-broadcast while Spark finds it small enough and partitioned like any table beyond that.
+broadcast up to a checked size and partitioned like any other table beyond that.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from mortise.functions.columns import all_present, as_names, columns
 from mortise.functions.hashing import key_hash
 from mortise.operators.lookups import lookup
-from mortise.sinks.scratch import materialize_if_large
 
 _WORDS = [f"__word_{position}" for position in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
+# 256 MiB of filter, which is enough for about 130 million keys.
+_MAX_BROADCAST_BLOCKS = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class KeySummary:
         blocks = hashes.groupBy(_block(n_blocks).alias("__block")).agg(
             *[F.bit_or(bit).alias(word) for word, bit in _bits().items()]
         )
-        return cls(materialize_if_large(blocks), n_blocks)
+        return cls(blocks, n_blocks)
 
     def thin(self, table: DataFrame, key: str | Sequence[str]) -> DataFrame:
         """The rows whose key may be in the summary: all that are, and a few that are not."""
@@ -50,8 +51,11 @@ class KeySummary:
         probes = table.where(all_present(names)).withColumn("__hash", key_hash(table, names))
         probes = probes.withColumn("__block", _block(self.n_blocks))
         all_set = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()])
-        passed = lookup(probes, self.blocks, "__block", "inner").where(all_set)
-        return passed.select(*columns(table.columns))
+        if self.n_blocks <= _MAX_BROADCAST_BLOCKS:
+            probed = probes.join(F.broadcast(self.blocks), "__block")
+        else:
+            probed = lookup(probes, self.blocks, "__block", "inner")
+        return probed.where(all_set).select(*columns(table.columns))
 
 
 def _block(n_blocks: int) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import columns, joined_names, nulls_like, total
+from mortise.functions.hashing import row_hash, scatter
 from mortise.operators.compare import bag_diff, bag_digest
 from mortise.operators.counting import match_counts, stands_for, tally
 from mortise.operators.joins import join
 from mortise.operators.sql_joins import STANDARD_KINDS, sql_join, standard_join
+from mortise.plans.hot_keys import NO_SKEW, Skew
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
 from mortise.sinks.preview import PREVIEW_ROWS
-from mortise.sinks.scratch import materialize
+from mortise.sinks.scratch import materialize, materialize_all
 from mortise.sources.views import temporary_view
 
 CROSS_PREVIEW_ROWS = 36
@@ -43,45 +45,43 @@ class JoinCatalog:
     """
 
     def __init__(
-        self, spark: SparkSession, left: str, right: str, on: On, cross_with: str | None = None
+        self,
+        spark: SparkSession,
+        left: str,
+        right: str,
+        on: On,
+        cross_with: str | None = None,
+        skew: Skew | None = None,
     ) -> None:
         self.spark = spark
         self.left, self.right, self.cross_with = left, right, cross_with or right
         self.on = on
+        self._keys = JoinKeys.of(on)
+        self._skew = skew
 
     def result(self, join_type: str, form: str = "api") -> DataFrame:
-        """The complete result of one form."""
-        kind = JoinKind.from_api(join_type)
-        right, on = (self.cross_with, None) if kind is JoinKind.CROSS else (self.right, self.on)
-        if form == "api":
-            return join(self.spark.table(self.left), self.spark.table(right), on, join_type)
-        if form == "sql":
-            return sql_join(self.spark, self.left, kind.keywords, right, on)
-        if form == "standard_sql":
-            return standard_join(self.spark, self.left, join_type, right, on)
-        raise ValueError(f"unknown form {form!r}; expected api, sql or standard_sql")
+        """The complete result of one form, over what the names hold now."""
+        return self._result(JoinForm(join_type, form), self._skew)
 
     def results(self, forms: Iterable[JoinForm] = FORMS) -> dict[JoinForm, DataFrame]:
-        """The complete result of each form."""
-        return {JoinForm(*form): self.result(*form) for form in forms}
+        """The complete result of each form. The tables are sampled for hot keys only once."""
+        left, right, _ = self._tables()
+        skew = self._skew or Skew.measure(left, right, self._keys)
+        return {form: self._result(form, skew) for form in map(JoinForm._make, forms)}
 
     def summary(self, forms: Iterable[JoinForm] = FORMS) -> DataFrame:
         """``n_rows``, ``n_distinct`` and ``n_padded`` of each form's complete result.
 
-        Each form runs on the inputs' per-key tallies, whose products are the exact counts. The
-        inputs are shuffled once, instead of once per result for finding its different rows.
+        Each form runs on the inputs' per-key tallies, whose products are the exact counts. So the
+        inputs are shuffled once, and no result is shuffled to find its different rows.
         """
-        keys = JoinKeys.of(self.on)
-        left, right, cross_with = map(self.spark.table, (self.left, self.right, self.cross_with))
-        tallies = [
-            materialize(tally(table, by, distinct=True))
-            for table, by in (
-                (left, keys.left),
-                (right, keys.right),
-                (cross_with, cross_with.columns[:1]),
-            )
-        ]
-        results = self._results_over(*tallies, forms)
+        left, right, cross_with = self._tables()
+        tallies = materialize_all(
+            tally(left, self._keys.left, distinct=True),
+            tally(right, self._keys.right, distinct=True),
+            tally(cross_with, cross_with.columns[0], distinct=True),
+        )
+        results = self._results_over(tallies, forms, NO_SKEW)
         return _labelled({form: _summarised(result) for form, result in results.items()})
 
     def previews(self) -> DataFrame:
@@ -90,77 +90,95 @@ class JoinCatalog:
         The forms run on :func:`_witnesses` of the inputs, so that no large join is shuffled or
         multiplied out for the sake of a few rows.
         """
-        left, right, cross_with = map(self.spark.table, (self.left, self.right, self.cross_with))
-        if cross_with.dtypes != right.dtypes:
-            raise ValueError("previews share their columns, so cross_with must be like right")
+        if self.cross_with != self.right:
+            raise ValueError("all previews share their columns, so cross_with must be right")
+        left, right, _ = self._tables()
         some_left, some_right = _witnesses(left, right, self.on, CROSS_PREVIEW_ROWS)
-        keyed = [form for form in FORMS if form.join_type != "cross"]
+        few_left, few_right = (side.limit(CROSS_PREVIEW_ROWS) for side in (some_left, some_right))
         crossed = [form for form in FORMS if form.join_type == "cross"]
-        few_left, few_cross = (t.limit(CROSS_PREVIEW_ROWS) for t in (some_left, cross_with))
+        keyed = [form for form in FORMS if form not in crossed]
         results = {
             JoinForm(self.left, "input"): some_left,
             JoinForm(self.right, "input"): some_right.select(*nulls_like(left), "*"),
-            **self._results_over(some_left, some_right, some_right, keyed),
-            **self._results_over(few_left, some_right, few_cross, crossed),
+            **self._results_over([some_left, some_right, few_right], keyed, NO_SKEW),
+            **self._results_over([few_left, some_right, few_right], crossed, NO_SKEW),
         }
         names = joined_names(left.columns, right.columns)
-
-        def numbered(form: JoinForm, result: DataFrame) -> DataFrame:
-            padding = nulls_like(right) if len(result.columns) < len(names) else []
-            rows = CROSS_PREVIEW_ROWS if form in crossed else PREVIEW_ROWS
-            row_no = (F.monotonically_increasing_id() + 1).cast("int")
-            return result.limit(rows).select(row_no, "*", *padding).toDF("row_no", *names)
-
-        previews = _labelled({form: numbered(form, result) for form, result in results.items()})
-        return previews.withColumnRenamed("join_type", "subject")
-
-    def equivalence(self, *, trust_digests: bool = True) -> DataFrame:
+        rows = _labelled({form: t.toDF(*names[: len(t.columns)]) for form, t in results.items()})
+        wanted = F.when(F.col("join_type") == "cross", CROSS_PREVIEW_ROWS).otherwise(PREVIEW_ROWS)
+        return (
+            _first_rows(rows, columns(["join_type", "form"]), CROSS_PREVIEW_ROWS)
+            .where(F.col("__place") <= wanted)
+            .select("join_type", "form", "__place", *columns(names))
+            .toDF("subject", "form", "row_no", *names)
+        )
+
+    def equivalence(self, *, trust_hashes: bool = True) -> DataFrame:
         """``n_rows`` of each SQL form, and ``n_diff``: by how many rows it differs from the API.
 
-        Every form is evaluated in full and reduced to a digest of its rows. Only where two digests
-        disagree, or without ``trust_digests``, are both results shuffled and compared row by row.
+        Every form is first evaluated in full with each input row shortened to its key and a hash,
+        and its result rows are added up to a digest. Where two digests disagree, or always without
+        ``trust_hashes``, the two real results are then compared row by row.
         """
-        results = self.results()
+        keys = (self._keys.left, self._keys.right, ())
+        hashed = [
+            table.select(*columns(names), row_hash(table.columns).alias("__row"))
+            for table, names in zip(self._tables(), keys)
+        ]
+        results = self._results_over(materialize_all(*hashed), FORMS, self._skew)
         digests = materialize(_labelled({form: bag_digest(rows) for form, rows in results.items()}))
         found = {JoinForm(*row[:2]): row[2:] for row in digests.collect()}
 
         n_diff = F.lit(0).cast("long")
-        for form, result in results.items():
+        for form, digest in found.items():
             api = JoinForm(form.join_type, "api")
-            if form != api and not (trust_digests and found[form] == found[api]):
-                differing = bag_diff(result, results[api]).agg(total(F.abs("delta"))).scalar()
+            if form != api and not (trust_hashes and digest == found[api]):
+                differing = bag_diff(self.result(*form), self.result(*api))
                 is_form = (F.col("join_type") == form.join_type) & (F.col("form") == form.form)
-                n_diff = F.when(is_form, differing).otherwise(n_diff)
+                n_diff += F.when(is_form, differing.agg(total(F.abs("delta"))).scalar()).otherwise(0)
         sql_forms = digests.where(F.col("form") != "api")
         return sql_forms.select("join_type", "form", "n_rows", n_diff.alias("n_diff"))
 
+    def _tables(self) -> list[DataFrame]:
+        return [self.spark.table(name) for name in (self.left, self.right, self.cross_with)]
+
+    def _result(self, form: JoinForm, skew: Skew | None) -> DataFrame:
+        spark, kind = self.spark, JoinKind.from_api(form.join_type)
+        right, on = (self.cross_with, None) if kind is JoinKind.CROSS else (self.right, self.on)
+        if form.form == "api":
+            return join(spark.table(self.left), spark.table(right), on, form.join_type, skew=skew)
+        if form.form == "sql":
+            return sql_join(spark, self.left, kind.keywords, right, on, skew=skew)
+        if form.form == "standard_sql":
+            return standard_join(spark, self.left, form.join_type, right, on, skew=skew)
+        raise ValueError(f"unknown form {form.form!r}; expected api, sql or standard_sql")
+
     def _results_over(
-        self, left: DataFrame, right: DataFrame, cross_with: DataFrame, forms: Iterable[JoinForm]
+        self, tables: Sequence[DataFrame], forms: Iterable[JoinForm], skew: Skew | None
     ) -> dict[JoinForm, DataFrame]:
         """The same forms over stand-ins for the three tables."""
-        with temporary_view(left) as a, temporary_view(right) as b, temporary_view(cross_with) as c:
-            return JoinCatalog(self.spark, a, b, self.on, c).results(forms)
+        left, right, cross_with = map(temporary_view, tables)
+        with left as a, right as b, cross_with as c:
+            return JoinCatalog(self.spark, a, b, self.on, c, skew).results(forms)
 
 
 def _labelled(tables: dict[JoinForm, DataFrame]) -> DataFrame:
     """All tables in one, each row preceded by its ``join_type`` and ``form``."""
-    return reduce(
-        DataFrame.union,
-        [
-            table.select(F.lit(join_type).alias("join_type"), F.lit(form).alias("form"), "*")
-            for (join_type, form), table in tables.items()
-        ],
-    )
+    labelled = [
+        table.selectExpr(f"'{join_type}' AS join_type", f"'{form}' AS form", "*")
+        for (join_type, form), table in tables.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
 def _summarised(joined_tallies: DataFrame) -> DataFrame:
-    n_rows = stands_for(joined_tallies, "n_rows")
+    n_rows, n_distinct = (stands_for(joined_tallies, name) for name in ("n_rows", "n_distinct"))
     is_padded = F.lit(False)
     if "left_n_rows" in joined_tallies.columns:
-        is_padded = F.col("left_n_rows").isNull() | F.col("right_n_rows").isNull()
+        is_padded = F.expr("left_n_rows IS NULL OR right_n_rows IS NULL")
     return joined_tallies.agg(
         total(n_rows).alias("n_rows"),
-        total(stands_for(joined_tallies, "n_distinct")).alias("n_distinct"),
+        total(n_distinct).alias("n_distinct"),
         total(F.when(is_padded, n_rows)).alias("n_padded"),
     )
 
@@ -172,18 +190,20 @@ def _witnesses(left: DataFrame, right: DataFrame, on: On, rows: int) -> list[Dat
     No key changes between matched and unmatched, so every row of their join is a true one, and the
     join has ``rows`` rows or else is complete.
     """
-    keys = JoinKeys.of(on, null_safe=True)
-
-    def first_per(table: DataFrame, groups: list[Column], order: list[Column]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        return table.withColumn("__place", place).where(F.col("__place") <= rows).drop("__place")
-
+    keys = JoinKeys.of(on)
     presence = [F.col("n_left") > 0, F.col("n_right") > 0]
-    chosen = materialize(first_per(match_counts(left, right, on), presence, columns(keys.left)))
+    chosen = materialize(_first_rows(match_counts(left, right, on), presence, rows))
 
     def witness(table: DataFrame, names: tuple[str, ...]) -> DataFrame:
         is_chosen = JoinKeys(names, keys.left, null_safe=True).condition("rows", "chosen")
         kept = table.alias("rows").join(F.broadcast(chosen).alias("chosen"), is_chosen, "semi")
-        return materialize(first_per(kept, columns(names), columns(names)))
+        return _first_rows(kept, columns(names), rows).drop("__place")
+
+    return materialize_all(witness(left, keys.left), witness(right, keys.right))
+
 
-    return [witness(left, keys.left), witness(right, keys.right)]
+def _first_rows(table: DataFrame, groups: list[Column], rows: int) -> DataFrame:
+    """Up to ``rows`` rows per group, each with its ``__place``. Tasks cut before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy("__order"))
+    placed = table.withColumn("__order", scatter(table)).withColumn("__place", place)
+    return placed.where(F.col("__place") <= rows).drop("__order")

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from mortise.functions.columns import column
 from mortise.operators.lookups import flag_matches, lookup
-from mortise.sinks.scratch import materialize, materialize_if_large
+from mortise.plans.sizing import fits_broadcast
+from mortise.sinks.scratch import materialize
 
 _UNDER_WAY, _ROOT, _BROKEN, _MARKED = "under_way", "root", "broken", "marked"
+# While the table can be broadcast, a step costs far less than a pass, so a pass takes several.
+_STEPS_WITHOUT_SHUFFLE = 3
 
 
 def find_roots(table: DataFrame, key: str, parent: str) -> DataFrame:
@@ -47,22 +50,22 @@ def nearest_marked(table: DataFrame, key: str, parent: str, marked: DataFrame) -
 def _walk(links: DataFrame) -> DataFrame:
     """Follow each ``node`` upwards until a marked row or the end of its chain.
 
-    A walk has ``reached`` a row after ``hops`` links. While it is under way, ``next`` is that
-    row's parent. If some walk can still end, the one closest to its end does so in the next pass.
-    So when a pass ends none, all that remain are in cycles.
+    A walk has ``reached`` a row after ``hops`` links. ``next`` is that row's parent, or null once
+    the walk has ended. If some walk can still end, the one closest to its end does so in the next
+    pass. So when a pass ends none, all that remain are in cycles.
     """
     state = (
         F.when(F.col("is_marked"), _MARKED)
         .when(F.col("parent").isNull(), _ROOT)
         .otherwise(_UNDER_WAY)
     )
-    latest = materialize_if_large(
+    latest = materialize(
         links.select(
             "node",
             state.alias("state"),
             F.col("node").alias("reached"),
             F.lit(0).cast("long").alias("hops"),
-            F.col("parent").alias("next"),
+            F.when(~F.col("is_marked"), F.col("parent")).alias("next"),
         )
     )
     is_under_way = F.col("state") == _UNDER_WAY
@@ -70,19 +73,22 @@ def _walk(links: DataFrame) -> DataFrame:
     while True:
         known = reduce(DataFrame.union, ended, latest)
         ended.append(latest.where(~is_under_way))
-        latest = materialize(_doubled(latest.where(is_under_way), known))
+        walks = latest.where(is_under_way)
+        for _ in range(_STEPS_WITHOUT_SHUFFLE if fits_broadcast(known) else 1):
+            walks = _extended(walks, known)
+        latest = materialize(walks)
         any_left, any_ended = latest.agg(F.bool_or(is_under_way), F.bool_or(~is_under_way)).first()
         if not (any_left and any_ended):
             return reduce(DataFrame.union, ended, latest)
 
 
-def _doubled(under_way: DataFrame, known: DataFrame) -> DataFrame:
+def _extended(walks: DataFrame, known: DataFrame) -> DataFrame:
     """Each walk extended by one link and by the walk of the row that the link leads to."""
-    ahead = known.select(F.col("node").alias("next"), F.struct(*known.columns).alias("ahead"))
-    return lookup(under_way, ahead, "next").select(
+    ahead = known.toDF("next", *[f"{name}_ahead" for name in known.columns[1:]])
+    return lookup(walks, ahead, "next").selectExpr(
         "node",
-        F.coalesce("ahead.state", F.lit(_BROKEN)).alias("state"),
-        F.coalesce("ahead.reached", "reached").alias("reached"),
-        (F.col("hops") + F.coalesce(F.col("ahead.hops") + 1, F.lit(0))).alias("hops"),
-        F.col("ahead.next").alias("next"),
+        f"if(next IS NULL, state, coalesce(state_ahead, '{_BROKEN}')) AS state",
+        "coalesce(reached_ahead, reached) AS reached",
+        "hops + coalesce(hops_ahead + 1, 0) AS hops",
+        "next_ahead AS next",
     )

@@ -6,7 +6,7 @@ repeated rows, and UNION ALL doubles the matching pairs.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 from typing import NamedTuple
 
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from mortise.functions.columns import as_rows, nulls_like, total
 from mortise.operators.counting import count_by, stands_for, tally
 from mortise.operators.joins import join
+from mortise.plans.hot_keys import NO_SKEW
 from mortise.plans.keys import JoinKeys, On
-from mortise.sinks.scratch import materialize
+from mortise.sinks.scratch import materialize_all
 
 
 class Claim(NamedTuple):
@@ -66,11 +67,13 @@ def check_identities(left: DataFrame, right: DataFrame, on: On) -> DataFrame:
 def _joins_of_tallies(left: DataFrame, right: DataFrame, on: On) -> dict[str, DataFrame]:
     """Every table that a claim names, padded to the columns of the full join."""
     keys = JoinKeys.of(on)
-    left = materialize(tally(left, keys.left, distinct=True))
-    right = materialize(tally(right, keys.right, distinct=True))
-    results = {how: join(left, right, on, how) for how in ("inner", "left", "right", "full")}
-    one_sided = {how: join(left, right, on, how) for how in ("anti", "semi")} | {"left_table": left}
+    left, right = materialize_all(
+        tally(left, keys.left, distinct=True), tally(right, keys.right, distinct=True)
+    )
+    joined = partial(join, left, right, on, skew=NO_SKEW)
+    results = {how: joined(how) for how in ("inner", "left", "right", "full")}
+    one_sided = {"anti": joined("anti"), "semi": joined("semi"), "left_table": left}
     results |= {name: rows.select("*", *nulls_like(right)) for name, rows in one_sided.items()}
-    right_only = join(right, left, dict(zip(keys.right, keys.left)), "anti")
+    right_only = join(right, left, dict(zip(keys.right, keys.left)), "anti", skew=NO_SKEW)
     results["right_only"] = right_only.select(*nulls_like(left), "*")
     return {name: rows.toDF(*results["full"].columns) for name, rows in results.items()}

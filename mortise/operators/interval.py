@@ -1,12 +1,14 @@
 """The interval join: each left row with the right rows whose time range contains its time.
 
-Joining on the key alone would test every pair of rows within a key. Here time is cut into bins,
-and the bin is one more join key: a point lies in one bin, and a range is copied to the bins that it
-overlaps. Long and open-ended ranges are copied only to bins in which their key has a point.
+Joining on the key alone tests every point against every range of its key, which is the fastest way
+while keys have few ranges. Beyond that, time is cut into bins and the bin is one more join key: a
+point lies in one bin, and a range is copied to the bins that it overlaps. Long and open-ended
+ranges are copied only to bins in which their key has a point.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,12 +16,15 @@ from pyspark.sql import functions as F
 
 from mortise.functions.columns import all_present, column, columns, joined_names, other_names
 from mortise.functions.time import time_bin
+from mortise.operators.counting import tally
 from mortise.operators.joins import aliased_join, join
-from mortise.plans.hot_keys import JoinInputs, hot_keys, with_lanes
+from mortise.plans.hot_keys import NO_SKEW, Skew, with_lanes
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.sizing import fits_broadcast
 from mortise.sinks.scratch import materialize_if_large
 
+# Testing a point against this many ranges costs less than putting the ranges into bins.
+_FEW_RANGES = 64
 # A range that overlaps more bins than this counts as long.
 _SHORT_RANGE_BINS = 12
 
@@ -47,55 +52,56 @@ def interval_join(
     output = [*columns(points.columns, "l"), *columns(added, "r")]
     names = joined_names(points.columns, added)
 
-    points = points.withColumn("__bin", time_bin(column(time), bin_width))
-    ranges = materialize_if_large(_binned(ranges, points, keys, start, end, bin_width))
-    keys = keys.plus("__bin", "__bin")
-    moment, ends = column(time, "l"), column(end, "r")
-    contains = (column(start, "r") <= moment) & (ends.isNull() | (moment < ends))
-
-    def run(inputs: JoinInputs, how: str) -> DataFrame:
+    has_length = column(end).isNull() | (column(end) > column(start))
+    ranges = ranges.where(all_present([*keys.right, start]) & has_length)
+    if _has_crowded_key(ranges, keys.right):
+        points = points.withColumn("__bin", time_bin(column(time), bin_width))
+        ranges = _binned(ranges, points, keys, start, end, bin_width)
+        keys = keys.plus("__bin", "__bin")
+    skew = NO_SKEW if fits_broadcast(ranges) else Skew.measure(points, ranges, keys)
+
+    def within_ranges(rows: DataFrame, how: str) -> DataFrame:
+        inputs = with_lanes(rows, ranges, keys, skew)
+        moment, ends = column(time, "l"), column(end, "r")
+        contains = (column(start, "r") <= moment) & (ends.isNull() | (moment < ends))
         matches = inputs.keys.condition("l", "r") & contains
         return inputs.finish(inputs.left.alias("l").join(inputs.right.alias("r"), matches, how))
 
-    if fits_broadcast(ranges):
-        return run(JoinInputs(points, ranges, keys), how).select(*output).toDF(*names)
-
-    hot_points, hot_ranges = hot_keys(points, keys.left), hot_keys(ranges, keys.right)
-    if how == "inner" or hot_ranges is None:
-        joined = run(with_lanes(points, ranges, keys, hot_points, hot_ranges), how)
-        return joined.select(*output).toDF(*names)
+    if how == "inner" or skew.right is None:
+        return within_ranges(points, how).select(*output).toDF(*names)
 
-    # Ranges dealt into lanes leave no task that can tell a point is unmatched. So the different
+    # With the ranges dealt into lanes, no task can tell that a point is unmatched. So the different
     # instants are matched first, and the points then join those matches on plain equality.
-    instant = [*keys.left, time]
-    instants = points.select(*columns(instant)).distinct()
-    matched = run(with_lanes(instants, ranges, keys, hot_points, hot_ranges), "inner")
-    renamed = {name: f"__instant_{position}" for position, name in enumerate(instant)}
-    matched = matched.select(*columns(instant, "l"), *columns(added, "r"))
-    matched = materialize_if_large(matched.toDF(*renamed.values(), *added))
-    return aliased_join({"l": points, "r": matched}, renamed, "left").select(*output).toDF(*names)
+    instant = {name: f"__instant_{i}" for i, name in enumerate([*keys.left, time])}
+    matched = (
+        within_ranges(points.select(*columns(instant)).distinct(), "inner")
+        .select(*columns(instant, "l"), *columns(added, "r"))
+        .toDF(*instant.values(), *added)
+    )
+    joined = aliased_join({"l": points, "r": materialize_if_large(matched)}, instant, "left")
+    return joined.select(*output).toDF(*names)
+
+
+def _has_crowded_key(ranges: DataFrame, keys: Sequence[str]) -> bool:
+    return not tally(ranges, keys).where(F.col("n_rows") > _FEW_RANGES).isEmpty()
 
 
 def _binned(
     ranges: DataFrame, points: DataFrame, keys: JoinKeys, start: str, end: str, width: timedelta
 ) -> DataFrame:
-    """One copy of each usable range per ``__bin`` in which it may contain a point."""
+    """One copy of each range per ``__bin`` in which it may contain a point."""
     first, last = time_bin(column(start), width), time_bin(column(end), width)
     is_open = column(end).isNull()
-    usable = ranges.where(
-        all_present([*keys.right, start]) & (is_open | (column(end) > column(start)))
-    )
     is_long = is_open | (last - first >= _SHORT_RANGE_BINS)
-    short = usable.where(~is_long).withColumn("__bin", F.explode(F.sequence(first, last)))
+    short = ranges.where(~is_long).withColumn("__bin", F.explode(F.sequence(first, last)))
 
-    renamed = {name: f"__point_{position}" for position, name in enumerate(keys.right)}
-    occupied = points.select(*columns(keys.left), "__bin").toDF(*renamed.values(), "__bin")
-    long_ranges = usable.where(is_long)
-    occupied = join(occupied, long_ranges, {new: old for old, new in renamed.items()}, "semi")
-    occupied = materialize_if_large(occupied.distinct())
+    point_keys = [f"__point_{position}" for position in range(len(keys.left))]
+    occupied = points.select(*columns(keys.left), "__bin").toDF(*point_keys, "__bin")
+    occupied = join(occupied, ranges.where(is_long), dict(zip(point_keys, keys.right)), "semi")
+    sides = {"range": ranges.where(is_long), "point": materialize_if_large(occupied.distinct())}
     long = (
-        aliased_join({"range": long_ranges, "point": occupied}, renamed)
+        aliased_join(sides, dict(zip(keys.right, point_keys)))
         .where((F.col("__bin") >= first) & (is_open | (F.col("__bin") <= last)))
         .select("range.*", "__bin")
     )
-    return short.union(long)
+    return short.union(materialize_if_large(long))

@@ -20,7 +20,7 @@ from mortise.functions.columns import (
 )
 from mortise.functions.hashing import key_is_sampled
 from mortise.functions.text import text_key
-from mortise.plans.hot_keys import balance
+from mortise.plans.hot_keys import Skew, balance
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
 
@@ -33,6 +33,7 @@ def join(
     *,
     null_safe: bool = False,
     prefixes: tuple[str, str] = SIDE_PREFIXES,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join two tables, spreading hot keys and prefixing the column names that clash.
 
@@ -40,6 +41,8 @@ def join(
     cross join. It may also be a condition, which goes to Spark as it is. ``how`` is any of
     Spark's spellings. In a cross join, Spark broadcasts a side only if it is within the session's
     threshold, and otherwise pairs up partitions.
+
+    Large inputs are sampled for hot keys during the call, unless their ``skew`` is passed in.
     """
     kind = JoinKind.from_api(how)
     if kind is JoinKind.CROSS:
@@ -51,12 +54,17 @@ def join(
             raise ValueError("null_safe applies to key names; use eqNullSafe in the condition")
         joined = left.join(right, on, how)
     else:
-        joined = aliased_join({"l": left, "r": right}, on, how, null_safe=null_safe)
+        joined = aliased_join({"l": left, "r": right}, on, how, null_safe=null_safe, skew=skew)
     return joined.toDF(*result_names(left, right, kind, prefixes))
 
 
 def aliased_join(
-    sides: dict[str, DataFrame], on: On | None, how: str = "inner", *, null_safe: bool = False
+    sides: dict[str, DataFrame],
+    on: On | None,
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join two tables given as ``{alias: table}``, left first, without renaming any column.
 
@@ -66,7 +74,7 @@ def aliased_join(
     kind = JoinKind.from_api(how)
     if kind is JoinKind.CROSS:
         raise ValueError("aliased_join runs keyed joins; use join() for a cross join")
-    inputs = balance(left, right, JoinKeys.of(on, null_safe), kind)
+    inputs = balance(left, right, JoinKeys.of(on, null_safe), kind, skew)
     condition = inputs.keys.condition(left_alias, right_alias)
     return inputs.finish(
         inputs.left.alias(left_alias).join(inputs.right.alias(right_alias), condition, how)

@@ -20,8 +20,9 @@ from mortise.functions.columns import (
     nulls_last_struct,
     other_names,
 )
-from mortise.plans.hot_keys import balance_left
+from mortise.plans.hot_keys import Skew, hot_keys, with_lanes
 from mortise.plans.keys import JoinKeys, On
+from mortise.plans.sizing import fits_broadcast
 from mortise.sinks.scratch import materialize_if_large
 
 
@@ -36,13 +37,15 @@ def lookup(
 ) -> DataFrame:
     """Add the other columns of ``right``, which must have at most one row per key.
 
-    ``how`` is ``"left"`` or ``"inner"``. ``left`` may be a stream; its hot keys are then taken
-    from ``skewed_like``, a table of the rows seen so far.
+    ``how`` is ``"left"`` or ``"inner"``. ``skewed_like`` is sampled for hot keys in place of
+    ``left``, for when that is a stream or costly to compute twice.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
     keys = JoinKeys.of(on, null_safe)
-    inputs = balance_left(left, right, keys, skewed_like)
+    measured = left if skewed_like is None else skewed_like
+    hot = None if fits_broadcast(right) else hot_keys(measured, keys.left)
+    inputs = with_lanes(left, right, keys, Skew(left=hot))
     added = other_names(right, keys.right)
     return (
         inputs.left.alias("l")
@@ -93,12 +96,11 @@ def nest_matches(left: DataFrame, right: DataFrame, on: On, into: str) -> DataFr
 class CheckedJoin:
     """The outcome of :func:`checked_join`.
 
-    Every left row is either ``joined`` or ``quarantined``. ``ambiguous_keys`` lists the right keys
-    at fault with their ``n_rows``.
+    ``rows`` has one row per left row. Those flagged ``is_ambiguous`` have null right columns.
+    ``ambiguous_keys`` lists the right keys at fault with their ``n_rows``.
     """
 
-    joined: DataFrame
-    quarantined: DataFrame
+    rows: DataFrame
     ambiguous_keys: DataFrame
 
 
@@ -118,10 +120,8 @@ def checked_join(left: DataFrame, right: DataFrame, on: On) -> CheckedJoin:
         )
     )
     is_ambiguous = F.col("__rows").isNotNull() & F.col("__only").isNull()
-    rows = lookup(left, per_key, on)
-    joined = rows.where(~is_ambiguous).select(*columns(left.columns), "__only.*")
+    rows = lookup(left, per_key, on).select(*columns(left.columns), "__only.*", is_ambiguous)
     return CheckedJoin(
-        joined.toDF(*joined_names(left.columns, right.columns)),
-        rows.where(is_ambiguous).select(*columns(left.columns)),
+        rows.toDF(*joined_names(left.columns, right.columns), "is_ambiguous"),
         per_key.where(is_ambiguous).select(*columns(keys), F.col("__rows").alias("n_rows")),
     )

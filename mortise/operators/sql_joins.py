@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mortise.functions.columns import quoted
 from mortise.operators.joins import result_names
-from mortise.plans.hot_keys import balance
+from mortise.plans.hot_keys import Skew, balance
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
 from mortise.plans.sizing import estimated_bytes
@@ -59,17 +59,30 @@ STANDARD_KINDS = (JoinKind.ANTI, JoinKind.SEMI, JoinKind.CROSS)
 
 
 def sql_join(
-    spark: SparkSession, left: str, keywords: str, right: str, on: On | None = None
+    spark: SparkSession,
+    left: str,
+    keywords: str,
+    right: str,
+    on: On | None = None,
+    *,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Run ``SELECT * FROM left <keywords> right ON <keys>``, in any of Spark's spellings."""
     kind = JoinKind.from_sql(keywords)
     if kind is JoinKind.CROSS:
         return _run_unkeyed(spark, _CROSS_JOIN, left, right, on)
-    return _run_keyed(spark, _KEYED_JOIN.replace("{keywords}", keywords), left, right, on, kind)
+    statement = _KEYED_JOIN.replace("{keywords}", keywords)
+    return _run_keyed(spark, statement, left, right, on, kind, skew)
 
 
 def standard_join(
-    spark: SparkSession, left: str, how: str, right: str, on: On | None = None
+    spark: SparkSession,
+    left: str,
+    how: str,
+    right: str,
+    on: On | None = None,
+    *,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Run an anti, semi or cross join in standard SQL.
 
@@ -85,7 +98,7 @@ def standard_join(
         statement = _CROSS_VIA_FULL_JOIN if fits else _CROSS_WITH_PADDING
         return _run_unkeyed(spark, statement, left, right, on)
     statement = _ANTI_VIA_IS_NULL if kind is JoinKind.ANTI else _SEMI_VIA_EXISTS
-    return _run_keyed(spark, statement, left, right, on, kind)
+    return _run_keyed(spark, statement, left, right, on, kind, skew)
 
 
 def _run_unkeyed(
@@ -98,10 +111,16 @@ def _run_unkeyed(
 
 
 def _run_keyed(
-    spark: SparkSession, statement: str, left: str, right: str, on: On | None, kind: JoinKind
+    spark: SparkSession,
+    statement: str,
+    left: str,
+    right: str,
+    on: On | None,
+    kind: JoinKind,
+    skew: Skew | None,
 ) -> DataFrame:
     left_table, right_table = spark.table(left), spark.table(right)
-    inputs = balance(left_table, right_table, JoinKeys.of(on), kind)
+    inputs = balance(left_table, right_table, JoinKeys.of(on), kind, skew)
 
     def run(left_name: str, right_name: str) -> DataFrame:
         text = statement.format(

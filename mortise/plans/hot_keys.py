@@ -13,9 +13,10 @@ or free of hot keys reach Spark untouched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -25,16 +26,32 @@ from mortise.plans.keys import JoinKeys
 from mortise.plans.kinds import JoinKind
 from mortise.plans.sizing import fits_broadcast, is_large
 
-LANE_ROWS_SETTING = "spark.mortise.minLaneRows"
-_MIN_LANE_ROWS = 50_000
-_SAMPLED_ROWS_PER_LANE = 100
+HOT_ROWS_SETTING = "spark.mortise.hotKeyRows"
+_HOT_ROWS = 400_000
+# The sample is just dense enough to draw this many rows of the least hot key.
+_SAMPLED_HOT_ROWS = 400
 # Lanes are hashed to partitions, so they must be smaller than a partition to even out.
-_LANES_PER_PARTITION = 4
+_LANES_PER_PARTITION = 8
 
 _LEFT_LANE, _RIGHT_LANE = "__left_lane", "__right_lane"
 _LEFT_COPIED, _RIGHT_COPIED = "__left_copied", "__right_copied"
 
 
+@dataclass(frozen=True)
+class Skew:
+    """The :func:`hot_keys` of a join's two sides. It holds only for the tables it was measured on."""
+
+    left: DataFrame | None = None
+    right: DataFrame | None = None
+
+    @classmethod
+    def measure(cls, left: DataFrame, right: DataFrame, keys: JoinKeys) -> Skew:
+        return cls(hot_keys(left, keys.left), hot_keys(right, keys.right))
+
+
+NO_SKEW = Skew()
+
+
 @dataclass(frozen=True)
 class JoinInputs:
     """The tables and keys to give to Spark. Pass the joined rows through :meth:`finish`."""
@@ -60,47 +77,36 @@ class JoinInputs:
         return joined.drop(_LEFT_LANE, _LEFT_COPIED, _RIGHT_LANE, _RIGHT_COPIED)
 
 
-def balance(left: DataFrame, right: DataFrame, keys: JoinKeys, kind: JoinKind) -> JoinInputs:
-    """Prepare a keyed join so that no key of either side overloads a task."""
+def balance(
+    left: DataFrame, right: DataFrame, keys: JoinKeys, kind: JoinKind, skew: Skew | None = None
+) -> JoinInputs:
+    """Prepare a keyed join so that no key overloads a task, measuring ``skew`` if it isn't given."""
     if _is_broadcast(left, right, kind):
         return JoinInputs(left, right, keys)
     if kind.filters_left:
         distinct_keys = right.select(*columns(dict.fromkeys(keys.right))).distinct()
-        return balance_left(left, distinct_keys, keys)
-    return with_lanes(left, right, keys, hot_keys(left, keys.left), hot_keys(right, keys.right))
-
-
-def balance_left(
-    left: DataFrame, right: DataFrame, keys: JoinKeys, skewed_like: DataFrame | None = None
-) -> JoinInputs:
-    """Prepare an inner, left, semi or anti join whose right side has few rows per key.
+        hot = skew.left if skew else hot_keys(left, keys.left)
+        return with_lanes(left, distinct_keys, keys, Skew(left=hot))
+    return with_lanes(left, right, keys, skew or Skew.measure(left, right, keys))
 
-    ``skewed_like`` is sampled in place of ``left``, for when that is a stream or costly to compute.
-    """
-    if fits_broadcast(right):
-        return JoinInputs(left, right, keys)
-    measured = left if skewed_like is None else skewed_like
-    return with_lanes(left, right, keys, hot_keys(measured, keys.left), None)
 
+def hot_keys(table: DataFrame, names: Sequence[str]) -> DataFrame | None:
+    """The table's hot keys with their number of ``__lanes``, or ``None`` if there are none.
 
-def hot_keys(table: DataFrame, names: tuple[str, ...]) -> DataFrame | None:
-    """The keys that fill more than one lane, or ``None`` if there are none.
-
-    The columns are :func:`hot_key_names` and ``__lanes``. A lane holds at least a fixed share of
-    the rows, so there are at most ``_LANES_PER_PARTITION`` keys per shuffle partition however
-    large the table is. That makes the result safe to broadcast.
+    A key is hot if it has more rows than ``spark.mortise.hotKeyRows`` and than an average shuffle
+    partition. So there are fewer of them than partitions, and they are safe to broadcast.
     """
     if table.isStreaming or not is_large(table):
         return None
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = hot_key_names(len(names))
     counts = key_sample(table.select(*columns(names)).toDF(*keys)).groupBy(*keys).count()
-    per_lane = F.greatest(
-        counts.agg(F.sum("count")).scalar() / (partitions * _LANES_PER_PARTITION),
-        F.lit(min(_SAMPLED_ROWS_PER_LANE, _min_lane_rows(table))),
+    limit = F.greatest(
+        counts.agg(F.sum("count")).scalar() / partitions,
+        F.lit(min(_SAMPLED_HOT_ROWS, _hot_rows(table))),
     )
-    lanes = counts.select(*keys, F.ceil(F.col("count") / per_lane).alias("__lanes"))
-    return frozen(lanes.where(F.col("__lanes") > 1))
+    lanes = F.ceil(F.col("count") * _LANES_PER_PARTITION / limit).alias("__lanes")
+    return frozen(counts.select(*keys, lanes).where(F.col("__lanes") > _LANES_PER_PARTITION))
 
 
 def hot_key_names(count: int) -> tuple[str, ...]:
@@ -109,8 +115,8 @@ def hot_key_names(count: int) -> tuple[str, ...]:
 
 
 def key_sample(table: DataFrame) -> DataFrame:
-    """A row sample just dense enough to show the keys that fill a lane."""
-    return table.sample(min(1.0, _SAMPLED_ROWS_PER_LANE / _min_lane_rows(table)), seed=0)
+    """A sample of rows in which every hot key shows."""
+    return table.sample(min(1.0, _SAMPLED_HOT_ROWS / _hot_rows(table)), seed=0)
 
 
 def frozen(bounded: DataFrame) -> DataFrame | None:
@@ -119,9 +125,9 @@ def frozen(bounded: DataFrame) -> DataFrame | None:
     return bounded.sparkSession.createDataFrame(rows, bounded.schema) if rows.num_rows else None
 
 
-def attach(table: DataFrame, names: tuple[str, ...], hot: DataFrame) -> DataFrame:
+def attach(table: DataFrame, names: Sequence[str], hot: DataFrame) -> DataFrame:
     """``table`` with what ``hot`` holds for each row's key, and nulls where the key isn't hot."""
-    keys = JoinKeys(names, hot_key_names(len(names)), null_safe=True)
+    keys = JoinKeys(tuple(names), hot_key_names(len(names)), null_safe=True)
     return (
         table.alias("rows")
         .join(F.broadcast(hot).alias("hot"), keys.condition("rows", "hot"), "left")
@@ -129,54 +135,57 @@ def attach(table: DataFrame, names: tuple[str, ...], hot: DataFrame) -> DataFram
     )
 
 
-def with_lanes(
-    left: DataFrame,
-    right: DataFrame,
-    keys: JoinKeys,
-    left_hot: DataFrame | None,
-    right_hot: DataFrame | None,
-) -> JoinInputs:
-    """Deal the given hot keys of each side into lanes, and copy their partners to match."""
-    if (left_hot is None and right_hot is None) or not _compare_alike(left, right, keys):
-        return JoinInputs(left, right, keys)
-    left_lanes, right_lanes = F.col("__left_lanes"), F.col("__right_lanes")
-
-    def dealt(table: DataFrame, names: tuple[str, ...], own: Column, other: Column) -> DataFrame:
-        rows = table
-        for hot, name in ((left_hot, "__left_lanes"), (right_hot, "__right_lanes")):
-            if hot is None:
-                rows = rows.withColumn(name, F.lit(1))
-            else:
-                rows = attach(rows, names, hot)
-                rows = rows.withColumn(name, F.coalesce("__lanes", F.lit(1))).drop("__lanes")
-        # A null key is spread like any other, but it needs no copies unless nulls can match.
-        copies = other if keys.null_safe else F.when(all_present(names), other).otherwise(1)
-        return rows.select(
-            "*",
-            F.when(own > 1, F.pmod(scatter(table), own)).otherwise(0).alias("__dealt"),
-            (copies > 1).alias("__copied"),
-        ).withColumn("__copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+def with_lanes(left: DataFrame, right: DataFrame, keys: JoinKeys, skew: Skew) -> JoinInputs:
+    """Deal each side's hot keys into lanes, and copy their partners into those lanes.
 
+    A key's lanes form a grid. A left row is dealt to one of its rows and copied along it, and a
+    right row is dealt to one of its columns and copied down it.
+    """
+    if (skew.left is None and skew.right is None) or not _compare_alike(left, right, keys):
+        return JoinInputs(left, right, keys)
     return JoinInputs(
-        dealt(left, keys.left, left_lanes, right_lanes).select(
+        _dealt_and_copied(left, keys.left, keys.null_safe, skew.left, skew.right).select(
             *columns(left.columns),
-            (F.col("__dealt") * right_lanes + F.col("__copy")).alias(_LEFT_LANE),
-            F.col("__copied").alias(_LEFT_COPIED),
+            F.expr("__dealt * __other_lanes + __copy").alias(_LEFT_LANE),
+            F.expr("__copies > 1").alias(_LEFT_COPIED),
         ),
-        dealt(right, keys.right, right_lanes, left_lanes).select(
+        _dealt_and_copied(right, keys.right, keys.null_safe, skew.right, skew.left).select(
             *columns(right.columns),
-            (F.col("__copy") * right_lanes + F.col("__dealt")).alias(_RIGHT_LANE),
-            F.col("__copied").alias(_RIGHT_COPIED),
+            F.expr("__copy * __own_lanes + __dealt").alias(_RIGHT_LANE),
+            F.expr("__copies > 1").alias(_RIGHT_COPIED),
         ),
         keys.plus(_LEFT_LANE, _RIGHT_LANE),
     )
 
 
+def _dealt_and_copied(
+    table: DataFrame,
+    names: Sequence[str],
+    null_safe: bool,
+    own_hot: DataFrame | None,
+    other_hot: DataFrame | None,
+) -> DataFrame:
+    """Each row ``__dealt`` to one of its own side's lanes, with a ``__copy`` per lane of the other."""
+    rows = table
+    for hot, name in ((own_hot, "__own_lanes"), (other_hot, "__other_lanes")):
+        if hot is None:
+            rows = rows.withColumn(name, F.lit(1))
+        else:
+            rows = attach(rows, names, hot).withColumnRenamed("__lanes", name)
+            rows = rows.withColumn(name, F.coalesce(name, F.lit(1)))
+    own, other = F.col("__own_lanes"), F.col("__other_lanes")
+    # A null key is spread like any other, but it needs no copies unless nulls can match.
+    copies = other if null_safe else F.when(all_present(names), other).otherwise(1)
+    dealt = F.when(own > 1, F.pmod(scatter(table), own)).otherwise(0)
+    copy = F.lit(0) if other_hot is None else F.explode(F.sequence(F.lit(0), copies - 1))
+    return rows.withColumns({"__dealt": dealt, "__copies": copies}).withColumn("__copy", copy)
+
+
 def _is_broadcast(left: DataFrame, right: DataFrame, kind: JoinKind) -> bool:
     """Whether Spark will broadcast one side, so that the other is never shuffled."""
-    if kind not in (JoinKind.RIGHT, JoinKind.FULL) and fits_broadcast(right):
+    if not kind.judges_right and fits_broadcast(right):
         return True
-    return kind in (JoinKind.INNER, JoinKind.RIGHT) and fits_broadcast(left)
+    return not kind.judges_left and fits_broadcast(left)
 
 
 def _compare_alike(left: DataFrame, right: DataFrame, keys: JoinKeys) -> bool:
@@ -192,5 +201,5 @@ def _compare_alike(left: DataFrame, right: DataFrame, keys: JoinKeys) -> bool:
     )
 
 
-def _min_lane_rows(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(LANE_ROWS_SETTING, str(_MIN_LANE_ROWS)))
+def _hot_rows(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(HOT_ROWS_SETTING, str(_HOT_ROWS)))

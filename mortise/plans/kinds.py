@@ -38,6 +38,16 @@ class JoinKind(Enum):
         """Whether the result is a selection of left rows, without right columns."""
         return self in (JoinKind.ANTI, JoinKind.SEMI)
 
+    @property
+    def judges_left(self) -> bool:
+        """Whether the join must know of each left row if it has any match at all."""
+        return self in (JoinKind.LEFT, JoinKind.FULL) or self.filters_left
+
+    @property
+    def judges_right(self) -> bool:
+        """Whether the join must know of each right row if it has any match at all."""
+        return self in (JoinKind.RIGHT, JoinKind.FULL)
+
 
 # The spellings that Spark accepts for each kind: the usual one first, then its synonyms.
 API_SPELLINGS = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 LARGE_INPUT_SETTING = "spark.mortise.largeInputBytes"
 _LARGE_INPUT_BYTES = 16 * 1024 * 1024
@@ -29,3 +29,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return limit >= 0 and estimated_bytes(table) <= limit
+
+
+def cluster_memory(spark: SparkSession) -> int:
+    """The bytes of heap that Spark manages, over all executors."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from mortise.plans.sizing import is_large
+from mortise.session import concurrently
 from mortise.sinks.folders import Folder
 
 _log = logging.getLogger(__name__)
@@ -44,6 +45,11 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables at the same time."""
+    return concurrently(tables[0].sparkSession, materialize, tables)
+
+
 def materialize_if_large(table: DataFrame) -> DataFrame:
     """Materialize a table that is read more than once, unless recomputing it is cheaper."""
     return materialize(table) if is_large(table) else table

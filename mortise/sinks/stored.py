@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mortise.functions.columns import column, columns, other_names
+from mortise.functions.columns import columns, other_names
 from mortise.operators.joins import join
 from mortise.operators.lookups import lookup
-from mortise.sinks.folders import Folder
+from mortise.sinks.folders import Folder, write_parquet
 
 _FOLDER_NAME = re.compile(r"(\d+)-(whole|added|patch|keys)")
 # A table made of this many writes is rewritten whole by the next one, to keep reads simple.
@@ -31,14 +31,17 @@ _MAX_LIVE_WRITES = 10
 
 
 class StoredTable:
-    """A table in ``folder``, with one subfolder per value of the ``partition_by`` columns."""
+    """A table in ``folder``, with one subfolder per value of the ``partition_by`` columns.
+
+    Without a ``schema``, rows are written as they come, and read with the schema of the files.
+    """
 
     def __init__(
-        self, folder: Folder, schema: StructType | str, partition_by: Sequence[str] = ()
+        self, folder: Folder, schema: StructType | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = list(partition_by)
+        self.schema = schema
+        self.partition_by = partition_by
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -50,10 +53,9 @@ class StoredTable:
         if not writes:
             raise FileNotFoundError(f"no table is stored in {self.folder.path}")
         spark = self.folder.spark
+        reader = spark.read.schema(self.schema) if self.schema else spark.read
         parts = [
-            spark.read.schema(self.schema)
-            .parquet(self._part(number, kind).path)
-            .withColumn("__written", F.lit(number))
+            reader.parquet(self._part(number, kind).path).withColumn("__written", F.lit(number))
             for number, kind in writes
         ]
         patched_keys = [
@@ -64,7 +66,7 @@ class StoredTable:
         rows = reduce(DataFrame.unionByName, parts)
         if patched_keys:
             rows = _without_replaced(rows, reduce(DataFrame.unionByName, patched_keys))
-        return rows.select(*columns(self.schema.names))
+        return rows.drop("__written", "__at")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
@@ -97,11 +99,8 @@ class StoredTable:
         return [self._part(n, kind).path for n, kind in self._started_writes() if n < first_live]
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        target = self._part(number, kind)
-        typed = [column(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*typed).write.partitionBy(*self.partition_by).option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-        ).parquet(target.path)
+        typed = rows.to(self.schema.toNullable()) if self.schema else rows
+        write_parquet(typed, self._part(number, kind), self.partition_by)
 
     def _part(self, number: int, kind: str) -> Folder:
         return self.folder / f"{number:06d}-{kind}"

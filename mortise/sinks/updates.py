@@ -26,7 +26,8 @@ def append_missing(table: StoredTable, delivery: DataFrame, **stamps: Column) ->
     """
     held = table.read() if table.exists() else delivery.limit(0)
     counts = count_by({"__held": held, "__delivered": delivery}, delivery.columns)
-    table.append(counts.where(F.col("__held") == 0).withColumns(stamps))
+    missing = counts.where(F.col("__held") == 0).select(*columns(delivery.columns))
+    table.append(missing.withColumns(stamps))
 
 
 def delete_matching(table: StoredTable, listed: DataFrame, on: On) -> None:
@@ -117,9 +118,8 @@ class MergedTable:
         )
         held = self._rows.read().select(column(key), F.col("__version").alias("__held"))
         is_newer = F.col("__held").isNull() | (F.col("__version") > F.col("__held"))
-        winners = materialize(
-            latest.join(held.where(F.col("__held").isNotNull()), key, "left").where(is_newer)
-        )
+        compared = latest.join(held.where(F.col("__held").isNotNull()), key, "left")
+        winners = materialize(compared.where(is_newer).drop("__held"))
         self._rows.replace_keys(winners.select(column(key)), winners)
 
     def _version(self) -> Column:

@@ -35,18 +35,21 @@ def parse_lines(lines: DataFrame, text: str, schema: str, separator: str = "\t")
     (a required field is empty), ``not_integer`` or ``out_of_range``.
     """
     declared = StructType.fromDDL(schema)
-    parts = F.split(column(text), re.escape(separator), -1)
+    # Exploding a one-element array makes Spark split each line once, and not once per test.
+    split = F.explode(F.array(F.split(column(text), re.escape(separator), -1)))
+    parts = F.col("__parts")
     raw = [F.nullif(F.get(parts, position), F.lit("")) for position in range(len(declared))]
 
-    reason = F.when(column(text).isNull() | (F.size(parts) != len(declared)), "field_count")
+    reason = F.when(parts.isNull() | (F.size(parts) != len(declared)), "field_count")
     for field, value in zip(declared, raw):
         for fault, name in _faults(field, value):
             reason = reason.when(fault, name)
 
-    typed = [value.try_cast(field.dataType).alias(field.name) for field, value in zip(declared, raw)]
+    typed = [part.try_cast(field.dataType).alias(field.name) for field, part in zip(declared, raw)]
+    rows = lines.withColumn("__parts", split)
     return ParsedLines(
-        valid=lines.where(reason.isNull()).select(*columns(other_names(lines, [text])), *typed),
-        rejected=lines.withColumn("reason", reason).where(F.col("reason").isNotNull()),
+        valid=rows.where(reason.isNull()).select(*columns(other_names(lines, [text])), *typed),
+        rejected=rows.where(reason.isNotNull()).withColumn("reason", reason).drop("__parts"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
@@ -12,12 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column
-from mortise.plans.sizing import input_bytes
-from mortise.sinks.folders import Folder
-from mortise.streaming.feeds import BATCH_BYTES_PER_CORE, EventFeed
+from mortise.plans.sizing import cluster_memory, input_bytes
+from mortise.session import concurrently
+from mortise.sinks.folders import Folder, write_parquet
+from mortise.streaming.feeds import EventFeed, batch_bytes
 from mortise.streaming.runner import StreamJob
 
 _MIN_DELIVERIES = 2
+# Each state partition writes several files per batch, so it should have this much input at least.
+_STATE_PARTITION_BYTES = 1024 * 1024
+# Rows in heap state take about 25 times their Parquet size; the rest is a safety margin.
+_MEMORY_PER_INPUT_BYTE = 100
 
 
 def backfill(
@@ -28,46 +34,55 @@ def backfill(
     By default a delivery is as large as one micro-batch should be, so the job's state holds one
     delivery and not the whole history. A stopped backfill goes on with its next delivery.
     """
-    staged = _stage(job.folder / "staging", history, deliveries or _count_deliveries(history))
-    waiting = sorted({name for folder in staged.values() for name in folder.names() if "=" in name})
+    spark = job.folder.spark
+    size = sum(map(input_bytes, history.values()))
+    job = _sized_for(job, size)
+    deliveries = deliveries or max(_MIN_DELIVERIES, math.ceil(size / batch_bytes(spark)))
+    staged = _stage(job.folder / "staging", history, deliveries)
+
+    waiting = sorted({name for folder in staged for name in folder.names() if "=" in name})
     for name in waiting:
-        for feed, folder in staged.items():
+        for feed, folder in zip(history, staged):
             if (folder / name).exists():
                 (folder / name).move_to(feed.folder.create() / name)
         if name != waiting[-1]:
             job.catch_up(release=False)
-    for feed in history:
-        feed.close()
+    concurrently(spark, EventFeed.close, history)
     job.catch_up()
 
 
-def _count_deliveries(history: Mapping[EventFeed, DataFrame]) -> int:
-    tables = list(history.values())
-    batch_bytes = BATCH_BYTES_PER_CORE * tables[0].sparkSession.sparkContext.defaultParallelism
-    return max(_MIN_DELIVERIES, math.ceil(sum(map(input_bytes, tables)) / batch_bytes))
+def _sized_for(job: StreamJob, size: int) -> StreamJob:
+    """The job with its state laid out for an input of known size."""
+    spark = job.folder.spark
+    cores = spark.sparkContext.defaultParallelism
+    partitions = job.state_partitions or max(2, min(cores, size // _STATE_PARTITION_BYTES))
+    fits = size * _MEMORY_PER_INPUT_BYTE <= cluster_memory(spark)
+    return replace(job, state_partitions=partitions, state_on_heap=fits)
 
 
 def _stage(
     staging: Folder, history: Mapping[EventFeed, DataFrame], deliveries: int
-) -> dict[EventFeed, Folder]:
+) -> list[Folder]:
     """Per feed, a folder with one subfolder per delivery. All feeds are cut at the same times."""
-    arrivals = {
-        feed: table.withColumn("__arrival", column(feed.arrival_time).cast("double"))
+    tables = [
+        table.withColumn("__arrival", column(feed.arrival_time).cast("double"))
         for feed, table in history.items()
-    }
-    cutter = _cutter([table.select("__arrival") for table in arrivals.values()], deliveries)
-    staged = {}
-    for position, (feed, table) in enumerate(arrivals.items()):
+    ]
+    cutter = _cutter([table.select("__arrival") for table in tables], deliveries)
+    delivery = F.lpad(F.col("__number").cast("int").cast("string"), 6, "0")
+
+    def stage(position: int) -> Folder:
         attempts = staging / f"feed-{position}"
-        finished = [name for name in attempts.names() if (attempts / name).is_complete()]
-        staged[feed] = attempts / (finished[0] if finished else uuid.uuid4().hex)
-        if not finished:
-            number = F.lpad(F.col("__number").cast("int").cast("string"), 6, "0")
-            cut = cutter.transform(table.fillna(0, "__arrival")).withColumn("delivery", number)
-            cut.drop("__arrival", "__number").write.partitionBy("delivery").parquet(
-                staged[feed].path
-            )
-    return staged
+        for name in attempts.names():
+            if (attempts / name).is_complete():
+                return attempts / name
+        folder = attempts / uuid.uuid4().hex
+        numbered = cutter.transform(tables[position].fillna(0, "__arrival"))
+        rows = numbered.withColumn("__delivery", delivery).drop("__arrival", "__number")
+        write_parquet(rows, folder, partition_by=["__delivery"])
+        return folder
+
+    return concurrently(staging.spark, stage, range(len(tables)))
 
 
 def _cutter(arrivals: Sequence[DataFrame], deliveries: int) -> Bucketizer:

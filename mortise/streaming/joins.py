@@ -1,84 +1,165 @@
 """Joins of two event streams on keys and a time bound.
 
-Spark's stream-stream join does the work and drops a row from its state once the watermark has
-passed the row's last possible partner. Three things are added here:
+Spark's stream-stream join does the work, and drops a row from its state once the watermark has
+passed the row's last possible partner. This module adds the following:
 
-* Anti joins, which Spark lacks, are the padded rows of a left join.
+* Anti joins, which Spark lacks, as the padded rows of a left join.
 * Rows with a null key stay out of the join, where Spark's full join would match them.
-* The key is extended by a time bin, so that a busy key is spread over tasks and a row is tested
-  only against the rows near it in time. Each row is at *home* in one bin, and its possible partners
-  are copied there. Only what happens to a row at home reaches the result.
+* The key is extended by a time bin, so that a row is tested only against the rows near it in time.
+  Each row is at *home* in one bin, and its possible partners are copied there. Only what happens
+  to a row at home reaches the result.
+* Hot keys are dealt into lanes, since adaptive execution does not apply to stateful streams.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mortise.functions.columns import all_present, column
-from mortise.functions.time import time_bin
+from mortise.functions.columns import all_present, column, columns
+from mortise.functions.time import micros, time_bin
 from mortise.operators.joins import with_unmatched
+from mortise.plans.hot_keys import NO_SKEW, Skew, hot_keys, with_lanes
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
+from mortise.sinks.folders import Folder
+from mortise.sinks.stored import StoredTable
 from mortise.streaming.feeds import EventFeed
 
+# The least and the greatest time by which a partner may follow a row.
+Bounds = tuple[timedelta, timedelta]
+
+_SAME_TIME = (timedelta(0), timedelta(0))
 # With bins four times as wide as the time bound, one row in four needs a second copy.
 _BOUNDS_PER_BIN = 4
 _MIN_BIN_WIDTH = timedelta(minutes=1)
 
 
+@dataclass(frozen=True)
+class _Side:
+    """One input of a join. Its watermark is on ``clock``, which is up to ``lag`` after ``time``."""
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    time: str
+    clock: str
+    hot: DataFrame | None = None
+    lag: timedelta = timedelta(0)
+
+
 def stream_join(
-    left: EventFeed, right: EventFeed, on: On, how: str, *, within: tuple[timedelta, timedelta]
+    left: EventFeed, right: EventFeed, on: On, how: str, *, within: Bounds, skew: Skew = NO_SKEW
 ) -> DataFrame:
     """The stream of any keyed join, with the columns of its batch counterpart.
 
     Rows match when their keys are equal and the right event time minus the left one lies
-    ``within`` the two bounds, both inclusive. Matches come out at once, and unmatched rows when no
-    partner can arrive any more.
+    ``within`` the two bounds, both inclusive. Pairs come out at once, and unmatched rows when no
+    partner can arrive any more. Take ``skew`` from :func:`pinned_skew`.
     """
     kind, keys, (least, most) = JoinKind.from_api(how), JoinKeys.of(on), within
     if kind is JoinKind.CROSS:
         raise ValueError("streams can only be joined on keys")
     if least > most:
         raise ValueError(f"the lower time bound {least} is above the upper one {most}")
+
+    def side(feed: EventFeed, names: tuple[str, ...], hot: DataFrame | None) -> _Side:
+        keyed = feed.watermarked().where(all_present(names))
+        return _Side(keyed, names, feed.event_time, feed.event_time, hot)
+
+    a, b = side(left, keys.left, skew.left), side(right, keys.right, skew.right)
+    if (kind.judges_left and b.hot is not None) or (kind.judges_right and a.hot is not None):
+        joined = _join_in_parts(a, b, kind, within)
+    else:
+        joined = _join(a, b, kind, within)
+    keyless_left = left.counted().where(~all_present(keys.left))
+    keyless_right = right.counted().where(~all_present(keys.right))
+    return with_unmatched(joined, keyless_left, keyless_right, kind)
+
+
+def pinned_skew(folder: Folder, left_history: DataFrame, right_history: DataFrame, on: On) -> Skew:
+    """The hot keys of two streams, measured on their history once and then kept in ``folder``.
+
+    Lanes are part of the join's state, so they must not change while its checkpoint lives.
+    """
+    keys, measured = JoinKeys.of(on), folder / "measured"
+    tables = [StoredTable(folder / "left"), StoredTable(folder / "right")]
+    if not measured.exists():
+        for table, rows, names in zip(tables, (left_history, right_history), (keys.left, keys.right)):
+            hot = hot_keys(rows.where(all_present(names)), names)
+            if hot is not None:
+                table.overwrite(hot)
+        measured.create()
+    return Skew(*[table.read() if table.exists() else None for table in tables])
+
+
+def _join(left: _Side, right: _Side, kind: JoinKind, within: Bounds) -> DataFrame:
+    """One stateful join on keys, time bin and lane."""
+    least, most = within
     width = max(_BOUNDS_PER_BIN * (most - least), _MIN_BIN_WIDTH)
-    keeps_right = kind in (JoinKind.RIGHT, JoinKind.FULL)
-    at_home = (timedelta(0), timedelta(0))
-    left_rows = _in_bins(left, keys.left, width, [at_home, within] if keeps_right else [at_home])
-    right_reach = [(-most, -least), at_home] if keeps_right else [(-most, -least)]
-    right_rows = _in_bins(right, keys.right, width, right_reach)
-
-    left_time, right_time = column(left.event_time, "l"), column(right.event_time, "r")
-    in_time = right_time.between(left_time + F.lit(least), left_time + F.lit(most))
-    joined = left_rows.alias("l").join(
-        right_rows.alias("r"),
-        keys.plus("__bin", "__bin").condition("l", "r") & in_time,
-        "left" if kind is JoinKind.ANTI else how,
+    left_reach, right_reach = [_SAME_TIME], [(-most, -least)]
+    if kind.judges_right:
+        left_reach.append(within)
+        right_reach.append(_SAME_TIME)
+    inputs = with_lanes(left.rows, right.rows, JoinKeys(left.keys, right.keys), Skew(left.hot, right.hot))
+
+    earliest, latest = (column(left.time, "l") + F.lit(bound) for bound in within)
+    last_tick = column(left.time, "l") + F.lit(most + right.lag)
+    matches = (
+        inputs.keys.plus("__bin", "__bin").condition("l", "r")
+        & column(right.time, "r").between(earliest, latest)
+        & column(right.clock, "r").between(earliest, last_tick)
+    )
+    joined = _in_bins(inputs.left, left.time, width, left_reach).alias("l").join(
+        _in_bins(inputs.right, right.time, width, right_reach).alias("r"),
+        matches,
+        "left" if kind is JoinKind.ANTI else kind.value,
     )
     if kind is JoinKind.ANTI:
         joined = joined.where(F.col("r.__bin").isNull()).select("l.*")
     is_home = F.col("__home") if kind.filters_left else F.coalesce("l.__home", "r.__home")
-    result = joined.where(is_home).drop("__bin", "__home")
+    return inputs.finish(joined.where(is_home)).drop("__bin", "__home")
 
-    keyless_left = left.counted().where(~all_present(keys.left))
-    keyless_right = right.counted().where(~all_present(keys.right))
-    return with_unmatched(result, keyless_left, keyless_right, kind)
 
+def _in_bins(rows: DataFrame, time: str, width: timedelta, reaches: list[Bounds]) -> DataFrame:
+    """One copy of each row for every ``__bin`` that its time, shifted by a reach, falls into."""
+    at = column(time)
+    bins = [F.sequence(time_bin(at, width, a), time_bin(at, width, b)) for a, b in reaches]
+    copies = rows.withColumn("__bin", F.explode(F.array_distinct(F.concat(*bins))))
+    return copies.withColumn("__home", F.col("__bin") == time_bin(at, width))
 
-def _in_bins(
-    feed: EventFeed,
-    keys: tuple[str, ...],
-    width: timedelta,
-    reaches: list[tuple[timedelta, timedelta]],
-) -> DataFrame:
-    """One copy of each event for every ``__bin`` that its time, shifted by a reach, falls into."""
-    time = column(feed.event_time)
-    bins = [F.sequence(time_bin(time, width, a), time_bin(time, width, b)) for a, b in reaches]
-    return (
-        feed.watermarked()
-        .where(all_present(keys))
-        .withColumn("__bin", F.explode(F.array_distinct(F.concat(*bins))))
-        .withColumn("__home", F.col("__bin") == time_bin(time, width))
+
+def _join_in_parts(left: _Side, right: _Side, kind: JoinKind, within: Bounds) -> DataFrame:
+    """The join when a row's partners lie in many lanes, so that no task sees whether it has any.
+
+    Pairs come from an inner join, and whether a row has a partner from the other side's outline.
+    """
+    least, most = within
+    left_outline, right_outline = _outline(left, most - least), _outline(right, most - least)
+    if kind.filters_left:
+        return _join(left, right_outline, kind, within)
+    return with_unmatched(
+        _join(left, right, JoinKind.INNER, within),
+        _join(left, right_outline, JoinKind.ANTI, within),
+        _join(right, left_outline, JoinKind.ANTI, (-most, -least)),
+        kind,
+    )
+
+
+def _outline(side: _Side, span: timedelta) -> _Side:
+    """Each key's first and last event per window of length ``span``, aggregated before the shuffle.
+
+    A time range of that length covers the beginning or the end of each window that it touches. So
+    it holds an event of the outline exactly when it holds any event.
+    """
+    window = F.window(column(side.time), f"{max(micros(span), 1)} microseconds")
+    ends = F.array_distinct(F.array(F.min(column(side.time)), F.max(column(side.time))))
+    rows = (
+        side.rows.groupBy(*columns(side.keys), window.alias("__window"))
+        .agg(ends.alias("__ends"))
+        .withColumn("__clock", F.window_time("__window"))
+        .select(*columns(side.keys), "__clock", F.explode("__ends").alias("__time"))
     )
+    return _Side(rows, side.keys, time="__time", clock="__clock", lag=span)

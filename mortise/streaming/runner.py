@@ -14,16 +14,14 @@ from mortise.session import scoped_settings
 from mortise.sinks.folders import Folder
 from mortise.sinks.updates import MergedTable
 
-# Join state lives in RocksDB, off the heap, with one store per partition instead of four, and only
-# its changes are uploaded per batch. The slower of two streams must set the watermark.
-_STREAM_SETTINGS = {
+# State on local disk, in one store per partition instead of four. A batch uploads only its changes.
+_ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
 
 
@@ -31,14 +29,16 @@ _STREAM_SETTINGS = {
 class StreamJob:
     """Named streams, each appended exactly once to the Parquet table of that name in ``folder``.
 
-    ``state_partitions`` replaces the session's shuffle partitions. Spark fixes the number for
-    good when a stateful stream first runs.
+    ``state_partitions`` replaces the session's shuffle partitions. State is kept in RocksDB, or with
+    ``state_on_heap`` in the session's default store, which is faster but cannot spill. Spark fixes
+    both for good when a stateful stream first runs.
     """
 
     folder: Folder
     outputs: Mapping[str, DataFrame]
     partition_by: Sequence[str] = ()
     state_partitions: int | None = None
+    state_on_heap: bool = False
 
     def start(self, every: str = "1 minute") -> list[StreamingQuery]:
         """Keep processing new input in the background until the returned queries are stopped."""
@@ -59,7 +59,11 @@ class StreamJob:
         return stored.select(*[column(name).alias(name, metadata={}) for name in stream.columns])
 
     def _start(self, trigger: dict[str, str | bool], release: bool) -> list[StreamingQuery]:
-        settings = {**_STREAM_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": release}
+        settings = {
+            "spark.sql.streaming.multipleWatermarkPolicy": "min",
+            "spark.sql.streaming.noDataMicroBatches.enabled": release,
+            **({} if self.state_on_heap else _ROCKSDB_STATE),
+        }
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
         queries = []
