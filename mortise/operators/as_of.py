@@ -69,12 +69,12 @@ def _sliced_timeline(probes: DataFrame, candidates: DataFrame, by: tuple[str, ..
     cuts = _cuts_of_hot_keys(timeline.select(*by, "time"), by)
     if cuts is None:
         return timeline.withColumn("slice", F.lit(0))
-    hot_candidates = _with_slice(candidates, by, cuts).where(F.col("n_cuts") > 0)
-    return (
-        _with_slice(timeline, by, cuts)
-        .drop("n_cuts")
-        .unionByName(_carried_over(hot_candidates, by), allowMissingColumns=True)
-    )
+    most_cuts = cuts.agg(F.max(F.size("cuts"))).first()[0]
+    first, last = F.col("first"), F.col("last")
+    offset = F.when(last > first, F.pmod(scatter(timeline), last - first + 1)).otherwise(0)
+    sliced = _placed(timeline, by, cuts, most_cuts).withColumn("slice", first + offset)
+    carried = _carried_over(_placed(candidates, by, cuts, most_cuts), by)
+    return sliced.select(*timeline.columns, "slice").unionByName(carried, allowMissingColumns=True)
 
 
 def _cuts_of_hot_keys(times: DataFrame, by: tuple[str, ...]) -> DataFrame | None:
@@ -98,47 +98,34 @@ def _cuts_of_hot_keys(times: DataFrame, by: tuple[str, ...]) -> DataFrame | None
     )
 
 
-def _with_slice(rows: DataFrame, by: tuple[str, ...], cuts: DataFrame) -> DataFrame:
-    """Add each row's ``slice``, and the ``n_cuts`` of its key.
+def _placed(rows: DataFrame, by: tuple[str, ...], cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Add the ``first`` and ``last`` slice that each row may go to, and its key's ``n_cuts``.
 
-    An instant with very many rows spans several slices. Its candidates are scattered over the
-    first half of them and its probes over the second, so every probe still follows them all.
+    The two differ for an instant with so many rows that it is itself a cut, perhaps several times.
+    They are found by binary search, as the numbers of cuts before the row's time and up to it.
     """
-    longest = cuts.agg(F.max(F.size("cuts"))).first()[0]
     time, first, last = F.col("time"), F.col("first"), F.col("last")
     n_cuts = F.coalesce(F.array_size("cuts"), F.lit(0))
     placed = attach(rows, by, cuts).withColumns(
-        {"first": F.lit(0), "last": F.when(time.isNull(), n_cuts).otherwise(0)}
+        {"n_cuts": n_cuts, "first": F.lit(0), "last": F.when(time.isNull(), n_cuts).otherwise(0)}
     )
-    # Two binary searches, for the number of cuts before the row's time and up to it.
-    for step in (2**power for power in reversed(range(longest.bit_length()))):
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         placed = placed.withColumns(
             {
                 "first": first + F.when(F.get("cuts", first + step - 1) < time, step).otherwise(0),
                 "last": last + F.when(F.get("cuts", last + step - 1) <= time, step).otherwise(0),
             }
         )
-    middle = F.shiftright(first + last, 1)
-    is_candidate = F.col("rank").isNotNull()
-    lowest = F.when(is_candidate, first).otherwise(middle)
-    highest = F.when(is_candidate, middle).otherwise(last)
-    offset = F.when(highest > lowest, F.pmod(scatter(rows), highest - lowest + 1)).otherwise(0)
-    return placed.select(*rows.columns, (lowest + offset).alias("slice"), n_cuts.alias("n_cuts"))
+    return placed.drop("cuts")
 
 
 def _carried_over(candidates: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """For each slice of a hot key, a copy of the best candidate of the slices before it."""
-    in_order = Window.partitionBy(*by).orderBy("slice")
-    best = F.max_by(F.struct("time", "rank", "candidate"), "rank")
+    """The best candidate of each slice of a hot key, copied on up to the next slice that has one."""
+    until = F.coalesce(F.lead("first").over(Window.partitionBy(*by).orderBy("first")), "n_cuts")
     return (
-        candidates.groupBy(*by, "slice", "n_cuts")
-        .agg(best.alias("best"))
-        .select(
-            *by,
-            (F.col("slice") + 1).alias("first"),
-            F.coalesce(F.lead("slice").over(in_order), "n_cuts").alias("last"),
-            F.max_by("best", "best.rank").over(in_order).alias("best"),
-        )
-        .where(F.col("first") <= F.col("last"))
-        .select(*by, "best.*", F.explode(F.sequence("first", "last")).alias("slice"))
+        candidates.where(F.col("n_cuts") > 0)
+        .groupBy(*by, "first", "n_cuts")
+        .agg(F.max_by(F.struct("time", "rank", "candidate"), "rank").alias("best"))
+        .withColumn("until", until)
+        .select(*by, "best.*", F.explode(F.sequence("first", "until")).alias("slice"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from mortise.functions.columns import columns, joined_names, nulls_like, total
 from mortise.functions.hashing import row_hash, scatter
 from mortise.operators.compare import bag_diff, bag_digest
-from mortise.operators.counting import match_counts, stands_for, tally
+from mortise.operators.counting import blocks, match_counts, stands_for
 from mortise.operators.joins import join
 from mortise.operators.sql_joins import STANDARD_KINDS, sql_join, standard_join
 from mortise.plans.hot_keys import NO_SKEW, Skew
@@ -75,12 +76,7 @@ class JoinCatalog:
         Each form runs on the inputs' per-key tallies, whose products are the exact counts. So the
         inputs are shuffled once, and no result is shuffled to find its different rows.
         """
-        left, right, cross_with = self._tables()
-        tallies = materialize_all(
-            tally(left, self._keys.left, distinct=True),
-            tally(right, self._keys.right, distinct=True),
-            tally(cross_with, cross_with.columns[0], distinct=True),
-        )
+        tallies = materialize_all(*starmap(blocks, self._tables_and_keys()))
         results = self._results_over(tallies, forms, NO_SKEW)
         return _labelled({form: _summarised(result) for form, result in results.items()})
 
@@ -120,10 +116,9 @@ class JoinCatalog:
         and its result rows are added up to a digest. Where two digests disagree, or always without
         ``trust_hashes``, the two real results are then compared row by row.
         """
-        keys = (self._keys.left, self._keys.right, ())
         hashed = [
             table.select(*columns(names), row_hash(table.columns).alias("__row"))
-            for table, names in zip(self._tables(), keys)
+            for table, names in self._tables_and_keys()
         ]
         results = self._results_over(materialize_all(*hashed), FORMS, self._skew)
         digests = materialize(_labelled({form: bag_digest(rows) for form, rows in results.items()}))
@@ -142,6 +137,9 @@ class JoinCatalog:
     def _tables(self) -> list[DataFrame]:
         return [self.spark.table(name) for name in (self.left, self.right, self.cross_with)]
 
+    def _tables_and_keys(self) -> Iterable[tuple[DataFrame, tuple[str, ...]]]:
+        return zip(self._tables(), (self._keys.left, self._keys.right, ()))
+
     def _result(self, form: JoinForm, skew: Skew | None) -> DataFrame:
         spark, kind = self.spark, JoinKind.from_api(form.join_type)
         right, on = (self.cross_with, None) if kind is JoinKind.CROSS else (self.right, self.on)
@@ -171,14 +169,18 @@ def _labelled(tables: dict[JoinForm, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
-def _summarised(joined_tallies: DataFrame) -> DataFrame:
-    n_rows, n_distinct = (stands_for(joined_tallies, name) for name in ("n_rows", "n_distinct"))
-    is_padded = F.lit(False)
-    if "left_n_rows" in joined_tallies.columns:
+def _summarised(joined: DataFrame) -> DataFrame:
+    """The three counts of a result, from the same join of :func:`blocks`."""
+    n_rows, n_distinct = stands_for(joined, "n_rows"), stands_for(joined, "n_distinct")
+    if "is_filled" in joined.columns:
+        is_filled, is_padded = F.col("is_filled"), F.lit(False)
+    else:
+        is_filled = F.expr("coalesce(left_is_filled, right_is_filled)")
         is_padded = F.expr("left_n_rows IS NULL OR right_n_rows IS NULL")
-    return joined_tallies.agg(
+    any_blank = (F.count_if(is_filled.isNull()) > 0).cast("long")
+    return joined.agg(
         total(n_rows).alias("n_rows"),
-        total(n_distinct).alias("n_distinct"),
+        (total(F.when(is_filled, n_distinct)) + any_blank).alias("n_distinct"),
         total(F.when(is_padded, n_rows)).alias("n_padded"),
     )
 

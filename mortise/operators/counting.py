@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,17 @@ def tally(table: DataFrame, by: str | Sequence[str], *, distinct: bool = False)
     )
 
 
+def blocks(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The :func:`tally` with ``n_distinct``, in which rows of nothing but nulls are kept apart.
+
+    Once padded, such rows of two tables are equal. ``is_filled`` is null for them and true for all
+    others. So two rows of a join of blocks stand for equal rows only if keys and flags agree.
+    """
+    any_value = reduce(or_, [each.isNotNull() for each in columns(table.columns)])
+    flagged = table.withColumn("is_filled", F.when(any_value, True))
+    return tally(flagged, [*keys, "is_filled"], distinct=True)
+
+
 def stands_for(joined_tallies: DataFrame, measure: str) -> Column:
     """How many rows of the real join one row of a join of two tallies stands for.
 

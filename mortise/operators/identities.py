@@ -13,8 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mortise.functions.columns import as_rows, nulls_like, total
-from mortise.operators.counting import count_by, stands_for, tally
+from mortise.functions.columns import (
+    SIDE_PREFIXES,
+    as_rows,
+    columns,
+    nulls_like,
+    other_names,
+    total,
+)
+from mortise.operators.counting import blocks, stands_for
 from mortise.operators.joins import join
 from mortise.plans.hot_keys import NO_SKEW
 from mortise.plans.keys import JoinKeys, On
@@ -44,16 +51,24 @@ def check_identities(left: DataFrame, right: DataFrame, on: On) -> DataFrame:
     """Per claim: ``n_expected``, ``n_rewritten`` and ``n_diff``, the rows by which they differ.
 
     The joins run on per-key tallies. Each of their rows stands for a block of result rows that no
-    other key can produce, so comparing how often each block occurs compares the whole results.
+    other key can produce, so comparing the results block by block compares them in full.
     """
-    results = _joins_of_tallies(left, right, on)
-    blocks = count_by(results, results["full"].columns)
-    n_rows, n_distinct = stands_for(blocks, "n_rows"), stands_for(blocks, "n_distinct")
+    results = _joins_of_blocks(left, right, on)
+    tagged = reduce(
+        DataFrame.union, [rows.withColumn("__result", F.lit(name)) for name, rows in results.items()]
+    )
+    counts = [prefix + name for prefix in SIDE_PREFIXES for name in ("n_rows", "n_distinct")]
+    n_rows = stands_for(tagged, "n_rows")
+    per_block = tagged.groupBy(*columns(other_names(tagged, ["__result", *counts]))).agg(
+        F.max(stands_for(tagged, "n_distinct")).alias("__distinct"),
+        *[total(F.when(F.col("__result") == name, n_rows)).alias(f"__{name}") for name in results],
+    )
 
     def measured(name: str, claim: Claim) -> dict[str, Column]:
-        expected = F.col(claim.expected) * n_rows
-        copies = reduce(add, map(F.col, claim.parts))
-        rewritten = copies * n_rows if claim.keeps_repeats else F.least(copies, F.lit(1)) * n_distinct
+        expected = F.col(f"__{claim.expected}")
+        rewritten = reduce(add, [F.col(f"__{part}") for part in claim.parts])
+        if not claim.keeps_repeats:
+            rewritten = F.least(rewritten, F.col("__distinct"))
         return {
             "claim": F.lit(name),
             "n_expected": total(expected),
@@ -61,19 +76,17 @@ def check_identities(left: DataFrame, right: DataFrame, on: On) -> DataFrame:
             "n_diff": total(F.abs(expected - rewritten)),
         }
 
-    return blocks.select(as_rows(measured(name, claim) for name, claim in CLAIMS.items()))
+    return per_block.select(as_rows(measured(name, claim) for name, claim in CLAIMS.items()))
 
 
-def _joins_of_tallies(left: DataFrame, right: DataFrame, on: On) -> dict[str, DataFrame]:
+def _joins_of_blocks(left: DataFrame, right: DataFrame, on: On) -> dict[str, DataFrame]:
     """Every table that a claim names, padded to the columns of the full join."""
     keys = JoinKeys.of(on)
-    left, right = materialize_all(
-        tally(left, keys.left, distinct=True), tally(right, keys.right, distinct=True)
-    )
+    left, right = materialize_all(blocks(left, keys.left), blocks(right, keys.right))
     joined = partial(join, left, right, on, skew=NO_SKEW)
     results = {how: joined(how) for how in ("inner", "left", "right", "full")}
     one_sided = {"anti": joined("anti"), "semi": joined("semi"), "left_table": left}
     results |= {name: rows.select("*", *nulls_like(right)) for name, rows in one_sided.items()}
     right_only = join(right, left, dict(zip(keys.right, keys.left)), "anti", skew=NO_SKEW)
     results["right_only"] = right_only.select(*nulls_like(left), "*")
-    return {name: rows.toDF(*results["full"].columns) for name, rows in results.items()}
+    return results

@@ -87,7 +87,7 @@ def _stage(
 
 def _cutter(arrivals: Sequence[DataFrame], deliveries: int) -> Bucketizer:
     """Numbers the rows by delivery, such that deliveries have about equally many rows."""
-    shares = [step / deliveries for step in range(1, deliveries)]
+    shares = [step / deliveries for step in range(deliveries)]
     cuts = reduce(DataFrame.union, arrivals).approxQuantile("__arrival", shares, 0.1 / deliveries)
-    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    splits = [-math.inf, *sorted({0.0, *cuts[1:]}), math.inf]
     return Bucketizer(splits=splits, inputCol="__arrival", outputCol="__number")

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Tests run many short queries, for which the quick JIT compiler alone is faster.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
