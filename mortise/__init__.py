@@ -1,4 +1,4 @@
-"""Mortise: joins for Apache Spark that stay exact and balanced on large, skewed and dirty tables."""
+"""Joins for Apache Spark that stay exact and balanced on large, skewed and dirty tables."""
 
 from mortise.operators.as_of import as_of_join
 from mortise.operators.catalog import JoinCatalog

@@ -55,7 +55,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.output is None:
         return job(spark, options.data)
     if "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} keeps no tables of its own; use --save to store its result")
+        raise SystemExit(f"{options.job} keeps no tables; use --save to store its result")
     return job(spark, options.data, options.output)
 
 

@@ -27,7 +27,7 @@ FROM scans s FULL JOIN van_stops t ON s.depot = t.depot AND s.van = t.van
 
 
 def anti_join_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stops at depots without any scan. Unlike ``NOT IN``, a null depot does not empty the result."""
+    """Stops at depots without any scan. With ``NOT IN``, one null depot would hide them all."""
     stops = load(spark, data_dir, "van_stops").select("stop_id", "depot", "van")
     return join(stops, load(spark, data_dir, "scans"), "depot", "anti")
 
@@ -142,8 +142,8 @@ WITH changes AS (
   QUALIFY row_number() OVER (PARTITION BY depot, changed_at ORDER BY change_id DESC) = 1
 )
 SELECT scan_id, s.depot,
-       CASE WHEN op IS NULL THEN d.depot_name WHEN op = 'upsert' THEN c.depot_name END AS depot_name,
-       CASE WHEN op IS NULL THEN d.area WHEN op = 'upsert' THEN c.area END AS area,
+       if(op IS NULL, d.depot_name, if(op = 'upsert', c.depot_name, NULL)) AS depot_name,
+       if(op IS NULL, d.area, if(op = 'upsert', c.area, NULL)) AS area,
        coalesce(op = 'upsert', d.depot IS NOT NULL) AS was_listed
 FROM scans s
 ASOF LEFT JOIN changes c ON s.depot = c.depot AND scanned_at >= changed_at

@@ -9,21 +9,29 @@ from mortise.jobs.tables import load_all
 from mortise.operators.coverage import coverage, divide
 from mortise.operators.joins import aliased_join, join
 from mortise.operators.lookups import lookup, lookup_least, nest_matches
-from mortise.plans.sizing import is_large
-from mortise.sinks.scratch import materialize
+from mortise.plans.sizing import fits_broadcast
+from mortise.sinks.scratch import materialize_if_large
 
 
 def enrich_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel of a listed depot with that depot, its parent's name and each of its vans.
 
-    Everything that depends only on the depot is joined first, so the parcels are joined once.
+    While the register and the roster can be broadcast, the parcels pass through the chain without a
+    shuffle. Beyond that, the chain is applied to the depots, so that the parcels are shuffled once.
     """
     parcels, depots, vans = load_all(spark, data_dir, "parcels", "depots", "vans")
-    settle = materialize if is_large(parcels) else lambda table: table
     parents = depots.select("depot", F.col("depot_name").alias("parent_name"))
-    described = settle(lookup(depots, parents, {"parent_depot": "depot"}).drop("parent_depot"))
-    staffed = aliased_join({"d": described, "v": vans}, "depot", "left").select("d.*", "van", "shift")
-    enriched = aliased_join({"p": parcels, "s": settle(staffed)}, "depot")
+
+    def with_parent(rows: DataFrame) -> DataFrame:
+        return lookup(rows, parents, {"parent_depot": "depot"}).drop("parent_depot")
+
+    def with_vans(rows: DataFrame) -> DataFrame:
+        return aliased_join({"r": rows, "v": vans}, "depot", "left").select("r.*", "van", "shift")
+
+    if fits_broadcast(depots) and fits_broadcast(vans):
+        return with_vans(with_parent(lookup(parcels, depots, "depot", "inner")))
+    per_depot = materialize_if_large(with_vans(materialize_if_large(with_parent(depots))))
+    enriched = aliased_join({"p": parcels, "d": per_depot}, "depot")
     return enriched.select("p.*", "depot_name", "area", "parent_name", "van", "shift")
 
 

@@ -12,7 +12,7 @@ from mortise.sinks import updates
 from mortise.sinks.scratch import output_folder
 from mortise.sinks.stored import store, store_once
 
-DEPOT_CHANGES = updates.ChangeFormat("depot", operation="op", version=("changed_at", "change_id"))
+DEPOT_CHANGES = updates.ChangeLayout("depot", operation="op", version=("changed_at", "change_id"))
 
 
 def split_by_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

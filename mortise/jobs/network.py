@@ -50,7 +50,7 @@ SELECT * FROM below
 
 
 def shared_van_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of depots that any chain of shared vans connects, and that must be planned together."""
+    """Groups of depots that must be planned together, because chains of shared vans link them."""
     vans = load(spark, data_dir, "vans").withColumn("van", F.nullif("van", F.lit("")))
     return linked_groups(vans, "depot", through="van").withColumnRenamed("group", "group_depot")
 

@@ -12,7 +12,7 @@ from mortise.session import scoped_settings
 
 
 def project_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's and tomorrow's roster side by side per depot. All names clash, so all are prefixed."""
+    """Today's and tomorrow's roster side by side per depot, with all columns of both."""
     today, tomorrow = load_all(spark, data_dir, "vans", "vans_next")
     return join(today, tomorrow, "depot")
 

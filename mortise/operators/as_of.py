@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mortise.functions.columns import all_present, column, columns, joined_names, other_names
+from mortise.functions.columns import all_present, columns, joined_names, other_names
 from mortise.functions.hashing import scatter
 from mortise.plans.hot_keys import attach, frozen, hot_key_names, hot_keys, key_sample
 from mortise.plans.keys import JoinKeys, On
@@ -120,7 +120,7 @@ def _placed(rows: DataFrame, by: tuple[str, ...], cuts: DataFrame, most_cuts: in
 
 
 def _carried_over(candidates: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """The best candidate of each slice of a hot key, copied on up to the next slice that has one."""
+    """The best candidate of each hot slice, copied on as far as the next slice that has one."""
     until = F.coalesce(F.lead("first").over(Window.partitionBy(*by).orderBy("first")), "n_cuts")
     return (
         candidates.where(F.col("n_cuts") > 0)

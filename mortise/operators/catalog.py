@@ -128,9 +128,9 @@ class JoinCatalog:
         for form, digest in found.items():
             api = JoinForm(form.join_type, "api")
             if form != api and not (trust_hashes and digest == found[api]):
-                differing = bag_diff(self.result(*form), self.result(*api))
+                deltas = bag_diff(self.result(*form), self.result(*api))
                 is_form = (F.col("join_type") == form.join_type) & (F.col("form") == form.form)
-                n_diff += F.when(is_form, differing.agg(total(F.abs("delta"))).scalar()).otherwise(0)
+                n_diff += F.when(is_form, deltas.agg(total(F.abs("delta"))).scalar()).otherwise(0)
         sql_forms = digests.where(F.col("form") != "api")
         return sql_forms.select("join_type", "form", "n_rows", n_diff.alias("n_diff"))
 

@@ -33,7 +33,7 @@ def count_by(tables: Mapping[str, DataFrame], by: str | Sequence[str]) -> DataFr
 
 
 def match_counts(left: DataFrame, right: DataFrame, on: On) -> DataFrame:
-    """``n_left`` and ``n_right`` per join key. Null keys match nothing, so each side has its own."""
+    """``n_left`` and ``n_right`` per join key. Each side's null keys are counted apart."""
     keys = JoinKeys.of(on)
 
     def side(table: DataFrame, names: tuple[str, ...], number: int) -> DataFrame:

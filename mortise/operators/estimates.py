@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from mortise.functions.columns import as_rows, column, columns, total
 from mortise.functions.hashing import key_is_sampled
 from mortise.operators.counting import match_counts, tally
-from mortise.operators.lookups import lookup
 from mortise.operators.profile import rows_per_key
+from mortise.plans.hot_keys import attach, hot_key_names
 from mortise.plans.keys import JoinKeys, On
-from mortise.plans.sizing import fits_broadcast, is_large
+from mortise.plans.sizing import is_large
 from mortise.sinks.scratch import materialize
 
 _KEY_SAMPLE_RATE = 0.05
 # Beyond this rate, the pilot sample would cost nearly as much as counting every key.
 _MAX_PILOT_RATE = 0.2
+# The frequent keys are broadcast, so there may be no more of them than this.
+_MAX_FREQUENT_KEYS = 5_000_000
 # The stated error of a size estimate is this many standard deviations.
 _DEVIATIONS = 5
 # The greatest value of x**2 * (1 + x) * exp(-x) / 4. A key whose rows the pilot is expected to
@@ -54,7 +56,7 @@ def estimate_join_sizes(
             return side.withColumn("__weight", F.lit(1.0))
         scaled_up = F.when(key_is_sampled(side, names, _KEY_SAMPLE_RATE), 1 / _KEY_SAMPLE_RATE)
         return (
-            lookup(side, frequent.withColumn("__weight", F.lit(1.0)), names, null_safe=True)
+            attach(side, names, frequent.withColumn("__weight", F.lit(1.0)))
             .withColumn("__weight", F.coalesce("__weight", scaled_up))
             .where(F.col("__weight").isNotNull())
         )
@@ -85,9 +87,10 @@ def _frequent_in_pilot(keys: DataFrame, tolerance: float) -> DataFrame | None:
     rate = _DEVIATIONS * math.sqrt(_ESCAPED_PAIRS / allowance)
     if rate > _MAX_PILOT_RATE:
         return None
-    drawn = tally(keys.sample(rate, seed=0), keys.columns)
+    names = hot_key_names(len(keys.columns))
+    drawn = tally(keys.sample(rate, seed=0).toDF(*names), names)
     frequent = materialize(drawn.where(F.col("n_rows") > 1).drop("n_rows"))
-    return frequent if fits_broadcast(frequent) else None
+    return frequent if frequent.count() <= _MAX_FREQUENT_KEYS else None
 
 
 def estimate_key_overlap(tables: Mapping[str, DataFrame], key: str) -> DataFrame:

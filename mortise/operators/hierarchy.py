@@ -39,7 +39,7 @@ def find_roots(table: DataFrame, key: str, parent: str) -> DataFrame:
 
 
 def nearest_marked(table: DataFrame, key: str, parent: str, marked: DataFrame) -> DataFrame:
-    """The rows at or below a key of ``marked``, with the ``nearest`` such key and ``hops`` to it."""
+    """The rows at or below a key of ``marked``, with the ``nearest`` one and ``hops`` to it."""
     links = table.select(column(key).alias("node"), column(parent).alias("parent"))
     walks = _walk(flag_matches(links, marked, {"node": key}, "is_marked"))
     return walks.where(F.col("state") == _MARKED).select(

@@ -54,9 +54,8 @@ def check_identities(left: DataFrame, right: DataFrame, on: On) -> DataFrame:
     other key can produce, so comparing the results block by block compares them in full.
     """
     results = _joins_of_blocks(left, right, on)
-    tagged = reduce(
-        DataFrame.union, [rows.withColumn("__result", F.lit(name)) for name, rows in results.items()]
-    )
+    labelled = [rows.withColumn("__result", F.lit(name)) for name, rows in results.items()]
+    tagged = reduce(DataFrame.union, labelled)
     counts = [prefix + name for prefix in SIDE_PREFIXES for name in ("n_rows", "n_distinct")]
     n_rows = stands_for(tagged, "n_rows")
     per_block = tagged.groupBy(*columns(other_names(tagged, ["__result", *counts]))).agg(
@@ -87,6 +86,6 @@ def _joins_of_blocks(left: DataFrame, right: DataFrame, on: On) -> dict[str, Dat
     results = {how: joined(how) for how in ("inner", "left", "right", "full")}
     one_sided = {"anti": joined("anti"), "semi": joined("semi"), "left_table": left}
     results |= {name: rows.select("*", *nulls_like(right)) for name, rows in one_sided.items()}
-    right_only = join(right, left, dict(zip(keys.right, keys.left)), "anti", skew=NO_SKEW)
+    right_only = join(right, left, keys.flipped(), "anti", skew=NO_SKEW)
     results["right_only"] = right_only.select(*nulls_like(left), "*")
     return results

@@ -24,7 +24,8 @@ from mortise.plans.sizing import fits_broadcast
 from mortise.sinks.scratch import materialize_if_large
 
 # Testing a point against this many ranges costs less than putting the ranges into bins.
-_FEW_RANGES = 64
+_FEW_RANGES = 100
+_RANGE_SAMPLE_RATE = 0.1
 # A range that overlaps more bins than this counts as long.
 _SHORT_RANGE_BINS = 12
 
@@ -83,7 +84,9 @@ def interval_join(
 
 
 def _has_crowded_key(ranges: DataFrame, keys: Sequence[str]) -> bool:
-    return not tally(ranges, keys).where(F.col("n_rows") > _FEW_RANGES).isEmpty()
+    """Whether a sample shows a key with many ranges. The answer affects only speed."""
+    sampled = tally(ranges.sample(_RANGE_SAMPLE_RATE, seed=0), keys)
+    return not sampled.where(F.col("n_rows") > _FEW_RANGES * _RANGE_SAMPLE_RATE).isEmpty()
 
 
 def _binned(

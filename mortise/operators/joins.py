@@ -127,9 +127,8 @@ def with_unmatched(
 
 def unmatched(left: DataFrame, right: DataFrame, on: On) -> DataFrame:
     """The padded rows of the full join, found without producing any matching pair."""
-    keys = JoinKeys.of(on)
     left_only = join(left, right, on, "anti").select("*", *nulls_like(right))
-    right_only = join(right, left, dict(zip(keys.right, keys.left)), "anti")
+    right_only = join(right, left, JoinKeys.of(on).flipped(), "anti")
     both = left_only.union(right_only.select(*nulls_like(left), "*"))
     return both.toDF(*result_names(left, right, JoinKind.FULL))
 

@@ -20,6 +20,7 @@ from mortise.functions.columns import (
     nulls_last_struct,
     other_names,
 )
+from mortise.operators.joins import join
 from mortise.plans.hot_keys import Skew, hot_keys, with_lanes
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.sizing import fits_broadcast
@@ -84,6 +85,9 @@ def nest_matches(left: DataFrame, right: DataFrame, on: On, into: str) -> DataFr
     result, so use an ordinary join where a key can have millions of matches.
     """
     keys = JoinKeys.of(on).right
+    if hot_keys(right, keys) is not None:
+        # A huge list must not be built for a key that no left row asks for.
+        right = join(right, left, JoinKeys.of(on).flipped(), "semi")
     fields = other_names(right, keys)
     ordered = F.sort_array(F.collect_list(nulls_last_struct(fields)))
     matches = F.transform(ordered, lambda row: F.struct(*[row[f].alias(f) for f in fields]))

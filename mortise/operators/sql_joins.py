@@ -7,6 +7,8 @@ that has to run on engines without those keywords. Results equal those of
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mortise.functions.columns import quoted
@@ -43,7 +45,7 @@ WHERE EXISTS (SELECT 1 FROM {right} AS r WHERE {condition})
 _CROSS_VIA_FULL_JOIN = "SELECT * FROM {left} AS l FULL JOIN {right} AS r ON TRUE"
 
 # Spark runs a full join without keys by broadcasting its smaller side, whatever its size.
-# Beyond the limit, the second statement gives the same rows and broadcasts one row per side.
+# Beyond the limit, the second statement gives the same rows without a broadcast.
 _FULL_JOIN_BROADCAST_BYTES = 32 * 1024 * 1024
 _CROSS_WITH_PADDING = """
 SELECT * FROM {left} AS l, {right} AS r
@@ -122,17 +124,15 @@ def _run_keyed(
     left_table, right_table = spark.table(left), spark.table(right)
     inputs = balance(left_table, right_table, JoinKeys.of(on), kind, skew)
 
-    def run(left_name: str, right_name: str) -> DataFrame:
+    def named(prepared: DataFrame, published: DataFrame, name: str) -> AbstractContextManager[str]:
+        return nullcontext(name) if prepared is published else temporary_view(prepared)
+
+    with named(inputs.left, left_table, left) as a, named(inputs.right, right_table, right) as b:
         text = statement.format(
-            left=left_name,
-            right=right_name,
+            left=a,
+            right=b,
             condition=inputs.keys.sql("l", "r"),
             right_keys=", ".join(map(quoted, dict.fromkeys(inputs.keys.right))),
             first_right_key=quoted(inputs.keys.right[0]),
         )
         return inputs.finish(spark.sql(text)).toDF(*result_names(left_table, right_table, kind))
-
-    if inputs.left is left_table and inputs.right is right_table:
-        return run(left, right)
-    with temporary_view(inputs.left) as left_view, temporary_view(inputs.right) as right_view:
-        return run(left_view, right_view)

@@ -24,12 +24,12 @@ from mortise.functions.columns import all_present, columns
 from mortise.functions.hashing import scatter
 from mortise.plans.keys import JoinKeys
 from mortise.plans.kinds import JoinKind
-from mortise.plans.sizing import fits_broadcast, is_large
+from mortise.plans.sizing import fits_broadcast, is_large, shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.mortise.hotKeyRows"
-_HOT_ROWS = 400_000
+_HOT_ROWS = 50_000
 # The sample is just dense enough to draw this many rows of the least hot key.
-_SAMPLED_HOT_ROWS = 400
+_SAMPLED_HOT_ROWS = 200
 # Lanes are hashed to partitions, so they must be smaller than a partition to even out.
 _LANES_PER_PARTITION = 8
 
@@ -39,7 +39,7 @@ _LEFT_COPIED, _RIGHT_COPIED = "__left_copied", "__right_copied"
 
 @dataclass(frozen=True)
 class Skew:
-    """The :func:`hot_keys` of a join's two sides. It holds only for the tables it was measured on."""
+    """The :func:`hot_keys` of a join's two sides, valid only for the tables it was measured on."""
 
     left: DataFrame | None = None
     right: DataFrame | None = None
@@ -80,7 +80,7 @@ class JoinInputs:
 def balance(
     left: DataFrame, right: DataFrame, keys: JoinKeys, kind: JoinKind, skew: Skew | None = None
 ) -> JoinInputs:
-    """Prepare a keyed join so that no key overloads a task, measuring ``skew`` if it isn't given."""
+    """Prepare a keyed join so that no key overloads a task, measuring ``skew`` unless given."""
     if _is_broadcast(left, right, kind):
         return JoinInputs(left, right, keys)
     if kind.filters_left:
@@ -98,11 +98,10 @@ def hot_keys(table: DataFrame, names: Sequence[str]) -> DataFrame | None:
     """
     if table.isStreaming or not is_large(table):
         return None
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = hot_key_names(len(names))
     counts = key_sample(table.select(*columns(names)).toDF(*keys)).groupBy(*keys).count()
     limit = F.greatest(
-        counts.agg(F.sum("count")).scalar() / partitions,
+        counts.agg(F.sum("count")).scalar() / shuffle_partitions(table.sparkSession),
         F.lit(min(_SAMPLED_HOT_ROWS, _hot_rows(table))),
     )
     lanes = F.ceil(F.col("count") * _LANES_PER_PARTITION / limit).alias("__lanes")
@@ -165,7 +164,7 @@ def _dealt_and_copied(
     own_hot: DataFrame | None,
     other_hot: DataFrame | None,
 ) -> DataFrame:
-    """Each row ``__dealt`` to one of its own side's lanes, with a ``__copy`` per lane of the other."""
+    """Each row ``__dealt`` to a lane of its own side, with a ``__copy`` per lane of the other."""
     rows = table
     for hot, name in ((own_hot, "__own_lanes"), (other_hot, "__other_lanes")):
         if hot is None:

@@ -36,6 +36,10 @@ class JoinKeys:
         """These keys and one more pair."""
         return JoinKeys((*self.left, left), (*self.right, right), self.null_safe)
 
+    def flipped(self) -> On:
+        """The ``on`` argument for the same join with its sides swapped."""
+        return dict(zip(self.right, self.left))
+
     def sql(self, left_alias: str, right_alias: str) -> str:
         """The join condition as SQL text over two table aliases."""
         equals = "<=>" if self.null_safe else "="

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LARGE_INPUT_SETTING = "spark.mortise.largeInputBytes"
-_LARGE_INPUT_BYTES = 16 * 1024 * 1024
+_ALWAYS_SMALL_BYTES, _ALWAYS_LARGE_BYTES = 1024 * 1024, 16 * 1024 * 1024
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -20,18 +20,31 @@ def input_bytes(table: DataFrame) -> int:
 
 
 def is_large(table: DataFrame) -> bool:
-    """Whether the table reads so much that one of its keys could overload a task."""
-    limit = table.sparkSession.conf.get(LARGE_INPUT_SETTING, str(_LARGE_INPUT_BYTES))
-    return input_bytes(table) > int(limit)
+    """Whether the table reads so much that one of its keys could overload a task.
+
+    By default the limit follows the broadcast threshold: what every task can hold is not large.
+    """
+    spark = table.sparkSession
+    default = min(max(_broadcast_threshold(spark), _ALWAYS_SMALL_BYTES), _ALWAYS_LARGE_BYTES)
+    return input_bytes(table) > int(spark.conf.get(LARGE_INPUT_SETTING, str(default)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = _broadcast_threshold(table.sparkSession)
     return limit >= 0 and estimated_bytes(table) <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def cluster_memory(spark: SparkSession) -> int:
     """The bytes of heap that Spark manages, over all executors."""
     executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
     return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -66,7 +66,8 @@ class StoredTable:
         rows = reduce(DataFrame.unionByName, parts)
         if patched_keys:
             rows = _without_replaced(rows, reduce(DataFrame.unionByName, patched_keys))
-        return rows.drop("__written", "__at")
+        names = self.schema.names if self.schema else other_names(parts[0], ["__written"])
+        return rows.select(*columns(names))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""

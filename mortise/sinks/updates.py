@@ -66,7 +66,7 @@ def refresh_left_join(
 
 
 @dataclass(frozen=True)
-class ChangeFormat:
+class ChangeLayout:
     """How to read a table of changes. Its other columns hold the whole new row of an upsert.
 
     Of the changes to one ``key``, the one with the greatest ``version`` columns wins.
@@ -85,11 +85,11 @@ class MergedTable:
     """
 
     def __init__(
-        self, folder: Folder, initial: DataFrame, changes_like: DataFrame, format: ChangeFormat
+        self, folder: Folder, initial: DataFrame, changes_like: DataFrame, layout: ChangeLayout
     ) -> None:
         """Open the table in ``folder``, which starts as ``initial`` if it is not there yet."""
         self._names = initial.columns
-        self._format = format
+        self._layout = layout
         version = changes_like.select(self._version()).schema[0].dataType.toNullable()
         unchanged = {"__version": F.lit(None).cast(version), "__deleted": F.lit(False)}
         self._rows = store_once(initial.withColumns(unchanged), folder / "table")
@@ -101,7 +101,7 @@ class MergedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch. Changes without a key or a known operation go to ``set_aside``."""
-        key, operation = self._format.key, column(self._format.operation)
+        key, operation = self._layout.key, column(self._layout.operation)
         is_usable = operation.isin(UPSERT, DELETE).eqNullSafe(True) & column(key).isNotNull()
         append_missing(self.set_aside, changes.where(~is_usable))
 
@@ -123,4 +123,4 @@ class MergedTable:
         self._rows.replace_keys(winners.select(column(key)), winners)
 
     def _version(self) -> Column:
-        return F.struct(*columns(self._format.version))
+        return F.struct(*columns(self._layout.version))

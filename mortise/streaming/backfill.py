@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column
-from mortise.plans.sizing import cluster_memory, input_bytes
+from mortise.plans.sizing import cluster_memory, input_bytes, shuffle_partitions
 from mortise.session import concurrently
 from mortise.sinks.folders import Folder, write_parquet
-from mortise.streaming.feeds import EventFeed, batch_bytes
+from mortise.streaming.feeds import BATCH_BYTES_PER_TASK, EventFeed
 from mortise.streaming.runner import StreamJob
 
 _MIN_DELIVERIES = 2
+# With more deliveries than this, a shuffle costs less than one small file per task and delivery.
+_FEW_DELIVERIES = 4
 # Each state partition writes several files per batch, so it should have this much input at least.
 _STATE_PARTITION_BYTES = 1024 * 1024
 # Rows in heap state take about 25 times their Parquet size; the rest is a safety margin.
@@ -37,7 +39,8 @@ def backfill(
     spark = job.folder.spark
     size = sum(map(input_bytes, history.values()))
     job = _sized_for(job, size)
-    deliveries = deliveries or max(_MIN_DELIVERIES, math.ceil(size / batch_bytes(spark)))
+    batch_bytes = BATCH_BYTES_PER_TASK * job.state_partitions
+    deliveries = deliveries or max(_MIN_DELIVERIES, math.ceil(size / batch_bytes))
     staged = _stage(job.folder / "staging", history, deliveries)
 
     waiting = sorted({name for folder in staged for name in folder.names() if "=" in name})
@@ -54,8 +57,9 @@ def backfill(
 def _sized_for(job: StreamJob, size: int) -> StreamJob:
     """The job with its state laid out for an input of known size."""
     spark = job.folder.spark
-    cores = spark.sparkContext.defaultParallelism
-    partitions = job.state_partitions or max(2, min(cores, size // _STATE_PARTITION_BYTES))
+    to_use_the_cores = min(spark.sparkContext.defaultParallelism, size // _STATE_PARTITION_BYTES)
+    to_hold_the_rows = min(shuffle_partitions(spark), size // BATCH_BYTES_PER_TASK)
+    partitions = job.state_partitions or max(2, to_use_the_cores, to_hold_the_rows)
     fits = size * _MEMORY_PER_INPUT_BYTE <= cluster_memory(spark)
     return replace(job, state_partitions=partitions, state_on_heap=fits)
 
@@ -79,6 +83,8 @@ def _stage(
         folder = attempts / uuid.uuid4().hex
         numbered = cutter.transform(tables[position].fillna(0, "__arrival"))
         rows = numbered.withColumn("__delivery", delivery).drop("__arrival", "__number")
+        if deliveries > _FEW_DELIVERIES:
+            rows = rows.hint("rebalance", "__delivery")
         write_parquet(rows, folder, partition_by=["__delivery"])
         return folder
 

@@ -6,24 +6,22 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column
 from mortise.functions.time import micros, micros_between
+from mortise.plans.sizing import shuffle_partitions
 from mortise.sinks.folders import Folder
 
-_BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+# How much input one task is given per micro-batch.
+BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
+
 _END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
 # Spark keeps watermarks in milliseconds and drops rows that lie exactly on one.
 _WATERMARK_SLACK = timedelta(seconds=1)
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much input one micro-batch should have on this cluster."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
 def read_stream(source: Folder, schema: str) -> DataFrame:
     """A Parquet file or folder as a stream in no particular order, in batches of bounded size."""
     spark, path = source.spark, source.path
@@ -31,8 +29,8 @@ def read_stream(source: Folder, schema: str) -> DataFrame:
         # A file stream takes a folder or a pattern, so the file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.parquet(path)
+    batch_bytes = BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -87,7 +87,8 @@ def pinned_skew(folder: Folder, left_history: DataFrame, right_history: DataFram
     keys, measured = JoinKeys.of(on), folder / "measured"
     tables = [StoredTable(folder / "left"), StoredTable(folder / "right")]
     if not measured.exists():
-        for table, rows, names in zip(tables, (left_history, right_history), (keys.left, keys.right)):
+        histories = [(left_history, keys.left), (right_history, keys.right)]
+        for table, (rows, names) in zip(tables, histories):
             hot = hot_keys(rows.where(all_present(names)), names)
             if hot is not None:
                 table.overwrite(hot)
@@ -103,20 +104,20 @@ def _join(left: _Side, right: _Side, kind: JoinKind, within: Bounds) -> DataFram
     if kind.judges_right:
         left_reach.append(within)
         right_reach.append(_SAME_TIME)
-    inputs = with_lanes(left.rows, right.rows, JoinKeys(left.keys, right.keys), Skew(left.hot, right.hot))
+    keys = JoinKeys(left.keys, right.keys)
+    inputs = with_lanes(left.rows, right.rows, keys, Skew(left.hot, right.hot))
+    left_rows = _in_bins(inputs.left, left.time, width, left_reach).alias("l")
+    right_rows = _in_bins(inputs.right, right.time, width, right_reach).alias("r")
 
     earliest, latest = (column(left.time, "l") + F.lit(bound) for bound in within)
+    # Spark learns when to drop a row from the bounds on the two watermarked columns.
     last_tick = column(left.time, "l") + F.lit(most + right.lag)
     matches = (
         inputs.keys.plus("__bin", "__bin").condition("l", "r")
         & column(right.time, "r").between(earliest, latest)
         & column(right.clock, "r").between(earliest, last_tick)
     )
-    joined = _in_bins(inputs.left, left.time, width, left_reach).alias("l").join(
-        _in_bins(inputs.right, right.time, width, right_reach).alias("r"),
-        matches,
-        "left" if kind is JoinKind.ANTI else kind.value,
-    )
+    joined = left_rows.join(right_rows, matches, "left" if kind is JoinKind.ANTI else kind.value)
     if kind is JoinKind.ANTI:
         joined = joined.where(F.col("r.__bin").isNull()).select("l.*")
     is_home = F.col("__home") if kind.filters_left else F.coalesce("l.__home", "r.__home")

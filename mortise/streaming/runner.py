@@ -29,8 +29,8 @@ _ROCKSDB_STATE = {
 class StreamJob:
     """Named streams, each appended exactly once to the Parquet table of that name in ``folder``.
 
-    ``state_partitions`` replaces the session's shuffle partitions. State is kept in RocksDB, or with
-    ``state_on_heap`` in the session's default store, which is faster but cannot spill. Spark fixes
+    ``state_partitions`` replaces the session's shuffle partitions. State is kept in RocksDB, or
+    with ``state_on_heap`` in Spark's default store, which is faster but cannot spill. Spark fixes
     both for good when a stateful stream first runs.
     """
 

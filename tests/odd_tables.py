@@ -22,7 +22,7 @@ VANS = [None, "", "V-1", "V-1", "v-1", " V-2", "V-2", "V-3", "￮", "\U0001f69a"
 SHIFTS = [None, "", "dawn", "dawn", "night", "night", "Night"]
 NAMES = [None, " ", "North Yard", " north  YARD ", "Ås Dock", "ås dock", "East\tDock"]
 AREAS = [None, "N", "n", "S"]
-FEED_KEYS = ["1", "2", "007", "-0", "2147483647", "-2147483648", "2147483648", "", " 3", "+4", "5\n"]
+FEED_KEYS = ["1", "007", "-0", "2147483647", "-2147483648", "2147483648", "", " 3", "+4", "5\n"]
 
 
 def write_odd_tables(folder: Path, empty: Collection[str] = ()) -> str:

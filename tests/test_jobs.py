@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from mortise.cli import find_jobs
@@ -20,8 +22,9 @@ from mortise.jobs import (
     streams,
 )
 from mortise.jobs.tables import SCHEMAS
+from mortise.session import scoped_settings
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_equals_sql
+from tests.support import LARGE_TABLE_SETTINGS, assert_equals_sql
 
 EXPECTED_SQL = {
     catalog.join_catalog_results: catalog.FORM_SUMMARY_SQL,
@@ -115,37 +118,44 @@ OPEN_ENDED = {
     matching.learned_site_match,
 }
 
-every_job = pytest.mark.parametrize("job", EXPECTED_SQL, ids=lambda job: job.__name__)
-
 
 @pytest.fixture(scope="module")
-def odd_data(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+def data_dirs(spark, sample_data, tmp_path_factory):
+    return {
+        "sample": str(sample_data / "sf0.001"),
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "empty": write_odd_tables(tmp_path_factory.mktemp("empty"), empty=SCHEMAS),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("empty"), empty=SCHEMAS)
-
-
-def test_no_job_goes_untested():
-    assert set(find_jobs().values()) == set(EXPECTED_SQL) | OPEN_ENDED
+def comparisons(request, spark, data_dirs):
+    """The selected comparisons, run several at a time since each mostly waits for planning."""
 
+    def compare(job, tables):
+        session, data_dir = spark.newSession(), data_dirs[tables]
+        with scoped_settings(session, LARGE_TABLE_SETTINGS if tables == "odd" else {}):
+            assert_equals_sql(job(session, data_dir), EXPECTED_SQL[job], data_dir)
 
-@every_job
-def test_on_sample_tables(spark, sample_data, job):
-    data_dir = str(sample_data / "sf0.001")
-    assert_equals_sql(job(spark, data_dir), EXPECTED_SQL[job], data_dir)
+    cases = [
+        (item.callspec.params["job"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_odd_tables_with_the_plans_of_large_ones(spark, odd_data, as_if_large, job):
-    assert_equals_sql(job(spark, odd_data), EXPECTED_SQL[job], odd_data)
+def test_no_job_goes_untested():
+    assert set(find_jobs().values()) == set(EXPECTED_SQL) | OPEN_ENDED
 
 
-@every_job
-def test_on_empty_tables(spark, empty_data, job):
-    assert_equals_sql(job(spark, empty_data), EXPECTED_SQL[job], empty_data)
+@pytest.mark.parametrize("job", EXPECTED_SQL, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_job_equals_its_sql(comparisons, job, tables):
+    """The odd tables are joined with the plans of large ones."""
+    comparisons[job, tables].result()
 
 
 @pytest.mark.parametrize(
@@ -160,7 +170,7 @@ def test_on_empty_tables(spark, empty_data, job):
         (matching.learned_site_match, 0),
     ],
 )
-def test_open_ended_jobs_find_nothing_in_empty_tables(spark, empty_data, job, n_rows):
-    rows = job(spark, empty_data).collect()
+def test_open_ended_jobs_find_nothing_in_empty_tables(spark, data_dirs, job, n_rows):
+    rows = job(spark, data_dirs["empty"]).collect()
     assert len(rows) == n_rows
     assert all(value == 0 for row in rows for value in row if not isinstance(value, str))

@@ -14,6 +14,7 @@ from mortise.functions.columns import joined_names
 from mortise.operators import sql_joins
 from mortise.operators.catalog import FORMS
 from mortise.operators.joins import full_join_with_presence, join_where, text_join, unmatched
+from mortise.plans.hot_keys import NO_SKEW
 from mortise.plans.kinds import API_SPELLINGS, SQL_SPELLINGS, synonyms
 from mortise.session import scoped_settings
 from tests.support import KEYED_KINDS, LARGE_TABLE_SETTINGS, bag, nested_loop_join, plan_of, table
@@ -26,7 +27,8 @@ DESK, CHAIR = (30, "desk", "large"), (30, "chair", "bulky")
 PARCELS = [BOOK, LAMP, DESK, CHAIR, MUG, MUG]
 
 DAWN, MORNING, NOON = (10, "V-01", "dawn"), (20, "V-02", "morning"), (20, "V-03", "noon")
-AFTERNOON, EVENING, NIGHT = (40, "V-04", "afternoon"), (50, "V-05", "evening"), (60, "V-06", "night")
+AFTERNOON, EVENING = (40, "V-04", "afternoon"), (50, "V-05", "evening")
+NIGHT = (60, "V-06", "night")
 VANS = [DAWN, MORNING, NOON, AFTERNOON, EVENING, NIGHT]
 
 NOTHING = (None, None, None)
@@ -144,6 +146,14 @@ def test_arguments_that_spark_would_misread_are_refused(parcels, vans, on, how,
         join(parcels, vans, on, how)
 
 
+def test_a_sql_join_leaves_views_and_caches_as_they_were(spark, parcels, vans, as_if_large):
+    publish(parcels=parcels.cache(), vans=vans)
+    before = spark.catalog.listTables()
+    assert sql_join(spark, "parcels", "SEMI JOIN", "vans", "depot", skew=NO_SKEW).count() == 4
+    assert spark.catalog.isCached("parcels") and spark.catalog.listTables() == before
+    parcels.unpersist()
+
+
 def test_bare_outer_join_is_refused_in_sql(spark):
     with pytest.raises(ValueError, match="unknown join type"):
         sql_join(spark, "parcels", "OUTER JOIN", "vans", "depot")

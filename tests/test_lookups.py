@@ -31,7 +31,8 @@ def test_a_flag_is_never_null(parcels, vans):
 
 
 def test_the_least_match_is_one_whole_row(parcels, vans):
-    expected = [(1, "V", "z", 3)] * 2 + [(2, None, None, 2), (3, None, None, 0), (None, None, None, 0)]
+    expected = [(1, "V", "z", 3), (1, "V", "z", 3), (2, None, None, 2)]
+    expected += [(3, None, None, 0), (None, None, None, 0)]
     assert bag(lookup_least(parcels, vans, ON, ["van", "shift"])) == Counter(expected)
 
 

@@ -16,7 +16,7 @@ from mortise.jobs.tables import load
 from mortise.sinks import stored
 from mortise.sinks.scratch import materialize, shared_folder
 from mortise.sinks.stored import StoredTable, store
-from mortise.sinks.updates import ChangeFormat, MergedTable
+from mortise.sinks.updates import ChangeLayout, MergedTable
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_equals_sql, bag, table
 
@@ -34,12 +34,14 @@ def data_dir(spark, tmp_path_factory):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
     numbers = store(spark.range(3), folder)
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id")
     with pytest.raises(Exception, match="made-up failure"):
-        numbers.overwrite(spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) id"))
+        numbers.overwrite(failing)
     assert numbers.read().count() == 3
     numbers.overwrite(numbers.read().where("id > 0"))
     assert bag(numbers.read()) == Counter([(1,), (2,)])
-    assert [Path(path).name for path in numbers.obsolete_paths()] == ["000001-whole", "000002-whole"]
+    obsolete = [Path(path).name for path in numbers.obsolete_paths()]
+    assert obsolete == ["000001-whole", "000002-whole"]
 
 
 def test_a_missing_table_cannot_be_read(folder):
@@ -69,7 +71,8 @@ def test_a_merge_does_not_depend_on_the_order_of_batches(spark, folder, order):
         [(2, None, "upsert", 5), (5, None, "delete", 6), (None, "keyless", "upsert", 7)],
     ]
     initial = table(spark, [(1, "a"), (2, "b"), (3, "c")], SCHEMA)
-    merged = MergedTable(folder, initial, table(spark, [], schema), ChangeFormat("k", "op", ("version",)))
+    layout = ChangeLayout("k", "op", ("version",))
+    merged = MergedTable(folder, initial, table(spark, [], schema), layout)
     for position in order:
         merged.merge(table(spark, batches[position], schema))
     assert bag(merged.read()) == Counter([(2, None), (3, "c"), (4, "new")])
@@ -112,7 +115,8 @@ def test_a_job_survives_stops_and_reruns(spark, data_dir, folder, monkeypatch, j
 
 def test_each_feed_line_is_loaded_or_quarantined(spark, data_dir, folder):
     loading.feed_join_to_table(spark, data_dir, folder.path)
-    assert_equals_sql(StoredTable(folder / "quarantine").read(), loading.REJECTED_FEED_SQL, data_dir)
+    quarantined = StoredTable(folder / "quarantine").read()
+    assert_equals_sql(quarantined, loading.REJECTED_FEED_SQL, data_dir)
 
 
 def test_returned_and_quarantined_parcels_make_up_all_parcels(spark, data_dir, folder):

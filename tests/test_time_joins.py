@@ -9,6 +9,7 @@ from datetime import timedelta
 import pytest
 
 from mortise import as_of_join, interval_join
+from mortise.operators import interval
 from mortise.plans.hot_keys import HOT_ROWS_SETTING
 from mortise.session import scoped_settings
 from tests.support import at, bag, largest_task_share, nested_loop_join, table
@@ -56,9 +57,14 @@ def contains(point: tuple, span: tuple) -> bool:
 
 
 @pytest.mark.parametrize(
-    ("n_ranges", "how"), [(25, "left"), (250, "left"), (250, "inner")], ids=str
+    ("n_ranges", "few_ranges", "how"),
+    [(25, 1000, "left"), (250, 0, "left"), (250, 0, "inner")],
+    ids=["left", "left in bins", "inner in bins"],
 )
-def test_interval_join_finds_every_containing_range(spark, either_size, n_ranges, how):
+def test_interval_join_finds_every_containing_range(
+    spark, either_size, monkeypatch, n_ranges, few_ranges, how
+):
+    monkeypatch.setattr(interval, "_FEW_RANGES", few_ranges)
     draw = random.Random(n_ranges)
     usual = [at(hour / 2, nudge) for hour in range(100) for nudge in (-1, 0)]
     times = [None] * 9 + usual + [at(-CENTURY), at(CENTURY)] * 3
