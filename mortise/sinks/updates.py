@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mortise.functions.columns import all_present, column, columns
+from mortise.functions.columns import all_present, column, columns, joined_names
 from mortise.operators.compare import bag_diff
 from mortise.operators.counting import count_by
-from mortise.operators.joins import join
+from mortise.operators.joins import aliased_join, join
 from mortise.plans.keys import JoinKeys, On
+from mortise.plans.sizing import fits_broadcast
 from mortise.sinks.folders import Folder
 from mortise.sinks.scratch import materialize, materialize_if_large
 from mortise.sinks.stored import StoredTable, store_once
@@ -53,15 +54,19 @@ def refresh_left_join(
     changed = materialize(
         differing.select(*columns(keys.right)).where(all_present(keys.right)).distinct()
     )
-    redone = join(
-        materialize_if_large(join(left, changed, on, "semi")),
-        materialize_if_large(join(after, changed, keys.right, "semi")),
-        on,
-        "left",
-    )
-    stored_name = dict(zip(left.columns, redone.columns))
+    # Each changed key with its new rows, or with one row of nulls if it has none left.
+    partners = aliased_join({"key": changed, "new": after}, keys.right, "left")
+    key_names = [f"__key_{position}" for position in range(len(keys.right))]
+    partners = materialize_if_large(partners.toDF(*key_names, *after.columns))
+    if fits_broadcast(changed) and not fits_broadcast(partners):
+        left = join(left, changed, on, "semi")
+    names = joined_names(left.columns, after.columns)
+    redone = aliased_join({"l": left, "r": partners}, dict(zip(keys.left, key_names)))
+
+    stored_name = dict(zip(left.columns, names))
     table.replace_keys(
-        changed.toDF(*[stored_name[name] for name in keys.left]), redone.withColumns(stamps)
+        changed.toDF(*[stored_name[name] for name in keys.left]),
+        redone.drop(*key_names).toDF(*names).withColumns(stamps),
     )
 
 
