@@ -29,8 +29,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, job in find_jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in find_jobs().items()}
+        print("".join(f"{name:28}{purpose}\n" for name, purpose in purposes.items()), end="")
         return
 
     logging.basicConfig(format="%(message)s")

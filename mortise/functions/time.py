@@ -19,7 +19,8 @@ def micros_between(earlier: Column, later: Column) -> Column:
 
 
 def time_bin(time: Column, width: timedelta, shift: timedelta = timedelta(0)) -> Column:
-    """The number of the bin that holds ``time + shift``. Later times never get lower numbers."""
+    """The number of the bin that holds ``time + shift``. Bin 0 begins with the year 1970."""
     if micros(width) <= 0:
         raise ValueError(f"a bin needs a positive width, got {width}")
-    return F.call_function("div", F.unix_micros(time) + micros(shift), F.lit(micros(width)))
+    moment, size = F.unix_micros(time) + micros(shift), F.lit(micros(width))
+    return F.call_function("div", moment - F.pmod(moment, size), size)

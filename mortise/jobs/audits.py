@@ -217,7 +217,11 @@ GROUP BY size_class, shift
 
 
 def result_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that the left join of parcels with vans gains or loses under tomorrow's roster."""
+    """Every row that the left join of parcels with vans gains or loses under tomorrow's roster.
+
+    This shows the effect of a new roster before it is used. ``delta`` is the number of copies
+    gained, negative for a loss.
+    """
     parcels, today, tomorrow = load_all(spark, data_dir, "parcels", "vans", "vans_next")
     return left_join_diff(parcels, today, tomorrow, "depot")
 

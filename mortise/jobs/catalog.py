@@ -19,12 +19,16 @@ from mortise.operators.joins import join
 from mortise.operators.sql_joins import sql_join
 from mortise.plans.hot_keys import NO_SKEW
 from mortise.plans.kinds import API_SPELLINGS, SQL_SPELLINGS, JoinKind, synonyms
-from mortise.sinks.scratch import materialize_all
+from mortise.sinks.scratch import materialize_all_if_large
 from mortise.sources.views import publish
 
 
 def join_catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check and publish parcels and vans, then preview both and all 17 forms of their joins."""
+    """Check and publish parcels and vans, then preview both and all 17 forms of their joins.
+
+    A quick look at what each join would give. An input with a null depot or a wrong type is
+    refused.
+    """
     publish_checked(spark, data_dir, "parcels", "vans")
     return JoinCatalog(spark, "parcels", "vans", on="depot").previews()
 
@@ -80,7 +84,10 @@ FROM all_forms LEFT JOIN counted USING (join_type, form)
 
 
 def join_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each of the ten SQL forms returns the same rows as the DataFrame API."""
+    """Check that each of the ten SQL forms returns the same rows as the DataFrame API.
+
+    ``n_diff`` is the number of rows by which a form differs, so 0 means that a rewrite is safe.
+    """
     publish_tables(spark, data_dir, "parcels", "vans", "shifts")
     return JoinCatalog(spark, "parcels", "vans", on="depot", cross_with="shifts").equivalence()
 
@@ -168,7 +175,8 @@ JOIN ({JOIN_SIZES_SQL}) USING (join_type)
 def _depot_tallies(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Parcels and vans counted per depot. Joining these gives exact sizes without the pairs."""
     publish_tables(spark, data_dir, "parcels", "vans")
-    return materialize_all(*[tally(spark.table(name), "depot") for name in ("parcels", "vans")])
+    tallies = [tally(spark.table(name), "depot") for name in ("parcels", "vans")]
+    return materialize_all_if_large(*tallies)
 
 
 def _rows_by_spelling(spellings: dict[str, JoinKind], run: Callable[[str], DataFrame]) -> DataFrame:

@@ -13,7 +13,10 @@ from mortise.sinks.updates import DELETE, UPSERT
 
 
 def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scans and stops of the same van at the same depot, keeping the unmatched rows of both."""
+    """Scans and stops of the same van at the same depot, keeping the unmatched rows of both.
+
+    A null depot or van matches nothing, not even another null.
+    """
     scans = load(spark, data_dir, "scans").select("scan_id", "depot", "van")
     stops = load(spark, data_dir, "van_stops").select("stop_id", "depot", "van")
     return join(scans, stops, ["depot", "van"], "full", prefixes=("scan_", "stop_"))
@@ -65,7 +68,10 @@ FROM parcels p FULL JOIN vans v ON p.depot = v.depot AND size_class = 'bulky' AN
 
 
 def join_text_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed site with the depots of the same name, whatever its case and spacing."""
+    """Each listed site with the depots of the same name, whatever its case and spacing.
+
+    A site without such a depot is kept. For names with typing errors, see ``learned_site_match``.
+    """
     sites = load(spark, data_dir, "site_listings").select("site_id", "site_name")
     depots = load(spark, data_dir, "depots").select("depot", "depot_name")
     return text_join(sites, depots, {"site_name": "depot_name"}, "left")
@@ -82,7 +88,11 @@ FROM site_listings LEFT JOIN depots
 
 
 def join_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scan with the stops of its van at its depot during which it was made."""
+    """Each scan with the stops of its van at its depot during which it was made.
+
+    A stop covers the time from ``arrived_at`` up to but not including ``left_at``, and has no end
+    if it was never closed. A scan outside all stops is kept with a null ``stop_id``.
+    """
     scans = load(spark, data_dir, "scans").select("scan_id", "depot", "van", "scanned_at")
     stops = load(spark, data_dir, "van_stops").drop("received_at")
     during = interval_join(scans, stops, ["depot", "van"], "scanned_at", "arrived_at", "left_at")
@@ -98,7 +108,11 @@ FROM scans s LEFT JOIN van_stops t
 
 
 def join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scan with the van that last arrived at its depot."""
+    """Each scan with the van that last arrived at its depot.
+
+    The arrival may be any time before the scan, or at the same instant. Of simultaneous arrivals
+    the greatest ``stop_id`` counts, and a scan before the first arrival gets nulls.
+    """
     scans = load(spark, data_dir, "scans").select("scan_id", "depot", "scanned_at")
     stops = load(spark, data_dir, "van_stops").select("stop_id", "depot", "van", "arrived_at")
     latest = as_of_join(scans, stops, "depot", "scanned_at", "arrived_at", tie_break=["stop_id"])

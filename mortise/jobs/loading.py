@@ -33,7 +33,11 @@ FROM (SELECT *, string_split(raw_line, chr(9)) AS f FROM parcel_feed)
 
 
 def source_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's valid lines as typed parcels."""
+    """The feed's valid lines as typed parcels.
+
+    A valid line has three tab-separated fields, of which the first is a 32-bit integer. Empty text
+    becomes null, and all other text stays exactly as it was sent.
+    """
     return _parsed_feed(spark, data_dir).valid.drop("line_id")
 
 
@@ -53,7 +57,11 @@ SELECT line_id, raw_line, reason FROM ({CHECKED_FEED_SQL}) WHERE reason IS NOT N
 def feed_join_to_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the feed: bad lines go to ``quarantine``, the others with their vans to ``parcels``."""
+    """Load the feed: bad lines go to ``quarantine``, the others with their vans to ``parcels``.
+
+    One bad line must not stop a load, and none may vanish: every ``line_id`` ends up in exactly one
+    of the two tables. The result is read back from ``parcels``.
+    """
     folder = output_folder(spark, output_dir, "feed_join_to_table")
     feed = _parsed_feed(spark, data_dir)
     store(feed.rejected, folder / "quarantine")

@@ -72,7 +72,10 @@ WHERE p.depot NOT IN (SELECT depot FROM different GROUP BY depot HAVING count(*)
 
 
 def append_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add to the stored roster the rows of tomorrow's that it does not hold yet."""
+    """Add to the stored roster the rows of tomorrow's that it does not hold yet.
+
+    Added rows are stamped ``is_new`` and stored once each, so a repeated delivery adds nothing.
+    """
     folder = output_folder(spark, output_dir, "append_new_rows")
     today, tomorrow = load_all(spark, data_dir, "vans", "vans_next")
     roster = store_once(today.withColumn("is_new", F.lit(False)), folder / "roster")
@@ -90,7 +93,11 @@ SELECT *, true FROM (SELECT * FROM vans_next EXCEPT SELECT * FROM vans)
 def merge_depot_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply upserts and deletes to the stored depot register, the latest change winning."""
+    """Apply upserts and deletes to the stored depot register, the latest change winning.
+
+    Changes are ordered by ``changed_at`` and then ``change_id``. An upsert replaces the whole row,
+    nulls included. Changes with any other ``op`` are kept in ``set_aside``.
+    """
     folder = output_folder(spark, output_dir, "merge_depot_changes")
     depots, changes = load_all(spark, data_dir, "depots", "depot_changes")
     register = updates.MergedTable(folder, depots, changes, DEPOT_CHANGES)
@@ -112,7 +119,10 @@ SELECT depot, depot_name, area, parent_depot FROM latest WHERE op = 'upsert'
 def purge_deleted_depots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Remove from the stored parcels those at any depot for which a delete was ever sent."""
+    """Remove from the stored parcels those at any depot for which a delete was ever sent.
+
+    The earlier version of the table stays on disk until a retention job removes its folder.
+    """
     folder = output_folder(spark, output_dir, "purge_deleted_depots")
     parcels, changes = load_all(spark, data_dir, "parcels", "depot_changes")
     table = store_once(parcels, folder / "parcels")
@@ -129,7 +139,11 @@ SELECT * FROM parcels WHERE depot NOT IN (SELECT depot FROM depot_changes WHERE
 def join_refresh_changed_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Move the stored left join to tomorrow's roster, redoing only the depots that changed."""
+    """Move the stored left join to tomorrow's roster, redoing only the depots that changed.
+
+    The table starts as the join with today's roster. Rows that were redone are marked
+    ``refreshed``.
+    """
     folder = output_folder(spark, output_dir, "join_refresh_changed_keys")
     parcels, today, tomorrow = load_all(spark, data_dir, "parcels", "vans", "vans_next")
     joined = join(parcels, today, "depot", "left").withColumn("refreshed", F.lit(False))

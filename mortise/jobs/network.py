@@ -12,7 +12,11 @@ from mortise.sinks.updates import DELETE
 
 
 def depot_root_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top of each depot's chain of parents, with broken links and cycles exposed."""
+    """The top of each depot's chain of parents, with broken links and cycles exposed.
+
+    ``chain_end`` is root, broken (a parent is not in the register) or cycle. A depot on or below a
+    cycle has no ``top_depot`` and no ``hops``.
+    """
     roots = find_roots(load(spark, data_dir, "depots"), "depot", "parent_depot")
     return roots.withColumnRenamed("top", "top_depot")
 
@@ -31,7 +35,11 @@ FROM depots LEFT JOIN below USING (depot)
 
 
 def cascade_delete_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The depots that the pending deletes would remove if they cascaded, and through which one."""
+    """The depots that the pending deletes would remove if they cascaded, and through which one.
+
+    Nothing is deleted. ``deleted_depot`` is the nearest depot at or above the row that a delete
+    names.
+    """
     depots, changes = load_all(spark, data_dir, "depots", "depot_changes")
     reach = nearest_marked(depots, "depot", "parent_depot", changes.where(F.col("op") == DELETE))
     return reach.withColumnRenamed("nearest", "deleted_depot")
@@ -50,7 +58,10 @@ SELECT * FROM below
 
 
 def shared_van_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of depots that must be planned together, because chains of shared vans link them."""
+    """Groups of depots that must be planned together, because chains of shared vans link them.
+
+    A group is named by its least depot. A null or empty van links nothing.
+    """
     vans = load(spark, data_dir, "vans").withColumn("van", F.nullif("van", F.lit("")))
     return linked_groups(vans, "depot", through="van").withColumnRenamed("group", "group_depot")
 

@@ -1,7 +1,13 @@
-"""Scans, van stops and depot changes, processed as streams."""
+"""Scans, van stops and depot changes, processed as streams.
+
+Each job catches up with the stored tables and returns its output. In the joins of two streams, a
+scan matches an arrival of the same van at the same depot up to ``LOADING_TIME`` earlier. Rows that
+were not received within ``MAX_DELAY`` go to ``scans_set_aside`` and ``stops_set_aside``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +36,10 @@ _VAN_AT_DEPOT = ["depot", "van"]
 def stream_lookup_left(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each scan, as it arrives, with its depot's name and area."""
+    """Each scan, as it arrives, with its depot's name and area.
+
+    No scan is dropped for being late. ``is_listed`` is false where the register lacks the depot.
+    """
     seen, depots = load_all(spark, data_dir, "scans", "depots")
     scans = _stream(spark, data_dir, "scans").select("scan_id", "depot", "van", "outcome")
     register = depots.select("depot", "depot_name", "area", F.lit(True).alias("is_listed"))
@@ -72,7 +81,10 @@ LEFT JOIN (SELECT DISTINCT depot, van FROM vans) v ON s.depot = v.depot AND s.va
 def stream_merge_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the stored depot register current from changes that come late, twice or out of order."""
+    """Keep the stored depot register current from changes that come late, twice or out of order.
+
+    The table ends as ``merge_depot_changes`` would leave it, however the changes are batched.
+    """
     folder = output_folder(spark, output_dir, "stream_merge_changes")
     changes = _stream(spark, data_dir, "depot_changes")
     register = MergedTable(folder, load(spark, data_dir, "depots"), changes, DEPOT_CHANGES)
@@ -128,15 +140,21 @@ def stream_join_anti(
     return _backfilled(folder, data_dir, "anti")
 
 
-def _backfilled(folder: Folder, data_dir: str, how: str) -> DataFrame:
-    """Send all stored scans and stops through a join of the two streams, and return its output.
+def open_feeds(folder: Folder) -> tuple[EventFeed, EventFeed]:
+    """The feeds of scans and of stops, which are delivered to two subfolders of ``folder``."""
+    return (
+        EventFeed(folder / "scans", SCHEMAS["scans"], "scanned_at", "received_at", MAX_DELAY),
+        EventFeed(folder / "stops", SCHEMAS["van_stops"], "arrived_at", "received_at", MAX_DELAY),
+    )
+
+
+def arrival_join(folder: Folder, history: Mapping[EventFeed, DataFrame], how: str) -> StreamJob:
+    """The job that joins scans with van arrivals. Start it on live feeds, or backfill it.
 
-    Semi and anti joins select stops. The other joins have the scans on their left.
+    ``history`` maps the feeds of scans and of stops, in this order, to their earlier rows, which
+    show the hot keys. Semi and anti joins select stops; the others have the scans on their left.
     """
-    feeds = folder / "feeds"
-    scans = EventFeed(feeds / "scans", SCHEMAS["scans"], "scanned_at", "received_at", MAX_DELAY)
-    stops = EventFeed(feeds / "stops", SCHEMAS["van_stops"], "arrived_at", "received_at", MAX_DELAY)
-    history = dict(zip((scans, stops), load_all(folder.spark, data_dir, "scans", "van_stops")))
+    scans, stops = history
 
     def joined(left: EventFeed, right: EventFeed, within: Bounds) -> DataFrame:
         skew = pinned_skew(folder / "hot_keys", history[left], history[right], _VAN_AT_DEPOT)
@@ -149,7 +167,14 @@ def _backfilled(folder: Folder, data_dir: str, how: str) -> DataFrame:
         rows = joined(scans, stops, (-LOADING_TIME, timedelta(0)))
         rows = rows.select("scan_id", *place, "stop_id")
     set_aside = {"scans_set_aside": scans.set_aside(), "stops_set_aside": stops.set_aside()}
-    job = StreamJob(folder, {"joined": rows, **set_aside})
+    return StreamJob(folder, {"joined": rows, **set_aside})
+
+
+def _backfilled(folder: Folder, data_dir: str, how: str) -> DataFrame:
+    """Send all stored scans and stops through :func:`arrival_join`, and return its output."""
+    tables = load_all(folder.spark, data_dir, "scans", "van_stops")
+    history = dict(zip(open_feeds(folder / "feeds"), tables))
+    job = arrival_join(folder, history, how)
     backfill(job, history)
     return job.read("joined")
 

@@ -20,7 +20,7 @@ from mortise.plans.hot_keys import NO_SKEW, Skew
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
 from mortise.sinks.preview import PREVIEW_ROWS
-from mortise.sinks.scratch import materialize, materialize_all
+from mortise.sinks.scratch import materialize, materialize_all, materialize_all_if_large
 from mortise.sources.views import temporary_view
 
 CROSS_PREVIEW_ROWS = 36
@@ -120,7 +120,7 @@ class JoinCatalog:
             table.select(*columns(names), row_hash(table.columns).alias("__row"))
             for table, names in self._tables_and_keys()
         ]
-        results = self._results_over(materialize_all(*hashed), FORMS, self._skew)
+        results = self._results_over(materialize_all_if_large(*hashed), FORMS, self._skew)
         digests = materialize(_labelled({form: bag_digest(rows) for form, rows in results.items()}))
         found = {JoinForm(*row[:2]): row[2:] for row in digests.collect()}
 

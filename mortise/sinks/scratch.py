@@ -53,3 +53,8 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 def materialize_if_large(table: DataFrame) -> DataFrame:
     """Materialize a table that is read more than once, unless recomputing it is cheaper."""
     return materialize(table) if is_large(table) else table
+
+
+def materialize_all_if_large(*tables: DataFrame) -> list[DataFrame]:
+    """The tables, all materialized if any of them is large."""
+    return materialize_all(*tables) if any(map(is_large, tables)) else list(tables)

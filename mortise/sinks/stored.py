@@ -5,7 +5,8 @@ replaces. Here each write goes to a new numbered folder, and counts once Spark h
 
     000001-whole    all rows; everything before it is obsolete
     000002-added    further rows
-    000003-patch    rows that replace all earlier ones for the keys in 000003-keys
+    000003-patch    rows that replace all earlier ones of the same key
+    000003-keys     those keys; the patch counts once they are written
 
 A stopped write is never seen, and nothing is ever deleted. A table takes one writer at a time.
 """
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mortise.functions.columns import columns, other_names
+from mortise.functions.columns import as_names, columns, other_names
 from mortise.operators.joins import join
 from mortise.operators.lookups import lookup
 from mortise.sinks.folders import Folder, write_parquet
+from mortise.sinks.scratch import materialize_if_large
 
 _FOLDER_NAME = re.compile(r"(\d+)-(whole|added|patch|keys)")
 # A table made of this many writes is rewritten whole by the next one, to keep reads simple.
@@ -53,9 +55,8 @@ class StoredTable:
         if not writes:
             raise FileNotFoundError(f"no table is stored in {self.folder.path}")
         spark = self.folder.spark
-        reader = spark.read.schema(self.schema) if self.schema else spark.read
         parts = [
-            reader.parquet(self._part(number, kind).path).withColumn("__written", F.lit(number))
+            self._read_part(number, kind).withColumn("__written", F.lit(number))
             for number, kind in writes
         ]
         patched_keys = [
@@ -81,24 +82,30 @@ class StoredTable:
         else:
             self._write(rows, self._next_number(), "added" if live else "whole")
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows that have one of the ``keys``.
+    def replace_keys(self, rows: DataFrame, key: str | Sequence[str]) -> None:
+        """Put ``rows`` in place of all stored rows that share a ``key`` with one of them.
 
-        Only the keys and the new rows are written. Use the same key columns in every call.
+        Only the new rows and their keys are written. Use the same key columns in every call.
         """
         if not 0 < len(self._live_writes()) < _MAX_LIVE_WRITES:
-            kept = join(self.read(), keys, keys.columns, "anti")
-            self.overwrite(kept.unionByName(rows))
+            rows = materialize_if_large(rows)
+            self.overwrite(join(self.read(), rows, key, "anti").unionByName(rows))
             return
         number = self._next_number()
-        keys.write.parquet(self._part(number, "keys").path)
         self._write(rows, number, "patch")
+        keys = self._read_part(number, "patch").select(*columns(as_names(key))).distinct()
+        write_parquet(keys, self._part(number, "keys"))
 
     def obsolete_paths(self) -> list[str]:
         """The folders from before the last whole write, which a retention job may remove."""
         first_live = min((number for number, _ in self._live_writes()), default=0)
         return [self._part(n, kind).path for n, kind in self._started_writes() if n < first_live]
 
+    def _read_part(self, number: int, kind: str) -> DataFrame:
+        reader = self.folder.spark.read
+        reader = reader.schema(self.schema) if self.schema else reader
+        return reader.parquet(self._part(number, kind).path)
+
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         typed = rows.to(self.schema.toNullable()) if self.schema else rows
         write_parquet(typed, self._part(number, kind), self.partition_by)
@@ -117,7 +124,8 @@ class StoredTable:
         """The finished writes from the newest back to the last whole one."""
         live = []
         for number, kind in reversed(self._started_writes()):
-            if kind != "keys" and self._part(number, kind).is_complete():
+            written_last = "keys" if kind == "patch" else kind
+            if kind != "keys" and self._part(number, written_last).is_complete():
                 live.append((number, kind))
                 if kind == "whole":
                     break

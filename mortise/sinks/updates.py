@@ -62,12 +62,8 @@ def refresh_left_join(
         left = join(left, changed, on, "semi")
     names = joined_names(left.columns, after.columns)
     redone = aliased_join({"l": left, "r": partners}, dict(zip(keys.left, key_names)))
-
-    stored_name = dict(zip(left.columns, names))
-    table.replace_keys(
-        changed.toDF(*[stored_name[name] for name in keys.left]),
-        redone.drop(*key_names).toDF(*names).withColumns(stamps),
-    )
+    stored_key = [names[left.columns.index(name)] for name in keys.left]
+    table.replace_keys(redone.drop(*key_names).toDF(*names).withColumns(stamps), stored_key)
 
 
 @dataclass(frozen=True)
@@ -124,8 +120,7 @@ class MergedTable:
         held = self._rows.read().select(column(key), F.col("__version").alias("__held"))
         is_newer = F.col("__held").isNull() | (F.col("__version") > F.col("__held"))
         compared = latest.join(held.where(F.col("__held").isNotNull()), key, "left")
-        winners = materialize(compared.where(is_newer).drop("__held"))
-        self._rows.replace_keys(winners.select(column(key)), winners)
+        self._rows.replace_keys(compared.where(is_newer).drop("__held"), key)
 
     def _version(self) -> Column:
         return F.struct(*columns(self._layout.version))

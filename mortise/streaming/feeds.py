@@ -17,6 +17,11 @@ from mortise.sinks.folders import Folder
 # How much input one task is given per micro-batch.
 BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
 
+# The column that carries the watermark: the event time, held within a range. Spark would drop
+# events from before 1970, and the end of a feed has to lie beyond all events.
+CLOCK = "__clock"
+_FIRST_TICK = datetime(1970, 1, 2, tzinfo=timezone.utc)
+_LAST_TICK = datetime(9000, 1, 1, tzinfo=timezone.utc)
 _END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
 # Spark keeps watermarks in milliseconds and drops rows that lie exactly on one.
 _WATERMARK_SLACK = timedelta(seconds=1)
@@ -58,16 +63,17 @@ class EventFeed:
         return events.withColumn("reason", self._fault()).where(F.col("reason").isNotNull())
 
     def watermarked(self) -> DataFrame:
-        """The counted events, under a watermark that both events and heartbeats move forward."""
+        """The counted events with a ``CLOCK``, whose watermark events and heartbeats move on."""
         delay = micros(self.max_delay + _WATERMARK_SLACK)
         is_event = F.col("__heartbeat").isNull()
+        tick = F.least(F.greatest(column(self.event_time), F.lit(_FIRST_TICK)), F.lit(_LAST_TICK))
         # No filter may be pushed below the watermark, where it would remove the heartbeats. The
         # partition test is always true, but Spark moves nothing past a filter that contains it.
         return (
             self._delivered()
             .where(~is_event | self._fault().isNull())
-            .withColumn(self.event_time, F.coalesce("__heartbeat", column(self.event_time)))
-            .withWatermark(self.event_time, f"{delay} microseconds")
+            .withColumn(CLOCK, F.coalesce("__heartbeat", tick))
+            .withWatermark(CLOCK, f"{delay} microseconds")
             .where(F.when(F.spark_partition_id() >= 0, is_event))
             .drop("__heartbeat")
         )
@@ -86,11 +92,10 @@ class EventFeed:
         return reader.option("recursiveFileLookup", True).parquet(self.folder.create().path)
 
     def _fault(self) -> Column:
-        """Why an event does not count, or null. Watermarks start in 1970 and never go back."""
-        happened = column(self.event_time)
-        delay = micros_between(happened, column(self.arrival_time))
+        """Why an event does not count, or null."""
+        delay = micros_between(column(self.event_time), column(self.arrival_time))
         return (
-            F.when(delay.isNull() | (F.unix_micros(happened) <= 0), "no_time")
+            F.when(delay.isNull(), "no_time")
             .when(delay < 0, "early")
             .when(delay > micros(self.max_delay), "late")
         )

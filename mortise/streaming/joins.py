@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import all_present, column, columns
@@ -27,7 +27,7 @@ from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
 from mortise.sinks.folders import Folder
 from mortise.sinks.stored import StoredTable
-from mortise.streaming.feeds import EventFeed
+from mortise.streaming.feeds import CLOCK, EventFeed
 
 # The least and the greatest time by which a partner may follow a row.
 Bounds = tuple[timedelta, timedelta]
@@ -40,12 +40,11 @@ _MIN_BIN_WIDTH = timedelta(minutes=1)
 
 @dataclass(frozen=True)
 class _Side:
-    """One input of a join. Its watermark is on ``clock``, which is up to ``lag`` after ``time``."""
+    """One input of a join. Its rows have a ``CLOCK`` that may run ``lag`` ahead of ``time``."""
 
     rows: DataFrame
     keys: tuple[str, ...]
     time: str
-    clock: str
     hot: DataFrame | None = None
     lag: timedelta = timedelta(0)
 
@@ -67,7 +66,7 @@ def stream_join(
 
     def side(feed: EventFeed, names: tuple[str, ...], hot: DataFrame | None) -> _Side:
         keyed = feed.watermarked().where(all_present(names))
-        return _Side(keyed, names, feed.event_time, feed.event_time, hot)
+        return _Side(keyed, names, feed.event_time, hot)
 
     a, b = side(left, keys.left, skew.left), side(right, keys.right, skew.right)
     if (kind.judges_left and b.hot is not None) or (kind.judges_right and a.hot is not None):
@@ -109,19 +108,23 @@ def _join(left: _Side, right: _Side, kind: JoinKind, within: Bounds) -> DataFram
     left_rows = _in_bins(inputs.left, left.time, width, left_reach).alias("l")
     right_rows = _in_bins(inputs.right, right.time, width, right_reach).alias("r")
 
-    earliest, latest = (column(left.time, "l") + F.lit(bound) for bound in within)
-    # Spark learns when to drop a row from the bounds on the two watermarked columns.
-    last_tick = column(left.time, "l") + F.lit(most + right.lag)
+    # Spark learns when to drop a row from the bounds on the two clocks.
+    clock_bounds = (min(least, timedelta(0)), max(most, timedelta(0)) + right.lag)
     matches = (
         inputs.keys.plus("__bin", "__bin").condition("l", "r")
-        & column(right.time, "r").between(earliest, latest)
-        & column(right.clock, "r").between(earliest, last_tick)
+        & _follows(left.time, right.time, within)
+        & _follows(CLOCK, CLOCK, clock_bounds)
     )
     joined = left_rows.join(right_rows, matches, "left" if kind is JoinKind.ANTI else kind.value)
     if kind is JoinKind.ANTI:
         joined = joined.where(F.col("r.__bin").isNull()).select("l.*")
     is_home = F.col("__home") if kind.filters_left else F.coalesce("l.__home", "r.__home")
-    return inputs.finish(joined.where(is_home)).drop("__bin", "__home")
+    return inputs.finish(joined.where(is_home)).drop("__bin", "__home", CLOCK)
+
+
+def _follows(left_time: str, right_time: str, bounds: Bounds) -> Column:
+    earliest, latest = (column(left_time, "l") + F.lit(bound) for bound in bounds)
+    return column(right_time, "r").between(earliest, latest)
 
 
 def _in_bins(rows: DataFrame, time: str, width: timedelta, reaches: list[Bounds]) -> DataFrame:
@@ -155,12 +158,12 @@ def _outline(side: _Side, span: timedelta) -> _Side:
     A time range of that length covers the beginning or the end of each window that it touches. So
     it holds an event of the outline exactly when it holds any event.
     """
-    window = F.window(column(side.time), f"{max(micros(span), 1)} microseconds")
-    ends = F.array_distinct(F.array(F.min(column(side.time)), F.max(column(side.time))))
+    time, length = column(side.time), max(span, timedelta(microseconds=1))
+    window = F.window(CLOCK, f"{micros(length)} microseconds").alias("__window")
     rows = (
-        side.rows.groupBy(*columns(side.keys), window.alias("__window"))
-        .agg(ends.alias("__ends"))
-        .withColumn("__clock", F.window_time("__window"))
-        .select(*columns(side.keys), "__clock", F.explode("__ends").alias("__time"))
+        side.rows.groupBy(*columns(side.keys), window, time_bin(time, length))
+        .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("__ends"))
+        .withColumn(CLOCK, F.window_time("__window"))
+        .select(*columns(side.keys), CLOCK, F.explode("__ends").alias("__time"))
     )
-    return _Side(rows, side.keys, time="__time", clock="__clock", lag=span)
+    return _Side(rows, side.keys, "__time", lag=span)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mortise.functions.columns import column
+from mortise.functions.columns import columns
 from mortise.session import scoped_settings
 from mortise.sinks.folders import Folder
 from mortise.sinks.updates import MergedTable
@@ -23,6 +24,8 @@ _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# A query takes its settings from the session as it starts, so jobs start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class StreamJob:
         """The rows that an output has committed so far."""
         stream = self.outputs[name]
         stored = self.folder.spark.read.schema(stream.schema).parquet((self.folder / name).path)
-        return stored.select(*[column(name).alias(name, metadata={}) for name in stream.columns])
+        return stored.select(*columns(stream.columns))
 
     def _start(self, trigger: dict[str, str | bool], release: bool) -> list[StreamingQuery]:
         settings = {
@@ -67,7 +70,7 @@ class StreamJob:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
         queries = []
-        with scoped_settings(self.folder.spark, settings), ExitStack() as on_failure:
+        with _STARTING, scoped_settings(self.folder.spark, settings), ExitStack() as on_failure:
             for name in self.outputs:
                 queries.append(self._writer(name).trigger(**trigger).start())
                 on_failure.callback(queries[-1].stop)

@@ -53,13 +53,14 @@ def test_a_missing_table_cannot_be_read(folder):
 def test_appends_and_patches_apply_in_order(spark, folder, monkeypatch, max_live_writes):
     monkeypatch.setattr(stored, "_MAX_LIVE_WRITES", max_live_writes)
     rows = store(table(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")], SCHEMA), folder)
-    rows.replace_keys(table(spark, [(1,), (2,)], "k INT"), table(spark, [(1, "d")], SCHEMA))
+    rows.replace_keys(table(spark, [(1, "d"), (2, "d")], SCHEMA), "k")
     snapshot = rows.read()
     rows.append(table(spark, [(1, "e"), (2, "f")], SCHEMA))
     rows.append(table(spark, [(3, "g")], SCHEMA))
-    rows.replace_keys(table(spark, [(1,), (1,)], "k INT"), table(spark, [(1, "h")] * 2, SCHEMA))
-    assert bag(rows.read()) == Counter([(1, "h"), (1, "h"), (2, "f"), (3, "g"), (None, "c")])
-    assert bag(snapshot) == Counter([(1, "d"), (None, "c")])
+    rows.replace_keys(table(spark, [(1, "h")] * 2, SCHEMA), "k")
+    expected = [(1, "h"), (1, "h"), (2, "d"), (2, "f"), (3, "g"), (None, "c")]
+    assert bag(rows.read()) == Counter(expected)
+    assert bag(snapshot) == Counter([(1, "d"), (2, "d"), (None, "c")])
 
 
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2], ids=str)
@@ -96,7 +97,7 @@ def test_a_job_survives_stops_and_reruns(spark, data_dir, folder, monkeypatch, j
     """Each attempt gets one write further. The stopped write leaves its files, but no marker."""
     write, allowed = stored.write_parquet, []
 
-    def write_or_stop(rows, target, partition_by):
+    def write_or_stop(rows, target, partition_by=()):
         write(rows, target, partition_by)
         if not allowed:
             Path(target.path, "_SUCCESS").unlink()
