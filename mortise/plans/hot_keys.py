@@ -110,7 +110,7 @@ def hot_keys(table: DataFrame, names: Sequence[str]) -> DataFrame | None:
 
 def hot_key_names(count: int) -> tuple[str, ...]:
     """The names of the key columns in a table of hot keys."""
-    return tuple(f"__key_{position}" for position in range(count))
+    return tuple(f"__hot_key_{position}" for position in range(count))
 
 
 def key_sample(table: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ from mortise.streaming.feeds import CLOCK, EventFeed
 Bounds = tuple[timedelta, timedelta]
 
 _SAME_TIME = (timedelta(0), timedelta(0))
-# With bins four times as wide as the time bound, one row in four needs a second copy.
-_BOUNDS_PER_BIN = 4
+# With bins eight times as wide as the time bound, one row in eight needs a second copy.
+_BOUNDS_PER_BIN = 8
 _MIN_BIN_WIDTH = timedelta(minutes=1)
 
 
