@@ -22,6 +22,10 @@ from mortise.operators.lookups import lookup
 from mortise.sinks.scratch import materialize, materialize_if_large
 
 Batches = Iterator[pa.RecordBatch]
+RootFinder = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+
+# A task holds at most about this many links in memory, however many its partition has.
+_LINKS_AT_ONCE = 500_000
 
 
 def linked_groups(table: DataFrame, key: str, through: str) -> DataFrame:
@@ -69,17 +73,38 @@ def component_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
+def root_finder() -> RootFinder:
+    """A function giving each of ``n`` nodes the least node that the links ``a`` - ``b`` lead to.
+
+    As a closure it is sent to tasks by value, so executors need no copy of mortise.
+    """
+
+    def find_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        root = np.arange(n)
+        while len(a):
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(root, above := root[root]):
+                root = above
+            apart = root[a] != root[b]
+            a, b = root[a[apart]], root[b[apart]]
+        return root
+
+    return find_roots
+
+
 def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
     """Each node's ``label`` in every task that saw it, and the one ``chosen`` among those.
 
     A node's links go to one task, its home, and the label from there is preferred. Spark splits
-    the links of a very busy node over several homes. The window holds one row per task at most.
+    the links of a very busy node over several homes. The window holds at most one row per share of
+    links that a task merges at once.
     """
     ends = [{"node": F.col(a), "other": F.col(b)} for a, b in permutations(("node", "other"))]
     shares = (
         links.select(as_rows(ends))
         .distinct()
         .hint("rebalance", "node")
+        .sortWithinPartitions("node", "other")
         .select("node", "other", *[F.xxhash64(F.lit(seed), end) for end in ("node", "other")])
         .toDF("node", "other", "node_order", "other_order")
     )
@@ -94,12 +119,10 @@ def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _labeller() -> Callable[[Batches], Batches]:
-    """The per-task step. As a closure it is sent by value, so executors need no copy of mortise."""
+    """The per-task step, a closure for the same reason as :func:`root_finder`."""
+    find_roots = root_finder()
 
-    def label(batches: Batches) -> Batches:
-        held = list(batches)
-        if not held:
-            return
+    def merged(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         node, other, *orders = (each.to_numpy() for each in pa.Table.from_batches(held).columns)
         ids, first_seen, ends = np.unique(
             np.concatenate([node, other]), return_index=True, return_inverse=True
@@ -109,14 +132,17 @@ def _labeller() -> Callable[[Batches], Batches]:
         ids = ids[by_order]
         a, b = np.split(np.argsort(by_order)[ends], 2)
         is_home = np.bincount(a, minlength=len(ids)) > 0
+        labels = ids[find_roots(len(ids), a, b)]
+        return pa.record_batch([ids, labels, is_home], ["node", "label", "is_home"])
 
-        root = np.arange(len(ids))
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root, above := root[root]):
-                root = above
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
-        yield pa.record_batch([ids, ids[root], is_home], ["node", "label", "is_home"])
+    def label(batches: Batches) -> Batches:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _LINKS_AT_ONCE:
+                yield merged(held)
+                held = []
+        if held:
+            yield merged(held)
 
     return label
