@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -117,6 +118,12 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points and offsets of Arrow strings, which must not be null."""
+    points = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
+    return points, offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def _doubling_steps(length: int) -> Iterator[int]:
     """The distances at which to combine neighbours until each result covers ``length`` elements."""
     covered = 1

@@ -1,15 +1,18 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
 The symbols of many words lie in one flat array. In each round, every word finds its pair of lowest
-rank by binary search over the sorted pair keys and merges it; finished words leave the array. Only
-words that a task has not met before are merged. The file's own normaliser and pre-tokenizer cut
-those words out, because their results depend on the Unicode tables of the tokenizers library.
+rank by binary search over the sorted pair keys and merges it; finished words leave the array.
+
+Texts are first cut into *chunks* of about one word, and each distinct chunk of a block is encoded
+once. A plain word is spelled out from a table. Any other chunk goes through the file's own
+normaliser and pre-tokenizer, whose results depend on the Unicode tables of the tokenizers library.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import string
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,13 +24,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mortise.functions.columns import column
-from mortise.llm.arrays import as_binary, as_lists, as_structs, flat_bytes, offsets_of, run_offsets
-from mortise.llm.tasks import block_function, valid_text, with_fields
+from mortise.llm.arrays import (
+    as_binary,
+    as_lists,
+    as_structs,
+    code_points,
+    flat_bytes,
+    offsets_of,
+    owners_of,
+    run_offsets,
+)
+from mortise.llm.tasks import block_function, blocks, valid_text, with_fields
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 2 * 1024 * 1024
-_REMEMBERED_CHUNKS = 250_000
+_BLOCK_BYTES, _LOT_BYTES = 4 * 1024 * 1024, 256 * 1024
+# The Latin, Greek and Cyrillic letters end here. None of them combines with its neighbour.
+_PLAIN_LETTERS_END = 0x530
 _NO_MERGE = np.iinfo(np.int32).max
 _UNSUPPORTED_OPTIONS = (
     "dropout",
@@ -37,7 +50,7 @@ _UNSUPPORTED_OPTIONS = (
     "ignore_merges",
 )
 _UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip")
-_CHUNKING_PROBE = "It's  a probe, \n with 12 3 é ü (and)   spaces "
+_PROBE = "It's  a probe, \n with 12 3 é ü (and)   spaces! "
 
 
 def encode(documents: DataFrame, codec: BytePairCodec, *, text_col: str = "text") -> DataFrame:
@@ -115,14 +128,16 @@ class MergeTable:
 
     def _pair_ranks(self, symbols: np.ndarray, words: np.ndarray, lefts: np.ndarray) -> np.ndarray:
         rights = np.minimum(lefts + 1, len(symbols) - 1)
-        keys = symbols[lefts] << 32 | symbols[rights]
+        coded = pa.array(symbols[lefts] << 32 | symbols[rights]).dictionary_encode()
+        keys = coded.dictionary.to_numpy()
         found = np.searchsorted(self._keys, keys)
-        is_pair = (self._keys[found] == keys) & (words[lefts] == words[rights]) & (lefts < rights)
-        return np.where(is_pair, self._ranks[found], np.int32(_NO_MERGE))
+        ranks = np.where(self._keys[found] == keys, self._ranks[found], _NO_MERGE)
+        is_pair = (words[lefts] == words[rights]) & (lefts < rights)
+        return np.where(is_pair, ranks[coded.indices.to_numpy()], _NO_MERGE)
 
 
 class BytePairCodec:
-    """A BPE tokenizer whose words never reach across a space. Other files are refused."""
+    """A BPE tokenizer whose words end at spaces and punctuation. Other files are refused."""
 
     def __init__(self, path: str | Path) -> None:
         source = Path(path).read_text(encoding="utf-8")
@@ -141,7 +156,8 @@ class BytePairCodec:
         self._added = {text: np.array(id_, TOKEN_TYPE).tobytes() for text, id_ in added.items()}
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
-        self._remembered: dict[bytes, bytes] = {}
+        self._ends_word = np.zeros(256, bool)
+        self._ends_word[[ord(c) for c in f"{string.punctuation}\n" if c not in "".join(added)]] = True
 
         is_byte_level = spec["decoder"] is not None
         self._separator = b"" if is_byte_level else b" "
@@ -149,19 +165,21 @@ class BytePairCodec:
         spellings = {id_: spelled(token) for token, id_ in (vocabulary | added).items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
 
-        probe = _chunks(pa.array([_CHUNKING_PROBE]))[0].cast(pa.string()).to_pylist()
-        if [word for chunk in probe for word in self._words(chunk)] != self._words(_CHUNKING_PROBE):
-            raise ValueError("the tokenizer's words depend on text beyond a space")
+        letters = filter(str.isalpha, map(chr, range(_PLAIN_LETTERS_END)))
+        plain = {c: "".join(self._words(c)) for c in letters if len(self._words(f"a{c}a")) == 1}
+        self._plain_pattern = f"^ ?[{''.join(plain)}]+$"
+        probe = _PROBE + "".join(plain)
+        plain[" "] = self._words(" a")[0].removesuffix(plain["a"])
+        self._plain_spellings = pa.array(map(plain.get, map(chr, range(_PLAIN_LETTERS_END))))
+        if self.encode(pa.array([probe]))[0].tobytes() != self._encode_any([probe])[0].as_py():
+            raise ValueError("the tokenizer does not cut words at spaces and punctuation alone")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset among them."""
-        chunks, chunk_offsets = _chunks(texts)
+        chunks, chunk_offsets = self._chunks(texts)
         coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._remembered) > _REMEMBERED_CHUNKS:
-            self._remembered.clear()
-        self._remember([chunk for chunk in distinct if chunk not in self._remembered])
-        packed = pa.array([self._remembered[chunk] for chunk in distinct], pa.binary())
+        lots = map(self._encode_chunks, blocks(coded.dictionary.cast(pa.string()), _LOT_BYTES))
+        packed = pa.chunked_array(lots, pa.binary()).combine_chunks()
         data, offsets = flat_bytes(packed.take(coded.indices))
         return data.view(TOKEN_TYPE), offsets[chunk_offsets] // TOKEN_TYPE.itemsize
 
@@ -174,6 +192,18 @@ class BytePairCodec:
         joined = pc.binary_join(as_lists(tokens, offsets), self._separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts, cut only where ASCII characters show that a word ends, and their offsets."""
+        data, offsets = flat_bytes(texts)
+        is_visible = (data > ord(" ")) & (data <= ord("~"))
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+        is_cut[1:-1] |= is_letter[:-1] & self._ends_word[data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return as_binary(data, cuts), np.searchsorted(cuts, offsets)
+
     def _words(self, chunk: str) -> list[str | bytes]:
         """The words of a chunk, and between them the packed id of each added token."""
         words = []
@@ -185,24 +215,29 @@ class BytePairCodec:
                 words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(part)]
         return words
 
-    def _remember(self, chunks: list[bytes]) -> None:
-        plans = [self._words(chunk.decode()) for chunk in chunks]
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(chunks, self._plain_pattern)
+        points, offsets = code_points(chunks.filter(is_plain))
+        plain = pc.binary_join(as_lists(self._plain_spellings.take(points), offsets), "")
+        others = self._encode_any(chunks.filter(pc.invert(is_plain)).to_pylist())
+        plain_first = pc.array_sort_indices(is_plain, "descending").to_numpy()
+        return pa.concat_arrays([self._merged(plain), others]).take(np.argsort(plain_first))
+
+    def _encode_any(self, chunks: list[str]) -> pa.Array:
+        plans = [self._words(chunk) for chunk in chunks]
         words = list({word for plan in plans for word in plan if isinstance(word, str)})
-        packed = dict(zip(words, self._merged(words)))
-        for chunk, plan in zip(chunks, plans):
-            self._remembered[chunk] = b"".join([packed.get(word, word) for word in plan])
-
-    def _merged(self, words: list[str]) -> list[bytes]:
-        lengths = np.fromiter(map(len, words), np.int64)
-        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        symbols, finals = self._inner_ids.take(points, mode="clip"), offsets_of(lengths)[1:] - 1
+        packed = dict(zip(words, self._merged(pa.array(words, pa.string())).to_pylist()))
+        joined = [b"".join([packed.get(word, word) for word in plan]) for plan in plans]
+        return pa.array(joined, pa.binary())
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Characters outside the vocabulary are left out."""
+        points, offsets = code_points(words)
+        symbols, finals = self._inner_ids.take(points, mode="clip"), offsets[1:] - 1
         symbols[finals] = self._final_ids.take(points[finals], mode="clip")
         known = symbols >= 0
-        owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        ids, owners = self._table.merge(symbols[known], owners[known])
-        data = ids.astype(TOKEN_TYPE).tobytes()
-        bounds = np.searchsorted(owners, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize
-        return [data[start:end] for start, end in pairwise(bounds.tolist())]
+        ids, owners = self._table.merge(symbols[known], owners_of(offsets)[known].astype(np.int32))
+        return as_binary(ids.astype(TOKEN_TYPE), np.searchsorted(owners, np.arange(len(words) + 1)))
 
 
 def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
@@ -211,17 +246,6 @@ def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
     return lefts[(lefts - np.repeat(lefts[offsets[:-1]], np.diff(offsets))) % 2 == 0]
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts, cut before each space that touches a visible ASCII character, and their offsets."""
-    data, offsets = flat_bytes(texts)
-    visible = (data > ord(" ")) & (data <= ord("~"))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return as_binary(data, cuts), np.searchsorted(cuts, offsets)
-
-
 def _alphabet(vocabulary: dict[str, int], suffix: str) -> np.ndarray:
     """By code point, the id of that character followed by ``suffix``; -1 if there is none."""
     letters = {ord(token[0]): id_ for token, id_ in vocabulary.items() if token[1:] == suffix}
@@ -250,7 +274,8 @@ def _check_supported(spec: dict) -> None:
         faults.append(f"the {decoder['type']} decoder")
     for token in spec["added_tokens"]:
         is_normalized = token["normalized"] and spec["normalizer"] is not None
-        if is_normalized or " " in token["content"] or any(map(token.get, _UNSUPPORTED_TOKEN_FLAGS)):
+        is_like_text = " " in token["content"] or token["content"].isalpha()
+        if is_normalized or is_like_text or any(map(token.get, _UNSUPPORTED_TOKEN_FLAGS)):
             faults.append(f"the added token {token['content']!r}")
     if faults:
         raise ValueError(f"unsupported in a tokenizer file: {', '.join(faults)}")

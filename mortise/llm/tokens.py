@@ -7,9 +7,8 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from mortise.llm.arrays import flat_bytes, offsets_of
+from mortise.llm.arrays import code_points
 
 _SPACE, _WORD, _MARK = range(3)
 # Any odd number serves as the base of the polynomial hash, since it has an inverse modulo 2**64.
@@ -33,9 +32,8 @@ class Tokens:
         punctuation: Literal["none", "runs", "characters"] = "none",
         fold_case: bool = True,
     ) -> None:
-        joined = str(flat_bytes(texts)[0], "utf-8")
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
-        self.origins = offsets_of(pc.utf8_length(texts).to_numpy())
+        points, self.origins = code_points(texts)
+        points = points.astype(np.intp)
         classes, lower_case = _character_tables(points)
         classes = classes[points]
         self.points = lower_case[points] if fold_case else points.astype(np.uint32)
