@@ -20,6 +20,7 @@ from mortise.llm.learning import minimise
 
 # Every segment starts from this score, so a span with only unknown features is no entity.
 _PRIOR_SCORE = -6.0
+_LEAST_SIGHTINGS = 3
 
 
 class Segments(NamedTuple):
@@ -41,22 +42,26 @@ class SegmentCrf:
         cls, segments: Segments, truth: np.ndarray, offsets: np.ndarray, slots: int, l2: float
     ) -> SegmentCrf:
         """Maximise the likelihood of the segments that ``truth[type, segment]`` marks."""
-        used, local = np.unique(segments.features, return_inverse=True)
+        # A feature that only a few non-entities have is not learned. They all share one last row.
+        is_used = np.bincount(segments.features.ravel(), minlength=slots) >= _LEAST_SIGHTINGS
+        is_used[segments.features[:, truth.any(axis=0)]] = True
+        used = np.count_nonzero(is_used)
+        local = np.where(is_used, np.cumsum(is_used) - 1, used)[segments.features]
         lattice = Lattice(segments.starts, segments.ends, offsets)
 
         def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
             scores = _scores(weights, local)
             marginals, log_partition = lattice.posterior(scores)
             gradient = np.zeros_like(weights)
-            for own, errors in zip(gradient, marginals - truth):
+            for kind, errors in enumerate(marginals - truth):
                 # Nearly all candidates soon have no probability, and add nothing to the gradient.
-                live = np.flatnonzero(np.abs(errors) > 1e-7)
-                shares = np.tile(errors[live], len(local))
-                own += np.bincount(local[:, live].ravel(), shares, len(used))
+                live = np.flatnonzero(np.abs(errors) > 1e-6)
+                rows, shares = local.take(live, axis=1).ravel(), np.tile(errors[live], len(local))
+                gradient[:used, kind] = np.bincount(rows, shares, used + 1)[:used]
             return log_partition - scores[truth].sum(), gradient
 
-        weights = np.zeros((len(truth), slots), np.float32)
-        weights[:, used] = minimise(loss, np.zeros((len(truth), len(used))), l2, iterations=40)
+        weights = np.zeros((slots, len(truth)), np.float32)
+        weights[is_used] = minimise(loss, np.zeros((used + 1, len(truth))), l2, iterations=30)[:used]
         return cls(weights)
 
     def decode(self, batches: Iterable[Segments]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,4 +133,5 @@ def best_segmentation(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray)
 
 
 def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    return np.stack([own[features].sum(axis=0) for own in weights]) + _PRIOR_SCORE
+    scores = sum(weights.take(slots, axis=0) for slots in features)
+    return np.ascontiguousarray(scores.T) + _PRIOR_SCORE
