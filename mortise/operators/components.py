@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mortise.functions.columns import as_rows, column
 from mortise.operators.lookups import lookup
-from mortise.sinks.scratch import materialize, materialize_if_large
+from mortise.sinks.scratch import materialize, materialize_if_large, release
 
 Batches = Iterator[pa.RecordBatch]
 RootFinder = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
@@ -54,22 +54,25 @@ def linked_groups(table: DataFrame, key: str, through: str) -> DataFrame:
 
 def component_labels(links: DataFrame) -> DataFrame:
     """For links from ``node`` to ``other``: per linked ``node``, one ``label`` per component."""
-    merges = []
+    passes = []
     for seed in count():
         links = links.where(F.col("node") != F.col("other"))
-        seen = materialize(_merge_within_tasks(links, seed))
-        merges.append(seen.where("is_chosen").select("node", "label"))
-        links = seen.where(F.col("label") != F.col("chosen")).select(
-            F.col("label").alias("node"), F.col("chosen").alias("other")
-        )
+        passes.append(materialize(_merge_within_tasks(links, seed)))
+        links = passes[-1].where(F.col("label") != F.col("chosen"))
+        links = links.select(F.col("label").alias("node"), F.col("chosen").alias("other"))
         if links.isEmpty():
             break
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.toDF("label", "final")
-        relabelled = lookup(earlier, later, "label")
+    def merges(seen: DataFrame) -> DataFrame:
+        return seen.where("is_chosen").select("node", "label")
+
+    stored = passes.pop()
+    labels = merges(stored)
+    for earlier in reversed(passes):
+        relabelled = lookup(merges(earlier), labels.toDF("label", "final"), "label")
         labels = materialize(relabelled.select("node", F.coalesce("final", "label").alias("label")))
+        release(earlier, stored)
+        stored = labels
     return labels
 
 

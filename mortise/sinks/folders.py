@@ -50,6 +50,10 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete the folder and all in it. Only for one that the caller has made in this run."""
+        self._files.delete(self._location, True)
+
     def new_child(self, purpose: str, *, temporary: bool = False) -> Folder:
         """Make a child with a fresh name. A temporary one is removed when the application ends."""
         child = (self / f"{purpose}-{uuid.uuid4().hex}").create()

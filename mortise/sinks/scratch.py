@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +14,20 @@ from mortise.session import concurrently
 from mortise.sinks.folders import Folder
 
 _log = logging.getLogger(__name__)
+_scratch_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets one that lasts as long as the process.
+    """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="mortise-"))
-        path = context.getCheckpointDir()
+        path = f"file://{_process_folder().name}"
     return Folder(spark, path) / "mortise"
 
 
@@ -37,12 +42,21 @@ def materialize(table: DataFrame) -> DataFrame:
     """Write the table to the shared folder and read it back, cutting its lineage.
 
     The copy survives the loss of executors, and its file sizes tell Spark what can be broadcast.
-    It lasts until the application ends.
+    It lasts until it is given to :func:`release`, or else until the application ends.
     """
     spark = table.sparkSession
-    path = (shared_folder(spark).new_child("scratch", temporary=True) / "rows").path
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    folder = shared_folder(spark).new_child("scratch", temporary=True)
+    table.write.parquet((folder / "rows").path)
+    copy = spark.read.schema(table.schema).parquet((folder / "rows").path)
+    _scratch_folders[copy] = folder
+    return copy
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            folder.remove()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -58,3 +72,8 @@ def materialize_if_large(table: DataFrame) -> DataFrame:
 def materialize_all_if_large(*tables: DataFrame) -> list[DataFrame]:
     """The tables, all materialized if any of them is large."""
     return materialize_all(*tables) if any(map(is_large, tables)) else list(tables)
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="mortise-", ignore_cleanup_errors=True)

@@ -36,12 +36,8 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
         concurrently(spark, lambda n: 1 / n, [1, 0])
 
 
-def test_a_local_session_without_a_shared_folder_gets_one_once(tmp_path, monkeypatch):
-    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+def test_a_local_session_without_a_shared_folder_gets_one_once_and_stays_unchanged():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
     assert shared_folder(session).path == shared_folder(session).path
-    assert len(list(tmp_path.iterdir())) == 1
+    assert tempfile.gettempdir() in shared_folder(session).path and not session.conf
