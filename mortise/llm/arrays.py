@@ -85,6 +85,11 @@ def true_runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(mask & ~continues[:-1]), np.flatnonzero(mask & ~continues[1:]) + 1
 
 
+def is_in(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, by hashing instead of sorting."""
+    return pc.is_in(values, pa.array(members)).to_numpy(zero_copy_only=False)
+
+
 def reduce_each(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One reduced value per sequence, and zero for an empty one."""
     reduced = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)

@@ -6,15 +6,19 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column
-from mortise.llm.tasks import bounded_sample, valid_text
+from mortise.llm.arrays import as_lists, as_structs, gram_hashes, mix, reduce_each
+from mortise.llm.tasks import block_function, bounded_sample, valid_text
+from mortise.llm.tokens import Tokens
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 MAX_EXAMPLES = 20_000
+_SKETCH_HASHES, _SKETCH_WORDS = 8, 3
 
 
 def labelled_sample(
@@ -39,6 +43,34 @@ def labelled_sample(
     return texts.join(chosen, "id").select("text", "label").distinct()
 
 
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """The rows of a :func:`labelled_sample` that are mostly new among those of their label.
+
+    One much-copied document would otherwise outweigh all others. A row goes if earlier rows have
+    most of its MinHash values, which are compared in one place since the sample is bounded.
+    """
+
+    def sketch(texts: pa.Array) -> pa.StructArray:
+        tokens = Tokens(texts)
+        gaps = np.repeat(tokens.offsets, _SKETCH_WORDS - 1)
+        grams = gram_hashes(np.insert(mix(tokens.hashes()), gaps, 0), _SKETCH_WORDS)
+        offsets = tokens.offsets + np.arange(len(tokens.offsets)) * (_SKETCH_WORDS - 1)
+        least = [reduce_each(np.minimum, mix(grams, n), offsets) for n in range(_SKETCH_HASHES)]
+        values = np.column_stack(least).ravel().view(np.int64)
+        return as_structs(values=as_lists(values, np.arange(len(texts) + 1) * _SKETCH_HASHES))
+
+    key = F.xxhash64("text", "label")
+    values = block_function(sketch, "values array<long>")(F.col("text"))["values"]
+    found = sample.select(key.alias("key"), "label", values.alias("values")).toArrow().sort_by("key")
+    sketches = found["values"].combine_chunks().flatten().to_numpy().reshape(-1, _SKETCH_HASHES)
+    new_values = np.zeros(len(found), int)
+    for hashes in sketches.T:
+        new_values[np.unique(hashes ^ found["label"].to_numpy(), return_index=True)[1]] += 1
+    kept = found.select(["key"]).filter(2 * new_values >= _SKETCH_HASHES)
+    kept = sample.sparkSession.createDataFrame(kept.combine_chunks(), "key long")
+    return sample.join(F.broadcast(kept), key == F.col("key"), "left_semi")
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities that belong to these log-odds."""
     return np.exp(-np.logaddexp(0, -log_odds))

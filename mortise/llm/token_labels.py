@@ -1,14 +1,14 @@
 """Labelling tokens when only their documents are labelled.
 
 A word is a *cue* if it occurs far more often in positive documents than chance allows, by itself
-or together with the words that share its stem. Copies of a positive document make all its rare
-words look like cues. So a word counts once per distinct context, and a cue is dropped again if,
-beside the stronger ones, it flags more negative documents than positive ones.
+or together with the words that share its stem. A passage that positive documents share would
+make all its rare words look like cues, so there a word counts once per distinct context.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import total
-from mortise.llm.arrays import as_lists, gram_hashes, mix, owners_of, run_offsets
+from mortise.llm.arrays import as_lists, gram_hashes, is_in, mix, owners_of
 from mortise.llm.tasks import Batches, blocks
 from mortise.llm.tokens import RangeHashes, Tokens
 
 STEM_LENGTHS = (3, 4, 5, 6)
 
 _SEQUENCE_WORDS = 16
-_LEAST_PRECISION = 0.7
 _LEAST_STEM_WORDS = 3
 _COUNTED_BLOCK_BYTES = 2 * 1024 * 1024
 
@@ -35,10 +34,9 @@ def label_tokens(examples: DataFrame, max_cues: int = 5000) -> DataFrame:
 
     Returns each sequence's ``text``, its ``tags`` and whether it ``has_cue``. Tagged are the cues
     in documents labelled 1. In other documents the same words stay untagged, which teaches a model
-    how far to trust them. ``examples`` is read three times and must be a bounded sample, because
-    the cues of each, out of at most ``max_cues``, are compared in one place.
+    how far to trust them. ``examples`` is read twice, and at most ``max_cues`` go to the tasks.
     """
-    cues = _without_redundant(_strongest_cues(examples, max_cues), examples)
+    cues = _strongest_cues(examples, max_cues)
     schema = "text string, tags array<boolean>, has_cue boolean"
     return examples.mapInArrow(partial(_each_block, partial(_sequences, cues)), schema)
 
@@ -95,44 +93,14 @@ def _strongest_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
 
 
 def _evidence(chance: float) -> Column:
-    """The log-likelihood ratio of a cue's own rate against ``chance``; null if that rate is low."""
+    """The log-likelihood ratio of a cue's rate against ``chance``, if it is halfway to 1 or more."""
     positive, negative = F.col("positive"), F.col("negative")
     rate = F.try_divide(positive, positive + negative)
     against = F.coalesce(negative * F.log((1 - rate) / (1 - chance)), F.lit(0))
-    is_high = rate >= max(_LEAST_PRECISION, (1 + chance) / 2)
-    return F.when(is_high, positive * F.log(rate / chance) + against)
-
-
-def _without_redundant(cues: np.ndarray, examples: DataFrame) -> np.ndarray:
-    """Drop cues, the weakest first, where that makes the rule "has a cue" more accurate."""
-    schema = "label int, cues array<int>"
-    found = examples.mapInArrow(partial(_each_block, partial(_cues_held, cues)), schema).toArrow()
-    held = pc.list_flatten(found["cues"]).to_numpy()
-    holders = pc.list_parent_indices(found["cues"].combine_chunks()).to_numpy()
-    votes = 2 * found["label"].to_numpy() - 1
-    remaining = np.bincount(holders, minlength=len(votes))
-    order = np.argsort(held)
-    by_cue = np.split(holders[order], np.searchsorted(held[order], np.arange(1, len(cues))))
-
-    is_kept = np.ones(len(cues), bool)
-    for cue in reversed(range(len(cues))):
-        documents = by_cue[cue]
-        gain = votes[documents[remaining[documents] == 1]].sum()
-        has_negative = (votes[documents] < 0).any()
-        # Cues that only ever err together would each hide behind the others.
-        errs_in_company = has_negative and _errs_in_company(documents, votes, remaining)
-        if gain < 0 or (gain == 0 and errs_in_company):
-            is_kept[cue] = False
-            remaining[documents] -= 1
-    return cues[is_kept]
-
-
-def _errs_in_company(documents: np.ndarray, votes: np.ndarray, remaining: np.ndarray) -> bool:
-    """Whether over a tenth of a cue's documents are negative although they hold further cues."""
-    return np.mean((votes[documents] < 0) & (remaining[documents] > 1)) > 0.1
-
-
-def _each_block(step, batches: Batches) -> Batches:
+    return F.when(rate >= (1 + chance) / 2, positive * F.log(rate / chance) + against)
+
+
+def _each_block(step: Callable[[Tokens, np.ndarray], pa.RecordBatch], batches: Batches) -> Batches:
     for batch in batches:
         labels = batch["label"].to_numpy()
         for texts in blocks(batch["text"], _COUNTED_BLOCK_BYTES):
@@ -145,7 +113,8 @@ def _sightings(tokens: Tokens, labels: np.ndarray) -> pa.RecordBatch:
     hashes, owners = word_and_stem_hashes(tokens), owners_of(tokens.offsets)
     firsts = np.unique(mix(hashes[0]) + mix(owners, 1), return_index=True)[1]
     labels = labels[owners[firsts]]
-    contexts = gram_hashes(np.pad(hashes[0], 1), 3)[firsts].view(np.int64) * labels
+    separated = np.insert(hashes[0], tokens.offsets, 0)
+    contexts = gram_hashes(separated, 3)[firsts + owners[firsts]].view(np.int64) * labels
     _, chosen, counts = np.unique(hashes[0, firsts] + contexts, return_index=True, return_counts=True)
     words, stems = hashes[0, firsts[chosen]], hashes[1:, firsts[chosen]]
     stems = as_lists(stems.T.ravel(), np.arange(len(chosen) + 1) * len(STEM_LENGTHS))
@@ -155,24 +124,10 @@ def _sightings(tokens: Tokens, labels: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _cue_numbers(cues: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """For each word and stem of each token, its position among the cues, or -1."""
-    hashes = word_and_stem_hashes(tokens)
-    found = pc.index_in(hashes.ravel(), pa.array(cues, pa.int64()))
-    return found.fill_null(-1).to_numpy().reshape(hashes.shape)
-
-
-def _cues_held(cues: np.ndarray, tokens: Tokens, labels: np.ndarray) -> pa.RecordBatch:
-    numbers = _cue_numbers(cues, tokens)
-    pairs = np.unique((owners_of(tokens.offsets) << 32 | numbers)[numbers >= 0])
-    offsets = run_offsets(pairs >> 32)
-    held = as_lists(pairs.astype(np.int32), offsets)
-    return pa.record_batch([labels[pairs[offsets[:-1]] >> 32], held], ["label", "cues"])
-
-
 def _sequences(cues: np.ndarray, tokens: Tokens, labels: np.ndarray) -> pa.RecordBatch:
     owners = owners_of(tokens.offsets)
-    is_cue = (_cue_numbers(cues, tokens) >= 0).any(axis=0)
+    hashes = word_and_stem_hashes(tokens)
+    is_cue = is_in(hashes.ravel(), cues).reshape(hashes.shape).any(axis=0)
     firsts = np.flatnonzero((np.arange(len(tokens)) - tokens.offsets[owners]) % _SEQUENCE_WORDS == 0)
     offsets = np.append(firsts, len(tokens))
     whole = str(tokens.points, "utf-32-le")

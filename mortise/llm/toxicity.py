@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from mortise.llm.arrays import as_lists, as_structs, hash_slots, offsets_of, reduce_each, true_runs
 from mortise.llm.chain_crf import ChainCrf
-from mortise.llm.learning import minimise, sigmoid
+from mortise.llm.learning import minimise, sigmoid, without_near_copies
 from mortise.llm.tasks import block_function, bounded_sample, valid_text, with_fields
 from mortise.llm.token_labels import label_tokens, word_and_stem_hashes
 from mortise.llm.tokens import Tokens
-from mortise.sinks.scratch import materialize
+from mortise.sinks.scratch import materialize, release
 
 MAX_SEQUENCES = 16_000
 
@@ -67,7 +67,7 @@ def fit_toxic_tokens(sequences: DataFrame, max_sequences: int = MAX_SEQUENCES) -
     if not np.array_equal(np.diff(tokens.offsets), pc.list_value_length(sample["tags"])):
         raise ValueError("every sequence needs exactly one tag per word")
     tags = pc.list_flatten(sample["tags"]).fill_null(False).to_numpy()
-    tagger = ChainCrf.fit(_features(tokens), tags, tokens.offsets, 1 << _FEATURE_BITS, l2=0.1)
+    tagger = ChainCrf.fit(_features(tokens), tags, tokens.offsets, 1 << _FEATURE_BITS, l2=0.5)
     return ToxicityModel(tagger)
 
 
@@ -79,14 +79,18 @@ def fit_toxicity(examples: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Tox
     score is close to zero.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    examples = materialize(examples.select("text", "label").repartition(cores, "text", "label"))
+    stored = materialize(examples.select("text", "label").repartition(cores, "text", "label"))
+    examples = without_near_copies(stored)
     sequences = materialize(label_tokens(examples))
     suspect, plain = (
         bounded_sample(sequences.where(kind), max_sequences // 2, "text", "tags").distinct()
         for kind in (F.col("has_cue"), ~F.col("has_cue"))
     )
-    model = fit_toxic_tokens(materialize(suspect.union(plain)), max_sequences)
-    return replace(model, aggregation=_fit_aggregation(model.tagger, examples))
+    chosen = materialize(suspect.union(plain))
+    model = fit_toxic_tokens(chosen, max_sequences)
+    model = replace(model, aggregation=_fit_aggregation(model.tagger, examples))
+    release(stored, sequences, chosen)
+    return model
 
 
 def score_toxicity(
@@ -147,4 +151,4 @@ def _fit_aggregation(tagger: ChainCrf, examples: DataFrame) -> tuple[float, ...]
         value = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
         return value, (summaries.T * (sigmoid(log_odds) - labels)).sum(axis=1)
 
-    return tuple(minimise(loss, np.array(_PRIOR_AGGREGATION), l2=1.0).tolist())
+    return tuple(minimise(loss, np.array(_PRIOR_AGGREGATION), l2=0.2).tolist())

@@ -33,6 +33,7 @@ from mortise.llm.arrays import (
     fits_window,
     flat_bytes,
     gram_hashes,
+    is_in,
     mix,
     offsets_of,
     ranges,
@@ -173,9 +174,9 @@ class _Steps:
         shared = senders.astype(np.int64) << 32 | anchors.view(np.uint32)
 
         runs = self._winnow(symbols, offsets)
-        runs = runs.select(_is_in(runs.addresses, shared)).cut(self.search.window)
+        runs = runs.select(is_in(runs.addresses, shared)).cut(self.search.window)
         runs, contents = outbox.without_copies(runs)
-        crowded = _is_in(runs.addresses, shared[is_crowded])
+        crowded = is_in(runs.addresses, shared[is_crowded])
         outbox.send(runs.select(~crowded), contents.filter(~crowded))
 
         singles, contents = outbox.without_copies(runs.select(crowded).cut(1))
@@ -323,7 +324,3 @@ def _pack_marks(
 
 def _ids_nulls_last(documents: pa.Table) -> np.ndarray:
     return documents["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-
-
-def _is_in(values: np.ndarray, members: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(members)).to_numpy(zero_copy_only=False)
