@@ -25,8 +25,13 @@ def row_hash(names: Sequence[str]) -> Column:
 def scatter(table: DataFrame) -> Column:
     """A hash for spreading the rows of one key over many tasks.
 
-    Row contents separate different rows, and the input partition separates exact copies.
+    Rows read straight from Parquet are told apart by file and position, which leaves Spark free to
+    push later filters into the scan and to skip columns. Of other rows, the contents separate
+    different ones, and the input partition separates exact copies.
     """
+    if _has_file_positions(table):
+        origin = table.metadataColumn("_metadata")
+        return F.xxhash64(origin["file_name"], origin["row_index"])
     hashable = [field.name for field in table.schema if _is_hashable(field.dataType)]
     return F.xxhash64(F.spark_partition_id(), *columns(hashable))
 
@@ -52,6 +57,17 @@ def key_is_sampled(
     return F.pmod(drawn, F.lit(_SAMPLE_RESOLUTION)) < fraction * _SAMPLE_RESOLUTION
 
 
+def _has_file_positions(table: DataFrame) -> bool:
+    """Whether each row stems from one row of a Parquet file that is still to be read."""
+    if table.isStreaming:
+        return False
+    plans = table._jdf.queryExecution()
+    sources, metadata = plans.withCachedData().collectLeaves(), plans.analyzed().metadataOutput()
+    if sources.size() != 1 or sources.head().nodeName() != "LogicalRelation":
+        return False
+    return metadata.size() == 1 and "row_index" in metadata.head().dataType().catalogString()
+
+
 def _is_hashable(data_type: DataType) -> bool:
     """Whether the type is plain values or records of them. Spark refuses maps and variants."""
     if isinstance(data_type, StructType):

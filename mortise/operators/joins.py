@@ -7,6 +7,8 @@ then the right ones, both keys included, so a null key shows which side is missi
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,14 @@ from mortise.functions.columns import (
 )
 from mortise.functions.hashing import key_is_sampled
 from mortise.functions.text import text_key
-from mortise.plans.hot_keys import Skew, balance
+from mortise.plans.conditions import JoinCondition
+from mortise.plans.hot_keys import Skew, balance, is_broadcast, with_lanes
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
+from mortise.plans.sizing import is_large
+from mortise.sinks.scratch import materialize
+
+_log = logging.getLogger(__name__)
 
 
 def join(
@@ -38,11 +45,12 @@ def join(
     """Join two tables, spreading hot keys and prefixing the column names that clash.
 
     ``on`` is a key name, a list of names, a mapping of left to right names, or ``None`` for a
-    cross join. It may also be a condition, which goes to Spark as it is. ``how`` is any of
-    Spark's spellings. In a cross join, Spark broadcasts a side only if it is within the session's
-    threshold, and otherwise pairs up partitions.
+    cross join. It may also be any condition; its keys are then the columns that it requires to be
+    equal. ``how`` is any of Spark's spellings. In a cross join, Spark broadcasts a side only if it
+    is within the session's threshold, and otherwise pairs up partitions.
 
-    Large inputs are sampled for hot keys during the call, unless their ``skew`` is passed in.
+    Large inputs are sampled for hot keys during the call. A ``skew`` spares that if it was measured
+    on the same inputs, and is ignored otherwise.
     """
     kind = JoinKind.from_api(how)
     if kind is JoinKind.CROSS:
@@ -52,7 +60,7 @@ def join(
     elif isinstance(on, Column):
         if null_safe:
             raise ValueError("null_safe applies to key names; use eqNullSafe in the condition")
-        joined = left.join(right, on, how)
+        joined = _join_on_condition(left, right, on, kind)
     else:
         joined = aliased_join({"l": left, "r": right}, on, how, null_safe=null_safe, skew=skew)
     return joined.toDF(*result_names(left, right, kind, prefixes))
@@ -81,6 +89,54 @@ def aliased_join(
     )
 
 
+def _join_on_condition(left: DataFrame, right: DataFrame, on: Column, kind: JoinKind) -> DataFrame:
+    plain = left.join(right, on, kind.value)
+    if plain.isStreaming or not is_large(plain) or is_broadcast(left, right, kind):
+        return plain
+    condition = JoinCondition.of(left, right, on)
+    if condition.keys is None:
+        _log.warning("no hot keys are spread, since %s equates no two plain columns", on)
+        return plain
+    skew = Skew.measure(left, right, condition.keys)
+    if skew.is_even:
+        return plain
+    if condition.tests_more:
+        return _join_in_lanes(condition, kind, skew)
+    inputs = balance(left, right, condition.keys, kind, skew)
+    matches = inputs.keys.condition("l", "r")
+    return inputs.finish(inputs.left.alias("l").join(inputs.right.alias("r"), matches, kind.value))
+
+
+def _join_in_lanes(condition: JoinCondition, kind: JoinKind, skew: Skew) -> DataFrame:
+    """Join on keys and a further test, which a row of a hot key may fail with every partner.
+
+    No single task can tell that of a row that is copied into many lanes. So for a side with such
+    rows, the values that found a match are gathered first, and the other rows are padded.
+    """
+    tables = (condition.left, condition.right)
+    inputs = with_lanes(*tables, condition.keys, skew)
+
+    def judged(side: int, how: str) -> DataFrame:
+        own, other = (inputs.left, inputs.right)[:: -1 if side else 1]
+        names = condition.reads[side]
+        matched = own.join(other, condition.test & inputs.same_lane(), "semi")
+        matched = materialize(matched.select(*columns(names)).distinct())
+        return join(tables[side], matched, names, how, null_safe=True)
+
+    sees_left, sees_right = skew.right is None, skew.left is None
+    if kind.filters_left and not sees_left:
+        return judged(0, kind.value)
+    pads = (kind.judges_left and sees_left, kind.judges_right and sees_right)
+    outer = {(True, True): "full", (True, False): "left", (False, True): "right"}.get(pads, "inner")
+    how = kind.value if kind.filters_left else outer
+    joined = inputs.left.join(inputs.right, condition.test & inputs.same_lane(), how)
+    unmatched = (
+        judged(side, "anti") if is_judged and not pads[side] else tables[side].limit(0)
+        for side, is_judged in enumerate((kind.judges_left, kind.judges_right))
+    )
+    return with_unmatched(inputs.without_lanes(joined), *unmatched, kind)
+
+
 def result_names(
     left: DataFrame, right: DataFrame, kind: JoinKind, prefixes: tuple[str, str] = SIDE_PREFIXES
 ) -> list[str]:

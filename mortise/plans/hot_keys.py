@@ -4,8 +4,8 @@ A shuffle sends all rows of a key to one task. Adaptive execution splits such a
 plans: not in a full join, not on the padded side of an outer join and not beside an aggregate.
 So before a large input is shuffled, a sample of its key column is counted. The rows of each hot
 key are dealt into *lanes*, the other side's rows for that key are copied into every lane, and the
-lane becomes one more join key. A key that is hot on both sides gets a grid of lanes, in which
-every pair of rows still meets exactly once.
+lane becomes one more join key. A key that is hot on both sides, or that makes a great many pairs,
+gets a grid of lanes, in which every pair of rows still meets exactly once.
 
 The sample decides only where rows go, never which rows come out. Inputs that are small, broadcast
 or free of hot keys reach Spark untouched.
@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from mortise.functions.columns import all_present, columns
 from mortise.functions.hashing import scatter
+from mortise.operators.counting import count_by
 from mortise.plans.keys import JoinKeys
 from mortise.plans.kinds import JoinKind
 from mortise.plans.sizing import fits_broadcast, is_large, shuffle_partitions
@@ -32,6 +33,8 @@ _HOT_ROWS = 50_000
 _SAMPLED_HOT_ROWS = 200
 # Lanes are hashed to partitions, so they must be smaller than a partition to even out.
 _LANES_PER_PARTITION = 8
+# Producing this many pairs costs about as much as shuffling and sorting one row.
+_PAIRS_PER_ROW = 20
 
 _LEFT_LANE, _RIGHT_LANE = "__left_lane", "__right_lane"
 _LEFT_COPIED, _RIGHT_COPIED = "__left_copied", "__right_copied"
@@ -39,14 +42,51 @@ _LEFT_COPIED, _RIGHT_COPIED = "__left_copied", "__right_copied"
 
 @dataclass(frozen=True)
 class Skew:
-    """The :func:`hot_keys` of a join's two sides, valid only for the tables it was measured on."""
+    """The keys of each side of a join that need lanes, and the inputs on which that was seen."""
 
     left: DataFrame | None = None
     right: DataFrame | None = None
+    measured_on: tuple[DataFrame, DataFrame, JoinKeys] | None = None
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame, keys: JoinKeys) -> Skew:
-        return cls(hot_keys(left, keys.left), hot_keys(right, keys.right))
+        """Sample both sides in one job, for :func:`hot_keys` and for keys with too many pairs.
+
+        Those have more pairs than an average shuffle partition, so they are few as well.
+        """
+        if left.isStreaming or right.isStreaming or not (is_large(left) or is_large(right)):
+            return NO_SKEW
+        if not _compare_alike(left, right, keys):
+            return NO_SKEW
+        names = hot_key_names(len(keys.left))
+        samples = {
+            side: key_sample(table.select(*columns(own)).toDF(*names))
+            for side, table, own in (("left", left, keys.left), ("right", right, keys.right))
+        }
+        counts = count_by(samples, names)
+        can_match = F.lit(keys.null_safe) | all_present(names)
+        lanes = counts.select(*names, *_grid(counts, can_match)).where("left > 1 OR right > 1")
+        found = lanes.toArrow()
+
+        def of_side(side: str) -> DataFrame | None:
+            rows = found.filter(found[side].to_numpy() > 1)
+            hot = left.sparkSession.createDataFrame(rows, lanes.schema) if len(rows) else None
+            return hot and hot.select(*names, F.col(side).alias("__lanes"))
+
+        return cls(of_side("left"), of_side("right"), (left, right, keys))
+
+    @property
+    def is_even(self) -> bool:
+        return self.left is None and self.right is None
+
+    def holds_for(self, left: DataFrame, right: DataFrame, keys: JoinKeys) -> bool:
+        """Whether every hot key is sure to occur in these inputs, as outer joins require."""
+        if self.is_even or self.measured_on is None:
+            return self.is_even
+        return keys == self.measured_on[2] and all(
+            now.sameSemantics(then) and set(now.inputFiles()) == set(then.inputFiles())
+            for now, then in zip((left, right), self.measured_on)
+        )
 
 
 NO_SKEW = Skew()
@@ -74,15 +114,28 @@ class JoinInputs:
                 .when(F.col(_LEFT_LANE).isNull(), ~F.col(_RIGHT_COPIED))
                 .otherwise(True)
             )
+        return self.without_lanes(joined)
+
+    def same_lane(self) -> Column:
+        """What a join condition of the caller's own must add, for inputs that have lanes."""
+        return F.col(_LEFT_LANE) == F.col(_RIGHT_LANE)
+
+    def without_lanes(self, joined: DataFrame) -> DataFrame:
+        """Like :meth:`finish`, for a join that pads no copied row."""
         return joined.drop(_LEFT_LANE, _LEFT_COPIED, _RIGHT_LANE, _RIGHT_COPIED)
 
 
 def balance(
     left: DataFrame, right: DataFrame, keys: JoinKeys, kind: JoinKind, skew: Skew | None = None
 ) -> JoinInputs:
-    """Prepare a keyed join so that no key overloads a task, measuring ``skew`` unless given."""
-    if _is_broadcast(left, right, kind):
+    """Prepare a keyed join so that no key overloads a task.
+
+    The inputs are sampled unless ``skew`` is ``NO_SKEW`` or was measured on these very inputs.
+    """
+    if is_broadcast(left, right, kind):
         return JoinInputs(left, right, keys)
+    if skew and not skew.holds_for(left, right, keys):
+        skew = None
     if kind.filters_left:
         distinct_keys = right.select(*columns(dict.fromkeys(keys.right))).distinct()
         hot = skew.left if skew else hot_keys(left, keys.left)
@@ -100,12 +153,8 @@ def hot_keys(table: DataFrame, names: Sequence[str]) -> DataFrame | None:
         return None
     keys = hot_key_names(len(names))
     counts = key_sample(table.select(*columns(names)).toDF(*keys)).groupBy(*keys).count()
-    limit = F.greatest(
-        counts.agg(F.sum("count")).scalar() / shuffle_partitions(table.sparkSession),
-        F.lit(min(_SAMPLED_HOT_ROWS, _hot_rows(table))),
-    )
-    lanes = F.ceil(F.col("count") * _LANES_PER_PARTITION / limit).alias("__lanes")
-    return frozen(counts.select(*keys, lanes).where(F.col("__lanes") > _LANES_PER_PARTITION))
+    lanes = _lanes(counts, F.col("count") / _sample_rate(table), _hot_rows(table))
+    return frozen(counts.select(*keys, lanes.alias("__lanes")).where(F.col("__lanes") > 1))
 
 
 def hot_key_names(count: int) -> tuple[str, ...]:
@@ -115,7 +164,7 @@ def hot_key_names(count: int) -> tuple[str, ...]:
 
 def key_sample(table: DataFrame) -> DataFrame:
     """A sample of rows in which every hot key shows."""
-    return table.sample(min(1.0, _SAMPLED_HOT_ROWS / _hot_rows(table)), seed=0)
+    return table.sample(_sample_rate(table), seed=0)
 
 
 def frozen(bounded: DataFrame) -> DataFrame | None:
@@ -140,7 +189,7 @@ def with_lanes(left: DataFrame, right: DataFrame, keys: JoinKeys, skew: Skew) ->
     A key's lanes form a grid. A left row is dealt to one of its rows and copied along it, and a
     right row is dealt to one of its columns and copied down it.
     """
-    if (skew.left is None and skew.right is None) or not _compare_alike(left, right, keys):
+    if skew.is_even or not _compare_alike(left, right, keys):
         return JoinInputs(left, right, keys)
     return JoinInputs(
         _dealt_and_copied(left, keys.left, keys.null_safe, skew.left, skew.right).select(
@@ -157,6 +206,30 @@ def with_lanes(left: DataFrame, right: DataFrame, keys: JoinKeys, skew: Skew) ->
     )
 
 
+def _lanes(counts: DataFrame, load: Column, least: int) -> Column:
+    """The lanes that a key's load calls for: one, unless it exceeds ``least`` and a partition's."""
+    average = counts.agg(F.sum(load)).scalar() / shuffle_partitions(counts.sparkSession)
+    limit = F.greatest(average, F.lit(least))
+    return F.when(load > limit, F.ceil(load * _LANES_PER_PARTITION / limit)).otherwise(1)
+
+
+def _grid(counts: DataFrame, can_match: Column) -> list[Column]:
+    """The ``left`` and ``right`` lanes of each key, from its sampled rows of those names.
+
+    The lanes for its pairs are divided so that they hold equally many rows of either side, which
+    takes the fewest copies.
+    """
+    least = _hot_rows(counts)
+    rows = {side: F.col(side) / _sample_rate(counts) for side in ("left", "right")}
+    cells = _lanes(counts, F.when(can_match, rows["left"] * rows["right"]), least * _PAIRS_PER_ROW)
+
+    def lanes(side: str, other: str) -> Column:
+        for_pairs = F.least(F.ceil(F.sqrt(cells * F.try_divide(rows[side], rows[other]))), cells)
+        return F.greatest(_lanes(counts, rows[side], least), for_pairs).alias(side)
+
+    return [lanes("left", "right"), lanes("right", "left")]
+
+
 def _dealt_and_copied(
     table: DataFrame,
     names: Sequence[str],
@@ -165,7 +238,7 @@ def _dealt_and_copied(
     other_hot: DataFrame | None,
 ) -> DataFrame:
     """Each row ``__dealt`` to a lane of its own side, with a ``__copy`` per lane of the other."""
-    rows = table
+    rows = table.select("*", (F.lit(0) if own_hot is None else scatter(table)).alias("__scatter"))
     for hot, name in ((own_hot, "__own_lanes"), (other_hot, "__other_lanes")):
         if hot is None:
             rows = rows.withColumn(name, F.lit(1))
@@ -175,12 +248,12 @@ def _dealt_and_copied(
     own, other = F.col("__own_lanes"), F.col("__other_lanes")
     # A null key is spread like any other, but it needs no copies unless nulls can match.
     copies = other if null_safe else F.when(all_present(names), other).otherwise(1)
-    dealt = F.when(own > 1, F.pmod(scatter(table), own)).otherwise(0)
+    dealt = F.when(own > 1, F.pmod("__scatter", own)).otherwise(0)
     copy = F.lit(0) if other_hot is None else F.explode(F.sequence(F.lit(0), copies - 1))
     return rows.withColumns({"__dealt": dealt, "__copies": copies}).withColumn("__copy", copy)
 
 
-def _is_broadcast(left: DataFrame, right: DataFrame, kind: JoinKind) -> bool:
+def is_broadcast(left: DataFrame, right: DataFrame, kind: JoinKind) -> bool:
     """Whether Spark will broadcast one side, so that the other is never shuffled."""
     if not kind.judges_right and fits_broadcast(right):
         return True
@@ -200,5 +273,9 @@ def _compare_alike(left: DataFrame, right: DataFrame, keys: JoinKeys) -> bool:
     )
 
 
+def _sample_rate(table: DataFrame) -> float:
+    return min(1.0, _SAMPLED_HOT_ROWS / _hot_rows(table))
+
+
 def _hot_rows(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(HOT_ROWS_SETTING, str(_HOT_ROWS)))

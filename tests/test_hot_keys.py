@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from mortise import bag_diff, join, lookup, publish, sql_join
-from mortise.plans.hot_keys import HOT_ROWS_SETTING, hot_keys
+from mortise.jobs.tables import load_all
+from mortise.plans.hot_keys import HOT_ROWS_SETTING, Skew, hot_keys
+from mortise.plans.keys import JoinKeys
 from mortise.plans.kinds import JoinKind
 from mortise.session import scoped_settings
 from tests.support import KEYED_KINDS, bag, largest_task_share, nested_loop_join, plan_of, table
@@ -67,7 +71,7 @@ def test_empty_lanes_add_no_rows(spark, how):
     sides = [table(spark, rows, "k INT, v STRING").coalesce(1) for rows in (left, right)]
     with scoped_settings(spark, {HOT_ROWS_SETTING: "1"}):
         result = join(*sides, "k", how)
-    assert "__dealt" in plan_of(result)
+    assert "__left_lane" in plan_of(result)
     assert bag(result) == nested_loop_join(left, right, how)
 
 
@@ -85,3 +89,62 @@ def test_keys_of_unlike_types_are_left_to_spark(spark):
     text = table(spark, [("01",)] * 5 + [("1",)] * 5, "k STRING")
     with scoped_settings(spark, {HOT_ROWS_SETTING: "1"}):
         assert join(text, table(spark, [(1,)], "k INT"), "k", "full").count() == 10
+
+
+def test_lanes_leave_filters_and_unused_columns_to_the_scan(spark, sample_data):
+    parcels, vans = load_all(spark, str(sample_data / "sf0.1"), "parcels", "vans")
+    joined = join(parcels, vans, "depot").where("size_class = 'bulky'").select("left_depot", "van")
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(joined)
+    assert "__left_lane" in plan and "EqualTo(size_class,bulky)" in plan
+    assert not re.search("ReadSchema: .*item", plan)
+
+
+def test_a_skew_measured_on_other_rows_loses_no_padded_row(spark):
+    stale = Skew.measure(skewed(spark), even(spark), JoinKeys.of("k"))
+    left, right = skewed(spark).where("k <> 0"), even(spark)
+    for skew in (stale, Skew(left=stale.left)):
+        spread = join(left, right, "k", "right", skew=skew)
+        assert bag_diff(spread, left.join(right, left.k == right.k, "right")).isEmpty()
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 30 = 0, 0, id) AS k", "id AS x")
+    assert hot_keys(rows, ["k"]) is None
+    joined = join(rows, rows, "k", "full")
+    assert joined.count() == 2000**2 + 58_000
+    assert largest_task_share(joined) < 0.15
+
+
+def test_an_equality_of_columns_is_spread_like_a_named_key(spark):
+    left, right = skewed(spark), even(spark)
+    spread = join(left, right, right.k == left.k, "full")
+    assert largest_task_share(spread) < 0.13
+    assert bag_diff(spread, left.join(right, left.k == right.k, "full")).isEmpty()
+
+
+@pytest.mark.parametrize("how", KEYED_KINDS)
+@pytest.mark.parametrize("hot_right", [False, True], ids=["left hot", "both hot"])
+def test_a_further_test_that_some_partners_fail(spark, how, hot_right):
+    left = [(1, "a")] * 9 + [(2, "a")] * 7 + [(2, "b"), (1, None), (None, "c"), (5, "e")]
+    right = [(1, "a"), (1, None), (2, "a"), (2, "b"), (None, "z")]
+    right += [(n, "y") for n in range(9, 40)]
+    right += [(2, "a")] * 12 * hot_right
+    a, b = (table(spark, rows, "k INT, v STRING") for rows in (left, right))
+    with scoped_settings(spark, {HOT_ROWS_SETTING: "5"}):
+        result = join(a.alias("a"), b.alias("b"), F.expr("a.v <> b.v AND b.k = a.k"), how)
+
+    def matches(one, other):
+        return None not in one + other and one[0] == other[0] and one[1] != other[1]
+
+    assert "__left_lane" in plan_of(result)
+    assert bag(result) == nested_loop_join(left, right, how, matches)
+
+
+def test_a_self_join_on_a_condition(spark):
+    rows = [(1, n) for n in range(12)] + [(2, 0), (None, 1)]
+    both = table(spark, rows, "k INT, n INT")
+    with scoped_settings(spark, {HOT_ROWS_SETTING: "5"}):
+        result = join(both.alias("a"), both.alias("b"), F.expr("a.k = b.k AND a.n < b.n"), "full")
+    expected = nested_loop_join(rows, rows, "full", lambda a, b: a[0] == b[0] == 1 and a[1] < b[1])
+    assert bag(result) == expected
