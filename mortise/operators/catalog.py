@@ -7,20 +7,20 @@ from functools import reduce
 from itertools import starmap
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import columns, joined_names, nulls_like, total
-from mortise.functions.hashing import row_hash, scatter
 from mortise.operators.compare import bag_diff, bag_digest
-from mortise.operators.counting import blocks, match_counts, stands_for
+from mortise.operators.counting import blocks, stands_for
 from mortise.operators.joins import join
-from mortise.operators.sql_joins import STANDARD_KINDS, sql_join, standard_join
+from mortise.operators.sql_joins import STANDARD_KINDS, padded_cross_join, sql_join, standard_join
 from mortise.plans.hot_keys import NO_SKEW, Skew
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
+from mortise.session import concurrently
 from mortise.sinks.preview import PREVIEW_ROWS
-from mortise.sinks.scratch import materialize, materialize_all, materialize_all_if_large
+from mortise.sinks.scratch import materialize, materialize_all
 from mortise.sources.views import temporary_view
 
 CROSS_PREVIEW_ROWS = 36
@@ -77,50 +77,48 @@ class JoinCatalog:
         inputs are shuffled once, and no result is shuffled to find its different rows.
         """
         tallies = materialize_all(*starmap(blocks, self._tables_and_keys()))
-        results = self._results_over(tallies, forms, NO_SKEW)
+        results = self._results_over(tallies, forms)
         return _labelled({form: _summarised(result) for form, result in results.items()})
 
     def previews(self) -> DataFrame:
         """Numbered rows of both inputs and of every form: 20 each, or 36 for a cross join.
 
-        The forms run on :func:`_witnesses` of the inputs, so that no large join is shuffled or
-        multiplied out for the sake of a few rows.
+        Every form runs on the whole published tables, and only its result is limited. The keyed
+        forms are one query, so they share their shuffles. The standard cross join is previewed as
+        a :func:`padded_cross_join`, because Spark would test all pairs of a full join first.
         """
         if self.cross_with != self.right:
             raise ValueError("all previews share their columns, so cross_with must be right")
         left, right, _ = self._tables()
-        some_left, some_right = _witnesses(left, right, self.on, CROSS_PREVIEW_ROWS)
-        few_left, few_right = (side.limit(CROSS_PREVIEW_ROWS) for side in (some_left, some_right))
-        crossed = [form for form in FORMS if form.join_type == "cross"]
-        keyed = [form for form in FORMS if form not in crossed]
+        names = joined_names(left.columns, right.columns)
+        standard_cross = JoinForm("cross", "standard_sql")
         results = {
-            JoinForm(self.left, "input"): some_left,
-            JoinForm(self.right, "input"): some_right.select(*nulls_like(left), "*"),
-            **self._results_over([some_left, some_right, few_right], keyed, NO_SKEW),
-            **self._results_over([few_left, some_right, few_right], crossed, NO_SKEW),
+            JoinForm(self.left, "input"): left,
+            JoinForm(self.right, "input"): right.select(*nulls_like(left), "*"),
+            **self.results(form for form in FORMS if form != standard_cross),
+            standard_cross: padded_cross_join(self.spark, self.left, self.right),
         }
-        names = joined_names(left.columns, right.columns)
-        rows = _labelled({form: t.toDF(*names[: len(t.columns)]) for form, t in results.items()})
-        wanted = F.when(F.col("join_type") == "cross", CROSS_PREVIEW_ROWS).otherwise(PREVIEW_ROWS)
-        return (
-            _first_rows(rows, columns(["join_type", "form"]), CROSS_PREVIEW_ROWS)
-            .where(F.col("__place") <= wanted)
-            .select("join_type", "form", "__place", *columns(names))
-            .toDF("subject", "form", "row_no", *names)
-        )
+
+        def limited(form: JoinForm) -> DataFrame:
+            rows = results[form].toDF(*names[: len(results[form].columns)])
+            if form.join_type != "cross":
+                return rows.limit(PREVIEW_ROWS)
+            # Fetched on their own, these rows take one task instead of one per pair of partitions.
+            return self.spark.createDataFrame(rows.limit(CROSS_PREVIEW_ROWS).toArrow(), rows.schema)
+
+        rows = _labelled(dict(zip(results, concurrently(self.spark, limited, results))))
+        row_no = F.row_number().over(Window.partitionBy("join_type", "form").orderBy("form"))
+        numbered = rows.select("join_type", "form", row_no, *columns(names))
+        return numbered.toDF("subject", "form", "row_no", *names)
 
     def equivalence(self, *, trust_hashes: bool = True) -> DataFrame:
         """``n_rows`` of each SQL form, and ``n_diff``: by how many rows it differs from the API.
 
-        Every form is first evaluated in full with each input row shortened to its key and a hash,
-        and its result rows are added up to a digest. Where two digests disagree, or always without
-        ``trust_hashes``, the two real results are then compared row by row.
+        Every form is evaluated in full, and all columns of its rows are added up to a digest.
+        Where two digests disagree, or always without ``trust_hashes``, the two results are then
+        compared row by row.
         """
-        hashed = [
-            table.select(*columns(names), row_hash(table.columns).alias("__row"))
-            for table, names in self._tables_and_keys()
-        ]
-        results = self._results_over(materialize_all_if_large(*hashed), FORMS, self._skew)
+        results = self.results()
         digests = materialize(_labelled({form: bag_digest(rows) for form, rows in results.items()}))
         found = {JoinForm(*row[:2]): row[2:] for row in digests.collect()}
 
@@ -128,7 +126,7 @@ class JoinCatalog:
         for form, digest in found.items():
             api = JoinForm(form.join_type, "api")
             if form != api and not (trust_hashes and digest == found[api]):
-                deltas = bag_diff(self.result(*form), self.result(*api))
+                deltas = bag_diff(results[form], results[api])
                 is_form = (F.col("join_type") == form.join_type) & (F.col("form") == form.form)
                 n_diff += F.when(is_form, deltas.agg(total(F.abs("delta"))).scalar()).otherwise(0)
         sql_forms = digests.where(F.col("form") != "api")
@@ -152,12 +150,12 @@ class JoinCatalog:
         raise ValueError(f"unknown form {form.form!r}; expected api, sql or standard_sql")
 
     def _results_over(
-        self, tables: Sequence[DataFrame], forms: Iterable[JoinForm], skew: Skew | None
+        self, tables: Sequence[DataFrame], forms: Iterable[JoinForm]
     ) -> dict[JoinForm, DataFrame]:
-        """The same forms over stand-ins for the three tables."""
+        """The same forms over stand-ins for the three tables, which have no hot keys."""
         left, right, cross_with = map(temporary_view, tables)
         with left as a, right as b, cross_with as c:
-            return JoinCatalog(self.spark, a, b, self.on, c, skew).results(forms)
+            return JoinCatalog(self.spark, a, b, self.on, c, NO_SKEW).results(forms)
 
 
 def _labelled(tables: dict[JoinForm, DataFrame]) -> DataFrame:
@@ -183,29 +181,3 @@ def _summarised(joined: DataFrame) -> DataFrame:
         (total(F.when(is_filled, n_distinct)) + any_blank).alias("n_distinct"),
         total(F.when(is_padded, n_rows)).alias("n_padded"),
     )
-
-
-def _witnesses(left: DataFrame, right: DataFrame, on: On, rows: int) -> list[DataFrame]:
-    """Small parts of two tables whose joins are parts of the whole tables' joins.
-
-    They hold up to ``rows`` matched, left-only and right-only keys, with up to ``rows`` rows each.
-    No key changes between matched and unmatched, so every row of their join is a true one, and the
-    join has ``rows`` rows or else is complete.
-    """
-    keys = JoinKeys.of(on)
-    presence = [F.col("n_left") > 0, F.col("n_right") > 0]
-    chosen = materialize(_first_rows(match_counts(left, right, on), presence, rows))
-
-    def witness(table: DataFrame, names: tuple[str, ...]) -> DataFrame:
-        is_chosen = JoinKeys(names, keys.left, null_safe=True).condition("rows", "chosen")
-        kept = table.alias("rows").join(F.broadcast(chosen).alias("chosen"), is_chosen, "semi")
-        return _first_rows(kept, columns(names), rows).drop("__place")
-
-    return materialize_all(witness(left, keys.left), witness(right, keys.right))
-
-
-def _first_rows(table: DataFrame, groups: list[Column], rows: int) -> DataFrame:
-    """Up to ``rows`` rows per group, each with its ``__place``. Tasks cut before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy("__order"))
-    placed = table.withColumn("__order", scatter(table)).withColumn("__place", place)
-    return placed.where(F.col("__place") <= rows).drop("__order")

@@ -16,7 +16,7 @@ from mortise.operators.joins import result_names
 from mortise.plans.hot_keys import Skew, balance
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
-from mortise.plans.sizing import estimated_bytes
+from mortise.plans.sizing import estimated_bytes, fits_broadcast
 from mortise.sources.views import temporary_view
 
 _KEYED_JOIN = """
@@ -44,9 +44,9 @@ WHERE EXISTS (SELECT 1 FROM {right} AS r WHERE {condition})
 
 _CROSS_VIA_FULL_JOIN = "SELECT * FROM {left} AS l FULL JOIN {right} AS r ON TRUE"
 
-# Spark runs a full join without keys by broadcasting its smaller side, whatever its size.
-# Beyond the limit, the second statement gives the same rows without a broadcast.
+# Spark runs that by broadcasting the smaller side, whatever its size and the session's threshold.
 _FULL_JOIN_BROADCAST_BYTES = 32 * 1024 * 1024
+
 _CROSS_WITH_PADDING = """
 SELECT * FROM {left} AS l, {right} AS r
 UNION ALL
@@ -89,20 +89,29 @@ def standard_join(
     """Run an anti, semi or cross join in standard SQL.
 
     The standard cross join is a full join on a constant. It differs from a true cross join in one
-    case: when exactly one table is empty, it returns the other one padded with nulls.
+    case: when exactly one table is empty, it returns the other one padded with nulls. It is refused
+    unless one table is small enough to broadcast; :func:`padded_cross_join` has no such limit.
     """
     kind = JoinKind.from_api(how)
     if kind not in STANDARD_KINDS:
         raise ValueError(f"{kind.keywords} is standard SQL already; use sql_join()")
     if kind is JoinKind.CROSS:
-        smaller = min(estimated_bytes(spark.table(name)) for name in (left, right))
-        fits = smaller <= _FULL_JOIN_BROADCAST_BYTES
-        statement = _CROSS_VIA_FULL_JOIN if fits else _CROSS_WITH_PADDING
-        return _run_unkeyed(spark, statement, left, right, on)
+        smaller = min(map(spark.table, (left, right)), key=estimated_bytes)
+        if estimated_bytes(smaller) > _FULL_JOIN_BROADCAST_BYTES and not fits_broadcast(smaller):
+            raise ValueError(
+                f"FULL JOIN ... ON TRUE would broadcast {left} or {right}, and both are too large; "
+                "padded_cross_join() gives the same rows without a broadcast"
+            )
+        return _run_unkeyed(spark, _CROSS_VIA_FULL_JOIN, left, right, on)
     statement = _ANTI_VIA_IS_NULL if kind is JoinKind.ANTI else _SEMI_VIA_EXISTS
     return _run_keyed(spark, statement, left, right, on, kind, skew)
 
 
+def padded_cross_join(spark: SparkSession, left: str, right: str) -> DataFrame:
+    """The rows of ``FULL JOIN ... ON TRUE`` as a union in standard SQL, for two large tables."""
+    return _run_unkeyed(spark, _CROSS_WITH_PADDING, left, right, None)
+
+
 def _run_unkeyed(
     spark: SparkSession, statement: str, left: str, right: str, on: On | None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mortise import JoinCatalog, SchemaViolation, publish
-from mortise.jobs import catalog
+from mortise.jobs import audits, catalog
 from mortise.jobs.tables import table_path
 from mortise.operators import sql_joins
 from mortise.operators.catalog import FORMS
@@ -105,3 +105,24 @@ def test_a_wrong_rewrite_is_caught_even_when_its_row_count_is_right(spark, monke
     monkeypatch.setattr(sql_joins, "_SEMI_VIA_EXISTS", wrong)
     report = open_over(spark, [(1, "a"), (2, "b")], [(1, "x")]).equivalence()
     assert differing_forms(report) == {("semi", "standard_sql"): (1, 2)}
+
+
+def test_a_form_that_alters_a_value_is_caught(spark, monkeypatch):
+    wrong = sql_joins._SEMI_VIA_EXISTS.replace("l.*", "l.k, upper(l.x)")
+    monkeypatch.setattr(sql_joins, "_SEMI_VIA_EXISTS", wrong)
+    report = open_over(spark, [(1, "a"), (1, "B")], [(1, "x")]).equivalence()
+    assert differing_forms(report) == {("semi", "standard_sql"): (2, 2)}
+
+
+def test_forms_with_lanes_have_the_forecast_sizes(spark, tmp_path, as_if_large):
+    data_dir = write_odd_tables(tmp_path)
+    forecast = dict(audits.join_size_forecast(spark, data_dir).collect())
+    for row in catalog.join_equivalence(spark, data_dir).where("join_type <> 'cross'").collect():
+        assert row.n_rows == forecast[row.join_type] > 0
+
+
+def test_previewed_sql_forms_name_the_published_tables(spark, monkeypatch):
+    joins, run, statements = open_over(spark, [(1, "a")], [(1, "x")]), spark.sql, []
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    joins.previews()
+    assert len(statements) == 10 and all("FROM a AS l" in text for text in statements)

@@ -110,7 +110,9 @@ def test_all_forms_on_edge_cases(spark, left, right):
 def test_standard_cross_join_of_two_large_tables(spark, as_if_large, monkeypatch, left, right):
     monkeypatch.setattr(sql_joins, "_FULL_JOIN_BROADCAST_BYTES", -1)
     publish(parcels=table(spark, left, PARCEL_SCHEMA), vans=table(spark, right, VAN_SCHEMA))
-    result = standard_join(spark, "parcels", "cross", "vans")
+    with pytest.raises(ValueError, match="padded_cross_join"):
+        standard_join(spark, "parcels", "cross", "vans")
+    result = sql_joins.padded_cross_join(spark, "parcels", "vans")
     assert "BroadcastExchange" not in plan_of(result)
     assert bag(result) == nested_loop_join(left, right, "full", lambda *_: True, widths=(3, 3))
 
