@@ -1,70 +1,103 @@
 """Thinning a table before a join with a Bloom filter of the other side's keys.
 
-The filter is a split-block Bloom filter held in a DataFrame: a key picks one block of eight 64-bit
-words and sets one bit in each. It is built by an aggregation and probed by a join, so it is
-broadcast up to a checked size and partitioned like any other table beyond that.
+The filter is an array of 64-bit words, in one of which each key sets six bits. An aggregation
+builds it, and it reaches the tasks as a scalar subquery, so rows are probed as they are scanned and
+never shuffled. A filter too large for one task is cut into shards, each with a scan of its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import all_present, as_names, columns
 from mortise.functions.hashing import key_hash
-from mortise.operators.lookups import lookup
+from mortise.sinks.scratch import materialize
 
-_WORDS = [f"__word_{position}" for position in range(8)]
-_BLOCK_BITS = 64 * len(_WORDS)
-# 256 MiB of filter, which is enough for about 130 million keys.
-_MAX_BROADCAST_BLOCKS = 4 * 1024 * 1024
+_BITS_SET = 6
+# 128 MiB, which is enough for about 75 million keys.
+_SHARD_WORDS = 16 * 1024 * 1024
+# Many tasks pack words into pages of this size, so that one task only has to join the pages.
+_PAGE_WORDS = 4096
 
 
 @dataclass(frozen=True)
 class KeySummary:
-    """A Bloom filter with ``n_blocks`` blocks, of which ``blocks`` holds those in use."""
+    """A Bloom filter of ``n_words`` words over the column ``__hash`` of ``hashes``."""
 
-    blocks: DataFrame
-    n_blocks: int
+    hashes: DataFrame
+    n_words: int
 
     @classmethod
-    def of(cls, table: DataFrame, key: str | Sequence[str], bits_per_key: int = 16) -> KeySummary:
-        """Summarise the table's keys. 16 bits per key let about 0.1% of other keys through."""
-        names = as_names(key)
-        hashes = table.where(all_present(names)).select(key_hash(table, names).alias("__hash"))
-        n_keys = hashes.agg(F.approx_count_distinct("__hash")).first()[0]
-        n_blocks = max(1, math.ceil(n_keys * bits_per_key / _BLOCK_BITS))
-        blocks = hashes.groupBy(_block(n_blocks).alias("__block")).agg(
-            *[F.bit_or(bit).alias(word) for word, bit in _bits().items()]
-        )
-        return cls(blocks, n_blocks)
+    def of(
+        cls,
+        table: DataFrame,
+        key: str | Sequence[str],
+        bits_per_key: int = 14,
+        n_keys: int | None = None,
+    ) -> KeySummary:
+        """Summarise the table's keys. 14 bits per key let about 0.6% of other keys through.
+
+        Without ``n_keys``, the number of different keys is estimated first.
+        """
+        hashes = table.select(key_hash(table, as_names(key)).alias("__hash"))
+        if n_keys is None:
+            n_keys = hashes.agg(F.approx_count_distinct("__hash")).first()[0]
+        return cls(hashes, max(1, math.ceil(n_keys * bits_per_key / 64)))
 
     def thin(self, table: DataFrame, key: str | Sequence[str]) -> DataFrame:
         """The rows whose key may be in the summary: all that are, and a few that are not."""
-        names = as_names(key)
-        probes = table.where(all_present(names)).withColumn("__hash", key_hash(table, names))
-        probes = probes.withColumn("__block", _block(self.n_blocks))
-        all_set = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()])
-        if self.n_blocks <= _MAX_BROADCAST_BLOCKS:
-            probed = probes.join(F.broadcast(self.blocks), "__block")
-        else:
-            probed = lookup(probes, self.blocks, "__block", "inner")
-        return probed.where(all_set).select(*columns(table.columns))
-
-
-def _block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("__hash"), F.lit(n_blocks))
-
-
-def _bits() -> dict[str, Column]:
-    """The key's bit in each word, picked by six bits of its hash."""
-    return {
-        word: F.expr(f"shiftleft(1L, CAST(shiftright(__hash, {6 * position}) & 63 AS INT))")
-        for position, word in enumerate(_WORDS)
-    }
+
+        def passed(rows: DataFrame, may_hold: Column) -> DataFrame:
+            return rows.where(may_hold).select(*columns(table.columns))
+
+        return self.probe(table.where(all_present(as_names(key))), key, passed)
+
+    def probe(
+        self,
+        table: DataFrame,
+        key: str | Sequence[str],
+        use: Callable[[DataFrame, Column], DataFrame],
+    ) -> DataFrame:
+        """The union, over all shards, of ``use(its rows, whether their key may be held)``."""
+        n_shards = math.ceil(self.n_words / _SHARD_WORDS)
+        n_words = math.ceil(self.n_words / n_shards)
+        shard = F.pmod(F.xxhash64("__hash", F.lit("shard")), F.lit(n_shards))
+        position = F.pmod(F.shiftright("__hash", 6 * _BITS_SET), F.lit(n_words)).cast("int")
+        rows = table.withColumn("__hash", key_hash(table, as_names(key)))
+
+        def probed(number: int) -> DataFrame:
+            held = self.hashes.where(shard == number).select(position, _bits())
+            word = F.get(_packed(held, n_words).scalar(), position)
+            return use(rows.where(shard == number), F.bitwise_not(word).bitwiseAND(_bits()) == 0)
+
+        # Each shard but one is done with before the next, so that no task holds two of them.
+        return reduce(DataFrame.union, map(materialize, map(probed, range(1, n_shards))), probed(0))
+
+
+def _bits() -> Column:
+    """The key's bits within its word, each picked by six bits of its hash."""
+    picks = (f"CAST(shiftright(__hash, {6 * n}) & 63 AS INT)" for n in range(_BITS_SET))
+    return F.expr(" | ".join(f"shiftleft(1L, {pick})" for pick in picks))
+
+
+def _packed(positions_and_bits: DataFrame, n_words: int) -> DataFrame:
+    """One row with the array of all words."""
+
+    def in_order(place: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(place, value)))[value]
+
+    zeros = positions_and_bits.sparkSession.range(n_words).selectExpr("id AS at", "0L AS word")
+    return (
+        zeros.union(positions_and_bits)
+        .groupBy("at")
+        .agg(F.bit_or("word").alias("word"))
+        .groupBy(F.floor(F.col("at") / _PAGE_WORDS).alias("page"))
+        .agg(in_order("at", "word").alias("words"))
+        .agg(F.flatten(in_order("page", "words")))
+    )

@@ -10,20 +10,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mortise.functions.columns import as_rows, column, columns, total
+from mortise.functions.columns import all_present, as_rows, column, columns, total
 from mortise.functions.hashing import key_is_sampled
-from mortise.operators.counting import match_counts, tally
+from mortise.operators.bloom import KeySummary
+from mortise.operators.counting import tally
 from mortise.operators.profile import rows_per_key
-from mortise.plans.hot_keys import attach, hot_key_names
 from mortise.plans.keys import JoinKeys, On
-from mortise.plans.sizing import is_large
-from mortise.sinks.scratch import materialize
-
-_KEY_SAMPLE_RATE = 0.05
-# Beyond this rate, the pilot sample would cost nearly as much as counting every key.
-_MAX_PILOT_RATE = 0.2
-# The frequent keys are broadcast, so there may be no more of them than this.
-_MAX_FREQUENT_KEYS = 5_000_000
+
 # The stated error of a size estimate is this many standard deviations.
 _DEVIATIONS = 5
 # The greatest value of x**2 * (1 + x) * exp(-x) / 4. A key whose rows the pilot is expected to
@@ -43,54 +36,49 @@ def estimate_join_sizes(
 
     The error is at most ``of_size`` times the true size, or ``of_input`` times the rows of both
     tables if that is more. A pilot sample of rows picks out the frequent keys, which are counted
-    exactly. Of the other keys, one in twenty is counted and scaled up. Where sampling would save
-    nothing, all keys are counted.
+    exactly. Of the other keys, a sample is counted and scaled up. Both samples shrink as the tables
+    grow: a quarter at 400,000 rows, a tenth at 6 million and a hundredth at 6 billion.
     """
     keys = JoinKeys.of(on)
     names = list(keys.left)
-    sides = [left.select(*columns(keys.left)), right.select(*columns(keys.right)).toDF(*names)]
-    frequent = _frequent_in_pilot(sides[0].union(sides[1]), of_size * of_input)
-
-    def weighted(side: DataFrame) -> DataFrame:
-        if frequent is None:
-            return side.withColumn("__weight", F.lit(1.0))
-        scaled_up = F.when(key_is_sampled(side, names, _KEY_SAMPLE_RATE), 1 / _KEY_SAMPLE_RATE)
-        return (
-            attach(side, names, frequent.withColumn("__weight", F.lit(1.0)))
-            .withColumn("__weight", F.coalesce("__weight", scaled_up))
+    rows = left.select(*columns(names), F.lit(True).alias("__is_left")).union(
+        right.select(*columns(keys.right), F.lit(False))
+    )
+    n_rows = rows.count()
+    rate = _sample_rate(n_rows, of_size * of_input)
+    drawn_twice = tally(rows.sample(rate, seed=0), names).where(F.col("n_rows") > 1)
+    # A key that the summary wrongly holds is merely counted exactly, so few bits are enough.
+    frequent = KeySummary.of(drawn_twice, names, bits_per_key=3, n_keys=int(n_rows * rate / 2))
+
+    def sums(shard: DataFrame, is_frequent: Column) -> DataFrame:
+        weight = F.when(is_frequent, 1.0).when(key_is_sampled(shard, names, rate), 1 / rate)
+        is_left = F.col("__is_left")
+        counts = (
+            shard.withColumn("__weight", weight)
             .where(F.col("__weight").isNotNull())
+            .groupBy(*columns(names), "__weight", F.when(~all_present(names), is_left))
+            .agg(F.count_if(is_left).alias("__left"), F.count_if(~is_left).alias("__right"))
         )
-
-    counts = match_counts(*map(weighted, sides), [*names, "__weight"])
-    sizes = rows_per_key(F.col("n_left").cast("double"), F.col("n_right").cast("double"))
-    return counts.select(
-        as_rows(
-            {
-                "join_type": F.lit(kind.value),
-                "est_rows": total(rows * F.col("__weight")).cast("long"),
-            }
-            for kind, rows in sizes.items()
+        sizes = rows_per_key(F.col("__left").cast("double"), F.col("__right").cast("double"))
+        return counts.select(
+            as_rows(
+                {"join_type": F.lit(kind.value), "est_rows": total(size * F.col("__weight"))}
+                for kind, size in sizes.items()
+            )
         )
-    )
+
+    by_shard = frequent.probe(rows, names, sums)
+    return by_shard.groupBy("join_type").agg(F.sum("est_rows").cast("long").alias("est_rows"))
 
 
-def _frequent_in_pilot(keys: DataFrame, tolerance: float) -> DataFrame | None:
-    """The keys drawn twice or more by a pilot sample, or ``None`` if sampling does not pay.
+def _sample_rate(n_rows: int, tolerance: float) -> float:
+    """The share of rows in the pilot, which is also the share of the other keys that is counted.
 
     With a pilot rate q and a key rate p, an estimate of size S has a variance of at most
-    ``S * _ESCAPED_PAIRS / (p * q**2)``. The rate below keeps that within the stated error where
-    the two allowances meet, which is the tightest case.
+    ``S * _ESCAPED_PAIRS / (p * q**2)``. This rate keeps that within the stated error where the two
+    allowances meet, which is the tightest case.
     """
-    if not is_large(keys):
-        return None
-    allowance = max(keys.count(), 1) * tolerance * _KEY_SAMPLE_RATE
-    rate = _DEVIATIONS * math.sqrt(_ESCAPED_PAIRS / allowance)
-    if rate > _MAX_PILOT_RATE:
-        return None
-    names = hot_key_names(len(keys.columns))
-    drawn = tally(keys.sample(rate, seed=0).toDF(*names), names)
-    frequent = materialize(drawn.where(F.col("n_rows") > 1).drop("n_rows"))
-    return frequent if frequent.count() <= _MAX_FREQUENT_KEYS else None
+    return min(1.0, (_DEVIATIONS**2 * _ESCAPED_PAIRS / (max(n_rows, 1) * tolerance)) ** (1 / 3))
 
 
 def estimate_key_overlap(tables: Mapping[str, DataFrame], key: str) -> DataFrame:

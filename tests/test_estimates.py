@@ -29,9 +29,13 @@ def query(data_dir, sql):
         return db.sql(sql).fetchall()
 
 
-def test_small_tables_are_counted_exactly(spark, data_dir):
-    exact = query(data_dir, f"{JOIN_SIZES_SQL} WHERE join_type <> 'cross'")
-    assert dict(jobs.approx_join_size(spark, data_dir).collect()) == dict(exact)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_sizes_of_the_sample_tables_keep_the_bound(spark, sample_data, scale):
+    data_dir = str(sample_data / scale)
+    exact = dict(query(data_dir, f"{JOIN_SIZES_SQL} WHERE join_type <> 'cross'"))
+    [(n_rows,)] = query(data_dir, "SELECT count(*) FROM (FROM parcels UNION ALL FROM vans)")
+    bound = pytest.approx({how: int(n) for how, n in exact.items()}, rel=0.1, abs=0.02 * n_rows)
+    assert dict(jobs.approx_join_size(spark, data_dir).collect()) == bound
 
 
 def test_sampled_sizes_hold_with_hot_warm_and_cold_keys(spark):
@@ -79,12 +83,14 @@ def test_frequent_keys_at_the_edges_of_the_guarantee(spark):
     assert found == pytest.approx({-1: 10_000, None: 100_000}, abs=2_000)
 
 
-@pytest.mark.parametrize("broadcast_blocks", [bloom._MAX_BROADCAST_BLOCKS, 0])
-def test_a_bloom_filter_loses_no_match_and_passes_few_others(spark, monkeypatch, broadcast_blocks):
-    monkeypatch.setattr(bloom, "_MAX_BROADCAST_BLOCKS", broadcast_blocks)
-    summary = KeySummary.of(spark.range(0, 100_000, 2).selectExpr("CAST(id AS INT) AS k"), "k")
-    assert summary.blocks.count() < 50_000 / 20
+@pytest.mark.parametrize("shard_words", [bloom._SHARD_WORDS, 4000])
+def test_a_bloom_filter_loses_no_match_and_passes_few_others(spark, monkeypatch, shard_words):
+    monkeypatch.setattr(bloom, "_SHARD_WORDS", shard_words)
+    keys = spark.range(0, 100_000, 2).selectExpr("CAST(id AS INT) AS k")
+    summary = KeySummary.of(keys, "k", bits_per_key=16)
+    assert summary.n_words < 50_000 / 3
     passed = summary.thin(spark.range(100_000).selectExpr("nullif(id, 1) AS id"), "id")
+    assert "Join" not in plan_of(passed)
     by_parity = dict(passed.selectExpr("id % 2 AS odd").groupBy("odd").count().collect())
     assert by_parity[0] == 50_000 and by_parity[1] < 250 and None not in by_parity
 

@@ -65,6 +65,7 @@ def test_a_cross_join_broadcasts_only_within_the_threshold(spark, sample_data, p
 
 
 def test_the_bloom_filter_thins_without_shuffling_the_large_table(plan):
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan(estimates.approx_semi_filter)) == [
-        "_groupingexpression"
-    ]
+    lines = plan(estimates.approx_semi_filter).splitlines()
+    outside_subqueries = [line for line in lines if not line.lstrip().startswith(":")]
+    steps = [re.search(r"\w+", line)[0] for line in outside_subqueries[1:3]]
+    assert steps == ["Filter", "FileScan"]
