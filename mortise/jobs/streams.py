@@ -140,11 +140,15 @@ def stream_join_anti(
     return _backfilled(folder, data_dir, "anti")
 
 
-def open_feeds(folder: Folder) -> tuple[EventFeed, EventFeed]:
-    """The feeds of scans and of stops, which are delivered to two subfolders of ``folder``."""
+def open_feeds(folder: Folder, delivery_span: timedelta | None = None) -> tuple[EventFeed, ...]:
+    """The feeds of scans and of stops, which are delivered to two subfolders of ``folder``.
+
+    Give live feeds a ``delivery_span``, so that they take a backlog in bounded batches.
+    """
+    timing = ("received_at", MAX_DELAY, delivery_span)
     return (
-        EventFeed(folder / "scans", SCHEMAS["scans"], "scanned_at", "received_at", MAX_DELAY),
-        EventFeed(folder / "stops", SCHEMAS["van_stops"], "arrived_at", "received_at", MAX_DELAY),
+        EventFeed(folder / "scans", SCHEMAS["scans"], "scanned_at", *timing),
+        EventFeed(folder / "stops", SCHEMAS["van_stops"], "arrived_at", *timing),
     )
 
 

@@ -7,13 +7,14 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column
-from mortise.plans.sizing import cluster_memory, input_bytes, shuffle_partitions
+from mortise.plans.sizing import input_bytes, shuffle_partitions
 from mortise.session import concurrently
 from mortise.sinks.folders import Folder, write_parquet
 from mortise.streaming.feeds import BATCH_BYTES_PER_TASK, EventFeed
@@ -24,8 +25,14 @@ _MIN_DELIVERIES = 2
 _FEW_DELIVERIES = 4
 # Each state partition writes several files per batch, so it should have this much input at least.
 _STATE_PARTITION_BYTES = 1024 * 1024
-# Rows in heap state take about 25 times their Parquet size; the rest is a safety margin.
-_MEMORY_PER_INPUT_BYTE = 100
+
+
+class _Staged(NamedTuple):
+    """A folder with one subfolder per waiting delivery, and whether this run has written it."""
+
+    feed: EventFeed
+    folder: Folder
+    is_new: bool
 
 
 def backfill(
@@ -34,8 +41,12 @@ def backfill(
     """Deliver each table to its feed, let the job catch up after each delivery, and end the feeds.
 
     By default a delivery is as large as one micro-batch should be, so the job's state holds one
-    delivery and not the whole history. A stopped backfill goes on with its next delivery.
+    delivery and not the whole history. The queries are started once and run to the end, and the
+    copies that this call made of the tables are then removed. A stopped backfill goes on with its
+    next delivery.
     """
+    if any(feed.delivery_span is not None for feed in history):
+        raise ValueError("a backfill sizes its own batches, so its feeds take no delivery_span")
     spark = job.folder.spark
     size = sum(map(input_bytes, history.values()))
     job = _sized_for(job, size)
@@ -43,31 +54,47 @@ def backfill(
     deliveries = deliveries or max(_MIN_DELIVERIES, math.ceil(size / batch_bytes))
     staged = _stage(job.folder / "staging", history, deliveries)
 
-    waiting = sorted({name for folder in staged for name in folder.names() if "=" in name})
-    for name in waiting:
-        for feed, folder in zip(history, staged):
+    waiting = sorted({name for each in staged for name in each.folder.names() if "=" in name})
+    copies = []
+
+    def deliver(name: str) -> None:
+        for feed, folder, is_new in staged:
             if (folder / name).exists():
                 (folder / name).move_to(feed.folder.create() / name)
-        if name != waiting[-1]:
-            job.catch_up(release=False)
-    concurrently(spark, EventFeed.close, history)
-    job.catch_up()
+                copies.extend([feed.folder / name] * is_new)
+
+    def close(within: str | None = None) -> None:
+        targets = [replace(s.feed, folder=s.folder / within) if within else s.feed for s in staged]
+        concurrently(spark, EventFeed.close, targets)
+
+    # The end is declared with the last delivery, and once more for a batch that releases the rest.
+    close(within=waiting[-1] if waiting else None)
+    if waiting:
+        deliver(waiting[0])
+    with job.running() as wait_until_idle:
+        wait_until_idle()
+        for name in waiting[1:]:
+            deliver(name)
+            wait_until_idle()
+        close()
+        wait_until_idle()
+    for copy in copies:
+        copy.remove()
 
 
 def _sized_for(job: StreamJob, size: int) -> StreamJob:
-    """The job with its state laid out for an input of known size."""
+    """The job with as many state partitions as an input of this size calls for."""
     spark = job.folder.spark
     to_use_the_cores = min(spark.sparkContext.defaultParallelism, size // _STATE_PARTITION_BYTES)
     to_hold_the_rows = min(shuffle_partitions(spark), size // BATCH_BYTES_PER_TASK)
     partitions = job.state_partitions or max(2, to_use_the_cores, to_hold_the_rows)
-    fits = size * _MEMORY_PER_INPUT_BYTE <= cluster_memory(spark)
-    return replace(job, state_partitions=partitions, state_on_heap=fits)
+    return replace(job, state_partitions=partitions)
 
 
 def _stage(
     staging: Folder, history: Mapping[EventFeed, DataFrame], deliveries: int
-) -> list[Folder]:
-    """Per feed, a folder with one subfolder per delivery. All feeds are cut at the same times."""
+) -> list[_Staged]:
+    """The deliveries of each feed. All feeds are cut at the same times."""
     tables = [
         table.withColumn("__arrival", column(feed.arrival_time).cast("double"))
         for feed, table in history.items()
@@ -75,18 +102,18 @@ def _stage(
     cutter = _cutter([table.select("__arrival") for table in tables], deliveries)
     delivery = F.lpad(F.col("__number").cast("int").cast("string"), 6, "0")
 
-    def stage(position: int) -> Folder:
-        attempts = staging / f"feed-{position}"
+    def stage(position: int) -> _Staged:
+        feed, attempts = list(history)[position], staging / f"feed-{position}"
         for name in attempts.names():
             if (attempts / name).is_complete():
-                return attempts / name
+                return _Staged(feed, attempts / name, is_new=False)
         folder = attempts / uuid.uuid4().hex
         numbered = cutter.transform(tables[position].fillna(0, "__arrival"))
         rows = numbered.withColumn("__delivery", delivery).drop("__arrival", "__number")
         if deliveries > _FEW_DELIVERIES:
             rows = rows.hint("rebalance", "__delivery")
         write_parquet(rows, folder, partition_by=["__delivery"])
-        return folder
+        return _Staged(feed, folder, is_new=True)
 
     return concurrently(staging.spark, stage, range(len(tables)))
 

@@ -6,7 +6,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column
@@ -34,7 +34,7 @@ def read_stream(source: Folder, schema: str) -> DataFrame:
         # A file stream takes a folder or a pattern, so the file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    batch_bytes = BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
+    batch_bytes = _default_batch_bytes(spark)
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
@@ -45,6 +45,11 @@ class EventFeed:
     An event counts if it arrives within ``max_delay`` after it happened. That depends on the row
     alone, so results do not depend on how the stream is cut into batches. It also means that no
     counted event is ever behind the watermark, where Spark would drop it without a trace.
+
+    A batch takes all waiting deliveries, since cutting one in two would let its later arrivals
+    overtake earlier ones. If the arrivals of a delivery lie within ``delivery_span``, the watermark
+    is held back by that much instead, and a backlog is taken oldest first in batches of
+    ``batch_bytes``, by default 64 MiB per shuffle partition.
     """
 
     folder: Folder
@@ -52,6 +57,8 @@ class EventFeed:
     event_time: str
     arrival_time: str
     max_delay: timedelta
+    delivery_span: timedelta | None = None
+    batch_bytes: int | None = None
 
     def counted(self) -> DataFrame:
         """The stream of events that count."""
@@ -64,7 +71,7 @@ class EventFeed:
 
     def watermarked(self) -> DataFrame:
         """The counted events with a ``CLOCK``, whose watermark events and heartbeats move on."""
-        delay = micros(self.max_delay + _WATERMARK_SLACK)
+        delay = micros(self.max_delay + (self.delivery_span or timedelta(0)) + _WATERMARK_SLACK)
         is_event = F.col("__heartbeat").isNull()
         tick = F.least(F.greatest(column(self.event_time), F.lit(_FIRST_TICK)), F.lit(_LAST_TICK))
         # No filter may be pushed below the watermark, where it would remove the heartbeats. The
@@ -89,6 +96,9 @@ class EventFeed:
 
     def _delivered(self) -> DataFrame:
         reader = self.folder.spark.readStream.schema(f"{self.schema}, __heartbeat TIMESTAMP")
+        if self.delivery_span is not None:
+            limit = self.batch_bytes or _default_batch_bytes(self.folder.spark)
+            reader = reader.option("maxBytesPerTrigger", limit)
         return reader.option("recursiveFileLookup", True).parquet(self.folder.create().path)
 
     def _fault(self) -> Column:
@@ -99,3 +109,7 @@ class EventFeed:
             .when(delay < 0, "early")
             .when(delay > micros(self.max_delay), "late")
         )
+
+
+def _default_batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_TASK * shuffle_partitions(spark)

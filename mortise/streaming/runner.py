@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,13 +47,28 @@ class StreamJob:
         """Keep processing new input in the background until the returned queries are stopped."""
         return self._start({"processingTime": every}, release=True)
 
-    def catch_up(self, *, release: bool = True) -> None:
-        """Process what has arrived, then stop.
+    def catch_up(self) -> None:
+        """Process what has arrived, then stop."""
+        await_all(self._start({"availableNow": True}, release=True))
 
-        Rows that the new watermark settles take one more batch to come out. Pass
-        ``release=False`` to leave that to the next call.
+    @contextmanager
+    def running(self) -> Iterator[Callable[[], None]]:
+        """Keep the queries running for a block, which gets a function to wait until they are idle.
+
+        No batch runs without input, so rows that one batch settles come out with the next.
         """
-        await_all(self._start({"availableNow": True}, release))
+        queries = self._start({"processingTime": "100 milliseconds"}, release=False)
+
+        def wait_until_idle() -> None:
+            # The first wait may be ended by a poll that began before the latest files came.
+            for query in queries * 2:
+                query.processAllAvailable()
+
+        try:
+            yield wait_until_idle
+        finally:
+            for query in queries:
+                query.stop()
 
     def read(self, name: str) -> DataFrame:
         """The rows that an output has committed so far."""
