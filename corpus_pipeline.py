@@ -37,7 +37,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Every row stays, and ``n_chars`` follows a changed text."""
+    """Replace personal data by its kind. All rows stay, and ``n_chars`` follows their text."""
     original = fresh_name()
     redacted = redact_pii(docs.withColumn(original, F.col("text")), fit_pii(docs))
     if "n_chars" in docs.columns:
@@ -48,7 +48,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, the packed ``token_ids`` and a digest of their decoding."""
+    """Per row: ``doc_id``, ``n_tokens``, packed ``token_ids`` and a digest of their decoding."""
     codec = bpe.BytePairCodec(jobs.tokenizer_path(jobs.CORPUS_TOKENIZER))
     decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), codec), codec)
     digest = F.sha2("decoded", 256).alias("decoded_sha256")

@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import re
 import string
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -157,7 +156,7 @@ class BytePairCodec:
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         self._ends_word = np.zeros(256, bool)
-        self._ends_word[[ord(c) for c in f"{string.punctuation}\n" if c not in "".join(added)]] = True
+        self._ends_word[list(map(ord, set(f"{string.punctuation}\n") - set("".join(added))))] = True
 
         is_byte_level = spec["decoder"] is not None
         self._separator = b"" if is_byte_level else b" "

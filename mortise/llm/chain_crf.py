@@ -39,7 +39,7 @@ class ChainCrf:
     def fit(
         cls, features: np.ndarray, tags: np.ndarray, offsets: np.ndarray, slots: int, l2: float
     ) -> ChainCrf:
-        """Maximise the likelihood of ``tags``. Column ``t`` of ``features`` holds token t's slots."""
+        """Maximise the likelihood of ``tags``. ``features`` has one column of slots per token."""
         used, local = np.unique(features, return_inverse=True)
         tagged_pairs = np.count_nonzero(tags[1:] & tags[:-1] & _follows(offsets)[1:-1])
 

@@ -19,13 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
 from mortise.functions.columns import column
 from mortise.llm.arrays import true_runs
-from mortise.llm.tasks import Batches, rows_of, valid_text
+from mortise.llm.tasks import Batches, arrow_schema, rows_of, valid_text
 from mortise.operators.lookups import lookup
 from mortise.sinks.scratch import materialize
 
@@ -111,7 +109,7 @@ class ChatEncoder:
         # A post-processor could add tokens, or trim the spaces from their offsets.
         spec |= {"post_processor": None, "truncation": None, "padding": None}
         self.tokenizer = Tokenizer.from_str(json.dumps(spec))
-        markers = [AddedToken(marker, special=True, normalized=False) for marker in template.markers]
+        markers = [AddedToken(each, special=True, normalized=False) for each in template.markers]
         self.tokenizer.add_special_tokens(markers)
         special = [token["content"] for token in spec["added_tokens"] if token["special"]]
         self.template = replace(template, reserved=(*template.reserved, *special))
@@ -157,7 +155,7 @@ def format_chats(turns: DataFrame, encoder: ChatEncoder, *, max_turns: int = 204
         .sortWithinPartitions("conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", "stretch", "role", "text")
     )
-    schema = to_arrow_schema(StructType.fromDDL(_SCHEMA))
+    schema = arrow_schema(_SCHEMA)
     return ordered.mapInArrow(partial(_encode_parts, encoder, max_turns, schema), _SCHEMA)
 
 

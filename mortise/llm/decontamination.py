@@ -64,7 +64,8 @@ def find_contamination(
 
     A null text, or one shorter than a shingle, matches nothing on either side; long ones count
     whole. Repeated items count once, a null ``item_id`` is reported as null, and repeated documents
-    each get their row. Either table may be empty. Other columns are kept, unless named like the new.
+    each get their row. Either table may be empty. Other columns are kept, unless one is named
+    ``leaked_items``.
     """
     found = documents.withColumn("leaked_items", F.array().cast(_MATCHES_TYPE))
     searches = _searches(benchmark, threshold, shingle_words, text_col, block_bytes)

@@ -17,8 +17,6 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from mortise.jobs.tables import table_path
 from mortise.llm import bpe
@@ -31,7 +29,7 @@ from mortise.llm.quality import fit_quality, score_quality
 from mortise.llm.repeats import remove_repeats
 from mortise.llm.simhash import near_duplicate_groups
 from mortise.llm.suffixes import remove_later_copies
-from mortise.llm.tasks import Batches, rows_of, spread
+from mortise.llm.tasks import Batches, arrow_schema, rows_of, spread
 from mortise.llm.toxicity import fit_toxicity, score_toxicity
 
 TOXIC_SCORE, GOOD_QUALITY_SCORE = 0.3, 0.7
@@ -172,7 +170,7 @@ def training_examples(documents: DataFrame, data_dir: str, label_col: str) -> Da
 def chat_report(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations, and digest what parsing the text and applying the mask give back."""
     encoder = ChatEncoder(tokenizer_path(CHAT_TOKENIZER, tokenizer_dir))
-    reading, report = (to_arrow_schema(StructType.fromDDL(s)) for s in (_CHAT_READING, _CHAT_REPORT))
+    reading, report = map(arrow_schema, (_CHAT_READING, _CHAT_REPORT))
     return (
         format_chats(turns, encoder)
         .mapInArrow(partial(_read_back, encoder.template, reading), _CHAT_READING)
@@ -185,7 +183,8 @@ def chat_report(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def _read_back(template: ChatTemplate, schema: pa.Schema, batches: Batches) -> Batches:
     for batch in batches:
         rows = batch.select(["conv_id", "part", "text"]).to_pylist()
-        for row, *tokens in zip(rows, batch["token_starts"], batch["token_ends"], batch["loss_mask"]):
+        masks = batch.select(["token_starts", "token_ends", "loss_mask"])
+        for row, *tokens in zip(rows, *masks.columns):
             arrays = [each.values.to_numpy(zero_copy_only=False) for each in tokens]
             turns = template.parse(row["text"])
             row["n_turns"], row["formatted_chars"] = len(turns), len(row["text"])
@@ -219,13 +218,14 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _total_length(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, each: n + each["end"] - each["start"])
+    zero = F.lit(0).cast("long")
+    return F.aggregate(spans, zero, lambda so_far, span: so_far + span["end"] - span["start"])
 
 
 def _listed(records: Column, *fields: str) -> Column:
     """Records as text: their fields joined by colons, and the records by commas."""
     return F.array_join(
-        F.transform(records, lambda record: F.concat_ws(":", *(record[name] for name in fields))), ","
+        F.transform(records, lambda each: F.concat_ws(":", *(each[name] for name in fields))), ","
     )
 
 

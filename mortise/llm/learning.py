@@ -61,7 +61,8 @@ def without_near_copies(sample: DataFrame) -> DataFrame:
 
     key = F.xxhash64("text", "label")
     values = block_function(sketch, "values array<long>")(F.col("text"))["values"]
-    found = sample.select(key.alias("key"), "label", values.alias("values")).toArrow().sort_by("key")
+    found = sample.select(key, "label", values).toDF("key", "label", "values").toArrow()
+    found = found.sort_by("key")
     sketches = found["values"].combine_chunks().flatten().to_numpy().reshape(-1, _SKETCH_HASHES)
     new_values = np.zeros(len(found), int)
     for hashes in sketches.T:

@@ -37,15 +37,18 @@ _FORMS = {
         "|I###/####/####/####|I###_####_####_####|3### ###### #####|3###.######.#####"
     ),
     "phone": (
-        "+# (N##) N##-####|+N# ## #### ####|+N##########|(N##) N##-####|(N##)N##-####|(N##) N## ####"
+        "+# (N##) N##-####|+N# ## #### ####|+N##########"
+        "|(N##) N##-####|(N##)N##-####|(N##) N## ####"
         "|N##-N##-####|N##.N##.####|N## N## ####|1-N##-N##-####|0N# #### ####|0N### ######"
         "|0N ## ## ## ##|0N.##.##.##.##|0N#/#######|00N# ## #### ####|+(N#) ### ### ###"
     ),
 }
 _DECOYS = (
-    "Y-D-D|D/D/Y|D.D.Y|D:D:D|Y-D-D D:D|Y|Y-Y|(Y)|(Y) ##-##|Y, Y, Y|#.#.#|#.##.####|v#.#.##|N##.N##.9##.9##"
+    "Y-D-D|D/D/Y|D.D.Y|D:D:D|Y-D-D D:D|Y|Y-Y|(Y)|(Y) ##-##|Y, Y, Y"
+    "|#.#.#|#.##.####|v#.#.##|N##.N##.9##.9##"
     "|$N,###.##|N,###,###|N ### ###|N###.##|#.#####|-N#.####, N#.####|N####|N######|N#######"
-    "|1############|978-#-##-######-#|10.####/W.Y.###|N##-N##|N## N##|N###-####|N###x####|N####-####"
+    "|1############|978-#-##-######-#|10.####/W.Y.###"
+    "|N##-N##|N## N##|N###-####|N###x####|N####-####"
     "|# # # # # # # # # #|N# N# N# N# N# N#|B, B, B, B|B B B B|N### N### N###|N## + N## = ####"
     '|H|W=H|W = "H"|H-H-H-H|@W|W @W|W @ W|W @ $N#.##|W dot W|W at W|W at W. W|W.T/W/#####|W.W.T'
 )

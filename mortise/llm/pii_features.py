@@ -89,10 +89,11 @@ class Candidates:
         self._gaps = np.full(len(tokens) + 1, _BREAK)
         self._gaps[1:-1] = np.select([distances == 0, is_space], [_TOUCHING, _SPACE], _BREAK)
         self._gaps[tokens.offsets] = _BREAK
-        self._patterns = [RangeHashes(mix(each)) for each in (self._shapes, self._sized, self._gaps)]
+        self._patterns = [RangeHashes(mix(row)) for row in (self._shapes, self._sized, self._gaps)]
 
         is_bracketed = np.isin(np.roll(self._shapes, 1), [ord("["), ord("(")])
-        is_at, is_dot = (np.isin(self._shapes, each) for each in ([_AT, ord("@")], [_DOT, ord(".")]))
+        is_at = np.isin(self._shapes, [_AT, ord("@")])
+        is_dot = np.isin(self._shapes, [_DOT, ord(".")])
         is_sign = np.isin(self._shapes, [_DOT, ord("@")]) | (is_at & is_bracketed)
         self._signs, self._ats, self._dots = map(offsets_of, (is_sign, is_at, is_dot))
         self._plain_words = offsets_of(self._shapes == _WORD)
@@ -108,7 +109,8 @@ class Candidates:
             tokens = edges + distance * step
             gaps = self._gaps.take(tokens + (step < 0), mode="clip")
             is_open = is_open & (gaps != _BREAK)
-            shapes.append(np.where(is_open, self._shapes.take(tokens, mode="clip") * 4 + gaps, _NOTHING))
+            shape = self._shapes.take(tokens, mode="clip") * 4 + gaps
+            shapes.append(np.where(is_open, shape, _NOTHING))
             is_word = is_open & self.tokens.is_word.take(tokens, mode="clip")
             words.append(self._words.take(tokens, mode="clip") * is_word)
         return shapes[0], _joint(*shapes), np.where(words[0], *words)

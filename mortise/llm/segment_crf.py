@@ -61,7 +61,7 @@ class SegmentCrf:
             return log_partition - scores[truth].sum(), gradient
 
         weights = np.zeros((slots, len(truth)), np.float32)
-        weights[is_used] = minimise(loss, np.zeros((used + 1, len(truth))), l2, iterations=30)[:used]
+        weights[is_used] = minimise(loss, np.zeros((used + 1, len(truth))), l2, iterations=30)[:-1]
         return cls(weights)
 
     def decode(self, batches: Iterable[Segments]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

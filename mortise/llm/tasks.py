@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mortise.functions.columns import column, columns
@@ -69,6 +70,11 @@ def with_fields(table: DataFrame, record: Column) -> DataFrame:
     return table.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def rows_of(batches: Batches) -> Iterator[tuple]:
     """The rows of Arrow batches, as tuples of Python values."""
     for batch in batches:

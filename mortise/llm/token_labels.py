@@ -13,7 +13,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +92,7 @@ def _strongest_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
 
 
 def _evidence(chance: float) -> Column:
-    """The log-likelihood ratio of a cue's rate against ``chance``, if it is halfway to 1 or more."""
+    """The log-likelihood ratio of a cue's rate against ``chance``, if the rate is nearer 1."""
     positive, negative = F.col("positive"), F.col("negative")
     rate = F.try_divide(positive, positive + negative)
     against = F.coalesce(negative * F.log((1 - rate) / (1 - chance)), F.lit(0))
@@ -115,7 +114,8 @@ def _sightings(tokens: Tokens, labels: np.ndarray) -> pa.RecordBatch:
     labels = labels[owners[firsts]]
     separated = np.insert(hashes[0], tokens.offsets, 0)
     contexts = gram_hashes(separated, 3)[firsts + owners[firsts]].view(np.int64) * labels
-    _, chosen, counts = np.unique(hashes[0, firsts] + contexts, return_index=True, return_counts=True)
+    sightings = hashes[0, firsts] + contexts
+    _, chosen, counts = np.unique(sightings, return_index=True, return_counts=True)
     words, stems = hashes[0, firsts[chosen]], hashes[1:, firsts[chosen]]
     stems = as_lists(stems.T.ravel(), np.arange(len(chosen) + 1) * len(STEM_LENGTHS))
     return pa.record_batch(
@@ -128,7 +128,8 @@ def _sequences(cues: np.ndarray, tokens: Tokens, labels: np.ndarray) -> pa.Recor
     owners = owners_of(tokens.offsets)
     hashes = word_and_stem_hashes(tokens)
     is_cue = is_in(hashes.ravel(), cues).reshape(hashes.shape).any(axis=0)
-    firsts = np.flatnonzero((np.arange(len(tokens)) - tokens.offsets[owners]) % _SEQUENCE_WORDS == 0)
+    places = np.arange(len(tokens)) - tokens.offsets[owners]
+    firsts = np.flatnonzero(places % _SEQUENCE_WORDS == 0)
     offsets = np.append(firsts, len(tokens))
     whole = str(tokens.points, "utf-32-le")
     bounds = zip(tokens.starts[firsts].tolist(), tokens.ends[offsets[1:] - 1].tolist())

@@ -1,7 +1,7 @@
 """Finding toxic spans with a linear-chain conditional random field, and scoring their documents.
 
 The field tags words by their spelling, their stems and the word before. Forward-backward gives each
-word's probability of being toxic. Runs of likely words are the offending spans, and a small logistic
+word's probability of being toxic. Runs of likely words are the offending spans, and a logistic
 model turns the amount, density and peak of those probabilities into the document's score.
 """
 

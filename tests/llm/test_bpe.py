@@ -46,7 +46,7 @@ def assert_agree(coders, texts):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(), max_size=20))
+@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text()))
 def test_any_text_is_coded_as_the_library_codes_it(coders, texts):
     assert_agree(coders, texts)
 
@@ -54,7 +54,8 @@ def test_any_text_is_coded_as_the_library_codes_it(coders, texts):
 def test_every_letter_of_the_plain_range_and_long_words(coders):
     letters = [f"{chr(point)}x {chr(point)}" for point in range(0x600)]
     assert_agree(coders, [" ".join(some) for some in batched(letters, 16)])
-    assert_agree(coders, ["a" * n for n in range(40)] + ["!" * 50_001, prose(3000, 1).replace(" ", "")])
+    long_words = ["!" * 50_001, prose(3000, 1).replace(" ", "")]
+    assert_agree(coders, ["a" * n for n in range(40)] + long_words)
 
 
 def test_awkward_rows_keep_their_other_columns(spark, coders):
@@ -72,7 +73,8 @@ def test_broken_bytes_unknown_ids_and_null_ids(spark, coders):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     assert bpe.encode(broken, codec).first().token_ids == by_library(library, "a\ufffdb")[1]
     ids = table(spark, [(np.array([64, 2**31, 65], "<u4").tobytes(),), (None,)], "token_ids BINARY")
-    assert bag(bpe.decode(ids, codec).select("decoded")) == {(library.decode([64, 65]),): 1, ("",): 1}
+    decoded = bpe.decode(ids, codec).select("decoded")
+    assert bag(decoded) == Counter([(library.decode([64, 65]),), ("",)])
 
 
 def test_a_file_that_would_be_coded_wrongly_is_refused(tmp_path):

@@ -25,6 +25,10 @@ def encoder():
     return ChatEncoder(jobs.tokenizer_path(jobs.CHAT_TOKENIZER))
 
 
+def trained_text(encoder, row):
+    return encoder.tokenizer.decode(row["token_ids"][row["loss_mask"]], skip_special_tokens=False)
+
+
 def report_by_definition(rows):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -44,7 +48,7 @@ def test_turns_and_trained_text_come_back_exactly(encoder, turns):
     assert template.parse(row["text"]) == turns
     spans = (row["token_starts"], row["token_ends"], row["loss_mask"])
     assert template.masked_text(row["text"], *spans) == said
-    trained = encoder.tokenizer.decode(row["token_ids"][row["loss_mask"]], skip_special_tokens=False)
+    trained = trained_text(encoder, row)
     assert template.unescape(trained) == said
     controls = map(encoder.tokenizer.token_to_id, (*template.markers, *template.reserved))
     assert [row["token_ids"].tolist().count(each) for each in controls] == [len(turns)] * 3 + [0]
@@ -53,7 +57,7 @@ def test_turns_and_trained_text_come_back_exactly(encoder, turns):
 def test_the_end_marker_can_be_trained_too():
     encoder = ChatEncoder(jobs.tokenizer_path(jobs.CHAT_TOKENIZER), train_on_end=True)
     row = encoder.encode([("user", "Hi"), ("assistant", "Yes"), ("assistant", "")])
-    trained = encoder.tokenizer.decode(row["token_ids"][row["loss_mask"]], skip_special_tokens=False)
+    trained = trained_text(encoder, row)
     assert trained == "Yes</turn></turn>"
 
 

@@ -29,11 +29,12 @@ def leaks_by_definition(rows, items, threshold=0.8):
         yield doc_id, frozenset(share for share in shares if share[1] >= threshold)
 
 
-@pytest.mark.parametrize(("threshold", "block_bytes"), [(0.8, 1 << 20), (0.8, 3000), (0.3, 1 << 20)])
+@pytest.mark.parametrize(("threshold", "block_bytes"), [(0.8, 10**6), (0.8, 3000), (0.3, 10**6)])
 def test_parts_of_items_in_documents_of_every_size(spark, threshold, block_bytes):
     generator = random.Random(0)
     items = [(n, prose(words, n)) for n, words in enumerate([3, 5, 6, 9, 14, 14, 30, 60, 300, 600])]
-    items += [items[4], (None, prose(20, 50)), (20, None), (21, ""), (22, items[6][1]), (23, "ha " * 9)]
+    items += [items[4], (None, prose(20, 50)), (20, None), (21, "")]
+    items += [(22, items[6][1]), (23, "ha " * 9)]
     texts = [None, "", "ha " * 5, items[7][1].upper().replace(" ", " — ")]
     for number in range(150):
         words = generator.choice(items[:12])[1].split()
@@ -69,8 +70,10 @@ def test_the_job_matches_the_definition(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     rows = jobs.read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     expected = Counter()
-    for doc_id, leaks in leaks_by_definition(rows, jobs.read_table(spark, data_dir, "benchmark").collect()):
+    items = jobs.read_table(spark, data_dir, "benchmark").collect()
+    for doc_id, leaks in leaks_by_definition(rows, items):
         best = max((share for _, share in leaks), default=0)
-        expected[doc_id, bool(leaks), len(leaks), best, ",".join(str(i) for i, _ in sorted(leaks))] += 1
+        listed = ",".join(str(item_id) for item_id, _ in sorted(leaks))
+        expected[doc_id, bool(leaks), len(leaks), best, listed] += 1
     assert bag(jobs.benchmark_leaks(spark, data_dir)) == expected
     assert any(row[1] for row in expected)

@@ -79,7 +79,10 @@ def awkward_corpus():
 )
 @pytest.mark.parametrize(
     ("operator", "definition", "length"),
-    [(remove_repeats, repeats_by_definition, 35), (remove_later_copies, later_copies_by_definition, 50)],
+    [
+        (remove_repeats, repeats_by_definition, 35),
+        (remove_later_copies, later_copies_by_definition, 50),
+    ],
     ids=["passages", "later copies"],
 )
 def test_awkward_documents_match_the_definition(spark, operator, definition, length, tuning):
@@ -142,6 +145,7 @@ def test_previous_factors_equal_a_search_of_all_earlier_suffixes(letters, depth)
 
     def longest(start):
         earlier = [each for each, at in zip(prefixes, positions) if at < positions[start]]
-        return max((len(os.path.commonprefix([each, prefixes[start]])) for each in earlier), default=0)
+        shared = (len(os.path.commonprefix([each, prefixes[start]])) for each in earlier)
+        return max(shared, default=0)
 
     assert longest_previous_factors(positions[order], lcp).tolist() == list(map(longest, order))

@@ -24,7 +24,8 @@ def recall(result, vectors, queries, k):
         assert [row.rank for row in found] == list(range(1, k + 1))
         assert found == sorted(found, key=lambda row: (-row.score, row.vec_id))
         for row in found:
-            assert row.score == pytest.approx(np.dot(vectors[query], vectors[row.vec_id]), abs=1e-12)
+            exact = np.dot(vectors[query], vectors[row.vec_id])
+            assert row.score == pytest.approx(exact, abs=1e-12)
         best = ids[np.lexsort((ids, -(matrix * vectors[query]).sum(axis=1)))]
         hits += len({row.vec_id for row in found} & set(best[best != query][:k].tolist()))
     return hits / (k * len(queries))
@@ -61,7 +62,7 @@ def test_collision_counts_spare_most_vectors_from_verification():
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    usable = [(-20, [1.0, 0.0]), (9, [2.0, 0.0]), (8, [2.0, 0.0]), (8, [2.0, 0.0]), (7, [-1.0, 5.0])]
+    usable = [(-20, [1.0, 0.0]), (9, [2.0, 0.0]), *[(8, [2.0, 0.0])] * 2, (7, [-1.0, 5.0])]
     others = [(None, [9.0, 9.0]), (10, [1.0, 1.0, 1.0])]
     rows = with_clashing_columns(table(spark, [*enumerate(unusable), *usable, *others], SCHEMA))
     found = nearest_neighbours(rows, rows.where("vec_id < 7 OR vec_id = 10"))

@@ -85,7 +85,8 @@ def test_dynamic_programmes_equal_enumerating_all_segmentations(seed):
         for entry in segmentation:
             expected[entry] += np.exp(total) / partition
     marginals, log_partition = Lattice(starts, ends, np.array([0, 5, 8, 9])).posterior(scores)
-    assert marginals == pytest.approx(expected) and log_partition == pytest.approx(np.log(partition))
+    assert marginals == pytest.approx(expected)
+    assert log_partition == pytest.approx(np.log(partition))
     best = [segment for _, segment in max(totals, key=totals.get)]
     assert best_segmentation(starts, ends, scores.max(axis=0)).tolist() == best
 

@@ -34,7 +34,8 @@ def test_updates_follow_the_published_rule():
         chance = 1 / (1 + math.exp(-sum(weight(slot) * x for slot, x in zip(*rows[row]))))
         for slot, x in zip(*rows[row]):
             g = (chance - labels[row]) * x
-            z[slot] += g - (math.sqrt(n[slot] + g * g) - math.sqrt(n[slot])) / ftrl.alpha * weight(slot)
+            sigma = (math.sqrt(n[slot] + g * g) - math.sqrt(n[slot])) / ftrl.alpha
+            z[slot] += g - sigma * weight(slot)
             n[slot] += g * g
     found = ftrl.fit([tuple(map(np.array, row)) for row in rows], np.array(labels), 4)
     assert found.tolist() == pytest.approx([weight(slot) for slot in range(4)])
@@ -42,7 +43,7 @@ def test_updates_follow_the_published_rule():
 
 
 def test_a_text_has_the_same_unit_vector_in_any_company():
-    alone, company = (NgramHashing()(pa.array(each)) for each in (["a b a"], ["a", "", "a b a", "a"]))
+    alone, company = map(NgramHashing(), map(pa.array, (["a b a"], ["a", "", "a b a", "a"])))
     third = slice(*company.offsets[2:4])
     assert company.slots[third].tolist() == alone.slots.tolist()
     assert sorted(company.values[third] ** 2) == pytest.approx([0.2, 0.2, 0.2, 0.4])
@@ -50,7 +51,8 @@ def test_a_text_has_the_same_unit_vector_in_any_company():
 
 def test_awkward_rows_and_unseen_junk(spark):
     # Junk made up for the test: one word over and over.
-    examples = [(prose(60, n), 1) for n in range(40)] + [(f"{prose(1, n)} " * 50, 0) for n in range(15)]
+    examples = [(prose(60, n), 1) for n in range(40)]
+    examples += [(f"{prose(1, n)} " * 50, 0) for n in range(15)]
     model = fit_quality(table(spark, examples, "text STRING, label INT"))
     rows = [None, "", prose(100_000, 77), "unseen " * 40, (3, "unseen " * 40), (None, "ka")]
     scored = score_quality(with_clashing_columns(documents(spark, rows)), model)
@@ -72,13 +74,15 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     assert bag(labelled_sample(texts, labels, "good")) == {("", 0): 1, ("b", 1): 1}
     many = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text", "id % 2 AS good")
     sample = bag(labelled_sample(many, many, "good", 50))
-    assert sample.total() == 50 and sample == bag(labelled_sample(many, many.coalesce(1), "good", 50))
+    assert sample.total() == 50
+    assert sample == bag(labelled_sample(many, many.coalesce(1), "good", 50))
 
 
 def test_held_out_labels_agree_and_never_affect_a_score(spark, sample_data, tmp_path):
     data_dir = str(sample_data / "sf0.01")
     labels = jobs.read_table(spark, data_dir, "labels")
-    truth, scored = dict(labels["doc_id", "quality"].collect()), bag(jobs.quality_scores(spark, data_dir))
+    truth = dict(labels["doc_id", "quality"].collect())
+    scored = bag(jobs.quality_scores(spark, data_dir))
     assert all(held == (zlib.crc32(str(i).encode()) % 4 == 2) for i, held, _, _ in scored)
     agreed = [truth[i] == predicted for i, held, _, predicted in scored if held and i in truth]
     assert np.mean(agreed) >= 0.98

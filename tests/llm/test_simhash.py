@@ -55,7 +55,8 @@ def test_awkward_documents_match_the_definition(spark):
     base = prose(400, 1).split()
     texts = [None, "", " \n", "One", "ONE", "one two", "É b c", "é b c", "a\u00a0b c"]
     texts += [" ".join([*base[:n], "changed", *base[n + 1 :]]) for n in range(0, 400, 10)]
-    rows = [*enumerate(texts), (3, "One"), (None, "one two"), (None, "alone"), (-4, prose(70_000, 2))]
+    rows = [*enumerate(texts), (3, "One"), (None, "one two"), (None, "alone")]
+    rows.append((-4, prose(70_000, 2)))
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
     expected = [(i, signed(own), first) for i, own, first in groups_by_definition(rows)]
     assert bag(found) == Counter(expected)
@@ -67,13 +68,15 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, bucket_size
     generator = random.Random(distance)
     centre, prints = generator.getrandbits(64), set()
     for _ in range(400):
-        prints.add(centre ^ sum(1 << bit for bit in generator.sample(range(64), generator.randint(2, 4))))
+        flipped = generator.sample(range(64), generator.randint(2, 4))
+        prints.add(centre ^ sum(1 << bit for bit in flipped))
     walk = generator.getrandbits(64)
     for _ in range(200):
         walk ^= sum(1 << bit for bit in generator.sample(range(64), generator.randint(1, 4)))
         prints.add(walk)
     distinct = table(spark, [(signed(each),) for each in prints], "fingerprint BIGINT")
-    links = [(a % 2**64, b % 2**64) for a, b in bag(fingerprint_links(distinct, distance, bucket_size))]
+    found = bag(fingerprint_links(distinct, distance, bucket_size))
+    links = [(a % 2**64, b % 2**64) for a, b in found]
     assert components(prints, links) == components(prints, close_pairs(prints, distance))
 
 

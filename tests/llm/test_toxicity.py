@@ -52,16 +52,18 @@ def test_forward_backward_equals_enumerating_all_taggings(sequences, transition)
         log_partition += np.log(weights.sum())
     flat = np.array([score for scores in sequences for score in scores])
     found = forward_backward(flat, transition, offsets_of([len(each) for each in sequences]))
-    assert [*found.marginals, *found[1:]] == pytest.approx([*marginals, pairs, log_partition], abs=1e-9)
+    expected = pytest.approx([*marginals, pairs, log_partition], abs=1e-9)
+    assert [*found.marginals, *found[1:]] == expected
 
 
 def test_labelled_tokens_teach_spans_of_several_words(spark):
-    rows = [(f"{prose(3, n)} utter grobble {prose(2, -n)}", [False] * 3 + [True] * 2 + [False] * 2) for n in range(40)]
-    model = fit_toxic_tokens(table(spark, [*rows, (None, None)], "text STRING, tags ARRAY<BOOLEAN>"))
+    tags, schema = [False] * 3 + [True] * 2 + [False] * 2, "text STRING, tags ARRAY<BOOLEAN>"
+    rows = [(f"{prose(3, n)} utter grobble {prose(2, -n)}", tags) for n in range(40)]
+    model = fit_toxic_tokens(table(spark, [*rows, (None, None)], schema))
     spans = model.assess(pa.array(["é🙂 Utter  GROBBLE, ka"]))[0]["toxic_spans"].as_py()
     assert [(span["start"], span["end"]) for span in spans] == [(3, 17)]
     with pytest.raises(ValueError, match="one tag per word"):
-        fit_toxic_tokens(table(spark, [("two words", [True])], "text STRING, tags ARRAY<BOOLEAN>"))
+        fit_toxic_tokens(table(spark, [("two words", [True])], schema))
 
 
 def test_awkward_rows_unseen_family_members_and_long_texts(spark, model):
@@ -87,6 +89,7 @@ def test_without_toxic_words_to_learn_nothing_is_rejected(spark, examples):
 def test_held_out_accuracy(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     scored = jobs.toxicity_scores(spark, data_dir).where(F.col("held_out"))
-    counts = bag(scored.join(jobs.read_table(spark, data_dir, "labels"), "doc_id")["toxic", "predicted"])
+    labelled = scored.join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
+    counts = bag(labelled.select("toxic", "predicted"))
     assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) >= 0.95
     assert counts[1, 1] / (counts[1, 1] + counts[0, 1]) >= 0.95
