@@ -3,11 +3,13 @@
 from mortise.operators.as_of import as_of_join
 from mortise.operators.catalog import JoinCatalog
 from mortise.operators.compare import bag_diff
+from mortise.operators.edit_distance import edit_distance_join
 from mortise.operators.interval import interval_join
 from mortise.operators.joins import aliased_join, join
 from mortise.operators.lookups import lookup
 from mortise.operators.sql_joins import sql_join, standard_join
 from mortise.sinks.preview import preview
+from mortise.sources.scripts import run_sql
 from mortise.sources.tables import SchemaViolation, conform, from_rows
 from mortise.sources.views import publish
 
@@ -18,12 +20,14 @@ __all__ = [
     "as_of_join",
     "bag_diff",
     "conform",
+    "edit_distance_join",
     "from_rows",
     "interval_join",
     "join",
     "lookup",
     "preview",
     "publish",
+    "run_sql",
     "sql_join",
     "standard_join",
 ]

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or join any two Parquet tables."""
+"""The command line: list the jobs, run one, join any two Parquet tables or run SQL over some."""
 
 from __future__ import annotations
 
@@ -8,13 +8,17 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mortise import jobs
 from mortise.operators.joins import join
 from mortise.session import build_session
+from mortise.sinks.folders import Folder
 from mortise.sinks.preview import PREVIEW_ROWS
+from mortise.sinks.stored import store
+from mortise.sources.scripts import run_sql
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -68,6 +72,13 @@ def _run_join(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return join(left, right, on, options.how, null_safe=options.null_safe)
 
 
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    text = options.text if options.file is None else options.file.read_text(encoding="utf-8")
+    tables = {name: spark.read.parquet(path) for name, path in options.table}
+    result = run_sql(spark, text, tables)
+    return store(result, Folder(spark, options.output)).read() if options.output else result
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, such as local[8]")
@@ -91,4 +102,12 @@ def _parser() -> argparse.ArgumentParser:
     joining.add_argument("--how", default="inner", help="any of Spark's join types")
     joining.add_argument("--null-safe", action="store_true", help="let null keys match")
     joining.set_defaults(run=_run_join)
+
+    sql = commands.add_parser("sql", parents=[common], help="run SQL statements over named tables")
+    script = sql.add_mutually_exclusive_group(required=True)
+    script.add_argument("--text", help="the statements, separated by semicolons")
+    script.add_argument("--file", type=Path, help="a file that holds them")
+    sql.add_argument("--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"))
+    sql.add_argument("--output", help="keep the last result as the stored table in this folder")
+    sql.set_defaults(run=_run_sql)
     return parser

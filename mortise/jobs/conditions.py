@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mortise.jobs.tables import load, load_all
 from mortise.operators.as_of import as_of_join
+from mortise.operators.edit_distance import edit_distance_join
 from mortise.operators.interval import interval_join
 from mortise.operators.joins import join, join_where, text_join
 from mortise.sinks.updates import DELETE, UPSERT
@@ -67,6 +68,24 @@ FROM parcels p FULL JOIN vans v ON p.depot = v.depot AND size_class = 'bulky' AN
 """
 
 
+def join_two_sided_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scan with the other vans of its depot, keeping scans and vans that pair with nothing.
+
+    A null depot or van matches nothing. A row whose partners all are its own van is padded once.
+    """
+    scans, vans = load_all(spark, data_dir, "scans", "vans")
+    scans = scans.select("scan_id", "depot", "van")
+    is_other_van = (scans.depot == vans.depot) & (scans.van != vans.van)
+    return join(scans, vans, is_other_van, "full", prefixes=("scan_", "roster_"))
+
+
+OTHER_VANS_SQL = """
+SELECT scan_id, s.depot AS scan_depot, s.van AS scan_van,
+       v.depot AS roster_depot, v.van AS roster_van, shift
+FROM scans s FULL JOIN vans v ON s.depot = v.depot AND s.van <> v.van
+"""
+
+
 def join_text_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed site with the depots of the same name, whatever its case and spacing.
 
@@ -87,6 +106,38 @@ FROM site_listings LEFT JOIN depots
 """
 
 
+def join_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a listed site and a depot whose names are at most two edits apart.
+
+    Case and spacing are evened out as in ``join_text_key``, and blank names match nothing.
+    """
+    sites = load(spark, data_dir, "site_listings").select("site_id", "site_name")
+    depots = load(spark, data_dir, "depots").select("depot", "depot_name")
+    pairs = edit_distance_join(sites, depots, "site_name", "depot_name", max_edits=2)
+    return pairs.select("site_id", "depot", "distance")
+
+
+# DuckDB's levenshtein counts bytes, so each character of a pair is first replaced by an ASCII one.
+NEAR_NAMES_SQL = """
+WITH names AS (
+  SELECT side, id, translate(regexp_replace(nullif(trim(name, ' '), ''), ' +', ' ', 'g'),
+                             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
+  FROM (SELECT 1, site_id, site_name FROM site_listings
+        UNION ALL SELECT 2, depot, depot_name FROM depots) t(side, id, name)
+), near AS (
+  SELECT s.id AS site_id, d.id AS depot, s.name AS a, d.name AS b,
+         array_to_string(list_distinct(regexp_extract_all(a || b, '(?s).')), '') AS alphabet,
+         array_to_string([chr(n::INT) FOR n IN range(1, 128)], '') AS ascii
+  FROM names s, names d
+  WHERE s.side = 1 AND d.side = 2 AND abs(length(s.name) - length(d.name)) <= 2
+    AND levenshtein(s.name, d.name) <= 8
+)
+SELECT site_id, depot,
+       levenshtein(translate(a, alphabet, ascii), translate(b, alphabet, ascii))::INT AS distance
+FROM near WHERE distance <= 2
+"""
+
+
 def join_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan with the stops of its van at its depot during which it was made.
 
@@ -133,7 +184,8 @@ def join_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan with its depot's name and area as they were when the scan was made.
 
     The register holds from the beginning of time, and each change from its ``changed_at``. Joining
-    the current register instead would credit old scans to areas that came later.
+    the current register instead would credit old scans to areas that came later. For a scan
+    without a time nothing is known, so even ``was_listed`` is null.
     """
     scans, depots, changes = load_all(spark, data_dir, "scans", "depots", "depot_changes")
     beginning = F.lit("0001-01-01").cast("timestamp")
@@ -145,7 +197,7 @@ def join_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scans = scans.select("scan_id", "depot", "scanned_at")
     dated = as_of_join(scans, versions, "depot", "scanned_at", "changed_at", ["change_id"])
-    was_listed = F.col("op").eqNullSafe(UPSERT)
+    was_listed = F.when(F.col("scanned_at").isNotNull(), F.col("op").eqNullSafe(UPSERT))
     details = [F.when(was_listed, F.col(name)).alias(name) for name in ("depot_name", "area")]
     return dated.select("scan_id", "depot", *details, was_listed.alias("was_listed"))
 
@@ -158,7 +210,7 @@ WITH changes AS (
 SELECT scan_id, s.depot,
        if(op IS NULL, d.depot_name, if(op = 'upsert', c.depot_name, NULL)) AS depot_name,
        if(op IS NULL, d.area, if(op = 'upsert', c.area, NULL)) AS area,
-       coalesce(op = 'upsert', d.depot IS NOT NULL) AS was_listed
+       if(scanned_at IS NULL, NULL, coalesce(op = 'upsert', d.depot IS NOT NULL)) AS was_listed
 FROM scans s
 ASOF LEFT JOIN changes c ON s.depot = c.depot AND scanned_at >= changed_at
 LEFT JOIN depots d ON s.depot = d.depot AND scanned_at IS NOT NULL

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortise.jobs.tables import load, publish_tables
+from mortise.jobs.tables import SCHEMAS, load, load_checked
 from mortise.operators.joins import join
-from mortise.operators.sql_joins import sql_join
+from mortise.operators.nulls import null_report
 from mortise.sinks.preview import preview
 from mortise.sinks.scratch import output_folder
 from mortise.sinks.stored import store
 from mortise.sources.delimited import ParsedLines, parse_lines
+from mortise.sources.scripts import run_sql
 from mortise.sources.views import publish
 
 FEED_SCHEMA = "depot INT NOT NULL, item STRING, size_class STRING"
@@ -89,25 +90,89 @@ NEXT_ROSTER_SQL = "SELECT * FROM vans_next"
 
 def source_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with their urgent orders, from commented SQL text over named tables."""
-    publish_tables(spark, data_dir, "customer", "orders")
-    publish(urgent_orders=spark.sql(URGENT_ORDERS_SQL))
-    return sql_join(spark, "customer", "LEFT JOIN", "urgent_orders", on={"c_custkey": "hi_cust"})
+    tables = {name: load(spark, data_dir, name) for name in ("customer", "orders")}
+    return run_sql(spark, CUSTOMERS_WITH_URGENT_ORDERS_SQL, tables)
 
 
-URGENT_ORDERS_SQL = """
-SELECT o_custkey AS hi_cust,
+CUSTOMERS_WITH_URGENT_ORDERS_SQL = """
+SELECT c_custkey, c_name,
+       o_custkey AS hi_cust,
        o_orderstatus AS hi_status,
        CAST(year(o_orderdate) AS STRING) AS hi_year  -- null for an order without a date
-FROM orders
--- Tested before the join, so that customers without an urgent order stay.
-WHERE o_orderpriority = '1-URGENT'
+FROM customer
+LEFT JOIN  -- so that customers who have no urgent order stay
+     orders
+  ON c_custkey = o_custkey
+ -- In a WHERE clause, this test would drop them again.
+ AND o_orderpriority = '1-URGENT'
 """
 
-CUSTOMERS_WITH_URGENT_ORDERS_SQL = f"""
-SELECT c_custkey, c_name, urgent.*
-FROM customer LEFT JOIN ({URGENT_ORDERS_SQL}) urgent ON c_custkey = hi_cust
+
+def sql_script_to_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the parcels that have no van tomorrow, with their depot's name, by a SQL script.
+
+    The command ``mortise sql`` does the same for any script and tables.
+    """
+    folder = output_folder(spark, output_dir, "sql_script_to_table")
+    tables = {name: load(spark, data_dir, name) for name in ("parcels", "vans_next", "depots")}
+    return store(run_sql(spark, STRANDED_PARCELS_SCRIPT, tables), folder / "stranded").read()
+
+
+STRANDED_PARCELS_SCRIPT = """
+-- Parcels whose depot isn't on tomorrow's roster; repeats stay.
+CREATE OR REPLACE TEMPORARY VIEW stranded AS
+SELECT p.*
+FROM parcels AS p
+LEFT ANTI JOIN (SELECT DISTINCT depot FROM vans_next) AS v ON p.depot = v.depot;
+
+SELECT s.*, IF(d.depot IS NULL, '-- unlisted; ask', d.depot_name) AS depot_name
+FROM stranded AS s
+LEFT JOIN  -- the register lacks some depots
+     depots AS d ON s.depot = d.depot;
 """
 
+STRANDED_PARCELS_SQL = """
+SELECT p.*, if(d.depot IS NULL, '-- unlisted; ask', depot_name) AS depot_name
+FROM parcels p LEFT JOIN depots d ON p.depot = d.depot
+WHERE NOT EXISTS (SELECT 1 FROM vans_next v WHERE v.depot = p.depot)
+"""
+
+
+def join_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For three tables and their seven joins, which columns may be null and how often they are.
+
+    It shows what a table that stores such a join can declare as required. An input with a null key
+    or a wrong type is refused.
+    """
+    return null_report(load_checked(spark, data_dir, "parcels", "vans", "shifts"), on="depot")
+
+
+def _null_counts_sql(subject: str, source: str, tables: str, padded: str = "") -> str:
+    fields = [(t, each.split()[0]) for t in tables.split() for each in SCHEMAS[t].split(", ")]
+    return " UNION ALL ".join(
+        f"SELECT '{subject}' AS subject, {number} AS column_no, '{table}.{name}' AS source_column, "
+        f"{name not in ('depot', 'slot') or table in padded} AS is_nullable, "
+        f"count(*) - count({table}.{name}) AS n_null FROM {source}"
+        for number, (table, name) in enumerate(fields, 1)
+    )
+
+
+_SAME_DEPOT = "JOIN vans ON parcels.depot = vans.depot"
+NULL_COUNTS_SQL = "\nUNION ALL ".join(
+    [
+        *(_null_counts_sql(name, name, name) for name in ("parcels", "vans", "shifts")),
+        _null_counts_sql("inner", f"parcels {_SAME_DEPOT}", "parcels vans"),
+        _null_counts_sql("left", f"parcels LEFT {_SAME_DEPOT}", "parcels vans", "vans"),
+        _null_counts_sql("right", f"parcels RIGHT {_SAME_DEPOT}", "parcels vans", "parcels"),
+        _null_counts_sql("full", f"parcels FULL {_SAME_DEPOT}", "parcels vans", "parcels vans"),
+        _null_counts_sql("anti", f"parcels ANTI {_SAME_DEPOT}", "parcels"),
+        _null_counts_sql("semi", f"parcels SEMI {_SAME_DEPOT}", "parcels"),
+        _null_counts_sql("cross", "parcels, shifts", "parcels shifts"),
+    ]
+)
+
 
 def sink_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 parcels in the order of all their columns: a preview that is repeatable."""

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortise.jobs.tables import load_all
+from mortise.operators.history import versions
 from mortise.operators.joins import full_join_with_presence, join
 from mortise.operators.lookups import checked_join, flag_matches
 from mortise.sinks import updates
 from mortise.sinks.scratch import output_folder
 from mortise.sinks.stored import store, store_once
 
+_log = logging.getLogger(__name__)
+
 DEPOT_CHANGES = updates.ChangeLayout("depot", operation="op", version=("changed_at", "change_id"))
 
 
@@ -116,18 +121,49 @@ SELECT depot, depot_name, area, parent_depot FROM latest WHERE op = 'upsert'
 """
 
 
+def depot_history_to_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version that each depot has had, with the period in which it held.
+
+    ``valid_to`` is exclusive, so events can be joined to the one version of their time. Changes
+    with an unknown ``op`` are kept in ``set_aside``.
+    """
+    folder = output_folder(spark, output_dir, "depot_history_to_table")
+    depots, changes = load_all(spark, data_dir, "depots", "depot_changes")
+    store(changes.where(~DEPOT_CHANGES.is_usable()), folder / "set_aside")
+    return store(versions(depots, changes, DEPOT_CHANGES), folder / "history").read()
+
+
+DEPOT_VERSIONS_SQL = """
+WITH events AS (
+  SELECT *, 'upsert' AS op FROM depots
+  UNION ALL BY NAME
+  (SELECT * FROM depot_changes WHERE op IN ('upsert', 'delete')
+   QUALIFY row_number() OVER (PARTITION BY depot, changed_at ORDER BY change_id DESC) = 1)
+)
+SELECT depot, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY depot ORDER BY changed_at NULLS FIRST) AS valid_to,
+       change_id, depot_name, area, parent_depot
+FROM events QUALIFY op = 'upsert'
+"""
+
+
 def purge_deleted_depots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Remove from the stored parcels those at any depot for which a delete was ever sent.
 
-    The earlier version of the table stays on disk until a retention job removes its folder.
+    Files that this run wrote and that hold such parcels are removed. Those of earlier runs are
+    logged, for a retention job. If no parcel is affected, nothing is written.
     """
     folder = output_folder(spark, output_dir, "purge_deleted_depots")
     parcels, changes = load_all(spark, data_dir, "parcels", "depot_changes")
     table = store_once(parcels, folder / "parcels")
     deleted = changes.where(F.col("op") == updates.DELETE).select("depot")
     updates.delete_matching(table, deleted, "depot")
+    for path in table.vacuum():
+        _log.warning("%s is from an earlier run and may still hold purged parcels", path)
     return table.read()
 
 

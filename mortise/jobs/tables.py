@@ -59,10 +59,15 @@ def publish_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     publish(**{name: load(spark, data_dir, name) for name in names})
 
 
-def publish_checked(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Publish tables unless one lacks a column, has a wrong type or holds a forbidden null."""
+def load_checked(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Tables by name, unless one lacks a column, has a wrong type or holds a forbidden null."""
 
     def checked(name: str) -> DataFrame:
         return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name])
 
-    publish(**dict(zip(names, concurrently(spark, checked, names))))
+    return dict(zip(names, concurrently(spark, checked, names)))
+
+
+def publish_checked(spark: SparkSession, data_dir: str, *names: str) -> None:
+    """Publish what :func:`load_checked` accepts."""
+    publish(**load_checked(spark, data_dir, *names))

@@ -8,7 +8,7 @@ replaces. Here each write goes to a new numbered folder, and counts once Spark h
     000003-patch    rows that replace all earlier ones of the same key
     000003-keys     those keys; the patch counts once they are written
 
-A stopped write is never seen, and nothing is ever deleted. A table takes one writer at a time.
+A stopped write is never seen, and no write deletes anything. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ class StoredTable:
         self.folder = folder
         self.schema = schema
         self.partition_by = partition_by
+        self._own_paths: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -94,13 +95,23 @@ class StoredTable:
         number = self._next_number()
         self._write(rows, number, "patch")
         keys = self._read_part(number, "patch").select(*columns(as_names(key))).distinct()
-        write_parquet(keys, self._part(number, "keys"))
+        write_parquet(keys, self._new_part(number, "keys"))
 
     def obsolete_paths(self) -> list[str]:
         """The folders from before the last whole write, which a retention job may remove."""
         first_live = min((number for number, _ in self._live_writes()), default=0)
         return [self._part(n, kind).path for n, kind in self._started_writes() if n < first_live]
 
+    def vacuum(self) -> list[str]:
+        """Remove the obsolete folders that this object wrote, and return those of other writers.
+
+        Earlier results of :meth:`read` may stop working. What another run wrote is never removed,
+        because nothing here shows who else still reads it.
+        """
+        for path in self._own_paths.intersection(self.obsolete_paths()):
+            Folder(self.folder.spark, path).remove()
+        return self.obsolete_paths()
+
     def _read_part(self, number: int, kind: str) -> DataFrame:
         reader = self.folder.spark.read
         reader = reader.schema(self.schema) if self.schema else reader
@@ -108,7 +119,13 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         typed = rows.to(self.schema.toNullable()) if self.schema else rows
-        write_parquet(typed, self._part(number, kind), self.partition_by)
+        write_parquet(typed, self._new_part(number, kind), self.partition_by)
+
+    def _new_part(self, number: int, kind: str) -> Folder:
+        part = self._part(number, kind)
+        if not part.exists():
+            self._own_paths.add(part.path)
+        return part
 
     def _part(self, number: int, kind: str) -> Folder:
         return self.folder / f"{number:06d}-{kind}"

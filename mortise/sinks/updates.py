@@ -32,8 +32,13 @@ def append_missing(table: StoredTable, delivery: DataFrame, **stamps: Column) ->
 
 
 def delete_matching(table: StoredTable, listed: DataFrame, on: On) -> None:
-    """Rewrite the table without the rows whose key occurs in ``listed``."""
-    table.overwrite(join(table.read(), listed, on, "anti"))
+    """Rewrite the table without the rows whose key occurs in ``listed``, if it has any.
+
+    The search for one such row reads only the key columns.
+    """
+    rows = table.read()
+    if not join(rows.select(*columns(JoinKeys.of(on).left)), listed, on, "semi").isEmpty():
+        table.overwrite(join(rows, listed, on, "anti"))
 
 
 def refresh_left_join(
@@ -77,6 +82,11 @@ class ChangeLayout:
     operation: str
     version: tuple[str, ...]
 
+    def is_usable(self) -> Column:
+        """True for a change with a key and a known operation."""
+        is_known = column(self.operation).isin(UPSERT, DELETE).eqNullSafe(True)
+        return is_known & column(self.key).isNotNull()
+
 
 class MergedTable:
     """A stored table with a unique key that takes upserts and deletes in any order.
@@ -103,7 +113,7 @@ class MergedTable:
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch. Changes without a key or a known operation go to ``set_aside``."""
         key, operation = self._layout.key, column(self._layout.operation)
-        is_usable = operation.isin(UPSERT, DELETE).eqNullSafe(True) & column(key).isNotNull()
+        is_usable = self._layout.is_usable()
         append_missing(self.set_aside, changes.where(~is_usable))
 
         new_row = F.struct(

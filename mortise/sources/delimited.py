@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from mortise.functions.columns import column, columns, other_names
+from mortise.sources.tables import as_declared
 
 # \z rather than $, which would let a trailing line break through.
 _INTEGER = r"\A-?[0-9]+\z"
@@ -30,9 +31,9 @@ class ParsedLines:
 def parse_lines(lines: DataFrame, text: str, schema: str, separator: str = "\t") -> ParsedLines:
     """Check the column ``text`` against a DDL schema of integer and string fields.
 
-    In ``valid``, the typed fields replace the text, and empty fields are null. ``rejected`` keeps
-    the input columns and adds the first ``reason`` that applies: ``field_count``, ``null_key``
-    (a required field is empty), ``not_integer`` or ``out_of_range``.
+    In ``valid``, the typed fields replace the text; empty ones are null, and required ones are not
+    nullable. ``rejected`` keeps the input columns and adds the first ``reason`` that applies:
+    ``field_count``, ``null_key`` (a required field is empty), ``not_integer`` or ``out_of_range``.
     """
     declared = StructType.fromDDL(schema)
     # Exploding a one-element array makes Spark split each line once, and not once per test.
@@ -45,7 +46,7 @@ def parse_lines(lines: DataFrame, text: str, schema: str, separator: str = "\t")
         for fault, name in _faults(field, value):
             reason = reason.when(fault, name)
 
-    typed = [part.try_cast(field.dataType).alias(field.name) for field, part in zip(declared, raw)]
+    typed = [as_declared(part.try_cast(each.dataType), each) for each, part in zip(declared, raw)]
     rows = lines.withColumn("__parts", split)
     return ParsedLines(
         valid=rows.where(reason.isNull()).select(*columns(other_names(lines, [text])), *typed),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from mortise.functions.columns import all_present, columns
+from mortise.functions.columns import all_present, column, columns
 
 
 class SchemaViolation(ValueError):
@@ -29,7 +30,8 @@ def conform(table: DataFrame, schema: str) -> DataFrame:
     """The declared columns of ``table``, after checking their types and required values.
 
     Spark ignores ``NOT NULL`` when it reads files, so nulls are searched for here. On Parquet the
-    search is pushed down and skips every row group whose statistics count no null.
+    search is pushed down and skips every row group whose statistics count no null. Required
+    columns are not nullable in the result.
     """
     declared = StructType.fromDDL(schema)
     found = {field.name.lower(): field.dataType.simpleString() for field in table.schema}
@@ -44,4 +46,17 @@ def conform(table: DataFrame, schema: str) -> DataFrame:
         if offender is not None:
             name = required[offender.index(None)]
             raise SchemaViolation(f"column {name} is required, but holds a null")
-    return table.select(*columns(declared.names))
+    return table.select(*[as_declared(column(field.name), field) for field in declared])
+
+
+def as_declared(value: Column, field: StructField) -> Column:
+    """A checked value under the field's name, and not nullable if the field is required."""
+    if field.nullable:
+        return value.alias(field.name)
+    # To Spark, a coalesce that ends in a constant cannot be null. The constant is never reached.
+    jvm = SparkSession.active()._jvm
+    data_type = jvm.org.apache.spark.sql.types.DataType.fromJson(field.dataType.json())
+    constant = jvm.org.apache.spark.sql.catalyst.expressions.Literal.default(data_type)
+    constant = Column(jvm.org.apache.spark.sql.classic.ExpressionUtils.column(constant))
+    refusal = F.raise_error(f"column {field.name} is required, but holds a null")
+    return F.coalesce(value, refusal, constant).alias(field.name)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from mortise.cli import find_jobs, main
+from mortise.sinks.stored import StoredTable
 from tests.support import bag, table
 
 
@@ -35,3 +36,12 @@ def test_join_saves_the_join_of_any_two_tables(spark, tmp_path):
     table(spark, [(2, "x"), (2, "y")], "ref INT, tag STRING").write.parquet(b)
     main(["join", a, b, "--on", "id=ref", "tag", "--how", "left_outer", "--save", out])
     assert bag(spark.read.parquet(out)) == Counter([(1, "x", None, None), (2, "x", 2, "x")])
+
+
+def test_sql_keeps_the_last_result_also_when_run_again(spark, folder, tmp_path):
+    numbers, script, out = (folder / "numbers").path, tmp_path / "odd.sql", folder / "out"
+    spark.range(4).write.parquet(numbers)
+    script.write_text("CREATE OR REPLACE TEMP VIEW o AS SELECT * FROM n WHERE id % 2 = 1; FROM o")
+    for _ in range(2):
+        main(["sql", "--file", str(script), "--table", "n", numbers, "--output", out.path])
+    assert bag(StoredTable(out).read()) == Counter([(1,), (3,)])

@@ -37,6 +37,8 @@ EXPECTED_SQL = {
     loading.source_rejected_rows: loading.REJECTED_FEED_SQL,
     loading.source_temp_view: loading.NEXT_ROSTER_SQL,
     loading.source_sql_query: loading.CUSTOMERS_WITH_URGENT_ORDERS_SQL,
+    loading.sql_script_to_table: loading.STRANDED_PARCELS_SQL,
+    loading.join_schema_report: loading.NULL_COUNTS_SQL,
     loading.sink_preview: loading.FIRST_PARCELS_SQL,
     joins.join_inner: joins.INNER_JOIN_SQL,
     joins.join_left: joins.LEFT_JOIN_SQL,
@@ -66,6 +68,8 @@ EXPECTED_SQL = {
     conditions.join_null_safe: conditions.ROSTERS_LINED_UP_SQL,
     conditions.outer_join_extra_condition: conditions.BULKY_AT_NIGHT_SQL,
     conditions.join_text_key: conditions.SITES_BY_NAME_SQL,
+    conditions.join_two_sided_condition: conditions.OTHER_VANS_SQL,
+    conditions.join_edit_distance: conditions.NEAR_NAMES_SQL,
     conditions.join_interval: conditions.SCANS_DURING_STOPS_SQL,
     conditions.join_as_of: conditions.LAST_ARRIVAL_SQL,
     conditions.join_point_in_time: conditions.DEPOT_AT_SCAN_TIME_SQL,
@@ -91,6 +95,7 @@ EXPECTED_SQL = {
     maintenance.join_checked_many_to_one: maintenance.SINGLE_VAN_SQL,
     maintenance.append_new_rows: maintenance.EXTENDED_ROSTER_SQL,
     maintenance.merge_depot_changes: maintenance.MERGED_DEPOTS_SQL,
+    maintenance.depot_history_to_table: maintenance.DEPOT_VERSIONS_SQL,
     maintenance.purge_deleted_depots: maintenance.REMAINING_PARCELS_SQL,
     maintenance.join_refresh_changed_keys: maintenance.REFRESHED_JOIN_SQL,
     network.depot_root_lookup: network.DEPOT_ROOTS_SQL,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mortise.jobs import loading, maintenance
 from mortise.jobs.tables import load
 from mortise.sinks import stored
-from mortise.sinks.scratch import materialize, shared_folder
+from mortise.sinks.scratch import materialize, release, shared_folder
 from mortise.sinks.stored import StoredTable, store
 from mortise.sinks.updates import ChangeLayout, MergedTable
 from tests.odd_tables import write_odd_tables
@@ -84,6 +84,8 @@ def test_a_merge_does_not_depend_on_the_order_of_batches(spark, folder, order):
     ("job", "sql"),
     [
         (loading.feed_join_to_table, loading.FEED_WITH_VANS_SQL),
+        (loading.sql_script_to_table, loading.STRANDED_PARCELS_SQL),
+        (maintenance.depot_history_to_table, maintenance.DEPOT_VERSIONS_SQL),
         (maintenance.split_by_match, maintenance.PARCELS_WITH_FLAG_SQL),
         (maintenance.full_join_to_folders, maintenance.PRESENCE_SQL),
         (maintenance.append_new_rows, maintenance.EXTENDED_ROSTER_SQL),
@@ -135,6 +137,30 @@ def test_each_presence_has_its_own_folder(spark, data_dir, folder):
     assert folders == {"presence=both", "presence=left_only", "presence=right_only"}
 
 
+def test_a_purge_leaves_no_purged_row_on_disk_and_a_rerun_writes_nothing(spark, data_dir, folder):
+    maintenance.purge_deleted_depots(spark, data_dir, folder.path)
+    files = sorted(Path(folder.path).rglob("*.parquet"))
+    on_disk = spark.read.parquet(*map(str, files))
+    assert_equals_sql(on_disk, maintenance.REMAINING_PARCELS_SQL, data_dir)
+    maintenance.purge_deleted_depots(spark, data_dir, folder.path)
+    assert sorted(Path(folder.path).rglob("*.parquet")) == files
+
+
+def test_vacuum_spares_what_another_run_wrote(spark, folder):
+    store(spark.range(1), folder)
+    numbers = store(spark.range(2), folder)
+    numbers.overwrite(spark.range(3))
+    assert [Path(path).name for path in numbers.vacuum()] == ["000001-whole"]
+    assert folder.names() == ["000001-whole", "000003-whole"]
+
+
+def test_only_scratch_tables_are_released(spark, folder):
+    scratch, kept = materialize(spark.range(3)), store(spark.range(3), folder).read()
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (scratch, kept)]
+    release(scratch, kept)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
