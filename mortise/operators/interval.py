@@ -11,13 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import all_present, column, columns, joined_names, other_names
 from mortise.functions.time import time_bin
+from mortise.operators.as_of import as_of_join
 from mortise.operators.counting import tally
 from mortise.operators.joins import aliased_join, join
+from mortise.operators.lookups import lookup
 from mortise.plans.hot_keys import NO_SKEW, Skew, with_lanes
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.sizing import fits_broadcast
@@ -28,6 +30,7 @@ _FEW_RANGES = 100
 _RANGE_SAMPLE_RATE = 0.1
 # A range that overlaps more bins than this counts as long.
 _SHORT_RANGE_BINS = 12
+_LAST_BIN = 2**62
 
 
 def interval_join(
@@ -101,10 +104,17 @@ def _binned(
     point_keys = [f"__point_{position}" for position in range(len(keys.left))]
     occupied = points.select(*columns(keys.left), "__bin").toDF(*point_keys, "__bin")
     occupied = join(occupied, ranges.where(is_long), dict(zip(point_keys, keys.right)), "semi")
-    sides = {"range": ranges.where(is_long), "point": materialize_if_large(occupied.distinct())}
-    long = (
-        aliased_join(sides, dict(zip(keys.right, point_keys)))
-        .where((F.col("__bin") >= first) & (is_open | (F.col("__bin") <= last)))
-        .select("range.*", "__bin")
-    )
+    place = F.row_number().over(Window.partitionBy(*point_keys).orderBy("__bin"))
+    occupied = materialize_if_large(occupied.distinct().withColumn("__place", place))
+
+    # Two as-of joins find the run of occupied bins that a range covers, so no other pair is formed.
+    on = dict(zip(keys.right, point_keys))
+    long = ranges.where(is_long)
+    for name, edge in (("__before", first - 1), ("__last", F.coalesce(last, F.lit(_LAST_BIN)))):
+        long = as_of_join(long.withColumn("__edge", edge), occupied, on, "__edge", "__bin")
+        long = long.withColumn(name, F.coalesce("__place", F.lit(0))).drop("__bin", "__place")
+        long = materialize_if_large(long)
+    places = F.explode(F.expr("sequence(__before + 1, __last)")).alias("__place")
+    long = long.where("__before < __last").select(*columns(ranges.columns), places)
+    long = lookup(long, occupied, {**on, "__place": "__place"}).drop("__place")
     return short.union(materialize_if_large(long))
