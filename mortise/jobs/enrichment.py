@@ -9,6 +9,7 @@ from mortise.jobs.tables import load_all
 from mortise.operators.coverage import coverage, divide
 from mortise.operators.joins import aliased_join, join
 from mortise.operators.lookups import lookup, lookup_least, nest_matches
+from mortise.plans.hot_keys import NO_SKEW
 from mortise.plans.sizing import fits_broadcast
 from mortise.sinks.scratch import materialize_if_large
 
@@ -47,8 +48,9 @@ LEFT JOIN vans v ON v.depot = p.depot
 def semi_anti_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed depots that need a van: parcels are waiting there, and none is on the roster."""
     depots, parcels, vans = load_all(spark, data_dir, "depots", "parcels", "vans")
-    without_van = join(depots.select("depot", "depot_name", "area"), vans, "depot", "anti")
-    return join(without_van, parcels, "depot", "semi")
+    # The register holds each depot once, so there is no hot key to sample for.
+    without_van = join(depots.drop("parent_depot"), vans, "depot", "anti", skew=NO_SKEW)
+    return join(without_van, parcels, "depot", "semi", skew=NO_SKEW)
 
 
 STRANDED_DEPOTS_SQL = """
