@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,30 +21,55 @@ from mortise.sinks.preview import PREVIEW_ROWS
 from mortise.sinks.stored import store
 from mortise.sources.scripts import run_sql
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``mortise.jobs`` from ``(spark, data_dir)`` to a DataFrame."""
+
+def find_jobs() -> Jobs:
+    """The jobs of every module in ``mortise.jobs``."""
     found = {}
     for info in pkgutil.iter_modules(jobs.__path__):
-        module = importlib.import_module(f"{jobs.__name__}.{info.name}")
-        found |= {name: each for name, each in vars(module).items() if _is_job(name, each)}
+        found |= jobs_in(importlib.import_module(f"{jobs.__name__}.{info.name}"))
     return found
 
 
+def jobs_in(module: ModuleType) -> Jobs:
+    """Every public function of the module from ``(spark, data_dir)`` to a DataFrame."""
+    return {name: each for name, each in vars(module).items() if _is_job(name, each)}
+
+
+def describe(known: Jobs) -> str:
+    """One line per job, with its name and purpose."""
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in known.items()}
+    return "\n".join(f"{name:28}{purpose}" for name, purpose in purposes.items())
+
+
+def result_options() -> argparse.ArgumentParser:
+    """The options of every command that computes a table."""
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--master", help="Spark master, such as local[8]")
+    common.add_argument("--save", help="write the result to this new folder instead of printing it")
+    common.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="how many rows to print")
+    return common
+
+
+def show_or_save(result: DataFrame, options: argparse.Namespace) -> None:
+    """Do with a result what the :func:`result_options` ask for."""
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in find_jobs().items()}
-        print("".join(f"{name:28}{purpose}\n" for name, purpose in purposes.items()), end="")
+        print(describe(find_jobs()))
         return
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("mortise").setLevel(logging.INFO)
-    result = options.run(build_session(f"mortise {options.command}", options.master), options)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.rows, truncate=False)
+    spark = build_session(f"mortise {options.command}", options.master)
+    show_or_save(options.run(spark, options), options)
 
 
 def _is_job(name: str, candidate: object) -> bool:
@@ -80,11 +106,7 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master, such as local[8]")
-    common.add_argument("--save", help="write the result to this new folder instead of printing it")
-    common.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="how many rows to print")
-
+    common = result_options()
     parser = argparse.ArgumentParser(prog="mortise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
