@@ -33,8 +33,9 @@ from mortise.sinks.scratch import materialize
 _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
-# The members of a bucket agree on all bits outside ``free``, and on the first chain from ``start``.
-_BUCKET_SCHEMA = "bucket long, free long, start int, key_bits long, fingerprint long"
+# A bucket's ring consists of the ``free`` bits, and its chains begin at segment ``start``. Its
+# members agree on the first chain and outside the ring, which leaves the bits ``still_free``.
+_BUCKET_SCHEMA = "bucket long, free long, start int, still_free long, fingerprint long"
 
 
 def with_fingerprints(
@@ -129,17 +130,16 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, bucket_size: int)
     while True:
         members = pending.mapInArrow(partial(_bucket_members, ring), _BUCKET_SCHEMA)
         members = materialize(members.withColumn("bucket", F.xxhash64("bucket", "free", "start")))
-        still_free = F.col("free").bitwiseXOR(F.col("key_bits"))
         # With fewer free bits than segments, a bucket has too few possible members to be split.
-        sizes = members.where(F.bit_count(still_free) >= ring.segments).groupBy("bucket").count()
+        sizes = members.where(F.bit_count("still_free") >= ring.segments).groupBy("bucket").count()
         crowded = materialize(sizes.where(F.col("count") > bucket_size).hint("rebalance"))
         if crowded.isEmpty():
             break
         settled.append(members.join(crowded, "bucket", "left_anti"))
         pending = members.join(crowded, "bucket", "left_semi")
-        pending = pending.select(still_free.alias("free"), "fingerprint")
+        pending = pending.select(F.col("still_free").alias("free"), "fingerprint")
 
-    buckets = reduce(DataFrame.unionByName, settled, members).drop("key_bits")
+    buckets = reduce(DataFrame.unionByName, settled, members).drop("still_free")
     buckets = buckets.repartition("bucket").sortWithinPartitions("bucket")
     link = partial(_spanning_links, ring, root_finder())
     return buckets.mapInArrow(link, "node long, other long")
@@ -203,11 +203,11 @@ def _bucket_members(ring: Ring, batches: Batches) -> Batches:
         layouts, layout = np.unique(frees, return_inverse=True)
         for start in range(ring.segments):
             keys = np.array([ring.chains(free, start)[0] for free in layouts.tolist()])
-            key_bits = keys.view(np.int64)[layout]
+            still_free = frees ^ keys.view(np.int64)[layout]
             starts = np.full(len(frees), start, np.int32)
             yield pa.record_batch(
-                [fingerprints & key_bits, frees, starts, key_bits, fingerprints],
-                ["bucket", "free", "start", "key_bits", "fingerprint"],
+                [fingerprints & ~still_free, frees, starts, still_free, fingerprints],
+                ["bucket", "free", "start", "still_free", "fingerprint"],
             )
 
 

@@ -70,6 +70,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, bucket_size
     for _ in range(400):
         flipped = generator.sample(range(64), generator.randint(2, 4))
         prints.add(centre ^ sum(1 << bit for bit in flipped))
+    # A second crowd that differs from the first only in bits on which the first is split.
+    prints |= {each ^ 0xFFF for each in prints}
     walk = generator.getrandbits(64)
     for _ in range(200):
         walk ^= sum(1 << bit for bit in generator.sample(range(64), generator.randint(1, 4)))
