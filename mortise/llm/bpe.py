@@ -32,6 +32,7 @@ from mortise.llm.arrays import (
     offsets_of,
     owners_of,
     run_offsets,
+    sliding_minimum,
 )
 from mortise.llm.tasks import block_function, blocks, valid_text, with_fields
 
@@ -40,6 +41,8 @@ TOKEN_TYPE = np.dtype("<u4")
 _BLOCK_BYTES, _LOT_BYTES = 4 * 1024 * 1024, 256 * 1024
 # The Latin, Greek and Cyrillic letters end here. None of them combines with its neighbour.
 _PLAIN_LETTERS_END = 0x530
+# One merge per round would take a longer word thousands of rounds.
+_LONG_WORD_SYMBOLS = 1000
 _NO_MERGE = np.iinfo(np.int32).max
 _UNSUPPORTED_OPTIONS = (
     "dropout",
@@ -87,9 +90,13 @@ def decode(encoded: DataFrame, codec: BytePairCodec, *, ids_col: str = "token_id
 
 
 class MergeTable:
-    """Ranked merges of symbol pairs. Row ``rank`` of ``merges`` is (left, right, merged)."""
+    """Ranked merges of symbol pairs, none of which spans more than ``longest`` characters.
 
-    def __init__(self, merges: np.ndarray) -> None:
+    Row ``rank`` of ``merges`` is (left, right, merged).
+    """
+
+    def __init__(self, merges: np.ndarray, longest: int) -> None:
+        self._longest = longest
         left, right, self._merged = merges.astype(np.int64).reshape(-1, 3).T
         ranks = np.arange(len(left), dtype=np.int32)
         made_at = np.full(int(merges.max(initial=0)) + 1, -1)
@@ -113,7 +120,10 @@ class MergeTable:
             stays = lowest != _NO_MERGE
             finished.append((symbols[~stays], words[~stays]))
 
-            lefts = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            is_due = stays & (ranks == lowest)
+            if np.diff(offsets).max() > _LONG_WORD_SYMBOLS:
+                is_due |= self._is_lowest_nearby(symbols, ranks)
+            lefts = _without_overlaps(np.flatnonzero(is_due))
             symbols[lefts] = self._merged[ranks[lefts]]
             stays[lefts + 1] = False
             changed = np.zeros(len(symbols), bool)
@@ -125,6 +135,15 @@ class MergeTable:
         order = np.argsort(words, kind="stable")
         return symbols[order], words[order]
 
+    def _is_lowest_nearby(self, symbols: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Pairs that need not wait, since no token from an earlier merge could grow to reach them.
+
+        Pairs of equal symbols are left out, because the start of their run decides which merge.
+        """
+        padded = np.pad(ranks, self._longest, constant_values=_NO_MERGE)
+        is_lowest = ranks == sliding_minimum(padded, 2 * self._longest + 1)
+        return is_lowest & (ranks != _NO_MERGE) & (symbols != np.roll(symbols, -1))
+
     def _pair_ranks(self, symbols: np.ndarray, words: np.ndarray, lefts: np.ndarray) -> np.ndarray:
         rights = np.minimum(lefts + 1, len(symbols) - 1)
         coded = pa.array(symbols[lefts] << 32 | symbols[rights]).dictionary_encode()
@@ -148,7 +167,7 @@ class BytePairCodec:
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
-        self._table = MergeTable(np.array(merges))
+        self._table = MergeTable(np.array(merges), longest=max(map(len, vocabulary)))
         self._inner_ids, self._final_ids = (_alphabet(vocabulary, end) for end in ("", suffix))
 
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}

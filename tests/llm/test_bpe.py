@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import random
+import string
 from collections import Counter
 from itertools import batched, pairwise
 
@@ -55,6 +57,8 @@ def test_every_letter_of_the_plain_range_and_long_words(coders):
     letters = [f"{chr(point)}x {chr(point)}" for point in range(0x600)]
     assert_agree(coders, [" ".join(some) for some in batched(letters, 16)])
     long_words = ["!" * 50_001, prose(3000, 1).replace(" ", "")]
+    for alphabet in (string.ascii_lowercase, "aho", "!.*-="):
+        long_words.append("".join(random.Random(0).choices(alphabet, k=100_000)))
     assert_agree(coders, ["a" * n for n in range(40)] + long_words)
 
 
