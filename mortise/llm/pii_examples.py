@@ -62,6 +62,8 @@ _CUES = {
 }
 _TOP_LEVEL_DOMAINS = "com org net edu io de fr es uk".split()
 _EXCERPT_RADIUS = 40
+# Two items side by side read as one long number, and then the patterns miss both.
+_SIDE_BY_SIDE_SHARE = 0.2
 
 
 def planted_examples(
@@ -83,7 +85,7 @@ def plant(excerpts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
     generator = random.Random(seed)
     kinds = cycle([each for kind in KINDS for each in (kind, None)])
     chosen = islice(cycle([*excerpts, ""]), count)
-    return [_planted(excerpt, kind, generator) for excerpt, kind in zip(chosen, kinds)]
+    return [_example(excerpt, kind, generator) for excerpt, kind in zip(chosen, kinds)]
 
 
 def _excerpt(text: str) -> str:
@@ -95,23 +97,32 @@ def _excerpt(text: str) -> str:
     return " ".join(words[start > 0 : len(words) - (end < len(text))])
 
 
-def _planted(excerpt: str, kind: str | None, generator: random.Random) -> Example:
+def _example(excerpt: str, kind: str | None, generator: random.Random) -> Example:
     excerpt = excerpt or _filled(generator.choice(["", "W W W W", "W, W. W W"]), generator)
-    spans = pattern_spans(excerpt)
+    found = pattern_spans(excerpt)
     gaps = [0, len(excerpt), *(space.start() for space in re.finditer(" ", excerpt))]
-    gap = generator.choice([at for at in gaps if not any(s.start < at < s.end for s in spans)])
+    gap = generator.choice([at for at in gaps if not any(s.start < at < s.end for s in found)])
 
-    item = _filled(generator.choice(_FORMS.get(kind, _DECOYS).split("|")), generator)
-    if kind == "card":
-        item = item[:-1] + str(-luhn_remainder(re.sub(r"\D", "", item[:-1] + "0")) % 10)
     cue = generator.choice(_CUES[kind].split())
-    before = excerpt[:gap] + generator.choice([" ", " ", "\n", f" {cue} ", f" {cue}: "])
-    after = generator.choice(["", "", ".", ",", ";"]) + " " * (gap == 0) + excerpt[gap:]
+    text = excerpt[:gap] + generator.choice([" ", " ", "\n", f" {cue} ", f" {cue}: "])
+    has_neighbour = kind is not None and generator.random() < _SIDE_BY_SIDE_SHARE
+    planted = []
+    for each in [kind, generator.choice(KINDS)] if has_neighbour else [kind]:
+        item = _item(each, generator)
+        planted += [Span(each, len(text), len(text + item))] if each else []
+        text += f"{item} "
+    text = text[:-1] + generator.choice(["", "", ".", ",", ";"]) + " " * (gap == 0) + excerpt[gap:]
 
-    text = before + item + after
     shift = len(text) - len(excerpt)
-    spans = [s if s.start < gap else Span(s.kind, s.start + shift, s.end + shift) for s in spans]
-    return text, spans + [Span(kind, len(before), len(before + item))] * (kind is not None)
+    moved = [s if s.start < gap else Span(s.kind, s.start + shift, s.end + shift) for s in found]
+    return text, moved + planted
+
+
+def _item(kind: str | None, generator: random.Random) -> str:
+    item = _filled(generator.choice(_FORMS.get(kind, _DECOYS).split("|")), generator)
+    if kind == "card":
+        return item[:-1] + str(-luhn_remainder(re.sub(r"\D", "", item[:-1] + "0")) % 10)
+    return item
 
 
 def _filled(form: str, generator: random.Random) -> str:
