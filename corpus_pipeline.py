@@ -17,7 +17,7 @@ from mortise.llm.pii import fit_pii, redact_pii
 from mortise.llm.simhash import drop_near_duplicates
 from mortise.llm.tasks import fresh_name
 from mortise.llm.toxicity import drop_toxic, fit_toxicity
-from mortise.sinks.scratch import materialize
+from mortise.sinks.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs

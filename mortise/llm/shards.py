@@ -22,6 +22,8 @@ from mortise.llm.tasks import text_or_empty
 
 SHARD_BYTES = 4 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
+# Beyond this many shards, each task works through several.
+_MOST_TASKS = 100_000
 
 
 class Shards:
@@ -67,7 +69,7 @@ class Shards:
         return self._grouped(parcels, "receiver").applyInArrow(run, schema)
 
     def _grouped(self, table: DataFrame, name: str) -> GroupedData:
-        return table.repartitionById(self.count, name).groupBy(name)
+        return table.repartitionById(min(self.count, _MOST_TASKS), name).groupBy(name)
 
 
 def parcel_schema(**element_types: str) -> str:
