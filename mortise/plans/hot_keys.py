@@ -70,8 +70,10 @@ class Skew:
 
         def of_side(side: str) -> DataFrame | None:
             rows = found.filter(found[side].to_numpy() > 1)
-            hot = left.sparkSession.createDataFrame(rows, lanes.schema) if len(rows) else None
-            return hot and hot.select(*names, F.col(side).alias("__lanes"))
+            if not len(rows):
+                return None
+            hot = left.sparkSession.createDataFrame(rows, lanes.schema)
+            return hot.select(*names, F.col(side).alias("__lanes"))
 
         return cls(of_side("left"), of_side("right"), (left, right, keys))
 
