@@ -13,6 +13,7 @@ their best results.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, field
 from statistics import NormalDist
 
 import numpy as np
@@ -22,14 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column
-from mortise.llm.arrays import ranges
 from mortise.plans.sizing import shuffle_partitions
 
-# Counts and pages fit into one byte each, so all arrays are counted in a few vector passes.
-_PROJECTIONS, _PAGES = 255, 256
+# Pages and counts fit into one byte each, so a few queries' counts stay in the processor's cache.
+_PROJECTIONS, _PAGES, _QUERIES_AT_ONCE = 255, 256, 15
 _HALF_WINDOW = 1.5
 _RADIUS_GROWTH, _LEAST_RADIUS = 1.25, 0.02
 _NORMAL = NormalDist()
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def nearest_neighbours(
@@ -73,7 +74,8 @@ def nearest_neighbours(
     cells = dealt(vectors, False, vector_blocks, query_blocks).union(
         dealt(queries, True, query_blocks, vector_blocks)
     )
-    tasks = min(2 * vector_blocks * query_blocks, max(shuffle_partitions(cells.sparkSession), cores))
+    most_tasks = max(shuffle_partitions(vectors.sparkSession), cores)
+    tasks = min(2 * vector_blocks * query_blocks, most_tasks)
     found = (
         cells.repartition(tasks, "cell")
         .groupBy("cell", F.size("vector"))
@@ -83,25 +85,40 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+@dataclass
+class Search:
+    """One query's progress in one block, with the ``ids`` and ``scores`` of its best so far."""
+
+    query: np.ndarray
+    length: float
+    centres: np.ndarray
+    radius: float
+    is_unverified: np.ndarray
+    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    is_finished: bool = False
+
+
 class CollisionIndex:
     """Sorted projections of one block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, miss_rate: float) -> None:
         self.ids, self.vectors = ids, vectors
-        scaled = _within_unit_ball(vectors)
+        self._longest = _greatest_length(vectors)
+        scaled = vectors / self._longest
         lift = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
-        self._points = np.column_stack([scaled, lift])
-        self._directions = _directions(self._points.shape[1])
-        self._pilot = self._points[:: math.ceil(len(ids) / _PAGES)]
+        points = np.column_stack([scaled, lift])
+        self._directions = _directions(points.shape[1])
+        self._pilot = points[:: math.ceil(len(ids) / _PAGES)]
 
         # Shifting each array past the one before lets one binary search serve them all.
-        self._reach = math.sqrt(self._points.shape[1]) + 1
+        self._reach = math.sqrt(points.shape[1]) + 1
         self._shifts = np.arange(_PROJECTIONS) * 2 * self._reach
         page_of_rank = (np.arange(len(ids)) * _PAGES // len(ids)).astype(np.uint8)
         page_ends = np.searchsorted(page_of_rank, np.arange(_PAGES - 1), side="right") - 1
         self._pages = np.empty((_PROJECTIONS, len(ids)), np.uint8)
         self._fences = np.empty((_PROJECTIONS, _PAGES - 1))
-        for array, values in enumerate(self._directions @ self._points.T):
+        for array, values in enumerate(self._directions @ points.T):
             order = np.argsort(values)
             self._pages[array, order] = page_of_rank
             self._fences[array] = values[order[page_ends]] + self._shifts[array]
@@ -110,37 +127,53 @@ class CollisionIndex:
         deviation = math.sqrt(_PROJECTIONS * chance * (1 - chance))
         self.threshold = int(_PROJECTIONS * chance + _NORMAL.inv_cdf(miss_rate) * deviation)
 
-    def candidates(self, query: np.ndarray, k: int, excluded_id: int) -> np.ndarray:
-        """The rows that reach the collision threshold before ``k`` lie within the radius."""
-        point = np.append(_within_unit_ball(query[None]), 0)
-        centres = self._directions @ point
-        allowed = self.ids != excluded_id
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[Search]:
+        """Widen each query's windows until ``k`` verified vectors lie within its radius."""
+        searches = [self._begin(*query, k) for query in zip(ids, queries)]
+        unfinished = searches
+        while unfinished:
+            for first in range(0, len(unfinished), _QUERIES_AT_ONCE):
+                some = unfinished[first : first + _QUERIES_AT_ONCE]
+                for search, counts in zip(some, self._collisions(some)):
+                    self._verify(search, counts >= self.threshold, k)
+            unfinished = [search for search in unfinished if not search.is_finished]
+        return searches
+
+    def _begin(self, query_id: int, query: np.ndarray, k: int) -> Search:
+        length = _greatest_length(query[None])
+        point = np.append(query / length, 0)
         radius = self._first_radius(point, k)
-        while True:
-            rows = np.flatnonzero((self._collisions(centres, radius) >= self.threshold) & allowed)
-            distances = np.sqrt(np.maximum(2 - 2 * self._points[rows] @ point, 0))
-            kth = np.partition(distances, k - 1)[k - 1] if len(rows) >= k else math.inf
-            if kth <= radius or len(rows) == np.count_nonzero(allowed):
-                return rows
-            radius = min(radius * _RADIUS_GROWTH, kth * (1 + 1e-9))
-
-    def search(self, query: np.ndarray, k: int, excluded_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact inner products of the best ``k`` candidates."""
-        rows = self.candidates(query, k, excluded_id)
+        return Search(query, length, self._directions @ point, radius, self.ids != query_id)
+
+    def _collisions(self, searches: list[Search]) -> np.ndarray:
+        """Per query and vector, in how many arrays the vector's page touches the query's window."""
+        centres = np.column_stack([search.centres for search in searches])
+        reach = _HALF_WINDOW * np.array([search.radius for search in searches])
+        edges = np.clip([centres - reach, centres + reach], -self._reach, self._reach)
+        pages = np.searchsorted(self._fences.ravel(), edges + self._shifts[:, None])
+        pages -= np.arange(_PROJECTIONS)[:, None] * (_PAGES - 1)
+        firsts, lasts = pages.astype(np.uint8)[..., None]
+        counts = np.zeros((len(searches), len(self.ids)), np.uint8)
+        for own_pages, first, width in zip(self._pages, firsts, lasts - firsts):
+            # Pages before the first wrap around to large bytes.
+            counts += (own_pages - first <= width).view(np.uint8)
+        return counts
+
+    def _verify(self, search: Search, is_frequent: np.ndarray, k: int) -> None:
+        """Score the new candidates, and then finish the search or give it its next radius."""
+        new = np.flatnonzero(is_frequent & search.is_unverified)
+        search.is_unverified[new] = False
         # Unlike a matrix product, this rounds equal vectors alike, so their ties stay ties.
-        scores = (self.vectors[rows] * query).sum(axis=1)
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
-
-    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """For each vector, in how many arrays it lies on a page that the query's window touches."""
-        edges = centres + np.array([[-_HALF_WINDOW], [_HALF_WINDOW]]) * radius
-        edges = np.clip(edges, -self._reach, self._reach) + self._shifts
-        pages = np.searchsorted(self._fences.ravel(), edges)
-        first, last = (pages - np.arange(_PROJECTIONS) * (_PAGES - 1)).astype(np.uint8)[..., None]
-        # Pages before the first wrap around to large bytes.
-        collides = self._pages - first <= last - first
-        return np.add.reduce(collides.view(np.uint8), axis=0, dtype=np.uint8)
+        scores = np.append(search.scores, np.einsum("ij,j->i", self.vectors[new], search.query))
+        ids = np.append(search.ids, self.ids[new])
+        kth_score = np.partition(scores, -k)[-k] if len(scores) >= k else -math.inf
+        good = np.flatnonzero(scores >= kth_score)
+        best = good[np.lexsort((ids[good], -scores[good]))[:k]]
+        search.ids, search.scores = ids[best], scores[best]
+
+        kth_distance = math.sqrt(max(2 - 2 * kth_score / search.length / self._longest, 0))
+        search.is_finished = kth_distance <= search.radius or not search.is_unverified.any()
+        search.radius = min(search.radius * _RADIUS_GROWTH, kth_distance)
 
     def _first_radius(self, point: np.ndarray, k: int) -> float:
         """The k-th distance if the block's inner products were normally distributed."""
@@ -164,27 +197,19 @@ def _search_cell(cell: pa.Table, k: int, miss_rate: float) -> pa.Table:
     cell = cell.sort_by("id")
     ids, is_query = cell["id"].to_numpy(), cell["is_query"].to_numpy()
     vectors = pc.list_flatten(cell["vector"]).to_numpy().reshape(len(ids), -1)
-    queries = np.flatnonzero(is_query)
-    width = min(k, len(ids) - len(queries))
-    counts = np.zeros(len(queries), np.int64)
-    found, scores = np.zeros((len(queries), width), np.int64), np.zeros((len(queries), width))
-    if found.size:
-        index = CollisionIndex(ids[~is_query], vectors[~is_query], miss_rate)
-        for row, query in enumerate(queries):
-            best, products = index.search(vectors[query], k, ids[query])
-            counts[row] = len(best)
-            found[row, : len(best)], scores[row, : len(best)] = best, products
-    filled = ranges(np.arange(len(queries)) * width, counts)
-    return pa.table(
-        [np.repeat(ids[queries], counts), found.ravel()[filled], scores.ravel()[filled]],
-        ["query_id", "vec_id", "score"],
-    )
-
-
-def _within_unit_ball(vectors: np.ndarray) -> np.ndarray:
-    """The vectors divided by their greatest length, in two steps so that no square overflows."""
-    vectors = vectors / np.abs(vectors).max()
-    return vectors / np.sqrt((vectors**2).sum(axis=1).max())
+    if is_query.all() or not is_query.any():
+        return _FOUND.empty_table()
+    index = CollisionIndex(ids[~is_query], vectors[~is_query], miss_rate)
+    searches = index.search(ids[is_query], vectors[is_query], k)
+    found, scores = zip(*((search.ids, search.scores) for search in searches))
+    query_ids = np.repeat(ids[is_query], list(map(len, found)))
+    return pa.table([query_ids, np.concatenate(found), np.concatenate(scores)], schema=_FOUND)
+
+
+def _greatest_length(vectors: np.ndarray) -> float:
+    """The length of the longest vector, found without squaring very large or small numbers."""
+    scale = np.abs(vectors).max()
+    return scale * np.sqrt(((vectors / scale) ** 2).sum(axis=1).max())
 
 
 def _directions(dimensions: int) -> np.ndarray:

@@ -54,10 +54,9 @@ def test_collision_counts_spare_most_vectors_from_verification():
     matrix = generator.standard_normal((8000, 64))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     index = CollisionIndex(np.arange(len(matrix)), matrix, miss_rate=0.02)
-    for query in range(30):
-        verified = index.candidates(matrix[query], 20, excluded_id=query)
-        assert len(verified) < 0.2 * len(matrix)
-        assert np.isin(np.argsort(-matrix @ matrix[query])[1:21], verified).mean() >= 0.9
+    for query, search in enumerate(index.search(np.arange(30), matrix[:30], 20)):
+        assert search.is_unverified.mean() > 0.8
+        assert np.isin(np.argsort(-matrix @ matrix[query])[1:21], search.ids).mean() >= 0.9
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
