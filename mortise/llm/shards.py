@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column, total
-from mortise.llm.arrays import as_lists, run_offsets
+from mortise.llm.arrays import as_lists, flat_bytes, run_offsets
 from mortise.llm.tasks import text_or_empty
 
 SHARD_BYTES = 4 * 1024 * 1024
@@ -73,7 +73,7 @@ class Shards:
 
 
 def parcel_schema(**element_types: str) -> str:
-    """The Spark schema of parcels with these fields. Binary values are sent end to end."""
+    """The Spark schema of parcels with these fields. Binary values are joined and compressed."""
     fields = [
         f"{name} {kind if kind == 'binary' else f'array<{kind}>'}"
         for name, kind in element_types.items()
@@ -92,7 +92,7 @@ def pack(sender: int, receivers: np.ndarray, **fields: np.ndarray | pa.Array) ->
     for name, values in fields.items():
         lists = as_lists(pc.take(values, order), offsets)
         is_binary = pa.types.is_binary(lists.type.value_type)
-        parcels[name] = pc.binary_join(lists, b"") if is_binary else lists
+        parcels[name] = _compressed(pc.binary_join(lists, b"")) if is_binary else lists
     return pa.table(parcels)
 
 
@@ -103,6 +103,19 @@ def unpack(parcels: pa.Table, *names: str) -> list[np.ndarray]:
     return [senders, *(pc.list_flatten(parcels[name]).to_numpy() for name in names)]
 
 
+def unpack_bytes(parcels: pa.Table, name: str) -> bytes:
+    """The values of a binary field of every record in the parcels, end to end."""
+    frames = pa.py_buffer(flat_bytes(parcels[name].combine_chunks())[0])
+    return pa.input_stream(frames, compression="zstd").read()
+
+
+def _compressed(values: pa.Array) -> pa.Array:
+    """Spark's own shuffle codec has no entropy coder, and gains little on short pieces of text."""
+    codec = pa.Codec("zstd")
+    frames = [codec.compress(value, asbytes=True) for value in values.to_pylist()]
+    return pa.array(frames, pa.binary())
+
+
 def _in_order(documents: pa.Table) -> pa.Table:
     """Sort by id, nulls last, so that a position in the shard means the same in every pass."""
     return documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])

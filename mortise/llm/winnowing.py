@@ -31,7 +31,6 @@ from mortise.llm.arrays import (
     as_lists,
     as_structs,
     fits_window,
-    flat_bytes,
     gram_hashes,
     is_in,
     mix,
@@ -42,7 +41,7 @@ from mortise.llm.arrays import (
     sliding_minimum,
     true_runs,
 )
-from mortise.llm.shards import Shards, pack, parcel_schema, unpack
+from mortise.llm.shards import Shards, pack, parcel_schema, unpack, unpack_bytes
 
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 CROWDED_ANCHOR_PIECES = 8192
@@ -236,7 +235,7 @@ class _Steps:
         senders, starts, windows, doc_ids, lots = unpack(
             parcels, "start", "windows", "doc_id", "lot"
         )
-        symbols = flat_bytes(parcels["symbols"].combine_chunks())[0].view(self.search.symbol_type)
+        symbols = np.frombuffer(unpack_bytes(parcels, "symbols"), self.search.symbol_type)
         lengths = windows.astype(np.int64) + self.search.window - 1
         origins = offsets_of(lengths)
         lot_count = min(256, math.ceil((len(symbols) + 1) / _LOT_SYMBOLS))
