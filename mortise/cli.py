@@ -18,8 +18,7 @@ from mortise.operators.joins import join
 from mortise.session import build_session
 from mortise.sinks.folders import Folder
 from mortise.sinks.preview import PREVIEW_ROWS
-from mortise.sinks.stored import store
-from mortise.sources.scripts import run_sql
+from mortise.sources.scripts import run_sql, store_sql
 
 Jobs = dict[str, Callable[..., DataFrame]]
 
@@ -101,8 +100,9 @@ def _run_join(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     text = options.text if options.file is None else options.file.read_text(encoding="utf-8")
     tables = {name: spark.read.parquet(path) for name, path in options.table}
-    result = run_sql(spark, text, tables)
-    return store(result, Folder(spark, options.output)).read() if options.output else result
+    if options.output:
+        return store_sql(Folder(spark, options.output), text, tables)
+    return run_sql(spark, text, tables)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -12,7 +12,7 @@ from mortise.sinks.preview import preview
 from mortise.sinks.scratch import output_folder
 from mortise.sinks.stored import store
 from mortise.sources.delimited import ParsedLines, parse_lines
-from mortise.sources.scripts import run_sql
+from mortise.sources.scripts import run_sql, store_sql
 from mortise.sources.views import publish
 
 FEED_SCHEMA = "depot INT NOT NULL, item STRING, size_class STRING"
@@ -117,7 +117,7 @@ def sql_script_to_table(
     """
     folder = output_folder(spark, output_dir, "sql_script_to_table")
     tables = {name: load(spark, data_dir, name) for name in ("parcels", "vans_next", "depots")}
-    return store(run_sql(spark, STRANDED_PARCELS_SCRIPT, tables), folder / "stranded").read()
+    return store_sql(folder / "stranded", STRANDED_PARCELS_SCRIPT, tables)
 
 
 STRANDED_PARCELS_SCRIPT = """
@@ -125,7 +125,7 @@ STRANDED_PARCELS_SCRIPT = """
 CREATE OR REPLACE TEMPORARY VIEW stranded AS
 SELECT p.*
 FROM parcels AS p
-LEFT ANTI JOIN (SELECT DISTINCT depot FROM vans_next) AS v ON p.depot = v.depot;
+LEFT ANTI JOIN vans_next AS v ON p.depot = v.depot;
 
 SELECT s.*, IF(d.depot IS NULL, '-- unlisted; ask', d.depot_name) AS depot_name
 FROM stranded AS s

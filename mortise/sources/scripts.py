@@ -7,6 +7,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mortise.session import scoped_settings
+from mortise.sinks.folders import Folder
+from mortise.sinks.stored import store
 from mortise.sources.views import publish
 
 # Inside the first five of these, neither a semicolon nor two dashes mean anything.
@@ -36,6 +39,15 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) ->
     return [spark.sql(statement) for statement in statements][-1]
 
 
+def store_sql(folder: Folder, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Keep the result of :func:`run_sql` as the stored table in ``folder``, and read it back.
+
+    Spark is told to split a hot key even where a later join then needs another shuffle.
+    """
+    with scoped_settings(folder.spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+        return store(run_sql(folder.spark, text, tables), folder).read()
+
+
 def split_statements(text: str) -> list[str]:
     """The statements between semicolons, without their ``--`` comments and without empty ones."""
     statements = [[]]
