@@ -33,7 +33,8 @@ def scatter(table: DataFrame) -> Column:
         origin = table.metadataColumn("_metadata")
         return F.xxhash64(origin["file_name"], origin["row_index"])
     hashable = [field.name for field in table.schema if _is_hashable(field.dataType)]
-    return F.xxhash64(F.spark_partition_id(), *columns(hashable))
+    # Adding the partition, rather than hashing it, takes the copies through the lanes in turn.
+    return F.shiftright(F.xxhash64(F.lit(0), *columns(hashable)), 1) + F.spark_partition_id()
 
 
 def key_hash(table: DataFrame, names: Sequence[str]) -> Column:
