@@ -20,6 +20,7 @@ from mortise.functions.columns import column
 from mortise.llm.arrays import as_structs
 from mortise.llm.pii_patterns import KINDS, Span, luhn_remainder, pattern_spans
 from mortise.llm.tasks import block_function, bounded_sample, valid_text
+from mortise.sinks.scratch import materialize, release
 
 Example = tuple[str, list[Span]]
 
@@ -76,7 +77,9 @@ def planted_examples(
 
     rows = documents.select(column(id_col).alias("id"), valid_text(text_col).alias("text"))
     excerpt = block_function(excerpts, "excerpt string")(F.col("text"))["excerpt"]
-    found = bounded_sample(rows, count, "id", "text").select(excerpt).toArrow()[0].to_pylist()
+    sample = materialize(bounded_sample(rows, count, "id", "text"))
+    found = sample.select(excerpt).toArrow()[0].to_pylist()
+    release(sample)
     return plant(sorted(found), count)
 
 
