@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterable
 from functools import partial
 from itertools import groupby, islice
 from pathlib import Path
@@ -196,7 +197,7 @@ def _read_back(template: ChatTemplate, schema: pa.Schema, batches: Batches) -> B
 def _digest_conversations(schema: pa.Schema, batches: Batches) -> Batches:
     """Stream the parts of each conversation through its digests, so that none is held whole."""
 
-    def digest(conv_id: int | None, parts: list[tuple]) -> dict:
+    def digest(conv_id: int | None, parts: Iterable[tuple]) -> dict:
         turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
         row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
         for _, _, n_turns, turns, loss, formatted_chars in parts:

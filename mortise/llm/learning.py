@@ -43,11 +43,11 @@ def labelled_sample(
     return texts.join(chosen, "id").select("text", "label").distinct()
 
 
-def without_near_copies(sample: DataFrame) -> DataFrame:
-    """The rows of a :func:`labelled_sample` that are mostly new among those of their label.
+def without_near_copies(sample: DataFrame, max_rows: int = MAX_EXAMPLES) -> DataFrame:
+    """Of at most ``max_rows`` labelled texts, those that are mostly new among their label's.
 
     One much-copied document would otherwise outweigh all others. A row goes if earlier rows have
-    most of its MinHash values, which are compared in one place since the sample is bounded.
+    most of its MinHash values, which the bound allows to be compared in one place.
     """
 
     def sketch(texts: pa.Array) -> pa.StructArray:
@@ -61,8 +61,8 @@ def without_near_copies(sample: DataFrame) -> DataFrame:
 
     key = F.xxhash64("text", "label")
     values = block_function(sketch, "values array<long>")(F.col("text"))["values"]
-    found = sample.select(key, "label", values).toDF("key", "label", "values").toArrow()
-    found = found.sort_by("key")
+    sketched = sample.select(key, "label", values).toDF("key", "label", "values")
+    found = bounded_sample(sketched, max_rows, "key").toArrow().sort_by("key")
     sketches = found["values"].combine_chunks().flatten().to_numpy().reshape(-1, _SKETCH_HASHES)
     new_values = np.zeros(len(found), int)
     for hashes in sketches.T:

@@ -85,7 +85,9 @@ class Ftrl:
     l2: float = 0.001
     updates: int = 6000
 
-    def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int):
+    def fit(
+        self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int
+    ) -> np.ndarray:
         """The ``size`` weights learned from rows of distinct slots and their values."""
         leader, squares = np.zeros((2, size))
         generator = np.random.default_rng(0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mortise.llm.arrays import as_lists, as_structs, hash_slots, offsets_of, reduce_each, true_runs
 from mortise.llm.chain_crf import ChainCrf
-from mortise.llm.learning import minimise, sigmoid, without_near_copies
+from mortise.llm.learning import MAX_EXAMPLES, minimise, sigmoid, without_near_copies
 from mortise.llm.tasks import block_function, bounded_sample, valid_text, with_fields
 from mortise.llm.token_labels import label_tokens, word_and_stem_hashes
 from mortise.llm.tokens import Tokens
@@ -71,8 +71,10 @@ def fit_toxic_tokens(sequences: DataFrame, max_sequences: int = MAX_SEQUENCES) -
     return ToxicityModel(tagger)
 
 
-def fit_toxicity(examples: DataFrame, max_sequences: int = MAX_SEQUENCES) -> ToxicityModel:
-    """Train on whole documents, as :func:`mortise.llm.learning.labelled_sample` gives them.
+def fit_toxicity(
+    examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_sequences: int = MAX_SEQUENCES
+) -> ToxicityModel:
+    """Train on up to ``max_examples`` rows of a :func:`mortise.llm.learning.labelled_sample`.
 
     Their words are labelled by :func:`mortise.llm.token_labels.label_tokens`. Up to half of the
     ``max_sequences`` are drawn from those with a suspect word. Without any toxic example, every
@@ -80,7 +82,7 @@ def fit_toxicity(examples: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Tox
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
     stored = materialize(examples.select("text", "label").repartition(cores, "text", "label"))
-    examples = without_near_copies(stored)
+    examples = without_near_copies(stored, max_examples)
     sequences = materialize(label_tokens(examples))
     suspect, plain = (
         bounded_sample(sequences.where(kind), max_sequences // 2, "text", "tags").distinct()
