@@ -29,14 +29,21 @@ def scatter(table: DataFrame) -> Column:
     push later filters into the scan and to skip columns. Of other rows, the contents separate
     different ones, and the input partition separates exact copies.
     """
-    if _has_file_positions(table):
-        origin = table.metadataColumn("_metadata")
-        return F.xxhash64(origin["file_name"], origin["row_index"])
+    if (position := position_hash(table)) is not None:
+        return position
     hashable = [field.name for field in table.schema if _is_hashable(field.dataType)]
     # Adding the partition, rather than hashing it, takes the copies through the lanes in turn.
     return F.shiftright(F.xxhash64(F.lit(0), *columns(hashable)), 1) + F.spark_partition_id()
 
 
+def position_hash(table: DataFrame) -> Column | None:
+    """A hash of each row's file and place in it, if the table is read straight from Parquet."""
+    if not _has_file_positions(table):
+        return None
+    origin = table.metadataColumn("_metadata")
+    return F.xxhash64(origin["file_name"], origin["row_index"])
+
+
 def key_hash(table: DataFrame, names: Sequence[str]) -> Column:
     """A 64-bit hash of a key, the same in every table whatever the width of its integers."""
     fields = table.select(*columns(names)).schema
@@ -59,13 +66,18 @@ def key_is_sampled(
 
 
 def _has_file_positions(table: DataFrame) -> bool:
-    """Whether each row stems from one row of a Parquet file that is still to be read."""
+    """Whether the table only selects and filters Parquet rows that are still to be read.
+
+    Spark offers file metadata above other steps too, but there it can fail or undo a DISTINCT.
+    """
     if table.isStreaming:
         return False
-    plans = table._jdf.queryExecution()
-    sources, metadata = plans.withCachedData().collectLeaves(), plans.analyzed().metadataOutput()
-    if sources.size() != 1 or sources.head().nodeName() != "LogicalRelation":
+    plan = source = table._jdf.queryExecution().withCachedData()
+    while source.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        source = source.child()
+    if source.nodeName() != "LogicalRelation":
         return False
+    metadata = plan.metadataOutput()
     return metadata.size() == 1 and "row_index" in metadata.head().dataType().catalogString()
 
 

@@ -148,3 +148,14 @@ def test_a_self_join_on_a_condition(spark):
         result = join(both.alias("a"), both.alias("b"), F.expr("a.k = b.k AND a.n < b.n"), "full")
     expected = nested_loop_join(rows, rows, "full", lambda a, b: a[0] == b[0] == 1 and a[1] < b[1])
     assert bag(result) == expected
+
+
+def test_tables_derived_from_files_keep_their_rows_in_lanes(spark, folder):
+    skewed(spark, payload="id % 30000").write.parquet(path := (folder / "rows").path)
+    stored = spark.read.parquet(path)
+    for left in (
+        spark.sql(f"SELECT DISTINCT * FROM parquet.`{path}`"),
+        stored.mapInArrow(lambda batches: batches, stored.schema),
+    ):
+        spread = join(left, even(spark), "k", "left")
+        assert "__left_lane" in plan_of(spread) and spread.count() == left.count()
