@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column, total
+from mortise.functions.hashing import position_hash
 from mortise.llm.arrays import as_lists, flat_bytes, run_offsets
 from mortise.llm.tasks import text_or_empty
 
@@ -27,17 +28,20 @@ _MOST_TASKS = 100_000
 
 
 class Shards:
-    """Documents dealt by content into shards, so that a recomputed shard holds the same ones."""
+    """Documents dealt into shards, such that a recomputed shard holds the same ones.
+
+    They go by their place in the files, which spreads even repeated rows, or else by content.
+    """
 
     def __init__(self, documents: DataFrame, id_col: str, text_col: str, shard_bytes: int) -> None:
-        rows = documents.select(
-            column(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
-        )
-        size = rows.agg(total(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0]
+        doc_id, text = column(id_col).cast("long"), text_or_empty(text_col)
+        size = documents.agg(total(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0]
         cores = documents.sparkSession.sparkContext.defaultParallelism
         self.count = max(math.ceil(size / shard_bytes), cores)
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._rows = rows.withColumn("shard", shard)
+        position = position_hash(documents)
+        draw = F.xxhash64(doc_id, text) if position is None else position
+        shard = F.pmod(draw, F.lit(self.count)).cast("int")
+        self._rows = documents.select(doc_id, text, shard).toDF("doc_id", "text", "shard")
 
     def apply(self, step: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``step(shard, documents)`` on each shard."""

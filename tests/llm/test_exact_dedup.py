@@ -10,13 +10,16 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mortise.llm import jobs
 from mortise.llm.repeats import remove_repeats
+from mortise.llm.shards import Shards
 from mortise.llm.suffixes import longest_previous_factors, remove_later_copies, suffix_array
+from mortise.sinks.scratch import materialize
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import bag, plan_of
 
@@ -110,6 +113,15 @@ def test_very_long_texts_are_searched_to_their_end(spark):
     assert rows_of(remove_later_copies(table)) == Counter(later_copies_by_definition(rows, 50))
 
 
+def test_a_third_of_repeated_rows_is_dealt_evenly(spark):
+    rows = [(n, prose(40, n)) for n in range(600)] + [(0, prose(40, 0))] * 300
+    stored = materialize(documents(spark, rows))
+    shards = Shards(stored, "doc_id", "text", shard_bytes=25_000)
+    sizes = shards.apply(lambda _, held: pa.table({"n": [len(held)]}), "n long")
+    assert max(sizes.collect()).n < 0.15 * len(rows)
+    assert rows_of(remove_later_copies(stored)) == Counter(later_copies_by_definition(rows, 50))
+
+
 @pytest.mark.parametrize("operator", [remove_repeats, remove_later_copies])
 def test_an_empty_table_stays_empty(spark, operator):
     assert operator(documents(spark, [])).collect() == []
