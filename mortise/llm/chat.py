@@ -12,7 +12,7 @@ import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import count, groupby, islice
+from itertools import chain, groupby
 from pathlib import Path
 
 import numpy as np
@@ -30,8 +30,8 @@ from mortise.sinks.scratch import materialize
 Turn = tuple[str, str]
 
 _SCHEMA = (
-    "conv_id long, part long, text string, token_ids array<int>, token_starts array<int>, "
-    "token_ends array<int>, loss_mask array<boolean>"
+    "conv_id long, part long, is_whole boolean, text string, token_ids array<int>, "
+    "token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
 )
 _BATCH_CHARACTERS = 1 << 20
 
@@ -120,7 +120,7 @@ class ChatEncoder:
         """The rendered text with its token ids, token offsets in code points, and loss mask."""
         text, spans = self.template.render(turns)
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, np.int32).reshape(-1, 2).T
+        starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2).T
 
         spans = spans[[role in self._trained_roles for role, _ in turns]] + [0, self._trained_tail]
         spans = spans[spans[:, 0] < spans[:, 1]]
@@ -134,12 +134,15 @@ class ChatEncoder:
         }
 
 
-def format_chats(turns: DataFrame, encoder: ChatEncoder, *, max_turns: int = 2048) -> DataFrame:
+def format_chats(
+    turns: DataFrame, encoder: ChatEncoder, *, max_turns: int = 2048, max_characters: int = 1 << 21
+) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per conversation.
 
-    It holds ``conv_id``, ``part`` and the fields of :meth:`ChatEncoder.encode`. A conversation of
-    over ``max_turns`` rows is cut between turns into several rows, made by different tasks. In the
-    order of ``part``, these give exactly the text, ids and mask of the whole.
+    It holds ``conv_id``, ``part``, ``is_whole`` and the fields of :meth:`ChatEncoder.encode`. A
+    conversation is cut between turns wherever a part has reached ``max_characters``, and one of
+    over ``max_turns`` rows is also shared among tasks. Its rows are then not ``is_whole``, but in
+    the order of ``part`` they give exactly the text, ids and mask of the whole.
 
     A null role or text is empty, and a long text is kept whole. Rows with a null ``conv_id`` are
     one conversation. Null turns come last, ties are ordered by role and text, and repeated rows
@@ -155,12 +158,13 @@ def format_chats(turns: DataFrame, encoder: ChatEncoder, *, max_turns: int = 204
         .sortWithinPartitions("conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", "stretch", "role", "text")
     )
-    schema = arrow_schema(_SCHEMA)
-    return ordered.mapInArrow(partial(_encode_parts, encoder, max_turns, schema), _SCHEMA)
+    cut = partial(_parts, max_turns=max_turns, max_characters=max_characters)
+    encode = partial(_encode_parts, encoder, arrow_schema(_SCHEMA))
+    return ordered.mapInArrow(lambda batches: encode(cut(batches)), _SCHEMA)
 
 
 def _with_stretches(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Number equal ranges of turns within each long conversation. Others are all stretch 0."""
+    """Number equal ranges of turns within each long conversation. Others have no stretch."""
     turn = F.col("turn").cast("double")
     long_ones = materialize(
         rows.groupBy("conv_id")
@@ -172,16 +176,16 @@ def _with_stretches(rows: DataFrame, max_turns: int) -> DataFrame:
         .where(F.col("stretches") > 1)
     )
     progress = (turn - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    stretch = F.coalesce(F.floor(progress * F.col("stretches")), "stretches", F.lit(0))
+    stretch = F.coalesce(F.floor(progress * F.col("stretches")), "stretches")
     return lookup(rows, long_ones, "conv_id", null_safe=True).withColumn("stretch", stretch)
 
 
 def _encode_parts(
-    encoder: ChatEncoder, max_turns: int, schema: pa.Schema, batches: Batches
+    encoder: ChatEncoder, schema: pa.Schema, parts: Iterable[tuple[dict, list[Turn]]]
 ) -> Batches:
     held, characters = [], 0
-    for conv_id, part, turns in _parts(batches, max_turns):
-        held.append({"conv_id": conv_id, "part": part, **encoder.encode(turns)})
+    for place, turns in parts:
+        held.append(place | encoder.encode(turns))
         characters += len(held[-1]["text"])
         if characters >= _BATCH_CHARACTERS:
             yield pa.RecordBatch.from_pylist(held, schema)
@@ -189,10 +193,17 @@ def _encode_parts(
     yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _parts(batches: Batches, max_turns: int) -> Iterator[tuple[int | None, int, list[Turn]]]:
+def _parts(
+    batches: Batches, max_turns: int, max_characters: int
+) -> Iterator[tuple[dict, list[Turn]]]:
+    """Each part's place in its conversation, and its turns."""
     for (conv_id, stretch), rows in groupby(rows_of(batches), key=lambda row: row[:2]):
-        for part in count(stretch << 32):
-            turns = [row[2:] for row in islice(rows, max_turns)]
-            if not turns:
-                break
-            yield conv_id, part, turns
+        part, is_whole = (stretch or 0) << 32, stretch is None
+        turns, characters = [], 0
+        for _, _, role, text in rows:
+            if len(turns) == max_turns or characters >= max_characters:
+                yield {"conv_id": conv_id, "part": part, "is_whole": False}, turns
+                part, is_whole, turns, characters = part + 1, False, [], 0
+            turns.append((role, text))
+            characters += len(role) + len(text)
+        yield {"conv_id": conv_id, "part": part, "is_whole": is_whole}, turns

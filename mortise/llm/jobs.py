@@ -32,6 +32,7 @@ from mortise.llm.simhash import near_duplicate_groups
 from mortise.llm.suffixes import remove_later_copies
 from mortise.llm.tasks import Batches, arrow_schema, rows_of, spread
 from mortise.llm.toxicity import fit_toxicity, score_toxicity
+from mortise.sinks.scratch import materialize
 
 TOXIC_SCORE, GOOD_QUALITY_SCORE = 0.3, 0.7
 SIMHASH_SHINGLE_WORDS, SIMHASH_DISTANCE = 3, 2
@@ -42,7 +43,8 @@ _CHAT_REPORT = (
     "formatted_chars long"
 )
 _CHAT_READING = (
-    "conv_id long, part long, n_turns long, turns string, loss string, formatted_chars long"
+    "conv_id long, n_turns long, turns string, loss_chars long, loss string, "
+    "formatted_chars long, part long, is_whole boolean"
 )
 
 
@@ -169,21 +171,36 @@ def training_examples(documents: DataFrame, data_dir: str, label_col: str) -> Da
 
 
 def chat_report(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Format conversations, and digest what parsing the text and applying the mask give back."""
+    """Format conversations, and digest what parsing the text and applying the mask give back.
+
+    A whole conversation is digested by the task that formats it. Only the text of those that were
+    cut into parts is shuffled a second time.
+    """
     encoder = ChatEncoder(tokenizer_path(CHAT_TOKENIZER, tokenizer_dir))
     reading, report = map(arrow_schema, (_CHAT_READING, _CHAT_REPORT))
-    return (
+    is_whole = F.col("is_whole")
+
+    def digest_if_whole(name: str) -> Column:
+        return F.when(is_whole, F.sha2(name, 256)).otherwise(F.col(name))
+
+    parts = materialize(
         format_chats(turns, encoder)
         .mapInArrow(partial(_read_back, encoder.template, reading), _CHAT_READING)
+        .withColumns({name: digest_if_whole(name) for name in ("turns", "loss")})
+    )
+    rejoined = (
+        parts.where(~is_whole)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
+        .drop("part", "is_whole")
         .mapInArrow(partial(_digest_conversations, report), _CHAT_REPORT)
     )
+    return rejoined.union(parts.where(is_whole).drop("part", "is_whole"))
 
 
 def _read_back(template: ChatTemplate, schema: pa.Schema, batches: Batches) -> Batches:
     for batch in batches:
-        rows = batch.select(["conv_id", "part", "text"]).to_pylist()
+        rows = batch.select(["conv_id", "part", "is_whole", "text"]).to_pylist()
         masks = batch.select(["token_starts", "token_ends", "loss_mask"])
         for row, *tokens in zip(rows, *masks.columns):
             arrays = [each.values.to_numpy(zero_copy_only=False) for each in tokens]
@@ -191,6 +208,7 @@ def _read_back(template: ChatTemplate, schema: pa.Schema, batches: Batches) -> B
             row["n_turns"], row["formatted_chars"] = len(turns), len(row["text"])
             row["turns"] = "".join(f"{role}\n{text}\n" for role, text in turns)
             row["loss"] = template.masked_text(row["text"], *arrays)
+            row["loss_chars"] = len(row["loss"])
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -200,11 +218,11 @@ def _digest_conversations(schema: pa.Schema, batches: Batches) -> Batches:
     def digest(conv_id: int | None, parts: Iterable[tuple]) -> dict:
         turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
         row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-        for _, _, n_turns, turns, loss, formatted_chars in parts:
+        for _, n_turns, turns, loss_chars, loss, formatted_chars in parts:
             turns_digest.update(turns.encode())
             loss_digest.update(loss.encode())
             row["n_turns"] += n_turns
-            row["loss_chars"] += len(loss)
+            row["loss_chars"] += loss_chars
             row["formatted_chars"] += formatted_chars
         row["turns_sha256"], row["loss_sha256"] = turns_digest.hexdigest(), loss_digest.hexdigest()
         return row

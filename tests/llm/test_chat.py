@@ -93,6 +93,27 @@ def test_a_huge_conversation_is_shared_by_tasks_and_its_parts_add_up(spark, enco
     assert largest_task_share(formatted) < 0.4
 
 
+def test_a_conversation_of_few_but_long_turns_is_encoded_in_bounded_parts(spark, encoder):
+    turns = [("assistant" if n % 2 else "user", prose(30, n)) for n in range(9)]
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)] + [(2, 0, "user", prose(500, 9))]
+    formatted = format_chats(table(spark, rows, SCHEMA), encoder, max_characters=300)
+    *parts, single = sorted(formatted.collect())
+    assert single.is_whole and len(parts) > 2 and not any(part.is_whole for part in parts)
+    whole = encoder.encode(turns)
+    for name in ("text", "token_ids", "loss_mask"):
+        assert [each for part in parts for each in part[name]] == list(whole[name])
+
+
+def test_whole_and_cut_conversations_are_reported_alike(spark):
+    rows = [
+        (conv_id, n, "assistant" if n % 2 else "user", f"🙂 </turn> {n}")
+        for conv_id, n_turns in ((1, 2048), (2, 2049), (None, 5000), (3, 2))
+        for n in range(n_turns)
+    ]
+    report = jobs.chat_report(table(spark, rows, SCHEMA))
+    assert bag(report.drop("formatted_chars")) == Counter(report_by_definition(rows))
+
+
 def test_the_job_matches_the_definition(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     rows = jobs.read_table(spark, data_dir, "conversations").collect()
