@@ -9,6 +9,7 @@ from mortise.operators.joins import aliased_join, join
 from mortise.operators.lookups import lookup
 from mortise.operators.sql_joins import sql_join, standard_join
 from mortise.sinks.preview import preview
+from mortise.sinks.scratch import scratch_scope
 from mortise.sources.scripts import run_sql
 from mortise.sources.tables import SchemaViolation, conform, from_rows
 from mortise.sources.views import publish
@@ -28,6 +29,7 @@ __all__ = [
     "preview",
     "publish",
     "run_sql",
+    "scratch_scope",
     "sql_join",
     "standard_join",
 ]

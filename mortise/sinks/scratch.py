@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -15,6 +18,7 @@ from mortise.sinks.folders import Folder
 
 _log = logging.getLogger(__name__)
 _scratch_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -42,14 +46,32 @@ def materialize(table: DataFrame) -> DataFrame:
     """Write the table to the shared folder and read it back, cutting its lineage.
 
     The copy survives the loss of executors, and its file sizes tell Spark what can be broadcast.
-    It lasts until it is given to :func:`release`, or else until the application ends.
+    It lasts until it is given to :func:`release`, until the :func:`scratch_scope` around the call
+    ends, or else until the application ends.
     """
-    spark = table.sparkSession
-    folder = shared_folder(spark).new_child("scratch", temporary=True)
-    table.write.parquet((folder / "rows").path)
-    copy = spark.read.schema(table.schema).parquet((folder / "rows").path)
-    _scratch_folders[copy] = folder
-    return copy
+    return _in_scope(_scratch_copy(table))
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables that it needed."""
+    with scratch_scope():
+        copy = _scratch_copy(compute())
+    return _in_scope(copy)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block or a decorated function, the scratch tables that it made.
+
+    Results that were computed in it must be stored or collected by then. Other threads keep theirs.
+    """
+    made: list[DataFrame] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        release(*made)
 
 
 def release(*tables: DataFrame) -> None:
@@ -74,6 +96,20 @@ def materialize_all_if_large(*tables: DataFrame) -> list[DataFrame]:
     return materialize_all(*tables) if any(map(is_large, tables)) else list(tables)
 
 
+def _scratch_copy(table: DataFrame) -> DataFrame:
+    spark = table.sparkSession
+    folder = shared_folder(spark).new_child("scratch", temporary=True)
+    table.write.parquet((folder / "rows").path)
+    copy = spark.read.schema(table.schema).parquet((folder / "rows").path)
+    _scratch_folders[copy] = folder
+    return copy
+
+
+def _in_scope(copy: DataFrame) -> DataFrame:
+    _made_in_scope.get([]).append(copy)
+    return copy
+
+
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="mortise-", ignore_cleanup_errors=True)
