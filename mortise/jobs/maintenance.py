@@ -154,14 +154,14 @@ def purge_deleted_depots(
 ) -> DataFrame:
     """Remove from the stored parcels those at any depot for which a delete was ever sent.
 
-    Files that this run wrote and that hold such parcels are removed. Those of earlier runs are
-    logged, for a retention job. If no parcel is affected, nothing is written.
+    Only files that hold such parcels are rewritten. Those that this run wrote are then removed, and
+    those of earlier runs are logged, for a retention job.
     """
     folder = output_folder(spark, output_dir, "purge_deleted_depots")
     parcels, changes = load_all(spark, data_dir, "parcels", "depot_changes")
     table = store_once(parcels, folder / "parcels")
     deleted = changes.where(F.col("op") == updates.DELETE).select("depot")
-    updates.delete_matching(table, deleted, "depot")
+    table.delete(deleted, "depot")
     for path in table.vacuum():
         _log.warning("%s is from an earlier run and may still hold purged parcels", path)
     return table.read()

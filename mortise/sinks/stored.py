@@ -7,6 +7,8 @@ replaces. Here each write goes to a new numbered folder, and counts once Spark h
     000002-added    further rows
     000003-patch    rows that replace all earlier ones of the same key
     000003-keys     those keys; the patch counts once they are written
+    000004-rest     what a delete has left of the files that it touched
+    000004-files    the names of those files; the delete counts once they are written
 
 A stopped write is never seen, and no write deletes anything. A table takes one writer at a time.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +27,13 @@ from pyspark.sql.types import StructType
 from mortise.functions.columns import as_names, columns, other_names
 from mortise.operators.joins import join
 from mortise.operators.lookups import lookup
+from mortise.plans.keys import JoinKeys, On
 from mortise.sinks.folders import Folder, write_parquet
-from mortise.sinks.scratch import materialize_if_large
+from mortise.sinks.scratch import materialize_if_large, scratch_scope
 
-_FOLDER_NAME = re.compile(r"(\d+)-(whole|added|patch|keys)")
+_FOLDER_NAME = re.compile(r"(\d+)-(whole|added|patch|keys|rest|files)")
+# For each kind of folder that holds rows, the one that is finished last and makes the write count.
+_WRITTEN_LAST = {"whole": "whole", "added": "added", "patch": "keys", "rest": "files"}
 # A table made of this many writes is rewritten whole by the next one, to keep reads simple.
 _MAX_LIVE_WRITES = 10
 
@@ -52,24 +58,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last finished write. Later writes leave the result unchanged."""
-        writes = self._live_writes()
-        if not writes:
-            raise FileNotFoundError(f"no table is stored in {self.folder.path}")
-        spark = self.folder.spark
-        parts = [
-            self._read_part(number, kind).withColumn("__written", F.lit(number))
-            for number, kind in writes
-        ]
-        patched_keys = [
-            spark.read.parquet(self._part(number, "keys").path).withColumn("__at", F.lit(number))
-            for number, kind in writes
-            if kind == "patch"
-        ]
-        rows = reduce(DataFrame.unionByName, parts)
-        if patched_keys:
-            rows = _without_replaced(rows, reduce(DataFrame.unionByName, patched_keys))
-        names = self.schema.names if self.schema else other_names(parts[0], ["__written"])
-        return rows.select(*columns(names))
+        return self._current(self._stored_rows())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
@@ -83,6 +72,7 @@ class StoredTable:
         else:
             self._write(rows, self._next_number(), "added" if live else "whole")
 
+    @scratch_scope()
     def replace_keys(self, rows: DataFrame, key: str | Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows that share a ``key`` with one of them.
 
@@ -97,21 +87,101 @@ class StoredTable:
         keys = self._read_part(number, "patch").select(*columns(as_names(key))).distinct()
         write_parquet(keys, self._new_part(number, "keys"))
 
+    @scratch_scope()
+    def delete(self, listed: DataFrame, on: On) -> None:
+        """Remove the rows whose key occurs in ``listed``, rewriting only the files that hold any.
+
+        The search for those files reads just the key columns. It also sees rows that a patch has
+        replaced, so afterwards only :meth:`obsolete_paths` hold a listed key.
+        """
+        stored = self._stored_rows()
+        keys = stored.select(*columns(JoinKeys.of(on).left), "__file")
+        # The result is no longer than the list of files that Spark holds to plan any scan.
+        touched = join(keys, listed, on, "semi").select("__file").distinct().toArrow()
+        names = touched["__file"].to_pylist()
+        if not names:
+            return
+        spared = set(map(_file_name, stored.inputFiles())) - self._replaced_files() - set(names)
+        if not spared or len(self._live_writes()) >= _MAX_LIVE_WRITES:
+            self.overwrite(join(self.read(), listed, on, "anti"))
+            return
+        number, affected = self._next_number(), stored.where(F.col("__file").isin(names))
+        self._write(join(self._current(affected), listed, on, "anti"), number, "rest")
+        write_parquet(self.folder.spark.createDataFrame(touched), self._new_part(number, "files"))
+
     def obsolete_paths(self) -> list[str]:
-        """The folders from before the last whole write, which a retention job may remove."""
-        first_live = min((number for number, _ in self._live_writes()), default=0)
-        return [self._part(n, kind).path for n, kind in self._started_writes() if n < first_live]
+        """What a retention job may remove: superseded or stopped writes, and replaced files."""
+        live = {number for number, _ in self._live_writes()}
+        paths = [
+            self._part(number, kind).path
+            for number, kind in self._started_writes()
+            if number not in live and number < max(live, default=0)
+        ]
+        return paths + [path for _, path in self._replaced_paths()]
 
     def vacuum(self) -> list[str]:
-        """Remove the obsolete folders that this object wrote, and return those of other writers.
+        """Remove the obsolete paths that this object wrote, and return those of other writers.
 
         Earlier results of :meth:`read` may stop working. What another run wrote is never removed,
         because nothing here shows who else still reads it.
         """
         for path in self._own_paths.intersection(self.obsolete_paths()):
             Folder(self.folder.spark, path).remove()
+        for part, path in self._replaced_paths():
+            if part.path in self._own_paths:
+                Folder(self.folder.spark, path).remove()
         return self.obsolete_paths()
 
+    def _stored_rows(self) -> DataFrame:
+        """All rows of the files in use, each with its ``__file`` and when it was ``__written``."""
+        parts = [
+            rows.withColumns({"__written": F.lit(number), "__file": F.col("_metadata.file_name")})
+            for (number, _), rows in self._live_parts().items()
+        ]
+        rows = reduce(DataFrame.unionByName, parts)
+        # Spark applies a filter on file names while it plans the scan, and never opens these.
+        replaced = self._replaced_files()
+        return rows.where(~F.col("__file").isin(replaced)) if replaced else rows
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """Those of the stored rows that no patch has replaced, with the table's own columns."""
+        names = self.schema.names if self.schema else other_names(stored, ["__written", "__file"])
+        reader = self.folder.spark.read
+        patched_keys = [
+            reader.parquet(self._part(number, "keys").path).withColumn("__at", F.lit(number))
+            for number, kind in self._live_writes()
+            if kind == "patch"
+        ]
+        if patched_keys:
+            stored = _without_replaced(stored, reduce(DataFrame.unionByName, patched_keys))
+        return stored.select(*columns(names))
+
+    def _live_parts(self) -> dict[tuple[int, str], DataFrame]:
+        """The rows of each live write. Only the newest is sure to have a file with the schema."""
+        writes = self._live_writes()
+        if not writes:
+            raise FileNotFoundError(f"no table is stored in {self.folder.path}")
+        reader = self.folder.spark.read.schema(self.schema or self._read_part(*writes[0]).schema)
+        return {write: reader.parquet(self._part(*write).path) for write in writes}
+
+    def _replaced_files(self) -> set[str]:
+        """The names of the files that deletes have rewritten since the last whole write."""
+        lists = [self._part(n, "files").path for n, kind in self._live_writes() if kind == "rest"]
+        if not lists:
+            return set()
+        return set(self.folder.spark.read.parquet(*lists).toArrow()["__file"].to_pylist())
+
+    def _replaced_paths(self) -> list[tuple[Folder, str]]:
+        """The folder and the path of each replaced file that still exists."""
+        if not (replaced := self._replaced_files()):
+            return []
+        return [
+            (self._part(*write), unquote(uri))
+            for write, rows in self._live_parts().items()
+            for uri in rows.inputFiles()
+            if _file_name(uri) in replaced
+        ]
+
     def _read_part(self, number: int, kind: str) -> DataFrame:
         reader = self.folder.spark.read
         reader = reader.schema(self.schema) if self.schema else reader
@@ -141,8 +211,7 @@ class StoredTable:
         """The finished writes from the newest back to the last whole one."""
         live = []
         for number, kind in reversed(self._started_writes()):
-            written_last = "keys" if kind == "patch" else kind
-            if kind != "keys" and self._part(number, written_last).is_complete():
+            if kind in _WRITTEN_LAST and self._part(number, _WRITTEN_LAST[kind]).is_complete():
                 live.append((number, kind))
                 if kind == "whole":
                     break
@@ -164,6 +233,10 @@ def store_once(rows: DataFrame, folder: Folder) -> StoredTable:
     return table
 
 
+def _file_name(uri: str) -> str:
+    return uri.rpartition("/")[2]
+
+
 def _without_replaced(rows: DataFrame, patched_keys: DataFrame) -> DataFrame:
     """The rows whose key no later patch has replaced."""
     key = other_names(patched_keys, ["__at"])

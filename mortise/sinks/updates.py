@@ -14,12 +14,13 @@ from mortise.operators.joins import aliased_join, join
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.sizing import fits_broadcast
 from mortise.sinks.folders import Folder
-from mortise.sinks.scratch import materialize, materialize_if_large
+from mortise.sinks.scratch import materialize, materialize_if_large, scratch_scope
 from mortise.sinks.stored import StoredTable, store_once
 
 UPSERT, DELETE = "upsert", "delete"
 
 
+@scratch_scope()
 def append_missing(table: StoredTable, delivery: DataFrame, **stamps: Column) -> None:
     """Add, once each, the delivered rows that the table does not hold. Nulls equal each other.
 
@@ -31,16 +32,7 @@ def append_missing(table: StoredTable, delivery: DataFrame, **stamps: Column) ->
     table.append(missing.withColumns(stamps))
 
 
-def delete_matching(table: StoredTable, listed: DataFrame, on: On) -> None:
-    """Rewrite the table without the rows whose key occurs in ``listed``, if it has any.
-
-    The search for one such row reads only the key columns.
-    """
-    rows = table.read()
-    if not join(rows.select(*columns(JoinKeys.of(on).left)), listed, on, "semi").isEmpty():
-        table.overwrite(join(rows, listed, on, "anti"))
-
-
+@scratch_scope()
 def refresh_left_join(
     table: StoredTable,
     left: DataFrame,
@@ -110,6 +102,7 @@ class MergedTable:
         """The current rows."""
         return self._rows.read().where(~F.col("__deleted")).select(*columns(self._names))
 
+    @scratch_scope()
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch. Changes without a key or a known operation go to ``set_aside``."""
         key, operation = self._layout.key, column(self._layout.operation)

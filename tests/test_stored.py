@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from mortise.jobs import loading, maintenance
 from mortise.jobs.tables import load
 from mortise.sinks import stored
-from mortise.sinks.scratch import materialize, release, shared_folder
+from mortise.sinks.scratch import (
+    materialize,
+    materialize_all,
+    materialize_result,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 from mortise.sinks.stored import StoredTable, store
 from mortise.sinks.updates import ChangeLayout, MergedTable
 from tests.odd_tables import write_odd_tables
@@ -146,6 +155,53 @@ def test_a_purge_leaves_no_purged_row_on_disk_and_a_rerun_writes_nothing(spark,
     assert sorted(Path(folder.path).rglob("*.parquet")) == files
 
 
+def four_files(spark):
+    """The keys 0 to 39, ten to a file."""
+    return spark.range(40, numPartitions=4).selectExpr("id AS k", "concat('a %', id % 2) AS v")
+
+
+def keys_on_disk(folder) -> list:
+    files = [file for file in Path(folder.path).rglob("*.parquet") if "-files" not in str(file)]
+    rows = [pq.ParquetFile(file).read(["k"]) for file in files if "-keys" not in str(file)]
+    return sorted(key for each in rows for key in each["k"].to_pylist())
+
+
+@pytest.mark.parametrize("partition_by", [(), ("v",)], ids=["flat", "in subfolders"])
+def test_a_delete_rewrites_only_the_files_that_it_touches(spark, either_size, folder, partition_by):
+    rows = store(four_files(spark), folder / "a table", partition_by)
+    before = set(rows.read().inputFiles())
+    rows.delete(table(spark, [(3,), (3,), (None,), (99,)], "id BIGINT"), {"k": "id"})
+    remaining = [key for key in range(40) if key != 3]
+    assert bag(rows.read()) == Counter((key, f"a %{key % 2}") for key in remaining)
+    assert rows.vacuum() == [] and keys_on_disk(folder) == remaining
+    assert len(before & set(rows.read().inputFiles())) == len(before) * 3 / 4
+
+
+def test_deletes_patches_and_appends_apply_in_order(spark, folder):
+    rows = store(four_files(spark), folder)
+    rows.replace_keys(table(spark, [(1, "patched"), (2, "patched")], SCHEMA), "k")
+    rows.delete(spark.range(1, 2), {"k": "id"})
+    rows.vacuum()
+    assert keys_on_disk(folder) == [0, *range(2, 40)]
+    rows.append(table(spark, [(1, "back"), (None, "keyless")], SCHEMA))
+    rows.replace_keys(table(spark, [(3, "later")], SCHEMA), "k")
+    rows.delete(spark.range(4, 39), {"k": "id"})
+    expected = {0: "a %0", 1: "back", 2: "patched", 3: "later", 39: "a %1", None: "keyless"}
+    assert bag(StoredTable(folder).read()) == Counter(expected.items())
+
+
+def test_a_stopped_delete_does_not_count_and_its_files_are_reported(spark, folder):
+    store(four_files(spark), folder).delete(spark.range(1), {"k": "id"})
+    Path(folder.path, "000002-files", "_SUCCESS").unlink()
+    rows = StoredTable(folder)
+    assert rows.read().count() == 40
+    rows.delete(spark.range(2), {"k": "id"})
+    assert rows.read().count() == 38
+    *stopped, replaced = map(Path, rows.vacuum())
+    assert [path.name for path in stopped] == ["000002-files", "000002-rest"]
+    assert replaced.parent.name == "000001-whole" and 0 in keys_on_disk(folder)
+
+
 def test_vacuum_spares_what_another_run_wrote(spark, folder):
     store(spark.range(1), folder)
     numbers = store(spark.range(2), folder)
@@ -161,6 +217,28 @@ def test_only_scratch_tables_are_released(spark, folder):
     assert [file.exists() for file in files] == [False, True]
 
 
+def test_a_scope_removes_its_own_scratch_tables_even_after_a_failure(spark):
+    earlier, shared = materialize(spark.range(3)), shared_folder(spark)
+    before = len(shared.names())
+    with suppress(Stopped), scratch_scope(), ThreadPoolExecutor() as other_thread:
+        elsewhere = other_thread.submit(materialize, earlier).result()
+        result = materialize_result(lambda: materialize_all(earlier, earlier)[0])
+        assert result.count() == 3 and len(shared.names()) == before + 2
+        raise Stopped
+    assert len(shared.names()) == before + 1
+    assert earlier.count() == elsewhere.count() == 3
+
+
+def test_merging_batch_after_batch_leaves_no_scratch_table(spark, as_if_large, folder, monkeypatch):
+    monkeypatch.setattr(stored, "_MAX_LIVE_WRITES", 1)
+    changes = table(spark, [(1, "new", "upsert", 1)], f"{SCHEMA}, op STRING, version INT")
+    layout, before = ChangeLayout("k", "op", ("version",)), shared_folder(spark).names()
+    merged = MergedTable(folder, table(spark, [(1, "a"), (2, "b")], SCHEMA), changes, layout)
+    merged.merge(changes)
+    assert shared_folder(spark).names() == before
+    assert bag(merged.read()) == Counter([(1, "new"), (2, "b")])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
