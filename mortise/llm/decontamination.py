@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -32,9 +33,10 @@ from mortise.llm.arrays import (
     ranges,
     run_offsets,
 )
-from mortise.llm.tasks import block_function, blocks, valid_text
+from mortise.llm.tasks import block_function, blocks, fresh_name, valid_text
 from mortise.llm.tokens import Tokens
-from mortise.sinks.scratch import materialize
+from mortise.operators.lookups import lookup
+from mortise.sinks.scratch import materialize, release
 
 BENCHMARK_BLOCK_BYTES = 16 * 1024 * 1024
 
@@ -60,19 +62,16 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Containment is the share of an item's distinct
     shingles that occur anywhere in the document, and must reach ``threshold``. Words are runs of
     letters and digits, in lower case. A match is overlooked with a chance below one in a billion.
-    The benchmark is broadcast in blocks of about ``block_bytes``, with one corpus pass for each.
+    The benchmark is broadcast in blocks of about ``block_bytes``, with one corpus scan for each.
+    Only matches are stored between the scans.
 
     A null text, or one shorter than a shingle, matches nothing on either side; long ones count
     whole. Repeated items count once, a null ``item_id`` is reported as null, and repeated documents
     each get their row. Either table may be empty. Other columns are kept, unless one is named
     ``leaked_items``.
     """
-    found = documents.withColumn("leaked_items", F.array().cast(_MATCHES_TYPE))
     searches = _searches(benchmark, threshold, shingle_words, text_col, block_bytes)
-    for number, matches in enumerate(searches):
-        found = materialize(found) if number else found
-        found = found.withColumn("leaked_items", F.sort_array(F.concat("leaked_items", matches)))
-    return found
+    return _with_matches(documents, searches, text_col, "leaked_items")
 
 
 def drop_contaminated(
@@ -86,9 +85,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all columns unchanged."""
     searches = _searches(benchmark, threshold, shingle_words, text_col, block_bytes)
-    for number, matches in enumerate(searches):
-        documents = (materialize(documents) if number else documents).where(F.size(matches) == 0)
-    return documents
+    name = fresh_name()
+    return _with_matches(documents, searches, text_col, name).where(F.size(name) == 0).drop(name)
 
 
 class ContainmentIndex:
@@ -202,6 +200,30 @@ def _signature_entries(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarr
     return hashes, owners, distinctions
 
 
+def _with_matches(
+    documents: DataFrame, searches: Iterator[Column], text_col: str, name: str
+) -> DataFrame:
+    """Add the matches of all searches. Each has a scan of its own, so no task holds two indexes.
+
+    The first runs as the result is read. The others leave their matches under the text's digest.
+    """
+    nothing = F.array().cast(_MATCHES_TYPE)
+    matches = next(searches, nothing)
+    key, stored = fresh_name(), fresh_name()
+    keyed = documents.withColumn(key, F.sha2(valid_text(text_col), 256))
+    hits = [
+        materialize(keyed.select(key, F.explode(found).alias(stored)).distinct())
+        for found in searches
+    ]
+    if hits:
+        listed = F.collect_list(stored).alias(stored)
+        per_text = materialize(reduce(DataFrame.union, hits).groupBy(key).agg(listed))
+        release(*hits)
+        keyed = lookup(keyed, per_text, key)
+        matches = F.concat(matches, F.coalesce(stored, nothing))
+    return keyed.withColumn(name, F.sort_array(F.array_distinct(matches))).drop(key, stored)
+
+
 def _searches(
     benchmark: DataFrame, threshold: float, shingle_words: int, text_col: str, block_bytes: int
 ) -> Iterator[Column]:

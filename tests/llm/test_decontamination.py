@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from mortise.llm import jobs
 from mortise.llm.decontamination import drop_contaminated, find_contamination
+from mortise.sinks.scratch import shared_folder
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import bag, table
 
@@ -61,6 +63,17 @@ def test_a_benchmark_without_shingles_matches_nothing(spark, items):
     assert bag(drop_contaminated(corpus, table(spark, items, SCHEMA))) == bag(corpus)
 
 
+def test_many_blocks_store_only_matches_even_of_a_much_copied_text(spark, as_if_large):
+    items = [(n, prose(20, n)) for n in range(9)]
+    leak = " ".join(text for _, text in items)
+    corpus = documents(spark, [leak] * 20 + [prose(2000, 100 + n) for n in range(40)])
+    shared = Path(shared_folder(spark).path)
+    before = set(shared.rglob("*.parquet"))
+    found = find_contamination(corpus, table(spark, items, SCHEMA), block_bytes=len(leak) // 2)
+    assert bag(found.selectExpr("size(leaked_items)")) == {(9,): 20, (0,): 40}
+    assert 0 < sum(file.stat().st_size for file in set(shared.rglob("*.parquet")) - before) < 10_000
+
+
 def test_an_empty_table_stays_empty(spark):
     benchmark = table(spark, [(1, prose(9, 1))], SCHEMA)
     assert find_contamination(documents(spark, []), benchmark).collect() == []
