@@ -8,6 +8,8 @@ whole, a null text is treated as an empty one, and an empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from mortise.llm.pii import fit_pii, redact_pii
 from mortise.llm.simhash import drop_near_duplicates
 from mortise.llm.tasks import fresh_name
 from mortise.llm.toxicity import drop_toxic, fit_toxicity
-from mortise.sinks.scratch import materialize, release
+from mortise.sinks.scratch import materialize_result, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +67,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    A stage's input and working tables are removed as soon as its result is stored.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_result(partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
