@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mortise.llm import jobs
-from mortise.sinks.scratch import materialize
+from mortise.sinks.scratch import materialize, shared_folder
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import bag
 
@@ -65,5 +65,7 @@ def test_an_empty_table_stays_empty(spark, data_dir):
 def test_the_whole_run_keeps_each_text_at_most_once(spark, sample_data):
     data_dir = str(sample_data / "sf0.001")
     texts = dict(jobs.read_table(spark, data_dir, "documents")["doc_id", "text"].collect())
+    n_tables = len(shared_folder(spark).names())
     kept = [texts[row.doc_id] for row in corpus_pipeline.run(spark, data_dir).collect()]
     assert 0.7 * len(texts) < len(kept) == len(set(kept))
+    assert len(shared_folder(spark).names()) == n_tables + 1
