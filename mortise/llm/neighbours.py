@@ -7,7 +7,7 @@ the windows widen with it; nothing is hashed again (Huang and others, 2015).
 
 One more coordinate puts all vectors on a sphere, where the nearest has the largest inner product.
 Spark cuts vectors and queries into blocks, searches each pair of blocks in one task and merges
-their best results.
+their best results. Blocks of equal size shuffle the fewest vectors per pair that is searched.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mortise.functions.columns import column
@@ -42,7 +42,7 @@ def nearest_neighbours(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_vectors: int = 8192,
-    block_queries: int = 1024,
+    block_queries: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -75,10 +75,11 @@ def nearest_neighbours(
         dealt(queries, True, query_blocks, vector_blocks)
     )
     most_tasks = max(shuffle_partitions(vectors.sparkSession), cores)
-    tasks = min(2 * vector_blocks * query_blocks, most_tasks)
+    tasks = min(vector_blocks * query_blocks, most_tasks)
     found = (
-        cells.repartition(tasks, "cell")
-        .groupBy("cell", F.size("vector"))
+        cells.withColumn("task", (F.col("cell") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "cell", F.size("vector"))
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -184,11 +185,14 @@ class CollisionIndex:
 
 
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    def is_finite(value: Column) -> Column:
-        return F.abs(value) < math.inf
-
-    vector = column(vector_col).cast("array<double>")
-    is_usable = F.forall(vector, is_finite) & F.exists(vector, lambda value: value != 0)
+    """One ``vector`` per ``id``. Single precision is widened only in the task that searches."""
+    vector = column(vector_col)
+    if table.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
+    least, greatest = F.array_min(vector), F.array_max(vector)
+    # Spark sorts NaN above infinity, and a fruitless search of an array with nulls gives null.
+    is_finite = (greatest < math.inf) & ~F.array_contains(vector, -math.inf)
+    is_usable = is_finite & ((least != 0) | (greatest != 0))
     rows = table.where(column(id_col).isNotNull() & is_usable)
     return rows.groupBy(column(id_col).cast("long").alias("id")).agg(F.min(vector).alias("vector"))
 
@@ -196,7 +200,7 @@ def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def _search_cell(cell: pa.Table, k: int, miss_rate: float) -> pa.Table:
     cell = cell.sort_by("id")
     ids, is_query = cell["id"].to_numpy(), cell["is_query"].to_numpy()
-    vectors = pc.list_flatten(cell["vector"]).to_numpy().reshape(len(ids), -1)
+    vectors = pc.list_flatten(cell["vector"]).to_numpy().astype(np.float64).reshape(len(ids), -1)
     if is_query.all() or not is_query.any():
         return _FOUND.empty_table()
     index = CollisionIndex(ids[~is_query], vectors[~is_query], miss_rate)

@@ -59,15 +59,25 @@ def test_collision_counts_spare_most_vectors_from_verification():
         assert np.isin(np.argsort(-matrix @ matrix[query])[1:21], search.ids).mean() >= 0.9
 
 
-def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
+@pytest.mark.parametrize("schema", [SCHEMA, SCHEMA.replace("DOUBLE", "FLOAT")])
+def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, schema):
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
+    unusable += [[math.inf, 1.0]]
     usable = [(-20, [1.0, 0.0]), (9, [2.0, 0.0]), *[(8, [2.0, 0.0])] * 2, (7, [-1.0, 5.0])]
     others = [(None, [9.0, 9.0]), (10, [1.0, 1.0, 1.0])]
-    rows = with_clashing_columns(table(spark, [*enumerate(unusable), *usable, *others], SCHEMA))
+    rows = with_clashing_columns(table(spark, [*enumerate(unusable), *usable, *others], schema))
     found = nearest_neighbours(rows, rows.where("vec_id < 7 OR vec_id = 10"))
     assert sorted(found.collect()) == [(-20, 1, 8, 2.0), (-20, 2, 9, 2.0), (-20, 3, 7, -1.0)]
 
 
+def test_single_precision_vectors_are_scored_in_double_precision(spark):
+    matrix = np.random.default_rng(2).standard_normal((30, 8)).astype(np.float32)
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = table(spark, list(vectors.items()), SCHEMA.replace("DOUBLE", "FLOAT"))
+    for queries in (rows.where("vec_id = 0"), table(spark, [(0, vectors[0])], SCHEMA)):
+        assert recall(nearest_neighbours(rows, queries, 29), vectors, [0], 29) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     empty = table(spark, [], SCHEMA)
     assert nearest_neighbours(empty, empty).collect() == []
