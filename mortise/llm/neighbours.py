@@ -3,7 +3,8 @@
 Each hash function is a single projection, kept as a sorted array. A vector *collides* with a query
 if its projection lies in a window centred on the query's. Vectors that collide in enough arrays
 are verified exactly. Until k verified vectors lie within the current radius, the radius grows and
-the windows widen with it; nothing is hashed again (Huang and others, 2015).
+the windows widen with it; nothing is hashed again (Huang and others, 2015). The vectors in a window
+are a bit set, so collisions are counted for 64 of them at a time.
 
 One more coordinate puts all vectors on a sphere, where the nearest has the largest inner product.
 Spark cuts vectors and queries into blocks, searches each pair of blocks in one task and merges
@@ -13,6 +14,7 @@ their best results. Blocks of equal size shuffle the fewest vectors per pair tha
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from statistics import NormalDist
 
@@ -25,8 +27,9 @@ from pyspark.sql import functions as F
 from mortise.functions.columns import column
 from mortise.plans.sizing import shuffle_partitions
 
-# Pages and counts fit into one byte each, so a few queries' counts stay in the processor's cache.
-_PROJECTIONS, _PAGES, _QUERIES_AT_ONCE = 255, 256, 15
+# Counts have this many binary digits, and those of a few queries stay in the processor's cache.
+_COUNT_DIGITS, _QUERIES_AT_ONCE = 8, 48
+_PROJECTIONS, _PAGES = 2**_COUNT_DIGITS - 1, 256
 _HALF_WINDOW = 1.5
 _RADIUS_GROWTH, _LEAST_RADIUS = 1.25, 0.02
 _NORMAL = NormalDist()
@@ -115,13 +118,17 @@ class CollisionIndex:
         # Shifting each array past the one before lets one binary search serve them all.
         self._reach = math.sqrt(points.shape[1]) + 1
         self._shifts = np.arange(_PROJECTIONS) * 2 * self._reach
-        page_of_rank = (np.arange(len(ids)) * _PAGES // len(ids)).astype(np.uint8)
+        page_of_rank = np.arange(len(ids)) * _PAGES // len(ids)
         page_ends = np.searchsorted(page_of_rank, np.arange(_PAGES - 1), side="right") - 1
-        self._pages = np.empty((_PROJECTIONS, len(ids)), np.uint8)
+        # Per array and page, the vectors of all earlier pages. A window is the difference of two.
+        self._before = []
         self._fences = np.empty((_PROJECTIONS, _PAGES - 1))
         for array, values in enumerate(self._directions @ points.T):
             order = np.argsort(values)
-            self._pages[array, order] = page_of_rank
+            pages = np.zeros((_PAGES + 1, math.ceil(len(ids) / 64)), np.uint64)
+            words = (page_of_rank + 1) * pages.shape[1] + (order >> 6)
+            np.add.at(pages.ravel(), words, 1 << (order & 63).astype(np.uint64))
+            self._before.append(np.bitwise_or.accumulate(pages))
             self._fences[array] = values[order[page_ends]] + self._shifts[array]
 
         chance = 2 * _NORMAL.cdf(_HALF_WINDOW) - 1
@@ -135,8 +142,8 @@ class CollisionIndex:
         while unfinished:
             for first in range(0, len(unfinished), _QUERIES_AT_ONCE):
                 some = unfinished[first : first + _QUERIES_AT_ONCE]
-                for search, counts in zip(some, self._collisions(some)):
-                    self._verify(search, counts >= self.threshold, k)
+                for search, is_frequent in zip(some, self._frequent(some)):
+                    self._verify(search, is_frequent, k)
             unfinished = [search for search in unfinished if not search.is_finished]
         return searches
 
@@ -146,19 +153,23 @@ class CollisionIndex:
         radius = self._first_radius(point, k)
         return Search(query, length, self._directions @ point, radius, self.ids != query_id)
 
-    def _collisions(self, searches: list[Search]) -> np.ndarray:
-        """Per query and vector, in how many arrays the vector's page touches the query's window."""
+    def _frequent(self, searches: list[Search]) -> np.ndarray:
+        """Per query and vector, whether their collisions reach the threshold."""
+        reaches = ~np.uint64(0)
+        for place, digit in enumerate(_count_bits(self._windows(searches), _COUNT_DIGITS)):
+            reaches = reaches & digit if self.threshold >> place & 1 else reaches | digit
+        octets = reaches.astype("<u8").view(np.uint8)
+        return np.unpackbits(octets, axis=1, count=len(self.ids), bitorder="little").view(bool)
+
+    def _windows(self, searches: list[Search]) -> Iterator[np.ndarray]:
+        """Array by array, a bit set per query of the vectors whose page touches its window."""
         centres = np.column_stack([search.centres for search in searches])
         reach = _HALF_WINDOW * np.array([search.radius for search in searches])
         edges = np.clip([centres - reach, centres + reach], -self._reach, self._reach)
         pages = np.searchsorted(self._fences.ravel(), edges + self._shifts[:, None])
         pages -= np.arange(_PROJECTIONS)[:, None] * (_PAGES - 1)
-        firsts, lasts = pages.astype(np.uint8)[..., None]
-        counts = np.zeros((len(searches), len(self.ids)), np.uint8)
-        for own_pages, first, width in zip(self._pages, firsts, lasts - firsts):
-            # Pages before the first wrap around to large bytes.
-            counts += (own_pages - first <= width).view(np.uint8)
-        return counts
+        for before, first, end in zip(self._before, pages[0], pages[1] + 1):
+            yield before.take(first, axis=0) ^ before.take(end, axis=0)
 
     def _verify(self, search: Search, is_frequent: np.ndarray, k: int) -> None:
         """Score the new candidates, and then finish the search or give it its next radius."""
@@ -210,6 +221,17 @@ def _search_cell(cell: pa.Table, k: int, miss_rate: float) -> pa.Table:
     return pa.table([query_ids, np.concatenate(found), np.concatenate(scores)], schema=_FOUND)
 
 
+def _count_bits(bit_sets: Iterator[np.ndarray], digits: int) -> list[np.ndarray]:
+    """How many of the next ``2 ** digits - 1`` sets hold each bit: binary digits, lowest first."""
+    carry, count = next(bit_sets), []
+    if digits > 1:
+        for a, b in zip(_count_bits(bit_sets, digits - 1), _count_bits(bit_sets, digits - 1)):
+            just_one = a ^ b
+            count.append(just_one ^ carry)
+            carry = a & b | just_one & carry
+    return [*count, carry]
+
+
 def _greatest_length(vectors: np.ndarray) -> float:
     """The length of the longest vector, found without squaring very large or small numbers."""
     scale = np.abs(vectors).max()
