@@ -55,6 +55,10 @@ _UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip")
 _PROBE = "It's  a probe, \n with 12 3 é ü (and)   spaces! "
 
 
+class UnsupportedTokenizer(ValueError):
+    """A tokenizer whose results :class:`BytePairCodec` would not reproduce."""
+
+
 def encode(documents: DataFrame, codec: BytePairCodec, *, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``, packed as little-endian unsigned 32-bit integers.
 
@@ -103,7 +107,7 @@ class MergeTable:
         made_at[self._merged] = ranks
         # Merging all of a word's best pairs at once is right only if none makes a better one.
         if (np.maximum(made_at[left], made_at[right]) >= ranks).any():
-            raise ValueError("a merge uses a symbol that a later merge makes")
+            raise UnsupportedTokenizer("a merge uses a symbol that a later merge makes")
         keys = left << 32 | right
         order = np.argsort(keys)
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
@@ -155,13 +159,16 @@ class MergeTable:
 
 
 class BytePairCodec:
-    """A BPE tokenizer whose words end at spaces and punctuation. Other files are refused."""
+    """A BPE tokenizer whose words end at spaces and punctuation. Others are refused.
+
+    ``source`` is the path of a ``tokenizer.json`` file, or the tokenizer loaded from one.
+    """
 
-    def __init__(self, path: str | Path) -> None:
-        source = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(source)
+    def __init__(self, source: str | Path | Tokenizer) -> None:
+        stages = source if isinstance(source, Tokenizer) else Tokenizer.from_file(str(source))
+        spec = json.loads(stages.to_str())
         _check_supported(spec)
-        model, stages = spec["model"], Tokenizer.from_str(source)
+        model = spec["model"]
         self._normalizer, self._pre_tokenizer = stages.normalizer, stages.pre_tokenizer
 
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -181,7 +188,7 @@ class BytePairCodec:
         self._separator = b"" if is_byte_level else b" "
         spelled = _as_bytes if is_byte_level else str.encode
         spellings = {id_: spelled(token) for token, id_ in (vocabulary | added).items()}
-        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
+        self.spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
 
         letters = filter(str.isalpha, map(chr, range(_PLAIN_LETTERS_END)))
         plain = {c: "".join(self._words(c)) for c in letters if len(self._words(f"a{c}a")) == 1}
@@ -190,7 +197,7 @@ class BytePairCodec:
         plain[" "] = self._words(" a")[0].removesuffix(plain["a"])
         self._plain_spellings = pa.array(map(plain.get, map(chr, range(_PLAIN_LETTERS_END))))
         if self.encode(pa.array([probe]))[0].tobytes() != self._encode_any([probe])[0].as_py():
-            raise ValueError("the tokenizer does not cut words at spaces and punctuation alone")
+            raise UnsupportedTokenizer("it does not cut words at spaces and punctuation alone")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset among them."""
@@ -203,7 +210,7 @@ class BytePairCodec:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each sequence of ids. Without a decoder, tokens are joined by spaces."""
-        tokens = self._spellings.take(np.minimum(ids, len(self._spellings) - 1))
+        tokens = self.spellings.take(np.minimum(ids, len(self.spellings) - 1))
         if tokens.null_count:
             offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
             tokens = tokens.drop_null()
@@ -296,4 +303,4 @@ def _check_supported(spec: dict) -> None:
         if is_normalized or is_like_text or any(map(token.get, _UNSUPPORTED_TOKEN_FLAGS)):
             faults.append(f"the added token {token['content']!r}")
     if faults:
-        raise ValueError(f"unsupported in a tokenizer file: {', '.join(faults)}")
+        raise UnsupportedTokenizer(f"unsupported in a tokenizer file: {', '.join(faults)}")

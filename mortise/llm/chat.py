@@ -12,7 +12,7 @@ import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from mortise.functions.columns import column
-from mortise.llm.arrays import true_runs
+from mortise.llm.arrays import as_lists, true_runs
 from mortise.llm.tasks import Batches, arrow_schema, rows_of, valid_text
+from mortise.llm.token_offsets import offset_encoder, text_origins
 from mortise.operators.lookups import lookup
 from mortise.sinks.scratch import materialize
 
@@ -33,7 +34,8 @@ _SCHEMA = (
     "conv_id long, part long, is_whole boolean, text string, token_ids array<int>, "
     "token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
 )
-_BATCH_CHARACTERS = 1 << 20
+_BATCH_CHARACTERS = 1 << 21
+_NO_SPAN = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -64,11 +66,12 @@ class ChatTemplate:
     def escape(self, text: str) -> str:
         text = text.replace("\\", "\\\\")
         for control in (*self.markers, *self.reserved):
-            text = text.replace(control, f"{control[0]}\\{control[1:]}")
+            if control in text:
+                text = text.replace(control, f"{control[0]}\\{control[1:]}")
         return text
 
     def unescape(self, text: str) -> str:
-        return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+        return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL) if "\\" in text else text
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray]:
         """The conversation's text, and the start and end of what each turn says within it."""
@@ -111,27 +114,39 @@ class ChatEncoder:
         self.tokenizer = Tokenizer.from_str(json.dumps(spec))
         markers = [AddedToken(each, special=True, normalized=False) for each in template.markers]
         self.tokenizer.add_special_tokens(markers)
+        self._encode_with_offsets = offset_encoder(self.tokenizer)
         special = [token["content"] for token in spec["added_tokens"] if token["special"]]
         self.template = replace(template, reserved=(*template.reserved, *special))
         self._trained_roles = frozenset(trained_roles)
         self._trained_tail = len(template.turn_end) if train_on_end else 0
 
     def encode(self, turns: Sequence[Turn]) -> dict[str, str | np.ndarray]:
-        """The rendered text with its token ids, token offsets in code points, and loss mask."""
-        text, spans = self.template.render(turns)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2).T
-
-        spans = spans[[role in self._trained_roles for role, _ in turns]] + [0, self._trained_tail]
+        """The fields of :meth:`encode_all` for a single conversation."""
+        row = {name: values[0] for name, values in self.encode_all([turns]).items()}
+        text = row.pop("text").as_py()
+        return {"text": text} | {name: np.asarray(each.values) for name, each in row.items()}
+
+    def encode_all(self, conversations: Sequence[Sequence[Turn]]) -> dict[str, pa.Array]:
+        """Each one's rendered text, token ids, token offsets in code points, and loss mask."""
+        rendered = [self.template.render(turns) for turns in conversations]
+        texts = pa.array([text for text, _ in rendered], pa.string())
+        origins, tokens = text_origins(texts), self._encode_with_offsets(texts)
+
+        spans = np.concatenate([np.zeros((0, 2), np.int64), *(said for _, said in rendered)])
+        spans += np.repeat(origins, [len(turns) for turns in conversations])[:, None]
+        is_trained = [role in self._trained_roles for turns in conversations for role, _ in turns]
+        spans = spans[np.array(is_trained, bool)] + [0, self._trained_tail]
         spans = spans[spans[:, 0] < spans[:, 1]]
-        next_span = np.searchsorted(spans[:, 1], starts, side="right")
-        return {
-            "text": text,
-            "token_ids": np.array(encoding.ids, np.int32),
-            "token_starts": starts,
-            "token_ends": ends,
-            "loss_mask": np.append(spans[:, 0], len(text))[next_span] < ends,
+        next_span = np.searchsorted(spans[:, 1], tokens.starts, side="right")
+
+        origins = np.repeat(origins, np.diff(tokens.offsets))
+        flat = {
+            "token_ids": tokens.ids.astype(np.int32),
+            "token_starts": (tokens.starts - origins).astype(np.int32),
+            "token_ends": (tokens.ends - origins).astype(np.int32),
+            "loss_mask": np.append(spans[:, 0], _NO_SPAN)[next_span] < tokens.ends,
         }
+        return {"text": texts} | {name: as_lists(flat[name], tokens.offsets) for name in flat}
 
 
 def format_chats(
@@ -139,7 +154,7 @@ def format_chats(
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per conversation.
 
-    It holds ``conv_id``, ``part``, ``is_whole`` and the fields of :meth:`ChatEncoder.encode`. A
+    It holds ``conv_id``, ``part``, ``is_whole`` and the fields of :meth:`ChatEncoder.encode_all`. A
     conversation is cut between turns wherever a part has reached ``max_characters``, and one of
     over ``max_turns`` rows is also shared among tasks. Its rows are then not ``is_whole``, but in
     the order of ``part`` they give exactly the text, ids and mask of the whole.
@@ -183,14 +198,21 @@ def _with_stretches(rows: DataFrame, max_turns: int) -> DataFrame:
 def _encode_parts(
     encoder: ChatEncoder, schema: pa.Schema, parts: Iterable[tuple[dict, list[Turn]]]
 ) -> Batches:
+    def encoded(held: list[tuple[dict, list[Turn]]]) -> pa.RecordBatch:
+        places, conversations = zip(*held)
+        fields = {name: [place[name] for place in places] for name in places[0]}
+        return pa.record_batch(fields | encoder.encode_all(conversations), schema)
+
+    per_turn = len("".join(encoder.template.markers))
     held, characters = [], 0
     for place, turns in parts:
-        held.append(place | encoder.encode(turns))
-        characters += len(held[-1]["text"])
+        held.append((place, turns))
+        characters += sum(per_turn + len(role) + len(text) for role, text in turns)
         if characters >= _BATCH_CHARACTERS:
-            yield pa.RecordBatch.from_pylist(held, schema)
+            yield encoded(held)
             held, characters = [], 0
-    yield pa.RecordBatch.from_pylist(held, schema)
+    if held:
+        yield encoded(held)
 
 
 def _parts(

@@ -185,6 +185,7 @@ def chat_report(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     parts = materialize(
         format_chats(turns, encoder)
+        .drop("token_ids")
         .mapInArrow(partial(_read_back, encoder.template, reading), _CHAT_READING)
         .withColumns({name: digest_if_whole(name) for name in ("turns", "loss")})
     )
