@@ -34,7 +34,7 @@ from mortise.llm.arrays import (
     run_offsets,
     sliding_minimum,
 )
-from mortise.llm.tasks import block_function, blocks, valid_text, with_fields
+from mortise.llm.tasks import Batches, block_function, blocks, valid_text, with_fields
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -93,6 +93,36 @@ def decode(encoded: DataFrame, codec: BytePairCodec, *, ids_col: str = "token_id
     return with_fields(encoded, decoded(F.coalesce(column(ids_col), F.lit(b""))))
 
 
+def round_trip(
+    documents: DataFrame, codec: BytePairCodec, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Per row, its ``doc_id`` and the columns that :func:`encode` and then :func:`decode` add.
+
+    Chaining those two takes two Python workers per task, each holding the results of a whole Arrow
+    batch. Here one worker hands on each block as soon as it is done. Null, empty and long texts
+    fare as they do there, null and repeated ids keep their rows, and other columns are ignored.
+    """
+
+    def compute(batches: Batches) -> Batches:
+        for batch in batches:
+            done = 0
+            for texts in blocks(batch["text"], _BLOCK_BYTES):
+                ids, offsets = codec.encode(texts)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].slice(done, len(texts)),
+                        "n_tokens": np.diff(offsets),
+                        "token_ids": as_binary(ids, offsets),
+                        "decoded": codec.decode(ids, offsets),
+                    }
+                )
+                done += len(texts)
+
+    rows = documents.select(column(id_col).cast("long"), valid_text(text_col))
+    schema = "doc_id long, n_tokens long, token_ids binary, decoded string"
+    return rows.toDF("doc_id", "text").mapInArrow(compute, schema)
+
+
 class MergeTable:
     """Ranked merges of symbol pairs, none of which spans more than ``longest`` characters.
 

@@ -87,7 +87,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text they decode to."""
     codec = bpe.BytePairCodec(tokenizer_path(CORPUS_TOKENIZER, tokenizer_dir))
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), codec), codec).select(
+    return bpe.round_trip(_texts(spark, data_dir), codec).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

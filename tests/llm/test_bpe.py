@@ -71,6 +71,17 @@ def test_awkward_rows_keep_their_other_columns(spark, coders):
     assert bpe.encode(documents(spark, []), codec).collect() == []
 
 
+def test_a_round_trip_keeps_ids_with_their_texts_across_blocks(spark, coders):
+    codec, library = coders
+    # Sixty copies of the long text fill more than one block.
+    texts = [None, "", "Same", prose(12_000, 4)]
+    rows = [*enumerate(texts * 60), (2, "Same"), (None, "Same")]
+    coded = bpe.round_trip(with_clashing_columns(documents(spark, rows)).coalesce(1), codec)
+    expected = {text: by_library(library, text) for text in texts}
+    assert bag(coded) == Counter((i, *expected[text]) for i, text in rows)
+    assert bpe.round_trip(documents(spark, []), codec).collect() == []
+
+
 def test_broken_bytes_unknown_ids_and_null_ids(spark, coders):
     codec, library = coders
     # A byte that no UTF-8 text holds, put in on purpose.
