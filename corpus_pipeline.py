@@ -52,9 +52,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, packed ``token_ids`` and a digest of their decoding."""
     codec = bpe.BytePairCodec(jobs.tokenizer_path(jobs.CORPUS_TOKENIZER))
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), codec), codec)
     digest = F.sha2("decoded", 256).alias("decoded_sha256")
-    return decoded.select("doc_id", "n_tokens", "token_ids", digest)
+    return bpe.round_trip(docs, codec).select("doc_id", "n_tokens", "token_ids", digest)
 
 
 STAGES = [
