@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from mortise.functions.columns import column
+from mortise.functions.columns import column, total
 from mortise.llm.arrays import as_lists, true_runs
 from mortise.llm.tasks import Batches, arrow_schema, rows_of, valid_text
 from mortise.llm.token_offsets import offset_encoder, text_origins
-from mortise.operators.lookups import lookup
+from mortise.operators.joins import join
+from mortise.plans.sizing import shuffle_partitions
 from mortise.sinks.scratch import materialize
 
 Turn = tuple[str, str]
@@ -36,6 +37,8 @@ _SCHEMA = (
 )
 _BATCH_CHARACTERS = 1 << 21
 _NO_SPAN = np.iinfo(np.int64).max
+# Spark collects a sample of the keys that it sets ranges by, so these hold only a text's start.
+_RANGE_KEY_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -157,7 +160,8 @@ def format_chats(
     It holds ``conv_id``, ``part``, ``is_whole`` and the fields of :meth:`ChatEncoder.encode_all`. A
     conversation is cut between turns wherever a part has reached ``max_characters``, and one of
     over ``max_turns`` rows is also shared among tasks. Its rows are then not ``is_whole``, but in
-    the order of ``part`` they give exactly the text, ids and mask of the whole.
+    the order of ``part`` they give exactly the text, ids and mask of the whole. Where it is cut
+    may differ between two actions on the result, though not between two attempts of a task.
 
     A null role or text is empty, and a long text is kept whole. Rows with a null ``conv_id`` are
     one conversation. Null turns come last, ties are ordered by role and text, and repeated rows
@@ -168,8 +172,7 @@ def format_chats(
         *(valid_text(name).alias(name) for name in ("role", "text")),
     )
     ordered = (
-        _with_stretches(rows, max_turns)
-        .repartition("conv_id", "stretch")
+        _dealt(rows, max_turns)
         .sortWithinPartitions("conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", "stretch", "role", "text")
     )
@@ -178,21 +181,26 @@ def format_chats(
     return ordered.mapInArrow(lambda batches: encode(cut(batches)), _SCHEMA)
 
 
-def _with_stretches(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Number equal ranges of turns within each long conversation. Others have no stretch."""
-    turn = F.col("turn").cast("double")
-    long_ones = materialize(
-        rows.groupBy("conv_id")
-        .agg(
-            F.ceil(F.count("*") / max_turns).alias("stretches"),
-            F.min(turn).alias("first"),
-            F.max(turn).alias("last"),
-        )
-        .where(F.col("stretches") > 1)
+def _dealt(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Give short conversations to tasks whole, and long ones a numbered ``stretch`` at a time.
+
+    Stretches are ranges with about equally many rows, however the turn numbers bunch or tie.
+    """
+    long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > max_turns))
+    long_rows = long_ones.agg(total(F.col("count"))).first()[0]
+    whole = rows.withColumn("stretch", F.lit(None).cast("int"))
+    if not long_rows:
+        return whole.repartition("conv_id")
+
+    tasks = min(long_rows // max_turns + 1, shuffle_partitions(rows.sparkSession))
+    text_start = F.substring("text", 1, _RANGE_KEY_CHARACTERS)
+    stretches = (
+        join(rows, long_ones, "conv_id", "semi", null_safe=True)
+        .repartitionByRange(tasks, "conv_id", F.asc_nulls_last("turn"), "role", text_start)
+        .withColumn("stretch", F.spark_partition_id())
     )
-    progress = (turn - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    stretch = F.coalesce(F.floor(progress * F.col("stretches")), "stretches")
-    return lookup(rows, long_ones, "conv_id", null_safe=True).withColumn("stretch", stretch)
+    whole = join(whole, long_ones, "conv_id", "anti", null_safe=True)
+    return whole.repartition("conv_id").union(stretches)
 
 
 def _encode_parts(

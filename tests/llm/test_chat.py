@@ -93,6 +93,20 @@ def test_a_huge_conversation_is_shared_by_tasks_and_its_parts_add_up(spark, enco
     assert largest_task_share(formatted) < 0.4
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [[*range(299), 2**62], [7] * 300, [None] * 300],
+    ids=["one far away", "all tied", "all null"],
+)
+def test_a_huge_conversation_is_shared_however_its_turns_bunch(spark, encoder, numbers):
+    turns = [("assistant", f"turn {n:03d}") for n in range(300)]
+    rows = [(1, number, *turn) for number, turn in zip(numbers, turns)]
+    formatted = format_chats(table(spark, rows, SCHEMA), encoder, max_turns=10)
+    parts = sorted(formatted.selectExpr("part", "text", "spark_partition_id() AS task").collect())
+    assert "".join(part.text for part in parts) == encoder.encode(turns)["text"]
+    assert max(Counter(part.task for part in parts).values()) < 0.4 * len(parts)
+
+
 def test_a_conversation_of_few_but_long_turns_is_encoded_in_bounded_parts(spark, encoder):
     turns = [("assistant" if n % 2 else "user", prose(30, n)) for n in range(9)]
     rows = [(1, n, *turn) for n, turn in enumerate(turns)] + [(2, 0, "user", prose(500, 9))]
