@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
 import duckdb
@@ -46,6 +48,22 @@ def bag(result: DataFrame) -> Counter:
     return Counter(zip(*[values.to_pylist() for values in result.toArrow().columns]))
 
 
+@contextmanager
+def work_of(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds the metrics of the stages that it ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, numbers)
+
+
 def same_first_column(left: tuple, right: tuple) -> bool:
     return left[0] is not None and left[0] == right[0]
 
