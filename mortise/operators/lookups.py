@@ -23,7 +23,7 @@ from mortise.functions.columns import (
 from mortise.operators.joins import join
 from mortise.plans.hot_keys import Skew, hot_keys, with_lanes
 from mortise.plans.keys import JoinKeys, On
-from mortise.plans.sizing import fits_broadcast
+from mortise.plans.sizing import fits_broadcast, partitions_for
 from mortise.sinks.scratch import materialize_if_large
 
 
@@ -40,13 +40,19 @@ def lookup(
 
     ``how`` is ``"left"`` or ``"inner"``. ``skewed_like`` is sampled for hot keys in place of
     ``left``, for when that is a stream or costly to compute twice.
+
+    A shuffled lookup gets more tasks as its inputs grow. That bounds what each of them sorts, for
+    the join and for a partitioned write after it.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
     keys = JoinKeys.of(on, null_safe)
     measured = left if skewed_like is None else skewed_like
-    hot = None if fits_broadcast(right) else hot_keys(measured, keys.left)
-    inputs = with_lanes(left, right, keys, Skew(left=hot))
+    hot = partitions = None
+    if not fits_broadcast(right):
+        partitions = partitions_for(left, right)
+        hot = hot_keys(measured, keys.left, partitions)
+    inputs = with_lanes(left, right, keys, Skew(left=hot)).in_partitions(partitions)
     added = other_names(right, keys.right)
     return (
         inputs.left.alias("l")

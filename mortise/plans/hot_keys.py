@@ -118,6 +118,20 @@ class JoinInputs:
             )
         return self.without_lanes(joined)
 
+    def in_partitions(self, partitions: int | None) -> JoinInputs:
+        """Both sides shuffled by their keys into so many partitions, which the join then keeps.
+
+        Spark shuffles null-safe keys and those of unlike types in another form, so they are left.
+        """
+        sides = [(self.left, columns(self.keys.left)), (self.right, columns(self.keys.right))]
+        if partitions is None or self.keys.null_safe:
+            return self
+        types = [[kind for _, kind in table.select(*keys).dtypes] for table, keys in sides]
+        if types[0] != types[1]:
+            return self
+        left, right = (table.repartition(partitions, *keys) for table, keys in sides)
+        return JoinInputs(left, right, self.keys)
+
     def same_lane(self) -> Column:
         """What a join condition of the caller's own must add, for inputs that have lanes."""
         return F.col(_LEFT_LANE) == F.col(_RIGHT_LANE)
@@ -145,17 +159,20 @@ def balance(
     return with_lanes(left, right, keys, skew or Skew.measure(left, right, keys))
 
 
-def hot_keys(table: DataFrame, names: Sequence[str]) -> DataFrame | None:
+def hot_keys(
+    table: DataFrame, names: Sequence[str], partitions: int | None = None
+) -> DataFrame | None:
     """The table's hot keys with their number of ``__lanes``, or ``None`` if there are none.
 
     A key is hot if it has more rows than ``spark.mortise.hotKeyRows`` and than an average shuffle
     partition. So there are fewer of them than partitions, and they are safe to broadcast.
+    ``partitions`` is their number, if it is not the session's.
     """
     if table.isStreaming or not is_large(table):
         return None
     keys = hot_key_names(len(names))
     counts = key_sample(table.select(*columns(names)).toDF(*keys)).groupBy(*keys).count()
-    lanes = _lanes(counts, F.col("count") / _sample_rate(table), _hot_rows(table))
+    lanes = _lanes(counts, F.col("count") / _sample_rate(table), _hot_rows(table), partitions)
     return frozen(counts.select(*keys, lanes.alias("__lanes")).where(F.col("__lanes") > 1))
 
 
@@ -196,21 +213,22 @@ def with_lanes(left: DataFrame, right: DataFrame, keys: JoinKeys, skew: Skew) ->
     return JoinInputs(
         _dealt_and_copied(left, keys.left, keys.null_safe, skew.left, skew.right).select(
             *columns(left.columns),
-            F.expr("__dealt * __other_lanes + __copy").alias(_LEFT_LANE),
+            F.expr("__dealt * __other_lanes + __copy").cast("long").alias(_LEFT_LANE),
             F.expr("__copies > 1").alias(_LEFT_COPIED),
         ),
         _dealt_and_copied(right, keys.right, keys.null_safe, skew.right, skew.left).select(
             *columns(right.columns),
-            F.expr("__copy * __own_lanes + __dealt").alias(_RIGHT_LANE),
+            F.expr("__copy * __own_lanes + __dealt").cast("long").alias(_RIGHT_LANE),
             F.expr("__copies > 1").alias(_RIGHT_COPIED),
         ),
         keys.plus(_LEFT_LANE, _RIGHT_LANE),
     )
 
 
-def _lanes(counts: DataFrame, load: Column, least: int) -> Column:
+def _lanes(counts: DataFrame, load: Column, least: int, partitions: int | None = None) -> Column:
     """The lanes that a key's load calls for: one, unless it exceeds ``least`` and a partition's."""
-    average = counts.agg(F.sum(load)).scalar() / shuffle_partitions(counts.sparkSession)
+    partitions = partitions or shuffle_partitions(counts.sparkSession)
+    average = counts.agg(F.sum(load)).scalar() / partitions
     limit = F.greatest(average, F.lit(least))
     return F.when(load > limit, F.ceil(load * _LANES_PER_PARTITION / limit)).otherwise(1)
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LARGE_INPUT_SETTING = "spark.mortise.largeInputBytes"
+TASK_INPUT_SETTING = "spark.mortise.inputBytesPerTask"
 _ALWAYS_SMALL_BYTES, _ALWAYS_LARGE_BYTES = 1024 * 1024, 16 * 1024 * 1024
+# Rows take ten to twenty times their size in Parquet once a task holds them for sorting.
+_INPUT_BYTES_PER_TASK = 4 * 1024 * 1024
+_MOST_PARTITIONS = 100_000
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -40,5 +44,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(*tables: DataFrame, copies: int = 1) -> int | None:
+    """How many tasks should sort ``copies`` of these tables, so that each gets a bounded share.
+
+    ``None`` leaves it to the session: its partitions are enough, or a size is not known.
+    """
+    spark = tables[0].sparkSession
+    if any(table.isStreaming for table in tables):
+        return None
+    size = sum(map(input_bytes, tables))
+    if size >= spark._jconf.defaultSizeInBytes():
+        return None
+    per_task = int(spark.conf.get(TASK_INPUT_SETTING, str(_INPUT_BYTES_PER_TASK)))
+    needed = min(size * copies // per_task + 1, _MOST_PARTITIONS)
+    return needed if needed > shuffle_partitions(spark) else None
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from mortise.operators.coverage import coverage, divide
 from mortise.operators.lookups import checked_join, flag_matches, lookup, lookup_least, nest_matches
+from mortise.plans.hot_keys import HOT_ROWS_SETTING
+from mortise.plans.sizing import LARGE_INPUT_SETTING
+from mortise.session import scoped_settings
+from mortise.sinks.scratch import materialize
 from tests.support import bag, table
 
 
@@ -55,6 +60,27 @@ def test_exact_repeats_are_not_ambiguous(parcels, vans):
     )
 
 
+def test_the_largest_task_of_a_checked_join_does_not_grow_with_the_input(spark):
+    """One key holds a tenth of the rows, which is less than one of the session's partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.mortise.inputBytesPerTask": "20000",
+        LARGE_INPUT_SETTING: "-1",
+        HOT_ROWS_SETTING: "200",
+    }
+
+    def largest_task(n_rows):
+        parcels = spark.range(n_rows).selectExpr("IF(id % 10 = 0, 0, id) AS depot", "hash(id) item")
+        vans = spark.range(0, n_rows, 4).selectExpr("id AS depot", "id AS van")
+        with scoped_settings(spark, settings):
+            rows = checked_join(materialize(parcels), materialize(vans), "depot").rows
+            placed = bag(rows.select(F.spark_partition_id(), "is_ambiguous"))
+        assert placed.total() == n_rows
+        return max(placed.values())
+
+    assert largest_task(150_000) < 1.5 * largest_task(25_000)
+
+
 def test_a_lookup_cannot_keep_right_rows(parcels, vans):
     with pytest.raises(ValueError, match="left or an inner"):
         lookup(parcels, vans, ON, "full")
