join_catalog_preview: run forms with equal plans only once

Symptom: Previewing the catalogue sorted and joined both tables again for every keyed form, even where the API and SQL forms have the same plan.
Evidence: On 3 million parcels the 14 keyed forms ran as 14 join stages and read 1,375 MB of shuffle. Spark moved each form's label below its limit, so no two stages were equal.
Fix: Give the limited rows their order before labelling them. Each preview is still built from its own form, and Spark reuses the stage of an equal one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1215 -> 632 s, shuffle 4.74 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 0.54 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5303 -> 2495 s, shuffle 28.39 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 20.61 -> 3.07 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1173 -> 635 s, shuffle 4.75 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 0.52 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -84,8 +84,9 @@ class JoinCatalog:
         """Numbered rows of both inputs and of every form: 20 each, or 36 for a cross join.
 
         Every form runs on the whole published tables, and only its result is limited. The keyed
-        forms are one query, so they share their shuffles. The standard cross join is previewed as
-        a :func:`padded_cross_join`, because Spark would test all pairs of a full join first.
+        forms are one query, so they share their shuffles, and Spark runs equal plans only once.
+        The standard cross join is previewed as a :func:`padded_cross_join`, because Spark would
+        test all pairs of a full join first.
         """
         if self.cross_with != self.right:
             raise ValueError("all previews share their columns, so cross_with must be right")
@@ -106,8 +107,14 @@ class JoinCatalog:
             # Fetched on their own, these rows take one task instead of one per pair of partitions.
             return self.spark.createDataFrame(rows.limit(CROSS_PREVIEW_ROWS).toArrow(), rows.schema)
 
-        rows = _labelled(dict(zip(results, concurrently(self.spark, limited, results))))
-        row_no = F.row_number().over(Window.partitionBy("join_type", "form").orderBy("form"))
+        # Rows get their order before their label. Spark moves a label that directly follows a
+        # limit into the join's own stage, and then no two forms have equal plans.
+        ordered = {
+            form: rows.withColumn("__order", F.monotonically_increasing_id())
+            for form, rows in zip(results, concurrently(self.spark, limited, results))
+        }
+        rows = _labelled(ordered)
+        row_no = F.row_number().over(Window.partitionBy("join_type", "form").orderBy("__order"))
         numbered = rows.select("join_type", "form", row_no, *columns(names))
         return numbered.toDF("subject", "form", "row_no", *names)
 

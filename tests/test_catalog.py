@@ -12,8 +12,10 @@ from mortise.jobs import audits, catalog
 from mortise.jobs.tables import table_path
 from mortise.operators import sql_joins
 from mortise.operators.catalog import FORMS
+from mortise.plans.hot_keys import NO_SKEW
+from mortise.sources.tables import conform
 from tests.odd_tables import write_odd_tables
-from tests.support import arrow_table, assert_equals_sql, bag, nested_loop_join, table
+from tests.support import arrow_table, assert_equals_sql, bag, nested_loop_join, table, work_of
 
 NOTHING = (None, None)
 
@@ -23,6 +25,13 @@ def open_over(spark, left, right) -> JoinCatalog:
     return JoinCatalog(spark, "a", "b", "k")
 
 
+def publish_stored(spark, folder, name: str, n_rows: int, key: str) -> None:
+    """Publish four Parquet files with the key ``k``, which is computed from the row's ``id``."""
+    rows = spark.range(n_rows, numPartitions=4).selectExpr(f"{key} AS k", f"id AS {name}_id")
+    rows.write.parquet(path := (folder / name).path)
+    publish(**{name: conform(spark.read.parquet(path), f"k BIGINT NOT NULL, {name}_id BIGINT")})
+
+
 @pytest.mark.parametrize(
     ("left", "right"),
     [
@@ -32,10 +41,11 @@ def open_over(spark, left, right) -> JoinCatalog:
         ),
         ([(1, "hot")] * 90 + [(2, "rare")], [(1, "v")]),
         ([(1, "alone")] * 3, []),
+        ([], [(1, None), (1, None), (None, "")]),
     ],
-    ids=["many keys", "one hot key", "empty right"],
+    ids=["many keys", "one hot key", "empty right", "empty left"],
 )
-def test_previews_are_full_and_come_from_the_whole_results(spark, left, right):
+def test_previews_are_full_and_come_from_the_whole_results(spark, either_size, left, right):
     previews, numbers = defaultdict(Counter), defaultdict(list)
     for subject, form, row_no, *row in open_over(spark, left, right).previews().collect():
         previews[subject, form][tuple(row)] += 1
@@ -126,3 +136,12 @@ def test_previewed_sql_forms_name_the_published_tables(spark, monkeypatch):
     monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
     joins.previews()
     assert len(statements) == 10 and all("FROM a AS l" in text for text in statements)
+
+
+def test_previews_run_forms_with_equal_plans_once(spark, folder, as_if_large):
+    publish_stored(spark, folder, "a", 20_000, "id % 200")
+    publish_stored(spark, folder, "b", 100, "id + 150")
+    with work_of(spark) as stages:
+        JoinCatalog(spark, "a", "b", "k", skew=NO_SKEW).previews().collect()
+    # Inner, right, full, and two plans each of semi and anti. A left join's limit reaches its scan.
+    assert sum(stage.shuffleReadRecords() > 2_000 for stage in stages) <= 7
