join_equivalence: let joins with lanes share their shuffles

Symptom: Once a depot was hot enough to get lanes, the forms stopped sharing their input, and parcels was scanned and shuffled five times.
Evidence: On 3 million parcels five stages each wrote 89 to 122 MB. They differed only in inferred not-null tests, a flag that was always false, and an EXISTS test that Spark moved between a row's hash and its lane.
Fix: Give every kind of join the same laned input: state the lane's not-null test for all, flag only a side that has copies, and hash in the step that picks the lane. Rows keep their lanes, and streams keep their stored columns.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1061 -> 936 s, shuffle 4.85 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4366 -> 3761 s, shuffle 29.10 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 11.05 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 981 -> 806 s, shuffle 4.87 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.79 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from mortise.functions.columns import all_present, columns
-from mortise.functions.hashing import scatter
+from mortise.functions.hashing import position_hash, scatter
 from mortise.operators.counting import count_by
 from mortise.plans.keys import JoinKeys
 from mortise.plans.kinds import JoinKind
@@ -110,12 +110,9 @@ class JoinInputs:
         """
         if _LEFT_LANE not in self.keys.left:
             return joined
-        if _RIGHT_LANE in joined.columns:
-            joined = joined.where(
-                F.when(F.col(_RIGHT_LANE).isNull(), ~F.col(_LEFT_COPIED))
-                .when(F.col(_LEFT_LANE).isNull(), ~F.col(_RIGHT_COPIED))
-                .otherwise(True)
-            )
+        for copied, partner_lane in ((_LEFT_COPIED, _RIGHT_LANE), (_RIGHT_COPIED, _LEFT_LANE)):
+            if copied in joined.columns and partner_lane in joined.columns:
+                joined = joined.where(F.col(partner_lane).isNotNull() | ~F.col(copied))
         return self.without_lanes(joined)
 
     def in_partitions(self, partitions: int | None) -> JoinInputs:
@@ -207,20 +204,30 @@ def with_lanes(left: DataFrame, right: DataFrame, keys: JoinKeys, skew: Skew) ->
 
     A key's lanes form a grid. A left row is dealt to one of its rows and copied along it, and a
     right row is dealt to one of its columns and copied down it.
+
+    Every kind of join gets the same rows and columns from here, so that Spark can shuffle them
+    once for all joins of a query.
     """
     if skew.is_even or not _compare_alike(left, right, keys):
         return JoinInputs(left, right, keys)
+    lefts, grid_row = _dealt_and_copied(left, keys.left, keys.null_safe, skew.left, skew.right)
+    rights, grid_column = _dealt_and_copied(
+        right, keys.right, keys.null_safe, skew.right, skew.left
+    )
+    lefts = lefts.select(
+        *columns(left.columns),
+        (grid_row * F.col("__other_lanes") + F.col("__copy")).cast("long").alias(_LEFT_LANE),
+        *_copied_flag(left, skew.right, _LEFT_COPIED),
+    )
+    rights = rights.select(
+        *columns(right.columns),
+        (F.col("__copy") * F.col("__own_lanes") + grid_column).cast("long").alias(_RIGHT_LANE),
+        *_copied_flag(right, skew.left, _RIGHT_COPIED),
+    )
+    # No lane is null, but Spark would add this test to some kinds of join and not to others.
     return JoinInputs(
-        _dealt_and_copied(left, keys.left, keys.null_safe, skew.left, skew.right).select(
-            *columns(left.columns),
-            F.expr("__dealt * __other_lanes + __copy").cast("long").alias(_LEFT_LANE),
-            F.expr("__copies > 1").alias(_LEFT_COPIED),
-        ),
-        _dealt_and_copied(right, keys.right, keys.null_safe, skew.right, skew.left).select(
-            *columns(right.columns),
-            F.expr("__copy * __own_lanes + __dealt").cast("long").alias(_RIGHT_LANE),
-            F.expr("__copies > 1").alias(_RIGHT_COPIED),
-        ),
+        lefts.where(F.col(_LEFT_LANE).isNotNull()),
+        rights.where(F.col(_RIGHT_LANE).isNotNull()),
         keys.plus(_LEFT_LANE, _RIGHT_LANE),
     )
 
@@ -256,9 +263,17 @@ def _dealt_and_copied(
     null_safe: bool,
     own_hot: DataFrame | None,
     other_hot: DataFrame | None,
-) -> DataFrame:
-    """Each row ``__dealt`` to a lane of its own side, with a ``__copy`` per lane of the other."""
-    rows = table.select("*", (F.lit(0) if own_hot is None else scatter(table)).alias("__scatter"))
+) -> tuple[DataFrame, Column]:
+    """The rows with a ``__copy`` per lane of the other side, and the lane they get on their own.
+
+    Contents are hashed only for hot keys, and in the step that picks the lane. Otherwise Spark
+    would move an EXISTS test in between, and shuffle each row's hash instead of its lane.
+    """
+    rows = table
+    spread = F.lit(0) if own_hot is None else scatter(table)
+    if position_hash(table) is not None:
+        # A row's place in its file cannot be read after a join.
+        rows, spread = table.select("*", spread.alias("__scatter")), F.col("__scatter")
     for hot, name in ((own_hot, "__own_lanes"), (other_hot, "__other_lanes")):
         if hot is None:
             rows = rows.withColumn(name, F.lit(1))
@@ -268,9 +283,19 @@ def _dealt_and_copied(
     own, other = F.col("__own_lanes"), F.col("__other_lanes")
     # A null key is spread like any other, but it needs no copies unless nulls can match.
     copies = other if null_safe else F.when(all_present(names), other).otherwise(1)
-    dealt = F.when(own > 1, F.pmod("__scatter", own)).otherwise(0)
+    dealt = F.when(own > 1, F.pmod(spread, own)).otherwise(0)
     copy = F.lit(0) if other_hot is None else F.explode(F.sequence(F.lit(0), copies - 1))
-    return rows.withColumns({"__dealt": dealt, "__copies": copies}).withColumn("__copy", copy)
+    return rows.withColumn("__copies", copies).withColumn("__copy", copy), dealt
+
+
+def _copied_flag(table: DataFrame, other_hot: DataFrame | None, name: str) -> list[Column]:
+    """The column that marks copied rows, unless the table has none.
+
+    A stream always gets it, because a join resumes only if its stored state has the same columns.
+    """
+    if other_hot is None and not table.isStreaming:
+        return []
+    return [(F.col("__copies") > 1).alias(name)]
 
 
 def is_broadcast(left: DataFrame, right: DataFrame, kind: JoinKind) -> bool:

@@ -12,7 +12,8 @@ from mortise.jobs import audits, catalog
 from mortise.jobs.tables import table_path
 from mortise.operators import sql_joins
 from mortise.operators.catalog import FORMS
-from mortise.plans.hot_keys import NO_SKEW
+from mortise.plans.hot_keys import NO_SKEW, Skew
+from mortise.plans.keys import JoinKeys
 from mortise.sources.tables import conform
 from tests.odd_tables import write_odd_tables
 from tests.support import arrow_table, assert_equals_sql, bag, nested_loop_join, table, work_of
@@ -25,11 +26,11 @@ def open_over(spark, left, right) -> JoinCatalog:
     return JoinCatalog(spark, "a", "b", "k")
 
 
-def publish_stored(spark, folder, name: str, n_rows: int, key: str) -> None:
+def publish_stored(spark, folder, name, n_rows, key, key_type="BIGINT NOT NULL") -> None:
     """Publish four Parquet files with the key ``k``, which is computed from the row's ``id``."""
     rows = spark.range(n_rows, numPartitions=4).selectExpr(f"{key} AS k", f"id AS {name}_id")
     rows.write.parquet(path := (folder / name).path)
-    publish(**{name: conform(spark.read.parquet(path), f"k BIGINT NOT NULL, {name}_id BIGINT")})
+    publish(**{name: conform(spark.read.parquet(path), f"k {key_type}, {name}_id BIGINT")})
 
 
 @pytest.mark.parametrize(
@@ -145,3 +146,28 @@ def test_previews_run_forms_with_equal_plans_once(spark, folder, as_if_large):
         JoinCatalog(spark, "a", "b", "k", skew=NO_SKEW).previews().collect()
     # Inner, right, full, and two plans each of semi and anti. A left join's limit reaches its scan.
     assert sum(stage.shuffleReadRecords() > 2_000 for stage in stages) <= 7
+
+
+@pytest.mark.parametrize(
+    ("key", "key_type", "shuffles"),
+    [
+        ("if(id % 3 = 0, 160, id % 200)", "BIGINT NOT NULL", 1),
+        # Joins that drop null keys share one shuffle, and those that keep them another.
+        ("CASE id % 3 WHEN 0 THEN 160 WHEN 1 THEN id % 200 END", "BIGINT", 2),
+    ],
+    ids=["required key", "null keys"],
+)
+def test_forms_share_the_shuffle_of_a_skewed_table(
+    spark, folder, as_if_large, key, key_type, shuffles
+):
+    publish_stored(spark, folder, "a", 6_000, key, key_type)
+    publish_stored(spark, folder, "b", 200, "id % 100 + 150")
+    left, right = spark.table("a"), spark.table("b")
+    skew = Skew.measure(left, right, JoinKeys.of("k"))
+    assert skew.left is not None
+    with work_of(spark) as stages:
+        report = JoinCatalog(spark, "a", "b", "k", skew=skew).equivalence()
+    assert sum(stage.shuffleWriteRecords() > 3_000 for stage in stages) == shuffles
+    assert differing_forms(report) == {}
+    for row in report.where("join_type <> 'cross'").collect():
+        assert row.n_rows == left.join(right, "k", row.join_type).count()

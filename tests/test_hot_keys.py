@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mortise import bag_diff, join, lookup, publish, sql_join
 from mortise.jobs.tables import load_all
-from mortise.plans.hot_keys import HOT_ROWS_SETTING, Skew, hot_keys
+from mortise.plans.hot_keys import HOT_ROWS_SETTING, Skew, hot_keys, with_lanes
 from mortise.plans.keys import JoinKeys
 from mortise.plans.kinds import JoinKind
 from mortise.session import scoped_settings
@@ -159,3 +159,10 @@ def test_tables_derived_from_files_keep_their_rows_in_lanes(spark, folder):
     ):
         spread = join(left, even(spark), "k", "left")
         assert "__left_lane" in plan_of(spread) and spread.count() == left.count()
+
+
+def test_streams_keep_the_columns_that_their_joins_have_stored(spark, folder):
+    events = spark.readStream.schema("k BIGINT").parquet(folder.path)
+    inputs = with_lanes(events, events, JoinKeys.of("k"), Skew(left=hot_keys(skewed(spark), ["k"])))
+    assert inputs.left.columns == ["k", "__left_lane", "__left_copied"]
+    assert inputs.right.columns == ["k", "__right_lane", "__right_copied"]
