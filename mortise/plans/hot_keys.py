join_equivalence: sample both tables for hot keys in one scan

Symptom: Before any form ran, the search for hot keys read the keys of parcels and vans three times. Every shuffled two-sided join paid the same.
Evidence: Three stages each read 3,397,400 rows. The averages of left rows, right rows and pairs were separate subqueries, which column pruning made unlike each other, so Spark could not reuse the counts.
Fix: Take the three averages in one aggregate and join that single row to the counts. The sample and the limits for a hot key are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1061 -> 936 s, shuffle 4.85 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4366 -> 3761 s, shuffle 29.10 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 11.05 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 981 -> 806 s, shuffle 4.87 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.79 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -65,7 +65,7 @@ class Skew:
         }
         counts = count_by(samples, names)
         can_match = F.lit(keys.null_safe) | all_present(names)
-        lanes = counts.select(*names, *_grid(counts, can_match)).where("left > 1 OR right > 1")
+        lanes = _grid(counts, names, can_match).where("left > 1 OR right > 1")
         found = lanes.toArrow()
 
         def of_side(side: str) -> DataFrame | None:
@@ -169,7 +169,9 @@ def hot_keys(
         return None
     keys = hot_key_names(len(names))
     counts = key_sample(table.select(*columns(names)).toDF(*keys)).groupBy(*keys).count()
-    lanes = _lanes(counts, F.col("count") / _sample_rate(table), _hot_rows(table), partitions)
+    rows = F.col("count") / _sample_rate(table)
+    partitions = partitions or shuffle_partitions(table.sparkSession)
+    lanes = _lanes(rows, counts.agg(F.sum(rows)).scalar() / partitions, _hot_rows(table))
     return frozen(counts.select(*keys, lanes.alias("__lanes")).where(F.col("__lanes") > 1))
 
 
@@ -232,29 +234,36 @@ def with_lanes(left: DataFrame, right: DataFrame, keys: JoinKeys, skew: Skew) ->
     )
 
 
-def _lanes(counts: DataFrame, load: Column, least: int, partitions: int | None = None) -> Column:
+def _lanes(load: Column, per_partition: Column, least: int) -> Column:
     """The lanes that a key's load calls for: one, unless it exceeds ``least`` and a partition's."""
-    partitions = partitions or shuffle_partitions(counts.sparkSession)
-    average = counts.agg(F.sum(load)).scalar() / partitions
-    limit = F.greatest(average, F.lit(least))
+    limit = F.greatest(per_partition, F.lit(least))
     return F.when(load > limit, F.ceil(load * _LANES_PER_PARTITION / limit)).otherwise(1)
 
 
-def _grid(counts: DataFrame, can_match: Column) -> list[Column]:
-    """The ``left`` and ``right`` lanes of each key, from its sampled rows of those names.
+def _grid(counts: DataFrame, names: Sequence[str], can_match: Column) -> DataFrame:
+    """Each key with its ``left`` and ``right`` lanes, from its sampled rows of those names.
 
     The lanes for its pairs are divided so that they hold equally many rows of either side, which
     takes the fewest copies.
     """
-    least = _hot_rows(counts)
+    least, partitions = _hot_rows(counts), shuffle_partitions(counts.sparkSession)
     rows = {side: F.col(side) / _sample_rate(counts) for side in ("left", "right")}
-    cells = _lanes(counts, F.when(can_match, rows["left"] * rows["right"]), least * _PAIRS_PER_ROW)
+    pairs = F.when(can_match, rows["left"] * rows["right"])
+    # Taken together, the averages reuse the counts' shuffle. Apart, each would scan both tables.
+    averages = counts.agg(
+        (F.sum(rows["left"]) / partitions).alias("average_left"),
+        (F.sum(rows["right"]) / partitions).alias("average_right"),
+        (F.sum(pairs) / partitions).alias("average_pairs"),
+    )
+    cells = _lanes(pairs, F.col("average_pairs"), least * _PAIRS_PER_ROW)
 
     def lanes(side: str, other: str) -> Column:
         for_pairs = F.least(F.ceil(F.sqrt(cells * F.try_divide(rows[side], rows[other]))), cells)
-        return F.greatest(_lanes(counts, rows[side], least), for_pairs).alias(side)
+        for_rows = _lanes(rows[side], F.col(f"average_{side}"), least)
+        return F.greatest(for_rows, for_pairs).alias(side)
 
-    return [lanes("left", "right"), lanes("right", "left")]
+    with_averages = counts.crossJoin(F.broadcast(averages))
+    return with_averages.select(*names, lanes("left", "right"), lanes("right", "left"))
 
 
 def _dealt_and_copied(

@@ -13,7 +13,15 @@ from mortise.plans.hot_keys import HOT_ROWS_SETTING, Skew, hot_keys, with_lanes
 from mortise.plans.keys import JoinKeys
 from mortise.plans.kinds import JoinKind
 from mortise.session import scoped_settings
-from tests.support import KEYED_KINDS, bag, largest_task_share, nested_loop_join, plan_of, table
+from tests.support import (
+    KEYED_KINDS,
+    bag,
+    largest_task_share,
+    nested_loop_join,
+    plan_of,
+    table,
+    work_of,
+)
 
 PARTITIONS = 16
 
@@ -166,3 +174,12 @@ def test_streams_keep_the_columns_that_their_joins_have_stored(spark, folder):
     inputs = with_lanes(events, events, JoinKeys.of("k"), Skew(left=hot_keys(skewed(spark), ["k"])))
     assert inputs.left.columns == ["k", "__left_lane", "__left_copied"]
     assert inputs.right.columns == ["k", "__right_lane", "__right_copied"]
+
+
+@pytest.mark.parametrize(("hot_key", "found"), [("0", 0), ("NULL", None)])
+def test_both_sides_are_sampled_in_one_scan(spark, hot_key, found):
+    left, right = skewed(spark, hot_key), even(spark)
+    with work_of(spark) as stages:
+        skew = Skew.measure(left, right, JoinKeys.of("k"))
+    assert [key for key, _ in skew.left.collect()] == [found] and skew.right is None
+    assert sum(stage.inputRecords() for stage in stages) == left.count() + right.count()
