filter_is_null: stop pairing parcels with every named van

Symptom: Each parcel was paired with all named vans of its depot, and those pairs were then discarded. A depot that is busy in both tables cost parcels times vans, even when it gave no result row.
Evidence: The null test sits above the left join, so nothing thinned the roster first. With few vans per depot the cost is still linear: 11 times the input took 11 times the shuffle (9.0 and 98.8 MB).
Fix: Join the rows without a van and one row per depot that has a named van. Beyond the result, the join now makes at most one row per parcel.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 297 -> 142 s, shuffle 0.95 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.42 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 277 -> 149 MB; at 6 GB of input CPU 863 -> 602 s, shuffle 5.66 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 277 -> 273 MB; with hot keys, at 1 GB of input CPU 290 -> 176 s, shuffle 0.95 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.42 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 277 -> 149 MB.

@@ -9,6 +9,7 @@ from mortise.jobs.joins import LEFT_JOIN_SQL
 from mortise.jobs.tables import load, load_all
 from mortise.operators.joins import aliased_join, join
 from mortise.session import scoped_settings
+from mortise.sinks.scratch import materialize_if_large
 
 
 def project_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,12 @@ FROM vans a LEFT JOIN vans_next b ON a.depot = b.depot AND a.van = b.van
 def filter_is_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcel rows with no van named: the depot has none, or a roster row leaves the van open."""
     parcels, vans = load_all(spark, data_dir, "parcels", "vans")
-    return join(parcels, vans, "depot", "left").where(F.col("van").isNull())
+    no_van = F.col("van").isNull()
+    # Named vans only keep their depot's parcels from being padded. One row per depot does that
+    # too, without pairing every parcel with every van just to discard the pairs.
+    served = vans.where(~no_van).select("depot").distinct().withColumn("van", F.lit("any"))
+    partners = vans.where(no_van).unionByName(served, allowMissingColumns=True)
+    return join(parcels, materialize_if_large(partners), "depot", "left").where(no_van)
 
 
 NO_VAN_NAMED_SQL = f"{LEFT_JOIN_SQL} WHERE van IS NULL"
