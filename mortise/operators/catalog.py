join_catalog_preview: stop cross previews once they have their rows

Symptom: To show 36 rows, each cross preview started a task for every pair of partitions, and the standard form also read both tables in full.
Evidence: On 3 million parcels the three cross stages ran 82 tasks and read 3,987,224 rows. Fetching a limit through Arrow runs every partition, those of the padding branches too.
Fix: Take the rows of the same complete joins partition by partition, until there are enough.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1215 -> 632 s, shuffle 4.74 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 0.54 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5303 -> 2495 s, shuffle 28.39 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 20.61 -> 3.07 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1173 -> 635 s, shuffle 4.75 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 0.52 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -19,7 +19,7 @@ from mortise.plans.hot_keys import NO_SKEW, Skew
 from mortise.plans.keys import JoinKeys, On
 from mortise.plans.kinds import JoinKind
 from mortise.session import concurrently
-from mortise.sinks.preview import PREVIEW_ROWS
+from mortise.sinks.preview import PREVIEW_ROWS, first_rows
 from mortise.sinks.scratch import materialize, materialize_all
 from mortise.sources.views import temporary_view
 
@@ -105,7 +105,7 @@ class JoinCatalog:
             if form.join_type != "cross":
                 return rows.limit(PREVIEW_ROWS)
             # Fetched on their own, these rows take one task instead of one per pair of partitions.
-            return self.spark.createDataFrame(rows.limit(CROSS_PREVIEW_ROWS).toArrow(), rows.schema)
+            return first_rows(rows, CROSS_PREVIEW_ROWS)
 
         # Rows get their order before their label. Spark moves a label that directly follows a
         # limit into the join's own stage, and then no two forms have equal plans.

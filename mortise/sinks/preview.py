@@ -15,3 +15,13 @@ def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     Each task keeps only its own least rows, so the table is neither sorted nor shuffled.
     """
     return table.orderBy(*[each.asc_nulls_last() for each in columns(table.columns)]).limit(rows)
+
+
+def first_rows(table: DataFrame, rows: int) -> DataFrame:
+    """The rows that come first, as a local table. Partitions are read only until there are enough.
+
+    A limit that is written or fetched through Arrow starts a task for every partition instead.
+    """
+    spark, source = table.sparkSession, table._jdf
+    taken = spark._jsparkSession.createDataFrame(source.takeAsList(rows), source.schema())
+    return DataFrame(taken, spark)

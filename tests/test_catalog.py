@@ -14,6 +14,7 @@ from mortise.operators import sql_joins
 from mortise.operators.catalog import FORMS
 from mortise.plans.hot_keys import NO_SKEW, Skew
 from mortise.plans.keys import JoinKeys
+from mortise.session import scoped_settings
 from mortise.sources.tables import conform
 from tests.odd_tables import write_odd_tables
 from tests.support import arrow_table, assert_equals_sql, bag, nested_loop_join, table, work_of
@@ -171,3 +172,12 @@ def test_forms_share_the_shuffle_of_a_skewed_table(
     assert differing_forms(report) == {}
     for row in report.where("join_type <> 'cross'").collect():
         assert row.n_rows == left.join(right, "k", row.join_type).count()
+
+
+def test_cross_previews_stop_once_they_have_their_rows(spark, folder, as_if_large):
+    publish_stored(spark, folder, "a", 20_000, "id")
+    publish_stored(spark, folder, "b", 20_000, "id")
+    small_batches = {"spark.sql.parquet.columnarReaderBatchSize": 100}
+    with scoped_settings(spark, small_batches), work_of(spark) as stages:
+        JoinCatalog(spark, "a", "b", "k", skew=NO_SKEW).previews()
+    assert sum(stage.inputRecords() for stage in stages) < 2_000
